@@ -27,7 +27,7 @@ MISSING_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-_TOKEN_LIST = ", ".join(map(text_literal, MISSING_TOKENS))
+MISSING_TOKEN_LIST = f"({', '.join(map(text_literal, MISSING_TOKENS))})"
 
 # Quantifiers are possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -51,12 +51,12 @@ _VALUE_FORMS = {
 
 def is_missing_token(column: str) -> Column:
     """Tell whether a text column holds a missing-value token. Null stays null."""
-    return F.expr(f"{quoted(column)} IN ({_TOKEN_LIST})")
+    return F.expr(f"{quoted(column)} IN {MISSING_TOKEN_LIST}")
 
 
 def null_if_missing(column: str) -> Column:
     """Turn the missing-value tokens of a text column into null."""
-    return F.expr(f"IF({quoted(column)} IN ({_TOKEN_LIST}), NULL, {quoted(column)})")
+    return F.expr(f"IF({quoted(column)} IN {MISSING_TOKEN_LIST}, NULL, {quoted(column)})")
 
 
 def split_record(column: str) -> Column:

@@ -7,5 +7,5 @@ def quoted(name: str) -> str:
 
 
 def text_literal(value: str) -> str:
-    """Spell ``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Spell ``value`` as a SQL string literal, in which Spark will not expand ``${...}`` either."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
-In each pass every vertex merges into its neighbour of least hash, under a new hash each time. The graph
+In each pass every vertex merges into a nearby vertex of low hash, under a new hash each time. The graph
 shrinks by a constant factor per pass in expectation, even along chains, so the passes are logarithmic in
 number and their total work is linear in the edges.
 """
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while edge_count:
         may_be_hot = edge_count >= min_hot_rows(edges.sparkSession)
-        merges = _choose_merges(graph, seed=len(passes))
-        passes.append((merges, may_be_hot))
         hubs = find_hot_keys(_both_ways(graph), ["vertex"]) if may_be_hot else HotKeys(["vertex"])
+        merges = _choose_merges(graph, hubs, seed=len(passes))
+        passes.append((merges, may_be_hot))
         graph, edge_count = _store_simplified(_contract(graph, merges, hubs))
 
     labels = graph.selectExpr("vertex", "vertex AS component").limit(0)
@@ -53,14 +53,17 @@ def _both_ways(graph: DataFrame) -> DataFrame:
     return graph.selectExpr("stack(2, vertex, neighbour, neighbour, vertex) AS (vertex, neighbour)")
 
 
-def _choose_merges(graph: DataFrame, seed: int) -> DataFrame:
-    """Give each vertex its ``target``: the one with the least hash among itself and its neighbours."""
+def _choose_merges(graph: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Give each vertex its ``target``, by stepping twice to the least hash among itself and its neighbours."""
 
     def ranked(column: str) -> str:
-        return f"struct(xxhash64({seed}, {column}) AS hash, {column} AS id)"
+        return f"struct(xxhash64('pass {seed}', {column}) AS hash, {column} AS id)"
 
     target = F.expr(f"min(least({ranked('vertex')}, {ranked('neighbour')})).id AS target")
-    return _both_ways(graph).groupBy("vertex").agg(target)
+    steps = _both_ways(graph).groupBy("vertex").agg(target)
+    second_steps = steps.selectExpr("vertex AS target", "target AS second_target")
+    twice = lookup(steps, second_steps, HotKeys(["target"], hubs.slices), ["vertex"])
+    return twice.selectExpr("vertex", "second_target AS target")
 
 
 def _contract(graph: DataFrame, merges: DataFrame, hubs: HotKeys) -> DataFrame:

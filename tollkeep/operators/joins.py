@@ -50,16 +50,14 @@ def lookup(
     """Join many facts to one dimension row each on ``hot.keys``, salting the hot keys.
 
     The facts of a hot key are spread over its slices by a hash of ``spread_by``, which should tell them
-    apart. Only the dimension rows of hot keys are copied. The salt depends on the row alone, so a retried
-    task sends every row to the same place.
+    apart. Only the dimension rows of hot keys are copied.
     """
     if not hot:
         return join_matching_nulls(facts, dimension, hot.keys, how)
-    slice_count = hot.slice_count()
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), slice_count))
+    salted = facts.withColumn("_salt", hot.salt(spread_by))
     # Equal numbers of different widths hash differently, so the dimension takes the facts' key types.
     retyped = dimension.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in hot.keys})
-    copied = retyped.withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    copied = retyped.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slice_count() - 1)))
     return join_matching_nulls(salted, copied, [*hot.keys, "_salt"], how).drop("_salt")
 
 

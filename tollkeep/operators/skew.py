@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
-from tollkeep.runtime import shuffle_partitions
+from tollkeep.runtime import estimated_bytes, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tollkeep.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 SLICES_PER_PARTITION = 4
 _PROBES_PER_HOT_KEY = 100
+_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class HotKeys:
         pairs = ", ".join(f"{value}L, {count}" for value, count in self.slices.items())
         return F.expr(f"IF({key_hash} IN ({hashes}), map({pairs})[{key_hash}], 1)")
 
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """Pick a row's slice from a hash of ``spread_by``. A retried task picks the same one again."""
+        return F.pmod(F.hash(*map(quoted, spread_by)), self.slice_count())
+
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
@@ -53,15 +58,18 @@ def min_hot_rows(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys hold more rows than one shuffle partition's fair share.
 
-    This runs one small job over the key columns and fetches at most ``MAX_HOT_KEYS`` counts. ``rows`` may
-    be any cheap frame with about the same key distribution as the rows to be joined or ordered.
+    Unless the input is plainly small, this runs one job over the key columns and fetches at most
+    ``MAX_HOT_KEYS`` counts. ``rows`` may be any cheap frame with about the same key distribution as the rows
+    to be joined or ordered.
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
+    key_hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
+    if estimated_bytes(key_hashes) < floor * _BYTES_PER_ROW:
+        return HotKeys(tuple(keys))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / floor)
     counts = dict(
-        rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
-        .sample(fraction, seed=0)
+        key_hashes.sample(fraction, seed=0)
         .rollup("key_hash")
         .count()
         .where(f"count >= {floor * fraction}")

@@ -37,15 +37,9 @@ def project_segment_mix(customer_history: DataFrame, months: Sequence[datetime],
 
     The model is a Markov chain fitted on the moves between the snapshots at the start of ``months``.
     """
-    moves = materialize(_monthly_moves(customer_history, months))
-    leaving = Window.partitionBy("segment")
-    transitions = materialize(
-        moves.select(
-            "segment",
-            "next_segment",
-            F.coalesce(F.try_divide("moves", F.sum("moves").over(leaving)), F.lit(1.0)).alias("share"),
-        )
-    )
+    share = F.coalesce(F.try_divide("moves", F.sum("moves").over(Window.partitionBy("segment"))), F.lit(1.0))
+    moves = materialize(_monthly_moves(customer_history, months).withColumn("share", share))
+    transitions = moves.select("segment", "next_segment", "share")
     mix = moves.where("segment = next_segment").selectExpr("segment", "array(double(final_customers)) AS expected")
     for _ in range(horizon):
         mix = (

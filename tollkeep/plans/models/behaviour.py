@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import is_late
 from tollkeep.plans.current import current_bills
-from tollkeep.runtime import in_parallel, materialize
+from tollkeep.runtime import materialize
 from tollkeep.sources.interfaces import Histories
 
 FEATURES = ("late_share", "unpaid_share", "log_amount")
@@ -28,10 +28,10 @@ def payment_behaviour(histories: Histories) -> DataFrame:
     )
 
 
-def cluster_customers(histories: Histories, clusters: int = 4, restarts: int = 3) -> DataFrame:
+def cluster_customers(histories: Histories, clusters: int = 4) -> DataFrame:
     """Add a ``cluster_id`` to :func:`payment_behaviour`, by k-means on the standardised features.
 
-    K-means can settle on a poor answer, so the best of several ``restarts`` is kept.
+    Clusters are numbered from the most punctual to the latest payers.
     """
     customers = materialize(payment_behaviour(histories))
     moments = customers.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
@@ -43,10 +43,8 @@ def cluster_customers(histories: Histories, clusters: int = 4, restarts: int = 3
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    models = in_parallel(
-        customers.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_id").fit(points),
-        range(restarts),
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    model = KMeans(k=clusters, seed=0, tol=0.01, maxIter=50).fit(points)
+    centres = model.clusterCenters()
+    by_lateness = sorted(range(len(centres)), key=lambda found: tuple(centres[found]))
+    cluster_id = F.array_position(F.lit(by_lateness), F.col("prediction")) - 1
+    return model.transform(points).select(*customers.columns, cluster_id.cast("int").alias("cluster_id"))

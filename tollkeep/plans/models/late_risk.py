@@ -7,14 +7,12 @@ weighted row per customer however many bills there are.
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import is_late
-from tollkeep.operators.aggregates import add_up
-from tollkeep.operators.joins import lookup_small
 from tollkeep.plans.current import BILL_VALUES, CUSTOMER_GROUPS, current_bills, current_customers
 from tollkeep.plans.models.training import SCORE_DIGITS, BatchesBefore, new_bills_with
 from tollkeep.runtime import cached, materialize
@@ -24,9 +22,9 @@ from tollkeep.sources.interfaces import Histories
 REPORTING_LAG = timedelta(days=7)
 LABEL_PERIOD = timedelta(days=90)
 
-# How many bills' worth of weight the wider group's rate has in a customer's rate, and in a peer group's.
-_CUSTOMER_PRIOR_BILLS = 3
-_PEER_PRIOR_BILLS = 200
+# How many bills' worth of weight the overall rate has in a customer's rate.
+_PRIOR_BILLS = 3
+_GROUP_BUCKETS = 128
 
 
 def score_new_bills(histories: Histories, cut_off: datetime) -> DataFrame:
@@ -43,23 +41,16 @@ def customer_risks(past: BatchesBefore) -> tuple[DataFrame, float]:
     records = materialize(_payment_records(past))
     bills, late, recent_bills = records.selectExpr("sum(bills)", "sum(late)", "sum(recent_bills)").fillna(0).first()
     overall_rate = (late + 1) / (bills + 2)
-    peers = add_up(records, CUSTOMER_GROUPS, ["bills", "late"]).selectExpr(
-        *CUSTOMER_GROUPS,
-        f"(late + {_PEER_PRIOR_BILLS * overall_rate}D) / (bills + {_PEER_PRIOR_BILLS}) AS peer_rate",
-    )
-    customers = lookup_small(records, peers, CUSTOMER_GROUPS, ["customer_id"], "left").fillna(
-        {"peer_rate": overall_rate}
-    )
-    whole_record = _with_features(customers, "late", "bills")
+    whole_record = _with_features(records, "late", "bills", overall_rate)
     if recent_bills in (0, bills):
         return whole_record.selectExpr("customer_id", "own_rate AS risk"), overall_rate
 
-    earlier_record = _with_features(customers, "late - recent_late", "bills - recent_bills")
+    earlier_record = _with_features(records, "late - recent_late", "bills - recent_bills", overall_rate)
     examples = earlier_record.where("recent_bills > 0").selectExpr(
         "features", "recent_late / recent_bills AS label", "recent_bills"
     )
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="recent_bills", regParam=1e-4, tol=1e-3, predictionCol="risk"
+        family="binomial", weightCol="recent_bills", regParam=10 / recent_bills, tol=1e-3, predictionCol="risk"
     )
     with cached(examples):
         model = regression.fit(examples)
@@ -85,9 +76,13 @@ def _payment_records(past: BatchesBefore) -> DataFrame:
     return counts.join(customers, "customer_id", "full").fillna(0)
 
 
-def _with_features(customers: DataFrame, late: str, bills: str) -> DataFrame:
-    """Add the log odds of the customer's own late rate, drawn towards the peers', and of the peers' rate."""
-    own_rate = f"({late} + {_CUSTOMER_PRIOR_BILLS} * peer_rate) / ({bills} + {_CUSTOMER_PRIOR_BILLS})"
-    odds = {f"{rate}_odds": F.expr(f"ln({rate} / (1 - {rate}))") for rate in ("own_rate", "peer_rate")}
-    described = customers.withColumn("own_rate", F.expr(own_rate)).withColumns(odds)
-    return VectorAssembler(inputCols=list(odds), outputCol="features").transform(described)
+def _with_features(records: DataFrame, late: str, bills: str, overall_rate: float) -> DataFrame:
+    """Add the segment, the connection type and the log odds of the customer's own smoothed late rate."""
+    described = records.selectExpr(
+        "*",
+        f"({late} + {_PRIOR_BILLS * overall_rate}D) / ({bills} + {_PRIOR_BILLS}) AS own_rate",
+        "ln(own_rate / (1 - own_rate)) AS own_odds",
+    )
+    groups = FeatureHasher(inputCols=list(CUSTOMER_GROUPS), outputCol="groups", numFeatures=_GROUP_BUCKETS)
+    features = VectorAssembler(inputCols=["own_odds", "groups"], outputCol="features")
+    return features.transform(groups.transform(described))

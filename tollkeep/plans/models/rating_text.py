@@ -1,31 +1,31 @@
 """Estimating a rating from the words of its feedback and from who gave it.
 
-A ridge regression is fitted on hashed words and word pairs of the whole text, and on how the customer and
-others with the same connection type have rated before. It is solved from one pass over the ratings.
+A ridge regression is fitted on hashed words and word pairs of the whole text, on the customer's
+connection type, and on how that customer has rated before. It is solved from one pass over the ratings.
 """
 
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, NGram, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollkeep.operators.aggregates import add_up, mean_parts
-from tollkeep.operators.joins import lookup, lookup_small
+from tollkeep.operators.aggregates import mean_parts
+from tollkeep.operators.joins import lookup
 from tollkeep.plans.current import current_customers, large_accounts
 from tollkeep.plans.models.training import SCORE_DIGITS, BatchesBefore
-from tollkeep.runtime import materialize
+from tollkeep.runtime import cached, materialize
 from tollkeep.sources.interfaces import Histories
 from tollkeep.tables import RATINGS
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 TERM_BUCKETS = 1024
+_GROUP_BUCKETS = 64
 
-# How many ratings' worth of weight the wider group has in a customer's leaning, and in a connection type's.
-_CUSTOMER_PRIOR_RATINGS = 3
-_PEER_PRIOR_RATINGS = 50
+# How many ratings' worth of weight the overall mean has in a customer's leaning.
+_PRIOR_RATINGS = 3
 
 
 def latest_answers(rating_history: DataFrame) -> DataFrame:
@@ -49,14 +49,16 @@ def estimate_new_ratings(histories: Histories, cut_off: datetime) -> DataFrame:
     example_count, mean_rating = rated.selectExpr("count(*)", "avg(rating)").first()
 
     if example_count:
-        raters, hot = _raters(rated, past, mean_rating), large_accounts(histories, RATINGS)
+        raters, hot = materialize(_raters(rated, past)), large_accounts(histories, RATINGS)
         # An example's own rating is taken out of its customer's record, as it will be for a new answer.
         examples = lookup(rated, raters, hot, ["rating_id"], "left").withColumns(
-            {"ratings": F.expr("ratings - 1"), "excess": F.expr(f"excess - (rating - {mean_rating}D)")}
+            {"value_count": F.expr("value_count - 1"), "value_sum": F.expr("value_sum - rating")}
         )
         regression = LinearRegression(labelCol="rating", solver="normal", regParam=_ridge_penalty(example_count))
-        model = regression.fit(_with_features(examples))
-        scored = model.transform(_with_features(lookup(new_answers, raters, hot, ["rating_id"], "left")))
+        with cached(_with_features(examples, mean_rating).select("rating", "features")) as training:
+            model = regression.fit(training)
+        described = lookup(new_answers, raters, hot, ["rating_id"], "left")
+        scored = model.transform(_with_features(described, mean_rating))
     else:
         scored = new_answers.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
 
@@ -69,27 +71,19 @@ def _ridge_penalty(example_count: int) -> float:
     return max(0.5 * TERM_BUCKETS / example_count, 1e-4)
 
 
-def _raters(rated: DataFrame, past: BatchesBefore, mean_rating: float) -> DataFrame:
-    """Give each customer's number of ``ratings``, their total ``excess`` over the mean, and the peers' leaning."""
+def _raters(rated: DataFrame, past: BatchesBefore) -> DataFrame:
+    """Give each customer's connection type and the mean parts of their ratings."""
     records = mean_parts(rated.where("customer_id IS NOT NULL"), ["customer_id"], "rating")
     customers = current_customers(past, ["connection_type"]).where("customer_id IS NOT NULL")
-    described = materialize(records.join(customers, "customer_id", "full"))
-    excess = f"(value_sum - value_count * {mean_rating}D)"
-    peers = add_up(described, ["connection_type"]).selectExpr(
-        "connection_type", f"{excess} / (value_count + {_PEER_PRIOR_RATINGS}) AS peer_leaning"
-    )
-    return lookup_small(described, peers, ["connection_type"], ["customer_id"], "left").selectExpr(
-        "customer_id", "value_count AS ratings", f"{excess} AS excess", "peer_leaning"
-    )
+    return records.join(customers, "customer_id", "full")
 
 
-def _with_features(answers: DataFrame) -> DataFrame:
+def _with_features(answers: DataFrame, mean_rating: float) -> DataFrame:
     """Add ``features``. The customer's leaning gets a second weight for answers that have no words."""
-    prior = _CUSTOMER_PRIOR_RATINGS
-    described = answers.fillna(0, ["ratings", "excess", "peer_leaning"]).selectExpr(
+    described = answers.selectExpr(
         "*",
         r"regexp_extract_all(lower(coalesce(feedback, '')), r'[\p{L}\p{M}\p{N}]+|\p{So}', 0) AS words",
-        f"(excess + {prior} * peer_leaning) / (ratings + {prior}) AS leaning",
+        f"coalesce((value_sum - value_count * {mean_rating}D) / (value_count + {_PRIOR_RATINGS}), 0) AS leaning",
         "IF(size(words) = 0, leaning, 0) AS silent_leaning",
     )
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(described)
@@ -97,7 +91,8 @@ def _with_features(answers: DataFrame) -> DataFrame:
         [
             HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=TERM_BUCKETS),
             Normalizer(p=1.0, inputCol="term_counts", outputCol="term_shares"),
-            VectorAssembler(inputCols=["term_shares", "leaning", "silent_leaning"], outputCol="features"),
+            FeatureHasher(inputCols=["connection_type"], outputCol="group", numFeatures=_GROUP_BUCKETS),
+            VectorAssembler(inputCols=["term_shares", "group", "leaning", "silent_leaning"], outputCol="features"),
         ]
     )
     return encoder.transform(paired.withColumn("terms", F.concat("words", "pairs")))

@@ -14,11 +14,11 @@ from tollkeep.plans.current import bill_totals, current_bills, current_customers
 from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS, tier_averages
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payers_among
 from tollkeep.plans.reports.ratings import RATING_AVERAGES, run_rating_averages
-from tollkeep.runtime import cached, in_parallel, literal_frame
+from tollkeep.runtime import in_parallel, literal_frame, materialize
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.interfaces import Histories, LiveTables
 from tollkeep.sources.published import ReportFolder, ReportLayout
-from tollkeep.sources.raw_backups import RawBackups
+from tollkeep.sources.raw_backups import ParsedBackups, RawBackups
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.tables import BILLING, CUSTOMERS, PLANS, RATINGS, ddl
 
@@ -51,14 +51,15 @@ def read_billing_reports(reports: ReportFolder, run_time: datetime) -> DataFrame
     )
 
 
-def publish_billing_reports(histories: Histories, reports: ReportFolder, run_time: datetime) -> None:
-    """Publish the late-payment and billing amount reports from one rebuild of bills and customers."""
+def publish_billing_reports(histories: Histories, reports: ReportFolder, run_time: datetime) -> DataFrame:
+    """Publish and return the late-payment and billing amount reports from one rebuild of bills and customers."""
     totals = bill_totals(current_bills(histories))
     plans = histories.history(PLANS)
-    with cached(join_matching_nulls(totals, current_customers(histories), ["customer_id"])) as accounts:
-        contents = [(LATE_PAYMENTS, late_payers_among(accounts)), (BILL_AMOUNTS, tier_averages(accounts, plans))]
-        late_payers, _ = in_parallel(reports.spark, lambda content: reports.publish(*content, run_time), contents)
+    accounts = materialize(join_matching_nulls(totals, current_customers(histories), ["customer_id"]))
+    contents = [(LATE_PAYMENTS, late_payers_among(accounts)), (BILL_AMOUNTS, tier_averages(accounts, plans))]
+    late_payers, _ = in_parallel(reports.spark, lambda content: reports.publish(*content, run_time), contents)
     _log_preview(LATE_PAYMENTS, late_payers)
+    return read_billing_reports(reports, run_time)
 
 
 def run_billing_day(
@@ -80,7 +81,7 @@ def run_billing_day(
     manifest = back_up_tables(source, store, run_time, lookback=lookback)
     history_grew = any(entry not in committed_before for entry in manifest)
     if history_grew or not all(reports.is_published(layout, run_time) for layout in BILLING_REPORTS):
-        publish_billing_reports(store, reports, run_time)
+        return publish_billing_reports(store, reports, run_time)
     return read_billing_reports(reports, run_time)
 
 
@@ -91,11 +92,9 @@ def run_billing_from_csv(
     run_time = local_run_time(run_time)
     tables = (BILLING, CUSTOMERS, PLANS)
     backups.require(tables)
-    parsed = backups.parse(tables)
-    with cached(parsed.rows):
-        quarantine.replace(parsed.rejected())
-        publish_billing_reports(parsed, reports, run_time)
-    return read_billing_reports(reports, run_time)
+    parsed = ParsedBackups(materialize(backups.parse(tables).rows))
+    quarantine.replace(parsed.rejected())
+    return publish_billing_reports(parsed, reports, run_time)
 
 
 def run_rating_day(

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,13 +13,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tollkeep.sources.files import Location
+from tollkeep.sources.files import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -44,13 +47,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written files.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the real size.
-    The folder is made here and is removed when the application ends.
+    The files last until the application ends, or the enclosing :func:`short_lived_scratch` does.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    Location(spark, folder).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tollkeep")
+    if cleanup := _scratch_cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what a block materialises when it ends, so that a job that never ends does not pile it up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
 
 
 @contextmanager
@@ -76,6 +88,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the planner's estimate of a frame's size, without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

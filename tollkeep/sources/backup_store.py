@@ -3,7 +3,8 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,27 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollkeep.errors import MissingHistoryError
-from tollkeep.functions.times import StampStyle, parse_stamp, stamp
+from tollkeep.functions.times import StampStyle, stamp, timestamp_literal
 from tollkeep.operators.deltas import null_missing_tokens, union_by_name
+from tollkeep.operators.skew import find_hot_keys
 from tollkeep.runtime import cached, literal_frame
 from tollkeep.sources.csv_files import csv_writer, read_csv, save_by_stamp
+from tollkeep.sources.files import Location
 from tollkeep.sources.interfaces import Histories
 from tollkeep.sources.watermarks import ManifestEntry, WatermarkStore
-from tollkeep.tables import Table, checked_table_name
+from tollkeep.tables import NO_NEW_DATA, Table, checked_table_name
 
 WATERMARK_FOLDER = "watermarks"
-FILE_PATH = "_metadata.file_path AS _file_path"
-_STAMP_COLUMN = "backup_stamp"
-
-
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Replace the ``FILE_PATH`` column by ``batch_ts``, read from the name of the file's stamped folder."""
-    folder_stamp = F.expr("substring_index(substring_index(_file_path, '=', -1), '/', 1)")
-    return rows.withColumn("batch_ts", parse_stamp(folder_stamp)).drop("_file_path")
+MANIFEST_FOLDER = "manifests"
+STAMP_COLUMN = "backup_stamp"
 
 
 class BackupStore:
-    """A folder with one subfolder per table, holding ``backup_stamp=<stamp>`` for each non-empty run.
+    """A folder of backups::
+
+        <table>/backup_stamp=<stamp>/part-*.csv    the delta of each run that found changes
+        watermarks/<number>.json                   one commit: all watermarks, and the batches it adds
+        manifests/<stamp>/<table>.json             each run's announcements to downstream jobs
 
     A batch is written first and committed afterwards. Readers go by the committed manifest, so whatever a
     failed run left behind is invisible, and is replaced when the run is repeated.
@@ -68,7 +69,7 @@ class BackupStore:
         """Write one run's delta in a single pass without a shuffle, and describe it for :meth:`commit`."""
         written = Observation()
         counted = delta.observe(written, F.expr("count(*) AS row_count"))
-        self._save(table_name, counted.withColumn(_STAMP_COLUMN, F.lit(self.stamp_style.format(run_time))))
+        self._save(table_name, counted.withColumn(STAMP_COLUMN, F.lit(self.stamp_style.format(run_time))))
         return self._entry(table_name, delta.schema, old_watermark, run_time, written.get["row_count"])
 
     def write_batches(
@@ -77,9 +78,11 @@ class BackupStore:
         """Write the deltas of consecutive runs at once. ``batch_ts`` says which run a row belongs to."""
         with cached(deltas):
             row_counts = dict(deltas.groupBy("batch_ts").count().collect())
-            stamped = deltas.withColumn(_STAMP_COLUMN, stamp(F.col("batch_ts"), self.stamp_style))
-            # Rebalancing gives small runs one file each, and splits a large run over many tasks.
-            self._save(table_name, stamped.drop("batch_ts").hint("rebalance", _STAMP_COLUMN))
+            stamped = deltas.withColumn(STAMP_COLUMN, stamp(F.col("batch_ts"), self.stamp_style))
+            # A small run gets one file, and a large one is spread over many tasks.
+            salt = find_hot_keys(deltas, ["batch_ts"]).salt(["created_at", "updated_at"])
+            spread = stamped.withColumn("_salt", salt).hint("rebalance", STAMP_COLUMN, "_salt")
+            self._save(table_name, spread.drop("batch_ts", "_salt"))
         schema = deltas.drop("batch_ts").schema
         return [
             self._entry(table_name, schema, previous, run_time, row_counts.get(run_time, 0))
@@ -90,6 +93,20 @@ class BackupStore:
         """Make written batches, given oldest first, visible and advance their tables' watermarks."""
         self.watermarks.upsert({entry.table_name: entry.new_watermark for entry in entries}, entries)
 
+    def announce(self, entry: ManifestEntry) -> None:
+        """Post a committed entry in its run's manifest folder, once, for the jobs that wait for deltas."""
+        folder = Location(self.spark, f"{self.path}/{MANIFEST_FOLDER}/{entry.batch_id}")
+        notice = {
+            "batch_ts": entry.new_watermark,
+            "table_name": entry.table_name,
+            "data_path": entry.data_path or NO_NEW_DATA,
+            "row_count": entry.row_count,
+            "old_watermark": entry.old_watermark,
+            "posted_at_utc": datetime.now(UTC).replace(tzinfo=None),
+        }
+        if not folder.has(f"{entry.table_name}.json"):
+            folder.create_text(f"{entry.table_name}.json", json.dumps(notice, default=datetime.isoformat))
+
     def manifest(self, table_name: str | None = None) -> list[ManifestEntry]:
         """List the committed runs of one table, or of all, oldest first."""
         return [entry for entry in self.watermarks.manifest() if table_name in (None, entry.table_name)]
@@ -101,7 +118,7 @@ class BackupStore:
     def read_batch(self, entry: ManifestEntry) -> DataFrame:
         """Read one run's delta with the columns it was written with. An empty delta gives no rows."""
         if not entry.row_count:
-            return literal_frame(self.spark, [], StructType.fromJson(json.loads(entry.schema_json)))
+            return literal_frame(self.spark, [], entry.schema)
         return self.read_batches([entry]).drop("batch_ts")
 
     def read_batches(self, entries: Sequence[ManifestEntry]) -> DataFrame:
@@ -109,19 +126,21 @@ class BackupStore:
 
         Batches that were written with the same schema share one scan.
         """
-        paths_by_layout = defaultdict(list)
+        by_layout = defaultdict(list)
         for entry in entries:
             if entry.data_path:
-                paths_by_layout[entry.file_format, entry.schema_json].append(f"{self.path}/{entry.data_path}")
-        if not paths_by_layout:
+                by_layout[entry.table_name, entry.file_format, entry.schema_json].append(entry)
+        if not by_layout:
             raise MissingHistoryError(f"No such batch has been written to {self.path}")
-        rows = union_by_name(self._scan(*layout, paths) for layout, paths in paths_by_layout.items())
-        return null_missing_tokens(with_batch_time(rows))
+        return null_missing_tokens(union_by_name(map(self._scan, by_layout.values())))
 
     def history(self, table: Table) -> DataFrame:
         """Read all committed batches of a table, and those of the archive."""
         entries = [entry for entry in self.manifest(table.name) if entry.row_count]
-        parts = [null_missing_tokens(self.archive.history(table))] if self.archive else []
+        parts = []
+        if self.archive:
+            with suppress(MissingHistoryError):
+                parts.append(null_missing_tokens(self.archive.history(table)))
         if entries:
             parts.append(self.read_batches(entries))
         if not parts:
@@ -130,13 +149,23 @@ class BackupStore:
 
     def _save(self, table_name: str, stamped: DataFrame) -> None:
         writer = csv_writer(stamped) if self.file_format == "csv" else stamped.write.format("parquet")
-        save_by_stamp(writer, f"{self.path}/{checked_table_name(table_name)}", _STAMP_COLUMN)
-
-    def _scan(self, file_format: str, schema_json: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json))
-        if file_format == "csv":
-            return read_csv(self.spark.read, paths, schema, FILE_PATH)
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr("*", FILE_PATH)
+        save_by_stamp(writer, f"{self.path}/{checked_table_name(table_name)}", STAMP_COLUMN)
+
+    def _scan(self, alike: Sequence[ManifestEntry]) -> DataFrame:
+        first = alike[0]
+        paths = [f"{self.path}/{entry.data_path}" for entry in alike]
+        reader = self.spark.read.option("basePath", f"{self.path}/{first.table_name}")
+        if first.file_format == "csv":
+            rows = read_csv(reader, paths, first.schema, STAMP_COLUMN)
+        else:
+            rows = reader.schema(first.schema.add(STAMP_COLUMN, "string")).parquet(*paths)
+        if len(alike) == 1:
+            return rows.drop(STAMP_COLUMN).withColumn("batch_ts", timestamp_literal(first.new_watermark))
+
+        # One short row per run, and much cheaper than parsing the stamp again for every record.
+        run_times = [(entry.batch_id, entry.new_watermark) for entry in alike]
+        runs = literal_frame(self.spark, run_times, f"{STAMP_COLUMN} string, batch_ts timestamp_ntz")
+        return rows.join(F.broadcast(runs), STAMP_COLUMN).drop(STAMP_COLUMN)
 
     def _entry(
         self, table_name: str, schema: StructType, old_watermark: datetime, run_time: datetime, row_count: int
@@ -148,7 +177,7 @@ class BackupStore:
             old_watermark=old_watermark,
             new_watermark=run_time,
             row_count=row_count,
-            data_path=f"{table_name}/{_STAMP_COLUMN}={batch_id}" if row_count else None,
+            data_path=f"{table_name}/{STAMP_COLUMN}={batch_id}" if row_count else None,
             file_format=self.file_format,
             schema_json=schema.json(),
         )

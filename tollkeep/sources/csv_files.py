@@ -9,15 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tollkeep.functions.sql_text import quoted, text_literal
 
@@ -37,9 +29,7 @@ def _to_text(field: StructField) -> str:
         return f"hex({name}) AS {name}"
     if isinstance(field.dataType, _NESTED):
         return f"to_json({name}) AS {name}"
-    if isinstance(field.dataType, TimestampType):
-        return f"date_format({name}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX') AS {name}"
-    return f"CAST({name} AS string) AS {name}"
+    return name
 
 
 def _from_text(field: StructField) -> str:
@@ -58,6 +48,8 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
         .write.format("csv")
         .options(
             **_DIALECT,
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             maxRecordsPerFile=RECORDS_PER_FILE,
@@ -74,19 +66,19 @@ def read_csv(
     reader: DataFrameReader | DataStreamReader,
     path: str | Sequence[str],
     schema: StructType | str,
-    *more: str,
+    *folder_columns: str,
 ) -> DataFrame:
-    """Read files of :func:`csv_writer` as a batch or a stream, adding the SQL expressions ``more``.
+    """Read files of :func:`csv_writer` as a batch or a stream, with the ``folder_columns`` of their paths.
 
     A header that differs from ``schema``, or a record with another number of fields, fails the read.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text_schema = StructType([StructField(name, StringType()) for name in struct.names])
+    text_schema = StructType([StructField(name, StringType()) for name in [*struct.names, *folder_columns]])
     has_text = any(isinstance(field.dataType, StringType) for field in struct)
     return (
         reader.format("csv")
         .schema(text_schema)
         .options(**_DIALECT, multiLine=has_text, nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST")
         .load(path)
-        .selectExpr(*map(_from_text, struct), *more)
+        .selectExpr(*map(_from_text, struct), *folder_columns)
     )

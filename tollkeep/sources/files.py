@@ -49,10 +49,20 @@ class Location:
         if self.has(name) or not self._file_system.rename(draft, self._make_path(self.child(name))):
             raise FileExistsError(f"Another writer has created {self.child(name)}")
 
-    def delete_on_exit(self) -> None:
-        """Remove this scratch folder when the application ends."""
+
+class ScratchFolder(Location):
+    """A uniquely named folder under ``parent``. It is the only kind of path that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now, instead of when the application ends."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
 
 class CommitLog:
     """A folder of small files numbered from 0, which are never changed. Adding one commits a write.

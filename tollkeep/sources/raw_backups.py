@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.errors import MissingHistoryError
-from tollkeep.functions.csv_text import null_if_missing, parse_field, split_record, unescape
+from tollkeep.functions.csv_text import MISSING_TOKEN_LIST, null_if_missing, parse_field, split_record, unescape
 from tollkeep.functions.sql_text import quoted, text_literal
 from tollkeep.functions.times import STAMP_PATTERN, parse_stamp
 from tollkeep.operators.joins import lookup_small
@@ -125,15 +125,16 @@ class RawBackups:
             "fields IS NULL AS _misshapen",
             *(f"get(fields, positions[{index}]) AS {raw[name]}" for index, name in enumerate(types)),
         )
-        present = bound.withColumns({name: null_if_missing(name) for name in raw.values()})
-        typed = present.withColumns(
+        typed = bound.withColumns(
             {
-                name: unescape(F.expr(raw[name])) if sql_type == "string" else parse_field(raw[name], sql_type)
-                for name, sql_type in types.items()
+                name: unescape(null_if_missing(raw[name])) if kind == "string" else parse_field(raw[name], kind)
+                for name, kind in types.items()
             }
         )
         malformed = {
-            name: f"({name} IS NULL AND {raw[name]} IS NOT NULL)" for name in types if types[name] != "string"
+            name: f"({name} IS NULL AND {raw[name]} NOT IN {MISSING_TOKEN_LIST})"
+            for name, kind in types.items()
+            if kind != "string"
         }
         fault = F.expr(f"""
             CASE WHEN _misshapen THEN '{Fault.BAD_SHAPE}'
@@ -150,7 +151,7 @@ class RawBackups:
 
     @staticmethod
     def _identified(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
-        described = rows.select("*", file_table().alias("table_name"), _computed_once(file_time(tables)).alias("batch_ts"))
+        described = rows.withColumns({"table_name": file_table(), "batch_ts": _computed_once(file_time(tables))})
         return described.where("batch_ts IS NOT NULL")
 
 
@@ -169,7 +170,7 @@ class ParsedBackups:
     def valid(self, table: Table, *more: str) -> DataFrame:
         """Select a table's valid records: its own columns, then ``more``."""
         rows = self.rows.where(f"fault IS NULL AND table_name = {text_literal(table.name)}")
-        return rows.selectExpr(*table.columns, *map(quoted, more))
+        return rows.select(*table.columns, *map(quoted, more))
 
     def history(self, table: Table) -> DataFrame:
         """Select a table's valid records as its history, across all roots."""

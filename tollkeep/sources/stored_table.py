@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollkeep.functions.sql_text import quoted
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.operators.joins import join_matching_nulls
 from tollkeep.runtime import literal_frame
@@ -67,8 +66,13 @@ class StoredTable:
         return self._rows(self._latest(self.version_count))
 
     def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """Read the rows whose keys occur in ``keyed``."""
-        return join_matching_nulls(self.read(), keyed.select(*self.keys).distinct(), self.keys, "semi")
+        """Read the rows whose keys occur in ``keyed``. If those are few, no other row is shuffled."""
+        version = self._latest(self.version_count)
+        wanted = keyed.select(*self.keys).distinct()
+        if not version.upserts:
+            return join_matching_nulls(self._rows(version), wanted, self.keys, "semi")
+        layers = self._layers([version.base, *([folder] for folder in version.upserts)], version.schema)
+        return _without_deleted(self._top_layer(join_matching_nulls(layers, wanted, self.keys, "semi")))
 
     def changes(self, since: int) -> DataFrame:
         """Read the rows given to all writes but the first ``since``, with any extra columns they had."""
@@ -164,23 +168,27 @@ class StoredTable:
         struct = StructType.fromJson(schema)
         if not folders:
             return literal_frame(self.spark, [], struct)
-        rows = self.spark.read.schema(struct).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*map(quoted, struct.names))
+        return self.spark.read.schema(struct).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _rows(self, version: _Version) -> DataFrame:
         base = self._scan(version.base, version.schema)
         if not version.upserts:
             return base
-        flagged_schema = StructType.fromJson(version.schema).add(DELETED, "boolean").jsonValue()
-        newest = self._newest_per_key([self._scan([folder], flagged_schema) for folder in version.upserts])
-        untouched = join_matching_nulls(base, newest, self.keys, "anti")
-        return untouched.unionByName(newest.where(f"{DELETED} IS NOT TRUE").drop(DELETED))
-
-    def _newest_per_key(self, upserts: Sequence[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
-        numbered = union_by_name(
-            rows.selectExpr(*self.keys, f"{number} AS _number", "struct(*) AS _row")
-            for number, rows in enumerate(upserts)
+        upserts = self._layers([[folder] for folder in version.upserts], version.schema)
+        newest = self._top_layer(upserts) if len(version.upserts) > 1 else upserts.drop("_layer")
+        return join_matching_nulls(base, upserts, self.keys, "anti").unionByName(_without_deleted(newest))
+
+    def _layers(self, layers: Sequence[Sequence[str]], schema: dict) -> DataFrame:
+        flagged_schema = StructType.fromJson(schema).add(DELETED, "boolean").jsonValue()
+        return union_by_name(
+            self._scan(folders, flagged_schema).selectExpr("*", f"{number} AS _layer")
+            for number, folders in enumerate(layers)
         )
-        return numbered.groupBy(*self.keys).agg(F.expr("max_by(_row, _number) AS _row")).select("_row.*")
+
+    def _top_layer(self, layers: DataFrame) -> DataFrame:
+        newest = F.expr("max_by(struct(* EXCEPT (_layer)), _layer) AS _row")
+        return layers.groupBy(*self.keys).agg(newest).select("_row.*")
+
+
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)

@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tollkeep.functions.times import EPOCH
 from tollkeep.runtime import literal_frame
@@ -37,6 +38,11 @@ class ManifestEntry:
     file_format: str
     schema_json: str
 
+    @property
+    def schema(self) -> StructType:
+        """The columns that the batch was written with."""
+        return StructType.fromJson(json.loads(self.schema_json))
+
     @property
     def status(self) -> str:
         """``written``, or ``no new data``."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.functions.billing import total_amount
 from tollkeep.operators.deltas import union_by_name
-from tollkeep.runtime import cached, in_parallel
+from tollkeep.runtime import cached, in_parallel, short_lived_scratch
 from tollkeep.sources.raw_backups import QUARANTINE_SCHEMA, RawBackups
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.runner import run
@@ -75,7 +75,8 @@ class CsvRouter:
         def route_files(files: DataFrame, step: int) -> None:
             paths = [unquote(file.file_path) for file in files.collect()]
             if paths:
-                self._route(RawBackups.from_folder(self.spark, folder, paths), step)
+                with short_lived_scratch():
+                    self._route(RawBackups.from_folder(self.spark, folder, paths), step)
 
         names = (
             self.spark.readStream.format("binaryFile")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.functions.times import LOCAL_ZONE, StampStyle, stamp, to_local_time
 from tollkeep.plans.reports.ratings import RATING_AVERAGES, publish_run_ratings
-from tollkeep.runtime import literal_frame
+from tollkeep.runtime import literal_frame, short_lived_scratch
 from tollkeep.sources.locations import open_histories
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
@@ -54,7 +54,9 @@ class RatingReportTrigger:
 
     def _report(self, ready_runs: DataFrame, _: int) -> None:
         due = ready_runs.select("batch_ts").join(self._reported.read(), "batch_ts", "anti").collect()
-        if due:
+        if not due:
+            return
+        with short_lived_scratch():
             histories = open_histories(self.spark, self._history_dir)
             rows = publish_run_ratings(histories, self._reports, [ready.batch_ts for ready in due])
             runs = literal_frame(self.spark, due, "batch_ts timestamp_ntz")

@@ -4,12 +4,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollkeep.functions.times import parse_stamp
 from tollkeep.operators.deltas import null_missing_tokens
-from tollkeep.sources.backup_store import FILE_PATH, with_batch_time
+from tollkeep.sources.backup_store import STAMP_COLUMN
 from tollkeep.sources.csv_files import read_csv
-from tollkeep.tables import Table
+from tollkeep.tables import NOTICE_SCHEMA, Table
 
 POLL_INTERVAL = "30 seconds"
 
@@ -22,13 +24,24 @@ LARGE_STATE = {
 }
 
 
-def landed_deltas(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
-    """Stream a table's CSV deltas from stamped subfolders of ``folder``, laid out as a backup writes them.
+def landed_batches(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
+    """Stream the CSV batches that a backup writes to a table's ``folder``, with ``batch_ts`` from the stamp.
 
-    ``batch_ts`` comes from the stamp. ``options`` go to the file source, such as ``maxFilesPerTrigger``.
+    A file stream cannot consult the manifest, so it also sees a batch whose run failed before its commit.
+    ``options`` go to the file source, such as ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
-    return null_missing_tokens(with_batch_time(read_csv(reader, folder, table.schema, FILE_PATH)))
+    rows = read_csv(spark.readStream.options(**options), folder, table.schema, STAMP_COLUMN)
+    return null_missing_tokens(rows.withColumn("batch_ts", parse_stamp(F.col(STAMP_COLUMN))).drop(STAMP_COLUMN))
+
+
+def landed_notices(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """Stream the notices that a backup posts under its manifest ``folder``."""
+    return spark.readStream.schema(NOTICE_SCHEMA).options(recursiveFileLookup=True, **options).json(folder)
+
+
+def landed_csv(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
+    """Stream the CSV files that land in ``folder``. A header that differs from ``schema`` stops the job."""
+    return read_csv(spark.readStream.options(**options), folder, schema)
 
 
 def landed_parquet(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
