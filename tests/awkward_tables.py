@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tollkeep.tables import BUSINESS_TABLES, DEVICES, Table
+from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, DEVICES, PLANS, RATINGS, Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,7 +56,7 @@ _DAYS = [
     date(2024, 12, 31),
     date(2025, 2, 1),
 ]
-_TEXTS = ["", " ", "NA", "n/a", " N/A", "None", 'a "b", c', "\\", '\\"', "x\r\ny", "\n", "z\r", "#1", "￮", "😀", "é"]
+_TEXTS = ["", " ", "NA", "n/a", " N/A", "None", 'a "b", c', "\\", '\\"', "x\r\ny", "\n", "z\r", "#1", "\uffee", "😀", "e\u0301"]
 _AMOUNTS = [Decimal(text) for text in ("-5.00", "0.00", "0.01", "10.00", "10.01", "30.00", "30.02", "99999999.99")]
 _SEGMENTS = ["Gold", "Gold", "Gold ", "gold", "Silver", "Silver", "Bronze", "unknown", "", "N/A", 'A,"B"\n']
 _POOLS = {
@@ -72,7 +72,7 @@ _POOLS = {
     "updated_at": _TIMES,
     "value_segment": _SEGMENTS,
     "tier": [segment for segment in _SEGMENTS if segment != "Bronze"],
-    "connection_type": ["Prepaid", "Prepaid", "Fibre", " Fibre", "", "null", "￮", "😀"],
+    "connection_type": ["Prepaid", "Prepaid", "Fibre", " Fibre", "", "null", "\uffee", "😀"],
     "full_name": _TEXTS,
     "billing_address": [*_TEXTS, 'long, "text" ' * 4000],
     "feedback": _TEXTS,
@@ -80,7 +80,7 @@ _POOLS = {
     "rating": [-1, 1, 2, 3, 4, 5, 10],
     "handset_serial": ["", "000", "0 ", "00\n", *(f"S{number}" for number in range(90))],
 }
-_ROW_COUNTS = {"billing": 900, "customer_information": 130, "customer_rating": 400, "device_information": 70, "plans": 25}
+_ROW_COUNTS = {BILLING: 900, CUSTOMERS: 130, RATINGS: 400, DEVICES: 70, PLANS: 25}
 
 _ODD_FIELDS = {
     "int": ["4.0", "4.00", "+4", " 4", "2147483648", "007", "-0.0", "٤"],
@@ -125,7 +125,7 @@ def write_tables(folder: Path, seed: int = 0, *, empty: bool = False) -> str:
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
     for table in BUSINESS_TABLES:
-        images = [_random_row(rng, table) for _ in range(_ROW_COUNTS[table.name])]
+        images = [_random_row(rng, table) for _ in range(_ROW_COUNTS[table])]
         write(f"{table.name}_source", dict(table.columns), rng.choices(images, k=len(images)))
         if table is not DEVICES:
             history = [[*image, rng.choice(_RUNS)] for image in rng.choices(images, k=len(images))]
@@ -170,7 +170,7 @@ def _records(rng: random.Random) -> list[list]:
 
 def _random_file(rng: random.Random, table: Table, record_count: int) -> list[str]:
     header = [name for name in table.columns if rng.random() < 0.95]
-    extras = ["contact_channel", "Contact_Channel", "a.b`c", "", "fault", "bill_amount", table.key]
+    extras = ["contact_channel", "Contact_Channel", "a.b`c", "${env:HOME}", "", "fault", "bill_amount", table.key]
     header += rng.sample(extras, rng.choice([0, 0, 1, 3]))
     if rng.random() < 0.3:
         rng.shuffle(header)

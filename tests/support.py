@@ -1,9 +1,10 @@
 """Comparing results with DuckDB, and building small inputs."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,7 +30,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     """Compare two bags of rows. Floats may differ in their last digits, and nothing else may differ."""
 
     def exact_part(row: Sequence) -> tuple:
-        return tuple("a float" if isinstance(value, float) else value for value in row)
+        hashable = (tuple(value) if isinstance(value, list) else value for value in row)
+        return tuple("a float" if isinstance(value, float) else value for value in hashable)
 
     def floats_by_exact_part(rows: list[Sequence]) -> dict[tuple, list[list[float]]]:
         grouped: dict[tuple, list[list[float]]] = {}
@@ -101,3 +103,27 @@ def csv_lines(folder: str | Path) -> list[str]:
     """Read a folder's part files in name order, keeping only the first one's header."""
     parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]
     return parts[0] + [line for lines in parts[1:] for line in lines[1:]]
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Map every file below a folder to its modification time."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts, byte for byte, to their paths below ``folder``, and return the folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """Return a frame's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for the death of a job at the point where a test raises it."""
