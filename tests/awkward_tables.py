@@ -56,7 +56,8 @@ _DAYS = [
     date(2024, 12, 31),
     date(2025, 2, 1),
 ]
-_TEXTS = ["", " ", "NA", "n/a", " N/A", "None", 'a "b", c', "\\", '\\"', "x\r\ny", "\n", "z\r", "#1", "\uffee", "😀", "e\u0301"]
+_NON_ASCII = ["\uffee", "😀", "e\u0301"]
+_TEXTS = ["", " ", "NA", "n/a", " N/A", "None", 'a "b", c', "\\", '\\"', "x\r\ny", "\n", "z\r", "#1", *_NON_ASCII]
 _AMOUNTS = [Decimal(text) for text in ("-5.00", "0.00", "0.01", "10.00", "10.01", "30.00", "30.02", "99999999.99")]
 _SEGMENTS = ["Gold", "Gold", "Gold ", "gold", "Silver", "Silver", "Bronze", "unknown", "", "N/A", 'A,"B"\n']
 _POOLS = {

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_tables
-from tests.support import settings
 from tollkeep.operators.joins import BROADCAST_BYTES_SETTING
 from tollkeep.operators.skew import MIN_HOT_ROWS_SETTING
+from tollkeep.runtime import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -53,5 +53,5 @@ def empty_tables(tmp_path_factory) -> str:
 def as_if_huge(spark):
     """Make small tables take the paths meant for large ones: keys count as hot and nothing is broadcast."""
     limits = {MIN_HOT_ROWS_SETTING: 2, BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         yield

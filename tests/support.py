@@ -3,8 +3,8 @@
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -83,22 +83,6 @@ class InMemoryTables:
         return self.frames[table.name]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def csv_lines(folder: str | Path) -> list[str]:
     """Read a folder's part files in name order, keeping only the first one's header."""
     parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tollkeep.functions import csv_text, times
 from tollkeep.functions.sql_text import text_literal
 from tollkeep.functions.times import StampStyle
-from tollkeep.runtime import literal_frame
+from tollkeep.runtime import literal_frame, session_settings
 
 
 def evaluate(spark, column, values, sql_type="string"):
@@ -76,10 +76,11 @@ def test_only_well_written_values_parse(spark, sql_type, accepted, refused):
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 
-def test_strict_timestamp_parsing_fails_on_malformed_text(spark):
-    strict = csv_text.parse_timestamp("x")
+def test_a_strict_cast_fails_on_malformed_text_even_without_ansi_mode(spark):
+    strict = csv_text.cast_strictly("x", "timestamp_ntz")
     assert evaluate(spark, strict, ["2024-01-02", "NaN", None]) == [datetime(2024, 1, 2), None, None]
-    with pytest.raises(PySparkException, match="Malformed timestamp in x: soon"):
+    lenient = session_settings(spark, {"spark.sql.ansi.enabled": False})
+    with lenient, pytest.raises(PySparkException, match="Malformed x: soon"):
         evaluate(spark, strict, ["soon"])
 
 

@@ -8,14 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 from tollkeep.operators import ordered
 from tollkeep.operators.aggregates import group_count, group_mean
 from tollkeep.operators.components import connected_components
 from tollkeep.operators.joins import join_matching_nulls, lookup
 from tollkeep.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, find_hot_keys
 from tollkeep.operators.versions import latest_per_key
-from tollkeep.runtime import literal_frame
+from tollkeep.runtime import literal_frame, session_settings
 
 IMAGE = {"id": "string", "value": "string", **dict.fromkeys(["created_at", "updated_at", "batch_ts"], "timestamp_ntz")}
 
@@ -128,7 +128,7 @@ def test_lookups_equal_a_dictionary(spark, grouped, skewed_rows, how):
 
 def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark, as_if_huge):
     facts = spark.range(90_000).selectExpr("id", "IF(id < 30000, 0, id) AS key")
-    with settings(spark, {MIN_HOT_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": False}):
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": False}):
         joined = lookup(facts, spark.range(90_000).toDF("key"), find_hot_keys(facts, ["key"]), ["id"])
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 90_000

@@ -4,35 +4,40 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of
 from tollkeep.catalog import ready_made_queries
 from tollkeep.plans.reports.late_payments import late_payments
+from tollkeep.runtime import session_settings
 from tollkeep.sources.warehouse import Warehouse
 
 QUERIES = ready_made_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+def shuffles(rows):
+    """Run a frame and count the shuffles that it took. One that two branches share counts once."""
+    rows.collect()
+    executed = plan_of(rows).split("== Initial Plan ==")[0]
+    return len(re.findall(r" Exchange \(\d+\)", executed))
 
 
 def test_the_delta_filter_reaches_the_scan_and_needs_no_shuffle(spark, sample_tables):
-    plan = plan_of(QUERIES["changed_since"](spark, sample_tables))
-    assert "PushedFilters: [Or(GreaterThan(created_at" in plan
-    assert shuffles(plan) == 0
+    delta = QUERIES["changed_since"](spark, sample_tables)
+    assert "PushedFilters: [Or(GreaterThan(created_at" in plan_of(delta)
+    assert shuffles(delta) == 0
 
 
 def test_the_late_payment_report_reads_no_free_text_and_joins_without_another_shuffle(spark, sample_tables):
-    with settings(spark, NO_BROADCASTS):
-        plan = plan_of(late_payments(Warehouse(spark, sample_tables)))
+    with session_settings(spark, NO_BROADCASTS):
+        report = late_payments(Warehouse(spark, sample_tables))
+        assert shuffles(report) == 3
+    plan = plan_of(report)
     assert "billing_address" not in plan and "full_name" not in plan
     assert "partial_max" in plan and "partial_count" in plan
-    assert shuffles(plan) == 3
 
 
 @pytest.mark.parametrize(
-    ("name", "limit"),
+    ("name", "count"),
     [
         ("bill_change_feed", 1),
         ("version_conflicts", 1),
@@ -42,8 +47,8 @@ def test_the_late_payment_report_reads_no_free_text_and_joins_without_another_sh
         ("duplicate_bills", 2),
     ],
 )
-def test_chains_of_groupings_share_their_shuffles(spark, sample_tables, name, limit):
-    assert shuffles(plan_of(QUERIES[name](spark, sample_tables))) <= limit
+def test_chains_of_groupings_share_their_shuffles(spark, sample_tables, name, count):
+    assert shuffles(QUERIES[name](spark, sample_tables)) == count
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, sample_tables):

@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, settings, write_files
+from tests.support import assert_same_rows, write_files
 from tollkeep.errors import MalformedRecordError, MissingHistoryError
 from tollkeep.plans.rawfiles.inspection import validate
 from tollkeep.plans.rawfiles.scans import combine_by_name, scan_batch, scan_history
+from tollkeep.runtime import session_settings
 from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.raw_records import read_records
 from tollkeep.sources.stored_table import StoredTable
@@ -45,7 +46,7 @@ def test_files_are_cut_into_the_records_they_were_made_of(request, spark, tmp_pa
     folder = write_files(tmp_path, {key: "\n".join(texts) + "\n" for key, texts in records.items()})
     if large:
         request.getfixturevalue("as_if_huge")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000} if large else {}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000} if large else {}):
         found = read_records(spark, folder).collect()
     assert_same_rows(found, [(key, number, text) for key in records for number, text in enumerate(records[key])])
 

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import InMemoryTables, Stopped, assert_same_rows, csv_lines, files_under, frame, settings
+from tests.support import InMemoryTables, Stopped, assert_same_rows, csv_lines, files_under, frame
 from tollkeep.errors import MissingHistoryError
 from tollkeep.functions.times import StampStyle, timestamp_literal
 from tollkeep.plans.reports.bill_amounts import average_bills, publish_average_bills
@@ -15,6 +15,7 @@ from tollkeep.plans.reports.daily_runs import run_billing_day, run_rating_day
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payments, publish_late_payments
 from tollkeep.plans.reports.maintained import BillingState
 from tollkeep.plans.reports.ratings import RATING_AVERAGES, publish_run_ratings
+from tollkeep.runtime import session_settings
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
@@ -155,7 +156,7 @@ def test_reports_are_sorted_across_files_and_replace_only_their_own_stamp(spark,
     def published_ids(run_time):
         return [int(line.split(",")[0]) for line in csv_lines(reports.run_path(LATE_PAYMENTS, run_time))[1:]]
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         publish(500, [RUN, NEXT_RUN, THIRD_RUN])
     publish(2, [NEXT_RUN])
     publish(0, [THIRD_RUN])

@@ -19,7 +19,7 @@ from tollkeep.streaming.current_state import LatestState
 from tollkeep.streaming.ingest import CsvRouter, DeltaIngest
 from tollkeep.streaming.notices import InputTimeouts, RatingReportTrigger
 from tollkeep.streaming.ratings import DailyRatings
-from tollkeep.streaming.runner import LARGE_STATE, landed_batches, landed_csv, landed_notices, landed_parquet
+from tollkeep.streaming.runner import ROCKSDB_STATE, landed_batches, landed_csv, landed_notices, landed_parquet
 from tollkeep.tables import BILLING, CUSTOMERS, NOTICE_SCHEMA, PLANS, RATINGS
 
 MONDAY, TUESDAY = datetime(2024, 9, 2, 10), datetime(2024, 9, 3, 10)
@@ -95,7 +95,7 @@ def test_latest_state_ignores_late_and_repeated_images(spark, land, state_dir):
     job = LatestState(spark, state_dir, CUSTOMERS)
     job.start(land(CUSTOMERS, *second, first[1]))
     assert_same_rows(job.read().select("customer_id", "value_segment").collect(), [(1, "new"), (2, "N/A"), (None, "")])
-    assert all(spark.conf.get(name, None) is None for name in LARGE_STATE)
+    assert all(spark.conf.get(name, None) is None for name in ROCKSDB_STATE)
 
 
 def test_late_payments_wait_for_customers_and_withdraw_paid_and_moved_bills(spark, land, state_dir):

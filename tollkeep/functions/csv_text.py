@@ -94,7 +94,11 @@ def parse_field(column: str, sql_type: str) -> Column:
     return F.expr(f"IF({text} RLIKE {form}, try_cast({digits} AS {sql_type}), NULL)")
 
 
-def parse_timestamp(column: str) -> Column:
-    """Read a text column as timestamps, failing the job on text that is neither missing nor a time."""
-    failure = F.raise_error(F.concat(F.lit(f"Malformed timestamp in {column}: "), F.col(quoted(column))))
-    return F.when(~is_missing_token(column), F.coalesce(parse_field(column, "timestamp_ntz"), failure))
+def cast_strictly(column: str, sql_type: str) -> Column:
+    """Cast a text column, and fail the job on text that is neither missing nor a value of ``sql_type``.
+
+    A plain cast gives null when ANSI mode is off, and a null ``updated_at`` would win as the newest image.
+    """
+    text = quoted(column)
+    failure = f"raise_error({text_literal(f'Malformed {column}: ')} || {text})"
+    return F.expr(f"coalesce(try_cast({text} AS {sql_type}), IF({text} NOT IN {MISSING_TOKEN_LIST}, {failure}, NULL))")

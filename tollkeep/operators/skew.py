@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
-from tollkeep.runtime import estimated_bytes, shuffle_partitions
+from tollkeep.runtime import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tollkeep.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 SLICES_PER_PARTITION = 4
 _PROBES_PER_HOT_KEY = 100
-_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -58,18 +57,15 @@ def min_hot_rows(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys hold more rows than one shuffle partition's fair share.
 
-    Unless the input is plainly small, this runs one job over the key columns and fetches at most
-    ``MAX_HOT_KEYS`` counts. ``rows`` may be any cheap frame with about the same key distribution as the rows
-    to be joined or ordered.
+    This scans the key columns once and fetches at most ``MAX_HOT_KEYS`` counts. ``rows`` may be any cheap frame
+    with about the same key distribution as the rows to be joined or ordered.
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
-    key_hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
-    if estimated_bytes(key_hashes) < floor * _BYTES_PER_ROW:
-        return HotKeys(tuple(keys))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / floor)
     counts = dict(
-        key_hashes.sample(fraction, seed=0)
+        rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
+        .sample(fraction, seed=0)
         .rollup("key_hash")
         .count()
         .where(f"count >= {floor * fraction}")

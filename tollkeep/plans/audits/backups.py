@@ -76,30 +76,32 @@ def profile_batches(history: DataFrame, table: Table) -> DataFrame:
     """
     hot = find_hot_keys(history, [table.key])
     deliveries = colocate(history, hot).groupBy(*table.history_columns).agg(F.expr("count(*) AS copies"))
-    images = deliveries.groupBy(*table.columns).agg(
-        F.expr("min(batch_ts) AS first_seen"),
-        F.expr("collect_list(struct(batch_ts, copies)) AS one_per_batch"),
+    first_deliveries = (
+        deliveries.groupBy(*table.columns)
+        .agg(F.expr("min(batch_ts) AS batch_ts"))
+        .groupBy(table.key, "batch_ts", "updated_at")
+        .agg(F.expr("count(*) AS images"))
     )
     # In this order, a greater updated_at before an image can only have come with an earlier batch.
     placed = scan_groups(
-        images,
+        first_deliveries,
         hot,
-        list(dict.fromkeys(["first_seen", "updated_at", *table.columns])),
-        key_first_seen=overall(F.min, "first_seen"),
+        ["batch_ts", "updated_at"],
+        first_batch=overall(F.min, "batch_ts"),
         newest_before=max_before("updated_at"),
     )
-    kind = """CASE WHEN batch_ts > first_seen THEN 'resent'
-                   WHEN first_seen = key_first_seen THEN 'new'
-                   WHEN newest_before > updated_at THEN 'stale'
-                   ELSE 'changed' END"""
+    kind = "CASE WHEN batch_ts = first_batch THEN 'new' WHEN newest_before > updated_at THEN 'stale' ELSE 'changed' END"
     return (
-        placed.selectExpr("*", "inline(one_per_batch)")
-        .withColumn("kind", F.expr(kind))
+        deliveries.select("batch_ts", "copies")
+        .unionByName(placed.selectExpr("batch_ts", "images", f"{kind} AS kind"), allowMissingColumns=True)
         .groupBy("batch_ts")
         .agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(copies - 1) AS repeated_rows"),
-            *(F.expr(f"count_if(kind = '{name}') AS {name}_rows") for name in ("new", "resent", "stale", "changed")),
+            F.expr("sum(IF(kind = 'new', images, 0)) AS new_rows"),
+            F.expr("count(copies) - sum(coalesce(images, 0)) AS resent_rows"),
+            F.expr("sum(IF(kind = 'stale', images, 0)) AS stale_rows"),
+            F.expr("sum(IF(kind = 'changed', images, 0)) AS changed_rows"),
         )
     )
 

@@ -58,6 +58,7 @@ def catch_up(
     )
     entries = destination.write_batches(table.name, deltas, watermark, pending)
     destination.commit(entries)
+    destination.announce(entries)
     return entries
 
 

@@ -1,6 +1,5 @@
 """The destination of a backup job: stamped batches per table, and the watermarks that commit them."""
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
@@ -17,7 +16,7 @@ from tollkeep.operators.deltas import null_missing_tokens, union_by_name
 from tollkeep.operators.skew import find_hot_keys
 from tollkeep.runtime import cached, literal_frame
 from tollkeep.sources.csv_files import csv_writer, read_csv, save_by_stamp
-from tollkeep.sources.files import Location
+from tollkeep.sources.files import Location, json_lines
 from tollkeep.sources.interfaces import Histories
 from tollkeep.sources.watermarks import ManifestEntry, WatermarkStore
 from tollkeep.tables import NO_NEW_DATA, Table, checked_table_name
@@ -93,19 +92,23 @@ class BackupStore:
         """Make written batches, given oldest first, visible and advance their tables' watermarks."""
         self.watermarks.upsert({entry.table_name: entry.new_watermark for entry in entries}, entries)
 
-    def announce(self, entry: ManifestEntry) -> None:
-        """Post a committed entry in its run's manifest folder, once, for the jobs that wait for deltas."""
-        folder = Location(self.spark, f"{self.path}/{MANIFEST_FOLDER}/{entry.batch_id}")
-        notice = {
-            "batch_ts": entry.new_watermark,
-            "table_name": entry.table_name,
-            "data_path": entry.data_path or NO_NEW_DATA,
-            "row_count": entry.row_count,
-            "old_watermark": entry.old_watermark,
-            "posted_at_utc": datetime.now(UTC).replace(tzinfo=None),
-        }
-        if not folder.has(f"{entry.table_name}.json"):
-            folder.create_text(f"{entry.table_name}.json", json.dumps(notice, default=datetime.isoformat))
+    def announce(self, entries: Sequence[ManifestEntry]) -> None:
+        """Post one table's committed runs under the last one's stamp, once, for jobs that wait for deltas."""
+        folder = Location(self.spark, f"{self.path}/{MANIFEST_FOLDER}/{entries[-1].batch_id}")
+        name = f"{entries[-1].table_name}.json"
+        notices = (
+            {
+                "batch_ts": entry.new_watermark,
+                "table_name": entry.table_name,
+                "data_path": entry.data_path or NO_NEW_DATA,
+                "row_count": entry.row_count,
+                "old_watermark": entry.old_watermark,
+                "posted_at_utc": datetime.now(UTC).replace(tzinfo=None),
+            }
+            for entry in entries
+        )
+        if not folder.has(name):
+            folder.create_text(name, json_lines(notices))
 
     def manifest(self, table_name: str | None = None) -> list[ManifestEntry]:
         """List the committed runs of one table, or of all, oldest first."""

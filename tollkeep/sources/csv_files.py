@@ -7,11 +7,13 @@ line breaks. With the settings here every value survives, and other tools can re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tollkeep.functions.sql_text import quoted, text_literal
+from tollkeep.functions.csv_text import cast_strictly
+from tollkeep.functions.sql_text import quoted
 
 # A file whose fields may hold line breaks is read by one task, so files are kept short.
 RECORDS_PER_FILE = 500_000
@@ -32,13 +34,12 @@ def _to_text(field: StructField) -> str:
     return name
 
 
-def _from_text(field: StructField) -> str:
-    name = quoted(field.name)
+def _from_text(field: StructField) -> Column:
     if isinstance(field.dataType, BinaryType):
-        return f"unhex({name}) AS {name}"
+        return F.unhex(quoted(field.name))
     if isinstance(field.dataType, _NESTED):
-        return f"from_json({name}, {text_literal(field.dataType.json())}) AS {name}"
-    return f"CAST({name} AS {field.dataType.simpleString()}) AS {name}"
+        return F.from_json(quoted(field.name), field.dataType)
+    return cast_strictly(field.name, field.dataType.simpleString())
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -74,11 +75,12 @@ def read_csv(
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text_schema = StructType([StructField(name, StringType()) for name in [*struct.names, *folder_columns]])
-    has_text = any(isinstance(field.dataType, StringType) for field in struct)
+    typed = {field.name: _from_text(field) for field in struct if not isinstance(field.dataType, StringType)}
+    has_text = len(typed) < len(struct)
     return (
         reader.format("csv")
         .schema(text_schema)
         .options(**_DIALECT, multiLine=has_text, nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST")
         .load(path)
-        .selectExpr(*map(_from_text, struct), *folder_columns)
+        .withColumns(typed)
     )

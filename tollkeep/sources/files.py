@@ -1,17 +1,25 @@
 """Small control files on any file system that Spark can reach, with the session's own credentials."""
 
+import json
 import uuid
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 
+def json_lines(rows: Iterable[Mapping]) -> str:
+    """Spell rows as one JSON object per line, which Spark can read as a table."""
+    return "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in rows)
+
+
 class Location:
     """A file or folder named by a Hadoop URI. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path).rstrip("/")
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
+        self._path = self._make_path(self.path)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tollkeep.functions.times import EPOCH
 from tollkeep.runtime import literal_frame
-from tollkeep.sources.files import CommitLog
+from tollkeep.sources.files import CommitLog, json_lines
 from tollkeep.tables import NO_NEW_DATA, WATERMARK_SCHEMA, ddl
 
 MANIFEST_COLUMNS = {
@@ -115,7 +115,7 @@ class WatermarkStore:
                 }
                 for name, moment in {**before, **watermarks}.items()
             )
-            self._log.write(number, "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in rows))
+            self._log.write(number, json_lines(rows))
             if self._commits_read == number:
                 self._entries += entries
                 self._commits_read += 1

@@ -16,56 +16,51 @@ from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS
 from tollkeep.plans.reports.maintained import BillingState
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import run
+from tollkeep.streaming.runner import StreamingJob
 from tollkeep.tables import BILLING, CUSTOMERS, PLANS, Table
 
 
-def _maintain(
-    state: BillingState, streams: Mapping[Table, DataFrame], report: Callable[[], object], poll: bool
-) -> StreamingQuery:
-    """Run all streams as one query, so that they share a checkpoint and the state has a single writer."""
+class _BillingJob(StreamingJob):
+    def __init__(self, spark: SparkSession, state_dir: str):
+        super().__init__(spark, state_dir)
+        self._state = BillingState(spark, state_dir)
 
-    def apply_step(arrived: DataFrame, _: int) -> None:
-        state.apply({table: arrived.where(F.col("table_name") == table.name) for table in streams})
-        report()
+    def _maintain(self, streams: Mapping[Table, DataFrame], report: Callable[[], object], poll: bool) -> StreamingQuery:
+        """Run all streams as one query, so that they share a checkpoint and the state has a single writer."""
 
-    tagged = union_by_name(rows.withColumn("table_name", F.lit(table.name)) for table, rows in streams.items())
-    return run(tagged.writeStream.foreachBatch(apply_step), state.path, poll)
+        def apply_step(arrived: DataFrame, _: int) -> None:
+            self._state.apply({table: arrived.where(F.col("table_name") == table.name) for table in streams})
+            report()
 
+        tagged = union_by_name(rows.withColumn("table_name", F.lit(table.name)) for table, rows in streams.items())
+        return self._run(tagged.writeStream.foreachBatch(apply_step), poll)
 
-class LiveLatePayments:
-    """The late-payment report as a stored table that follows the bill and customer deltas."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self._state = BillingState(spark, state_dir)
+class LiveLatePayments(_BillingJob):
+    """The late-payment report as a stored table that follows the bill and customer deltas."""
 
     def start(self, bills: DataFrame, customers: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Apply what has landed, and with ``poll`` keep doing so."""
-        streams = {BILLING: bills, CUSTOMERS: customers}
-        return _maintain(self._state, streams, self._state.refresh_late_payments, poll)
+        return self._maintain({BILLING: bills, CUSTOMERS: customers}, self._state.refresh_late_payments, poll)
 
     def read(self) -> DataFrame:
         """Read the report as it stands."""
         return self._state.late_payments.read()
 
 
-class LiveTierAverages:
+class LiveTierAverages(_BillingJob):
     """The average bill per tier, stored and published again after every step that brings new rows."""
 
     def __init__(self, spark: SparkSession, state_dir: str, reports: ReportFolder):
-        self._state = BillingState(spark, state_dir)
+        super().__init__(spark, state_dir)
         self._reports = reports
         self._averages = StoredTable(
-            spark,
-            f"{state_dir}/{BILL_AMOUNTS.name}",
-            "plan_tier string, bill_count bigint, average_bill_amount double",
+            spark, f"{state_dir}/{BILL_AMOUNTS.name}", "plan_tier string, bill_count bigint, average_bill_amount double"
         )
 
-    def start(
-        self, bills: DataFrame, customers: DataFrame, plans: DataFrame, *, poll: bool = False
-    ) -> StreamingQuery:
+    def start(self, bills: DataFrame, customers: DataFrame, plans: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Apply what has landed, and with ``poll`` keep doing so."""
-        return _maintain(self._state, {BILLING: bills, CUSTOMERS: customers, PLANS: plans}, self._publish, poll)
+        return self._maintain({BILLING: bills, CUSTOMERS: customers, PLANS: plans}, self._publish, poll)
 
     def read(self) -> DataFrame:
         """Read each tier's bill count and average as they stand."""

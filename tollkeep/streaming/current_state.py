@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.operators.versions import latest_per_key
 from tollkeep.plans.history.state import current_state_table
-from tollkeep.streaming.runner import LARGE_STATE, run, session_defaults
+from tollkeep.streaming.runner import StreamingJob
 from tollkeep.tables import Table
 
 
-class LatestState:
+class LatestState(StreamingJob):
     """A stored table with the current row of every key of ``table``.
 
     The batch rule runs unchanged as a streaming aggregate. Spark's state store remembers each key's winner
@@ -17,15 +17,14 @@ class LatestState:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, table: Table):
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self._stored = current_state_table(spark, f"{state_dir}/{table.name}", table)
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Upsert what has landed, and with ``poll`` keep doing so."""
         winners = latest_per_key(deltas, self._stored.keys)
         writer = winners.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._stored.upsert(rows))
-        with session_defaults(deltas.sparkSession, LARGE_STATE):
-            return run(writer, self.state_dir, poll)
+        return self._run(writer, poll, self._state_on_disk())
 
     def read(self) -> DataFrame:
         """Read the current rows."""

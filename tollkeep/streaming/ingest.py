@@ -11,27 +11,26 @@ from tollkeep.operators.deltas import union_by_name
 from tollkeep.runtime import cached, in_parallel, short_lived_scratch
 from tollkeep.sources.raw_backups import QUARANTINE_SCHEMA, RawBackups
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import run
+from tollkeep.streaming.runner import StreamingJob
 from tollkeep.tables import BUSINESS_TABLES, Table
 
 FILES_PER_STEP = 10_000
 
 
-class DeltaIngest:
+class DeltaIngest(StreamingJob):
     """A history table under ``state_dir`` that grows by every row of a stream of deltas.
 
     Spark's file sink logs the files of each step, so a step that is run again adds nothing.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, table: Table):
-        self.spark = spark
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self.table = table
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Append what has landed, and with ``poll`` keep doing so."""
         writer = deltas.writeStream.format("parquet").option("path", f"{self.state_dir}/history")
-        return run(writer, self.state_dir, poll)
+        return self._run(writer, poll)
 
     def read(self) -> DataFrame:
         """Read the history so far."""
@@ -49,15 +48,14 @@ def billing_batch_totals(billing_history: DataFrame) -> DataFrame:
     )
 
 
-class CsvRouter:
+class CsvRouter(StreamingJob):
     """One typed history per business table and a quarantine, fed by arriving raw backup files.
 
     Each output records the last step that it took, so a step that failed half-way completes the rest.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self.quarantine = StoredTable(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
         self._histories = {
             table: StoredTable(spark, f"{state_dir}/{table.name}", table.history_schema)
@@ -67,7 +65,7 @@ class CsvRouter:
     def start(self, records: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Route a stream of records in which each file's records, header included, arrive together."""
         writer = records.writeStream.foreachBatch(lambda arrived, step: self._route(RawBackups(arrived), step))
-        return run(writer, self.state_dir, poll)
+        return self._run(writer, poll)
 
     def watch(self, folder: str, *, poll: bool = False) -> StreamingQuery:
         """Route the files that appear under ``folder``. The stream carries only their names."""
@@ -85,7 +83,7 @@ class CsvRouter:
             .load(folder)
             .select("_metadata.file_path")
         )
-        return run(names.writeStream.foreachBatch(route_files), self.state_dir, poll)
+        return self._run(names.writeStream.foreachBatch(route_files), poll)
 
     def history(self, table: Table) -> DataFrame:
         """Read the valid records routed to a table so far."""

@@ -12,26 +12,28 @@ from tollkeep.runtime import literal_frame, short_lived_scratch
 from tollkeep.sources.locations import open_histories
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import run
+from tollkeep.streaming.runner import StreamingJob
 from tollkeep.tables import CUSTOMERS, NO_NEW_DATA, RATINGS, ddl
 
 RATING_INPUTS = (RATINGS.name, CUSTOMERS.name)
 DEFAULT_WAIT = timedelta(seconds=300)
 
+# Every shuffle partition gets a state store, and a cluster's thousands would be wasted on one row per run.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 _STATUS_SCHEMA = (
     "batch_ts timestamp_ntz, table_name string, first_posted_at timestamp_ntz, posted_stamp string, status string"
 )
 
 
-class RatingReportTrigger:
+class RatingReportTrigger(StreamingJob):
     """Publishes a run's rating report, once, as soon as both of its deltas have been announced.
 
     A run is recorded after its report is published. A failure in between publishes the same stamp again.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, history_dir: str, reports: ReportFolder):
-        self.spark = spark
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self._history_dir = history_dir
         self._reports = reports
         self._reported = StoredTable(
@@ -46,7 +48,7 @@ class RatingReportTrigger:
             .agg(*(F.expr(f"any(table_name = '{name}') AS {name}") for name in RATING_INPUTS))
             .where(" AND ".join(RATING_INPUTS))
         )
-        return run(ready_runs.writeStream.outputMode("update").foreachBatch(self._report), self.state_dir, poll)
+        return self._run(ready_runs.writeStream.outputMode("update").foreachBatch(self._report), poll, _SMALL_STATE)
 
     def read(self) -> DataFrame:
         """Read the rows of all reports published so far."""
@@ -63,13 +65,13 @@ class RatingReportTrigger:
             self._reported.append(runs.join(rows, "batch_ts", "left"))
 
 
-class InputTimeouts:
+class InputTimeouts(StreamingJob):
     """The status of each run's two rating inputs: ``in time``, ``timed out`` or, so far, ``missing``."""
 
     def __init__(
         self, spark: SparkSession, state_dir: str, *, wait: timedelta = DEFAULT_WAIT, zone: str = LOCAL_ZONE
     ):
-        self.state_dir = state_dir
+        super().__init__(spark, state_dir)
         self._wait = wait
         self._zone = zone
         self._status = StoredTable(spark, f"{state_dir}/status", _STATUS_SCHEMA, ["batch_ts", "table_name"])
@@ -79,7 +81,7 @@ class InputTimeouts:
         first_notices = notices.groupBy("batch_ts").agg(
             *(F.expr(f"min(IF(table_name = '{name}', posted_at_utc, NULL)) AS {name}") for name in RATING_INPUTS)
         )
-        return run(first_notices.writeStream.outputMode("update").foreachBatch(self._update), self.state_dir, poll)
+        return self._run(first_notices.writeStream.outputMode("update").foreachBatch(self._update), poll, _SMALL_STATE)
 
     def read(self) -> DataFrame:
         """Read the status of both inputs of every run seen so far."""

@@ -1,49 +1,53 @@
 """Daily rating figures from arriving deltas, with every response counted once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.operators.aggregates import mean_parts
-from tollkeep.operators.deltas import distinct_images
 from tollkeep.plans.analytics.ratings import rating_figures
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import run
+from tollkeep.streaming.runner import StreamingJob
 from tollkeep.tables import RATINGS
 
 _DAILY_SCHEMA = "rating_date date, row_count bigint, value_count bigint, value_sum bigint"
 
 
-def _fingerprint() -> Column:
-    """Digest a whole response. JSON keeps field boundaries and tells null from any text."""
-    fields = ", ".join(f"string({name})" for name in RATINGS.columns)
-    return F.expr(f"unhex(sha2(to_json(array({fields})), 256))")
-
-
-class DailyRatings:
+class DailyRatings(StreamingJob):
     """A stored table of distinct responses, and counts and averages per day on top of it.
 
-    Repeats are merged within a step before any shuffle, and then checked against the stored SHA-256
-    fingerprints alone. Streaming ``dropDuplicates`` would instead hold every text in its state for ever,
-    and send all copies of a row to one task.
+    Spark's state store remembers the step in which each response first came. That is an aggregate rather than
+    ``dropDuplicates`` because an aggregate merges copies before the shuffle, however many there are.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.state_dir = state_dir
-        self.responses = StoredTable(spark, f"{state_dir}/responses", f"{RATINGS.schema}, fingerprint binary")
+        super().__init__(spark, state_dir)
+        self.responses = StoredTable(spark, f"{state_dir}/responses", RATINGS.schema)
         self._daily = StoredTable(spark, f"{state_dir}/daily", _DAILY_SCHEMA, ["rating_date"])
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Take in what has landed, and with ``poll`` keep doing so."""
-        return run(deltas.writeStream.foreachBatch(self._take_in), self.state_dir, poll)
+        # In a stream the current time is fixed per step, and is the same again when a step is retried.
+        new_responses = (
+            deltas.withColumn("step_time", F.current_timestamp())
+            .groupBy(*RATINGS.columns)
+            .agg(F.expr("min(step_time) AS first_step"))
+            .where("first_step = current_timestamp()")
+            .drop("first_step")
+        )
+        writer = new_responses.writeStream.outputMode("update").foreachBatch(self._take_in)
+        return self._run(writer, poll, self._state_on_disk())
 
     def read(self) -> DataFrame:
         """Read the figures of each ``rating_date``."""
         return rating_figures(self._daily.read(), "rating_date")
 
-    def _take_in(self, arrived: DataFrame, _: int) -> None:
-        candidates = distinct_images(arrived).withColumn("fingerprint", _fingerprint())
-        self.responses.append(candidates.join(self.responses.read(), "fingerprint", "anti"))
+    def _take_in(self, new_responses: DataFrame, step: int) -> None:
+        if self.responses.progress("steps") <= step:
+            self.responses.append(new_responses, {"steps": step + 1})
+        else:
+            # The rows are stored already, but a retried step saves its state only if they are consumed.
+            new_responses.count()
 
         uncounted = self.responses.changes(self._daily.progress("responses"))
         parts = mean_parts(uncounted, [F.expr("date(created_at) AS rating_date")], "rating")

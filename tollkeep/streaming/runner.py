@@ -1,7 +1,6 @@
 """Reading landing folders as streams, and starting the jobs on them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tollkeep.functions.times import parse_stamp
 from tollkeep.operators.deltas import null_missing_tokens
+from tollkeep.runtime import session_settings
 from tollkeep.sources.backup_store import STAMP_COLUMN
 from tollkeep.sources.csv_files import read_csv
 from tollkeep.tables import NOTICE_SCHEMA, Table
 
 POLL_INTERVAL = "30 seconds"
 
-# State with a row per customer outgrows the heap, so it is kept on disk unless the session says otherwise.
-LARGE_STATE = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,28 +48,26 @@ def landed_parquet(spark: SparkSession, folder: str, schema: str, **options: str
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def run(writer: DataStreamWriter, state_dir: str, poll: bool) -> StreamingQuery:
-    """Start a job from its checkpoint.
+class StreamingJob:
+    """A job whose checkpoint and tables live together under ``state_dir``."""
 
-    With ``poll`` it keeps looking for new files every 30 seconds, and the running query is returned.
-    Otherwise it drains what has landed, and this returns when it is done.
-    """
-    writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")
-    if poll:
-        return writer.trigger(processingTime=POLL_INTERVAL).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session has not set, for the jobs started inside the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.state_dir = state_dir
+
+    def _run(self, writer: DataStreamWriter, poll: bool, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Start from the checkpoint. A query copies the session as it starts, so ``settings`` stay its own.
+
+        With ``poll`` the job keeps looking for new files every 30 seconds, and the running query is returned.
+        Otherwise it drains what has landed, and this returns when it is done.
+        """
+        trigger = {"processingTime": POLL_INTERVAL} if poll else {"availableNow": True}
+        with session_settings(self.spark, settings or {}):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.state_dir}/checkpoint")
+        if not poll:
+            query.awaitTermination()
+        return query
+
+    def _state_on_disk(self) -> dict[str, str]:
+        """Choose RocksDB for state that grows with the data, unless the session has made its own choice."""
+        return {name: value for name, value in ROCKSDB_STATE.items() if self.spark.conf.get(name, None) is None}
