@@ -1,6 +1,8 @@
 """Every query with an exact result against its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import product
 
 import pytest
 
@@ -37,29 +39,33 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "source_backup_reconciliation",
     "version_conflicts",
 ]
-WITH_WORK_TO_DO_WITHOUT_ROWS = [
-    "avg_rating_by_connection",
-    "backup_backfill",
-    "billing_daily_run",
-    "csv_union_by_name",
-    "daily_overdue_balance",
-    "history_retention",
-    "incremental_backup",
-    "linked_account_late_payments",
-    "rating_daily_run",
-    "source_column_profile",
-    "watermark_upsert",
-]
+NEEDING_HISTORY_FILES = ["csv_history_scan", "billing_reports_from_csv"]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, SQL[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons side by side, since each one alone leaves most cores idle."""
 
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, SQL[name])
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, SQL[name])
+    cases = [item.callspec.params for item in request.session.items if item.function is test_matches_its_sql]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *product(SQL, ["sample_tables", "awkward_tables"]),
+        *((name, "empty_tables") for name in SQL if name not in NEEDING_HISTORY_FILES),
+    ],
+)
+def test_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
@@ -67,12 +73,7 @@ def test_with_hot_keys_split(spark, awkward_tables, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, SQL[name])
 
 
-@pytest.mark.parametrize("name", WITH_WORK_TO_DO_WITHOUT_ROWS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), empty_tables, SQL[name])
-
-
-@pytest.mark.parametrize("name", ["csv_history_scan", "billing_reports_from_csv"])
+@pytest.mark.parametrize("name", NEEDING_HISTORY_FILES)
 def test_a_table_without_history_files_is_an_error(spark, empty_tables, name):
     with pytest.raises(MissingHistoryError, match="billing"):
         QUERIES[name](spark, empty_tables)

@@ -14,6 +14,7 @@ from tollkeep.catalog import ready_made_queries
 from tollkeep.functions.times import LOCAL_ZONE, StampStyle, local_run_time
 from tollkeep.plans.backup.backfill import WeekdayRuns, catch_up
 from tollkeep.plans.backup.incremental import back_up_tables, backup_status
+from tollkeep.plans.backup.watermarks import last_run_dates
 from tollkeep.plans.rawfiles.inspection import validate
 from tollkeep.plans.reports import daily_runs
 from tollkeep.plans.reports.ratings import publish_run_ratings
@@ -32,7 +33,7 @@ from tollkeep.streaming.ingest import CsvRouter, DeltaIngest
 from tollkeep.streaming.notices import InputTimeouts, RatingReportTrigger
 from tollkeep.streaming.ratings import DailyRatings
 from tollkeep.streaming.runner import landed_batches, landed_notices
-from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, PLANS, RATINGS, TABLES_BY_NAME, Table
+from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, PLANS, RATINGS, TABLES_BY_NAME, WATERMARK_TABLE, Table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery]
@@ -45,6 +46,8 @@ _OPTIONS = {
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "parallel reads per database table"},
     "--store": {"required": True, "help": "the backup job's destination folder"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "file format of new batches"},
+    "--archive": {"help": "state folder of a stream-raw job, with the history from before this store"},
+    "--watermark-table": {"default": WATERMARK_TABLE, "help": "its name in the database (default: %(default)s)"},
     "--table": {"required": True, "choices": TABLES_BY_NAME},
     "--only": {"nargs": "+", "choices": TABLES_BY_NAME, "help": "back up just these tables"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time, local unless it has an offset (default: now)"},
@@ -61,7 +64,8 @@ _OPTIONS = {
     "--poll": {"action": "store_true", "help": "keep looking for new files every 30 seconds"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
-_BACKUP_OPTIONS = ("--source", "--jdbc-options", "--connections", "--store", "--format")
+_SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections")
+_BACKUP_OPTIONS = (*_SOURCE_OPTIONS, "--store", "--format", "--archive")
 _CLOCK_OPTIONS = ("--run-time", "--zone")
 _STREAM_OPTIONS = ("--store", "--state", "--poll")
 
@@ -84,7 +88,8 @@ def _source(spark: SparkSession, args: Arguments) -> LiveTables:
 
 
 def _store(spark: SparkSession, args: Arguments, style: StampStyle = StampStyle.COMPACT) -> BackupStore:
-    return BackupStore(spark, args.store, stamp_style=style, file_format=args.format)
+    archive = CsvRouter(spark, args.archive) if args.archive else None
+    return BackupStore(spark, args.store, stamp_style=style, file_format=args.format, archive=archive)
 
 
 def _run_time(args: Arguments) -> datetime:
@@ -121,6 +126,21 @@ def _status(spark: SparkSession, args: Arguments) -> DataFrame:
     return backup_status(BackupStore(spark, args.store))
 
 
+@_command("watermarks", "--store")
+def _watermarks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show when each table was last backed up."""
+    return last_run_dates(BackupStore(spark, args.store).watermarks.read())
+
+
+@_command("import-watermarks", *_SOURCE_OPTIONS, "--store", "--watermark-table")
+def _import_watermarks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Start a new store from the watermarks that an earlier backup job kept in a table."""
+    source = _source(spark, args)
+    kept = source.watermarks() if isinstance(source, Warehouse) else source.source(args.watermark_table)
+    BackupStore(spark, args.store).watermarks.start_from(kept)
+    return _watermarks(spark, args)
+
+
 @_command("billing-run", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--reports", "--lookback-hours")
 def _billing_run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Back up all tables, then publish both billing reports."""
@@ -151,9 +171,7 @@ def _rating_reports(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("raw-reports", "--raw", "--reports", "--quarantine", *_CLOCK_OPTIONS)
 def _raw_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish both billing reports straight from raw CSV backups."""
-    reports, quarantine = ReportFolder(spark, args.reports), StoredTable(spark, args.quarantine)
-    backups = RawBackups.from_folder(spark, args.raw)
-    return daily_runs.run_billing_from_csv(backups, reports, quarantine, _run_time(args))
+    return daily_runs.run_billing_from_folder(spark, args.raw, args.reports, args.quarantine, _run_time(args))
 
 
 @_command("raw-validate", "--raw", "--quarantine", "--strict", "--output")

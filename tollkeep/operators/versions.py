@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
+from tollkeep.operators.skew import colocate, find_hot_keys
 
 CHANGE_TIME = "coalesce(updated_at, created_at)"
 
@@ -75,7 +76,8 @@ def current_after_each_step(history: DataFrame, key: str, step: Column, columns:
     """
     so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        history.groupBy(key, step.alias("step"))
+        colocate(history, find_hot_keys(history, [key]))
+        .groupBy(key, step.alias("step"))
         .agg(F.max(ranked_image(history, [key], columns)).alias("best"))
         .select(key, "step", F.max("best").over(so_far).alias("current"))
     )

@@ -16,8 +16,7 @@ def bill_changes(billing_history: DataFrame) -> DataFrame:
 
     Values are those of the current row before and after the batch, so resent and outdated images are silent.
     """
-    images = colocate(billing_history, find_hot_keys(billing_history, ["billing_id"]))
-    steps = current_after_each_step(images, "billing_id", F.col("batch_ts"), BILL_VALUES)
+    steps = current_after_each_step(billing_history, "billing_id", F.col("batch_ts"), BILL_VALUES)
     unchanged = " AND ".join(f"previous.{name} <=> current.{name}" for name in BILL_VALUES)
     sides = (("previous", "old"), ("current", "new"))
     return (

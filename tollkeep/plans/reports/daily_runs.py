@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.functions.times import LOCAL_ZONE, local_run_time
@@ -97,6 +97,14 @@ def run_billing_from_csv(
     return publish_billing_reports(parsed, reports, run_time)
 
 
+def run_billing_from_folder(
+    spark: SparkSession, backup_dir: str, report_dir: str, quarantine_dir: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Run :func:`run_billing_from_csv` over the files under ``backup_dir``, which has one folder per site."""
+    backups = RawBackups.from_folder(spark, backup_dir)
+    return run_billing_from_csv(backups, ReportFolder(spark, report_dir), StoredTable(spark, quarantine_dir), run_time)
+
+
 def run_rating_day(
     source: LiveTables,
     store: BackupStore,

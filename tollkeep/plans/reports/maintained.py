@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tollkeep.functions.billing import MONEY_TOTAL
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.operators.joins import join_matching_nulls
-from tollkeep.plans.current import CUSTOMER_GROUPS, bill_totals
-from tollkeep.plans.history.state import current_state_table, merge_delta
+from tollkeep.plans.current import BILL_VALUES, CUSTOMER_GROUPS, bill_totals
+from tollkeep.plans.history.state import merge_delta
 from tollkeep.plans.reports.bill_amounts import tier_averages
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payers_among
 from tollkeep.runtime import in_parallel
@@ -26,16 +26,24 @@ from tollkeep.tables import BILLING, CUSTOMERS, PLANS, Table, ddl
 
 _TOTALS = {"row_count": "bigint", "value_count": "bigint", "value_sum": MONEY_TOTAL, "late_payment_count": "bigint"}
 
+# These lead their tables' columns, so the columns left out could only break ties that make no difference.
+_REPORTED_VALUES = {BILLING: BILL_VALUES, CUSTOMERS: CUSTOMER_GROUPS, PLANS: ()}
+
+
+def state_columns(table: Table) -> dict[str, str]:
+    """Give the names and types of the history columns that the reports need of a table."""
+    names = (table.key, *_REPORTED_VALUES[table], "updated_at", "batch_ts")
+    return {name: table.history_columns[name] for name in names}
+
 
 class BillingState:
     """The stored tables behind incrementally maintained billing reports, all under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self.current = {
-            table: current_state_table(spark, f"{path}/{table.name}", table)
-            for table in (BILLING, CUSTOMERS, PLANS)
+            table: StoredTable(spark, f"{path}/{table.name}", ddl(state_columns(table)), [table.key])
+            for table in _REPORTED_VALUES
         }
         self.totals = StoredTable(
             spark, f"{path}/customer_totals", ddl({"customer_id": "bigint", **_TOTALS}), ["customer_id"]
@@ -46,13 +54,9 @@ class BillingState:
 
     def apply(self, deltas: Mapping[Table, DataFrame]) -> None:
         """Merge new history rows of any of the three tables, and correct the totals of the bills' customers."""
-
-        def merge(table: Table) -> None:
-            merge_delta(self.current[table], deltas[table])
-            if table is BILLING:
-                self._update_totals()
-
-        in_parallel(self.spark, merge, deltas)
+        in_parallel(self.spark, lambda table: merge_delta(self.current[table], deltas[table]), deltas)
+        if self.totals.progress("bills") < self.current[BILLING].version_count:
+            self._update_totals()
 
     def refresh_late_payments(self) -> DataFrame:
         """Recompute the stored report's rows for the customers touched since the last refresh.

@@ -1,7 +1,7 @@
 """The destination of a backup job: stamped batches per table, and the watermarks that commit them."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import pairwise
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollkeep.errors import MissingHistoryError
-from tollkeep.functions.times import StampStyle, stamp, timestamp_literal
+from tollkeep.functions.times import StampStyle, timestamp_literal
 from tollkeep.operators.deltas import null_missing_tokens, union_by_name
 from tollkeep.operators.skew import find_hot_keys
 from tollkeep.runtime import cached, literal_frame
@@ -77,7 +77,7 @@ class BackupStore:
         """Write the deltas of consecutive runs at once. ``batch_ts`` says which run a row belongs to."""
         with cached(deltas):
             row_counts = dict(deltas.groupBy("batch_ts").count().collect())
-            stamped = deltas.withColumn(STAMP_COLUMN, stamp(F.col("batch_ts"), self.stamp_style))
+            stamped = deltas.join(self._runs({self.stamp_style.format(run): run for run in run_times}), "batch_ts")
             # A small run gets one file, and a large one is spread over many tasks.
             salt = find_hot_keys(deltas, ["batch_ts"]).salt(["created_at", "updated_at"])
             spread = stamped.withColumn("_salt", salt).hint("rebalance", STAMP_COLUMN, "_salt")
@@ -164,11 +164,13 @@ class BackupStore:
             rows = reader.schema(first.schema.add(STAMP_COLUMN, "string")).parquet(*paths)
         if len(alike) == 1:
             return rows.drop(STAMP_COLUMN).withColumn("batch_ts", timestamp_literal(first.new_watermark))
+        runs = self._runs({entry.batch_id: entry.new_watermark for entry in alike})
+        return rows.join(runs, STAMP_COLUMN).drop(STAMP_COLUMN)
 
-        # One short row per run, and much cheaper than parsing the stamp again for every record.
-        run_times = [(entry.batch_id, entry.new_watermark) for entry in alike]
-        runs = literal_frame(self.spark, run_times, f"{STAMP_COLUMN} string, batch_ts timestamp_ntz")
-        return rows.join(F.broadcast(runs), STAMP_COLUMN).drop(STAMP_COLUMN)
+    def _runs(self, times_by_stamp: Mapping[str, datetime]) -> DataFrame:
+        """Broadcast one short row per run, which is much cheaper than converting a stamp for every record."""
+        schema = f"{STAMP_COLUMN} string, batch_ts timestamp_ntz"
+        return F.broadcast(literal_frame(self.spark, list(times_by_stamp.items()), schema))
 
     def _entry(
         self, table_name: str, schema: StructType, old_watermark: datetime, run_time: datetime, row_count: int

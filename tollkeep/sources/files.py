@@ -81,6 +81,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
         self._known_length = 0
+        self._newest: tuple[int, str] = (-1, "")
 
     def __len__(self) -> int:
         """Count the commits. Numbers have no gaps, so a few probes replace listing a long folder."""
@@ -98,12 +99,15 @@ class CommitLog:
         return self._folder.child(self._name(number))
 
     def read(self, number: int) -> str:
-        """Read a commit."""
-        return self._folder.read_text(self._name(number))
+        """Read a commit. The newest is asked for most often, so it is remembered."""
+        if number > self._newest[0]:
+            self._newest = (number, self._folder.read_text(self._name(number)))
+        return self._newest[1] if number == self._newest[0] else self._folder.read_text(self._name(number))
 
     def write(self, number: int, text: str) -> None:
         """Add commit ``number``, which must be the length of the log that the writer started from."""
         self._folder.create_text(self._name(number), text)
+        self._newest = (number, text)
 
     @staticmethod
     def _name(number: int) -> str:

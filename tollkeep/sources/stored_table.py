@@ -27,6 +27,7 @@ class _Version:
     """One commit: the folders that the table consists of, and what this commit wrote."""
 
     schema: dict
+    keys: list[str]
     base: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
@@ -41,7 +42,7 @@ class StoredTable:
         spark: The session.
         path: The table's folder.
         schema: The columns of a table that has not been written yet. By default the first write sets them.
-        keys: The columns that identify a row, needed for upserts. Null is a key value like any other.
+        keys: The columns that identify a row, needed for upserts only. Null is a key value like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, keys: Sequence[str] = ()):
@@ -72,7 +73,7 @@ class StoredTable:
         if not version.upserts:
             return join_matching_nulls(self._rows(version), wanted, self.keys, "semi")
         layers = self._layers([version.base, *([folder] for folder in version.upserts)], version.schema)
-        return _without_deleted(self._top_layer(join_matching_nulls(layers, wanted, self.keys, "semi")))
+        return _without_deleted(_top_layer(join_matching_nulls(layers, wanted, self.keys, "semi"), self.keys))
 
     def changes(self, since: int) -> DataFrame:
         """Read the rows given to all writes but the first ``since``, with any extra columns they had."""
@@ -96,7 +97,7 @@ class StoredTable:
         written = self._scan([folder], schema)
         if check:
             check(written)
-        self._commit(number, _Version(schema, base=[folder]), rows, folder, {})
+        self._commit(number, _Version(schema, self.keys, base=[folder]), rows, folder, {})
         return written
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
@@ -112,6 +113,8 @@ class StoredTable:
         A row whose optional ``_deleted`` column is true removes its key. Only ``rows`` are written; readers
         lay them over the rest. Every few upserts the table is rewritten whole, to keep reads cheap.
         """
+        if not self.keys:
+            raise ValueError(f"The table at {self.path} was opened without keys")
         number = self.version_count
         latest = self._latest(number, rows.drop(DELETED).schema)
         folder = self._write(rows)
@@ -136,9 +139,7 @@ class StoredTable:
         self.upsert(stored.unionByName(differences).groupBy(*self.keys).agg(*sums), progress)
 
     def _version(self, number: int) -> _Version:
-        stored = json.loads(self._log.read(number))
-        self.keys = stored.pop("keys") or self.keys
-        return _Version(**stored)
+        return _Version(**json.loads(self._log.read(number)))
 
     def _latest(self, count: int, fallback_schema: StructType | None = None) -> _Version:
         if count:
@@ -146,7 +147,7 @@ class StoredTable:
         schema = self._declared_schema or fallback_schema
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return _Version(schema.jsonValue())
+        return _Version(schema.jsonValue(), self.keys)
 
     def _commit(
         self, number: int, version: _Version, rows: DataFrame, folder: str, progress: Mapping[str, int]
@@ -157,7 +158,7 @@ class StoredTable:
             written=folder,
             written_schema=rows.schema.jsonValue(),
         )
-        self._log.write(number, json.dumps({"keys": self.keys, **asdict(version)}))
+        self._log.write(number, json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"data/{uuid.uuid4().hex}"
@@ -175,8 +176,8 @@ class StoredTable:
         if not version.upserts:
             return base
         upserts = self._layers([[folder] for folder in version.upserts], version.schema)
-        newest = self._top_layer(upserts) if len(version.upserts) > 1 else upserts.drop("_layer")
-        return join_matching_nulls(base, upserts, self.keys, "anti").unionByName(_without_deleted(newest))
+        newest = _top_layer(upserts, version.keys) if len(version.upserts) > 1 else upserts.drop("_layer")
+        return join_matching_nulls(base, upserts, version.keys, "anti").unionByName(_without_deleted(newest))
 
     def _layers(self, layers: Sequence[Sequence[str]], schema: dict) -> DataFrame:
         flagged_schema = StructType.fromJson(schema).add(DELETED, "boolean").jsonValue()
@@ -185,9 +186,9 @@ class StoredTable:
             for number, folders in enumerate(layers)
         )
 
-    def _top_layer(self, layers: DataFrame) -> DataFrame:
-        newest = F.expr("max_by(struct(* EXCEPT (_layer)), _layer) AS _row")
-        return layers.groupBy(*self.keys).agg(newest).select("_row.*")
+
+def _top_layer(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return layers.groupBy(*keys).agg(F.expr("max_by(struct(* EXCEPT (_layer)), _layer) AS _row")).select("_row.*")
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollkeep.errors import MissingHistoryError
 from tollkeep.sources.files import Location
-from tollkeep.tables import NOTICE_SCHEMA, RECORD_SCHEMA, WATERMARK_SCHEMA, Table
+from tollkeep.tables import NOTICE_SCHEMA, RECORD_SCHEMA, WATERMARK_SCHEMA, WATERMARK_TABLE, Table
 
 
 class Warehouse:
@@ -33,7 +33,7 @@ class Warehouse:
 
     def watermarks(self) -> DataFrame:
         """Read the time of each table's last backup."""
-        return self._read("etl_last_run_metadata", WATERMARK_SCHEMA)
+        return self._read(WATERMARK_TABLE, WATERMARK_SCHEMA)
 
     def notices(self) -> DataFrame:
         """Read what each backup run announced for each table."""

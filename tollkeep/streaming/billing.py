@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tollkeep.functions.times import local_run_time
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS
-from tollkeep.plans.reports.maintained import BillingState
+from tollkeep.plans.reports.maintained import BillingState, state_columns
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.runner import StreamingJob
@@ -32,7 +32,9 @@ class _BillingJob(StreamingJob):
             self._state.apply({table: arrived.where(F.col("table_name") == table.name) for table in streams})
             report()
 
-        tagged = union_by_name(rows.withColumn("table_name", F.lit(table.name)) for table, rows in streams.items())
+        tagged = union_by_name(
+            rows.select(*state_columns(table), F.lit(table.name).alias("table_name")) for table, rows in streams.items()
+        )
         return self._run(tagged.writeStream.foreachBatch(apply_step), poll)
 
 

@@ -79,6 +79,7 @@ PLANS = _audited("plans", tier="string", monthly_fee="decimal(18,2)")
 BUSINESS_TABLES = (CUSTOMERS, BILLING, DEVICES, PLANS, RATINGS)
 TABLES_BY_NAME = {table.name: table for table in BUSINESS_TABLES}
 
+WATERMARK_TABLE = "etl_last_run_metadata"
 WATERMARK_SCHEMA = "table_name string, last_run_date timestamp_ntz"
 NOTICE_SCHEMA = "batch_ts timestamp_ntz, table_name string, data_path string, posted_at_utc timestamp_ntz"
 RECORD_SCHEMA = "object_key string, record_no bigint, record_text string"
