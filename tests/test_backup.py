@@ -159,6 +159,15 @@ def test_an_interrupted_catch_up_resumes_without_doubling(store, live):
     assert store.watermarks.get("billing") == WEDNESDAY
 
 
+def test_runs_caught_up_again_after_a_rewind_count_once(store, live):
+    runs = WeekdayRuns(MONDAY.date(), TUESDAY.date())
+    catch_up(BILLING, live(bill(1, MONDAY), bill(2, TUESDAY)), store, runs)
+    store.watermarks.upsert({"billing": MONDAY})
+    catch_up(BILLING, live(bill(1, MONDAY), bill(2, TUESDAY), bill(3, TUESDAY)), store, runs)
+    assert backed_up_ids(store) == [1, 2, 3]
+    assert [entry.row_count for entry in BackupStore(store.spark, store.path).manifest()] == [1, 2]
+
+
 def test_repairing_watermarks_is_all_or_nothing_and_repeatable(spark, store):
     store.watermarks.upsert({"billing": WEDNESDAY, "other": None})
     histories = InMemoryTables(billing=frame(spark, BILLING.history_columns, {"batch_ts": MONDAY}))

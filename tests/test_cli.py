@@ -9,6 +9,14 @@ from tollkeep.plans.reports.late_payments import late_payments
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.streaming.billing import LiveLatePayments
 
+RAW_FILES = {
+    "site/billing/billing_20240301_100000.csv": "bill_amount,billing_id,customer_id\n5,1001,7000.0\n7,1002,7000\n",
+    "site/customer_information/customer_information_20240301_100000.csv": (
+        "customer_id,connection_type,value_segment\n7000,Fibre,Gold\n"
+    ),
+    "site/plans/plans_20240301_100000.csv": "tier\nGold\n",
+}
+
 
 def run(command, *words, **options):
     flags = [word for name, value in options.items() for word in (f"--{name.replace('_', '-')}", str(value))]
@@ -33,18 +41,25 @@ def test_a_billing_run_feeds_status_queries_and_streams(spark, awkward_tables, t
 
 
 def test_reports_from_a_raw_folder(spark, tmp_path):
-    files = {
-        "site/billing/billing_20240301_100000.csv": "bill_amount,billing_id,customer_id\n5,1,7.0\n7,2,7\n",
-        "site/customer_information/customer_information_20240301_100000.csv": "customer_id,value_segment\n7,Gold\n",
-        "site/plans/plans_20240301_100000.csv": "tier\nGold\n",
-    }
-    raw = write_files(tmp_path / "raw", files)
+    raw = write_files(tmp_path / "raw", RAW_FILES)
     run("raw-reports", raw=raw, reports=tmp_path / "out", quarantine=tmp_path / "bad", run_time="2024-03-02")
     assert csv_lines(tmp_path / "out/billing_amount_analysis/run_stamp=20240302_000000")[1:] == ["Gold,6.0"]
 
 
+def test_a_new_store_takes_over_earlier_files_and_watermarks(spark, awkward_tables, tmp_path):
+    raw, imported, store = write_files(tmp_path / "raw", RAW_FILES), tmp_path / "imported", tmp_path / "store"
+    run("stream-raw", raw=raw, state=imported)
+    run("import-watermarks", source=awkward_tables, store=store)
+    run("billing-run", source=awkward_tables, store=store, archive=imported, reports=tmp_path, run_time="2025-02-01")
+
+    assert "7000,Gold,Fibre,2" in csv_lines(tmp_path / "late_payment_analyses/run_stamp=20250201_000000")
+    assert BackupStore(spark, str(store)).manifest("billing")[0].old_watermark.year == 2024
+
+
 def test_failures_are_not_swallowed(spark, tmp_path):
     with pytest.raises(MissingHistoryError):
         run("billing-reports", history=tmp_path, reports=tmp_path)
+    with pytest.raises(MissingHistoryError):
+        run("backup", source=tmp_path, store=tmp_path, archive=tmp_path / "mistyped")
     with pytest.raises(SystemExit):
         run("query", "no_such_query", data=tmp_path)

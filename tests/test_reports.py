@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -156,10 +157,15 @@ def test_reports_are_sorted_across_files_and_replace_only_their_own_stamp(spark,
     def published_ids(run_time):
         return [int(line.split(",")[0]) for line in csv_lines(reports.run_path(LATE_PAYMENTS, run_time))[1:]]
 
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    def file_count(run_time):
+        return len(list(Path(reports.run_path(LATE_PAYMENTS, run_time)).glob("part-*.csv")))
+
+    many_files = session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    with many_files, patch("tollkeep.sources.published.MAX_SINGLE_FILE_ROWS", 100):
         publish(500, [RUN, NEXT_RUN, THIRD_RUN])
     publish(2, [NEXT_RUN])
     publish(0, [THIRD_RUN])
+    assert file_count(RUN) > file_count(NEXT_RUN) == 1
     assert published_ids(RUN) == sorted(range(500), key=lambda number: (-(number & 15), number))
     assert (published_ids(NEXT_RUN), published_ids(THIRD_RUN)) == ([1, 0], [])
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.catalog import ready_made_queries
+from tollkeep.errors import MissingHistoryError
 from tollkeep.functions.times import LOCAL_ZONE, StampStyle, local_run_time
 from tollkeep.plans.backup.backfill import WeekdayRuns, catch_up
 from tollkeep.plans.backup.incremental import back_up_tables, backup_status
@@ -89,6 +90,8 @@ def _source(spark: SparkSession, args: Arguments) -> LiveTables:
 
 def _store(spark: SparkSession, args: Arguments, style: StampStyle = StampStyle.COMPACT) -> BackupStore:
     archive = CsvRouter(spark, args.archive) if args.archive else None
+    if archive and not archive.quarantine.version_count:
+        raise MissingHistoryError(f"No stream-raw job has written to {args.archive}")
     return BackupStore(spark, args.store, stamp_style=style, file_format=args.format, archive=archive)
 
 

@@ -44,6 +44,7 @@ def merge_delta(state: StoredTable, delta: DataFrame) -> None:
 
     Only the state and the delta are read, and only changed keys are written. In ``state.changes`` each new
     row comes with the one it ``replaced``, so that totals built on the old row can be corrected.
+    ``delta`` is read twice, so it must come from files and not straight from a database that takes writes.
     """
     stored = state.rows_for(delta)
     values = [name for name in stored.columns if name not in state.keys]

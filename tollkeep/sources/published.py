@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
@@ -14,6 +14,7 @@ from tollkeep.sources.csv_files import csv_writer, read_csv, save_by_stamp
 from tollkeep.sources.files import Location
 from tollkeep.tables import ddl
 
+MAX_SINGLE_FILE_ROWS = 50_000
 _STAMP_COLUMN = "run_stamp"
 
 
@@ -73,22 +74,22 @@ class ReportFolder:
         return self.read(layout, run_time)
 
     def publish_runs(self, layout: ReportLayout, rows: DataFrame, run_times: Sequence[datetime]) -> None:
-        """Publish the reports of many runs in one write. ``run_time`` says which run a row belongs to."""
+        """Publish the reports of many runs in one write. ``run_time`` says which run a row belongs to.
+
+        Short reports get one file each, and long ones are cut into ranges. ``rows`` is read more than once.
+        """
+        row_counts = dict(rows.groupBy("run_time").count().collect())
         stamped = rows.withColumn(_STAMP_COLUMN, stamp(F.col("run_time"), layout.stamp_style))
         order = [F.asc(_STAMP_COLUMN), *layout.order()]
-        written = Observation()
-        ordered = (
-            stamped.repartitionByRange(shuffle_partitions(self.spark), *order)
-            .sortWithinPartitions(*order)
-            .observe(written, F.collect_set(_STAMP_COLUMN).alias("stamps"))
-        )
-        writer = csv_writer(layout.labelled(ordered, _STAMP_COLUMN))
+        if max(row_counts.values(), default=0) <= MAX_SINGLE_FILE_ROWS:
+            spread = stamped.repartition(shuffle_partitions(self.spark), _STAMP_COLUMN)
+        else:
+            spread = stamped.repartitionByRange(*order)
+        writer = csv_writer(layout.labelled(spread.sortWithinPartitions(*order), _STAMP_COLUMN))
         save_by_stamp(writer, f"{self.path}/{layout.name}", _STAMP_COLUMN)
 
-        stamps_with_rows = set(written.get["stamps"])
-        for run_time in run_times:
-            if layout.stamp_style.format(run_time) not in stamps_with_rows:
-                self._publish_empty(layout, run_time)
+        for run_time in set(run_times) - row_counts.keys():
+            self._publish_empty(layout, run_time)
 
     def is_published(self, layout: ReportLayout, run_time: datetime) -> bool:
         """Tell whether :meth:`publish` has finished for this run."""

@@ -111,6 +111,7 @@ class WatermarkStore:
                 {
                     "table_name": name,
                     "last_run_date": moment,
+                    "commit": number,
                     "manifest": [asdict(entry) for entry in entries if entry.table_name == name],
                 }
                 for name, moment in {**before, **watermarks}.items()
@@ -122,15 +123,17 @@ class WatermarkStore:
             return before
 
     def manifest(self) -> list[ManifestEntry]:
-        """List every committed entry, oldest run first."""
+        """List the committed runs, oldest first. A run that was done again after a rewind counts once."""
         with self._lock:
             count = len(self._log)
             unread = [self._log.path(number) for number in range(self._commits_read, count)]
             if unread:
                 rows = [_parse_line(line.value) for line in self.spark.read.text(unread).collect()]
+                rows.sort(key=lambda row: row["commit"])
                 self._entries += [ManifestEntry(**entry) for row in rows for entry in row["manifest"]]
                 self._commits_read = count
-            return sorted(self._entries, key=lambda entry: (entry.new_watermark, entry.table_name))
+            by_run = {(entry.new_watermark, entry.table_name): entry for entry in self._entries}
+            return [by_run[run] for run in sorted(by_run)]
 
     def _after(self, count: int) -> dict[str, datetime | None]:
         lines = self._log.read(count - 1).splitlines() if count else []
