@@ -14,7 +14,7 @@ from tollkeep.functions.times import timestamp_literal
 def is_changed_since(watermark: datetime) -> Column:
     """Tell whether either audit timestamp is strictly after ``watermark``. A null time is never after.
 
-    These are two plain comparisons, so Parquet scans and databases can evaluate them.
+    These are two plain comparisons, so a Parquet scan can skip row groups by them.
     """
     moment = timestamp_literal(watermark)
     return (F.col("created_at") > moment) | (F.col("updated_at") > moment)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import MONEY_TOTAL, total_amount
 from tollkeep.functions.times import timestamp_literal
-from tollkeep.operators.deltas import changed_since
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.interfaces import LiveTables
 from tollkeep.sources.watermarks import ManifestEntry, manifest_frame
@@ -52,7 +51,7 @@ def catch_up(
         return []
     changed_at = F.greatest("created_at", "updated_at")
     deltas = (
-        changed_since(source.source(table.name), watermark)
+        source.changed_rows(table.name, watermark)
         .where(changed_at <= timestamp_literal(pending[-1]))
         .withColumn("batch_ts", F.greatest(runs.run_at_or_after(changed_at), timestamp_literal(pending[0])))
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollkeep.functions.times import timestamp_literal
-from tollkeep.operators.deltas import changed_since
 from tollkeep.plans import year_end
 from tollkeep.plans.backup.watermarks import watermark_of
 from tollkeep.plans.current import current_rows
@@ -31,7 +30,7 @@ def current_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     stored = state.current_state_table(spark, fresh_folder(spark, "current-bills"), BILLING)
     stored.replace(current_rows(tables, BILLING))
-    delta = changed_since(tables.source(BILLING.name), watermark_of(tables.watermarks(), BILLING))
+    delta = tables.changed_rows(BILLING.name, watermark_of(tables.watermarks(), BILLING))
     return state.merge_and_describe(stored, delta.withColumn("batch_ts", timestamp_literal(year_end.CLOSING_RUN)))
 
 

@@ -1,5 +1,6 @@
 """The two things that jobs read, whatever holds them."""
 
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ class LiveTables(Protocol):
     def source(self, table_name: str) -> DataFrame:
         """Read a live table with all of its columns, known or not."""
 
+    def changed_rows(self, table_name: str, watermark: datetime) -> DataFrame:
+        """Read only the rows created or updated strictly after ``watermark``."""
+
 
 class Histories(Protocol):
     """Everything that backups have copied so far."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
 from tollkeep.functions.times import StampStyle, stamp
-from tollkeep.runtime import literal_frame, shuffle_partitions
+from tollkeep.runtime import literal_frame
 from tollkeep.sources.csv_files import csv_writer, read_csv, save_by_stamp
 from tollkeep.sources.files import Location
 from tollkeep.tables import ddl
@@ -82,7 +82,7 @@ class ReportFolder:
         stamped = rows.withColumn(_STAMP_COLUMN, stamp(F.col("run_time"), layout.stamp_style))
         order = [F.asc(_STAMP_COLUMN), *layout.order()]
         if max(row_counts.values(), default=0) <= MAX_SINGLE_FILE_ROWS:
-            spread = stamped.repartition(shuffle_partitions(self.spark), _STAMP_COLUMN)
+            spread = stamped.repartition(self.spark.sparkContext.defaultParallelism, _STAMP_COLUMN)
         else:
             spread = stamped.repartitionByRange(*order)
         writer = csv_writer(layout.labelled(spread.sortWithinPartitions(*order), _STAMP_COLUMN))

@@ -1,8 +1,11 @@
 """A folder of Parquet tables: exports of the live tables, their histories and the bookkeeping."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollkeep.errors import MissingHistoryError
+from tollkeep.operators.deltas import changed_since
 from tollkeep.sources.files import Location
 from tollkeep.tables import NOTICE_SCHEMA, RECORD_SCHEMA, WATERMARK_SCHEMA, WATERMARK_TABLE, Table
 
@@ -24,6 +27,10 @@ class Warehouse:
         """Read ``<table_name>_source`` with all of its columns."""
         return self._read(f"{table_name}_source")
 
+    def changed_rows(self, table_name: str, watermark: datetime) -> DataFrame:
+        """Read the rows of ``<table_name>_source`` created or updated after ``watermark``."""
+        return changed_since(self.source(table_name), watermark)
+
     def history(self, table: Table) -> DataFrame:
         """Read ``<table>_history``."""
         name = f"{table.name}_history"

@@ -16,15 +16,17 @@ class LatestState(StreamingJob):
     and emits only the keys that a step touched, so a step's cost follows its delta and not the table.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: Table):
-        super().__init__(spark, state_dir)
+    state_grows_with_data = True
+
+    def __init__(self, spark: SparkSession, state_dir: str, table: Table, state_partitions: int | None = None):
+        super().__init__(spark, state_dir, state_partitions)
         self._stored = current_state_table(spark, f"{state_dir}/{table.name}", table)
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Upsert what has landed, and with ``poll`` keep doing so."""
         winners = latest_per_key(deltas, self._stored.keys)
         writer = winners.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._stored.upsert(rows))
-        return self._run(writer, poll, self._state_on_disk())
+        return self._run(writer, poll)
 
     def read(self) -> DataFrame:
         """Read the current rows."""

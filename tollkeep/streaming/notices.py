@@ -18,8 +18,8 @@ from tollkeep.tables import CUSTOMERS, NO_NEW_DATA, RATINGS, ddl
 RATING_INPUTS = (RATINGS.name, CUSTOMERS.name)
 DEFAULT_WAIT = timedelta(seconds=300)
 
-# Every shuffle partition gets a state store, and a cluster's thousands would be wasted on one row per run.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# A cluster's thousands of state stores would be wasted on one row per run.
+_STATE_PARTITIONS = 2
 
 _STATUS_SCHEMA = (
     "batch_ts timestamp_ntz, table_name string, first_posted_at timestamp_ntz, posted_stamp string, status string"
@@ -33,7 +33,7 @@ class RatingReportTrigger(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, history_dir: str, reports: ReportFolder):
-        super().__init__(spark, state_dir)
+        super().__init__(spark, state_dir, _STATE_PARTITIONS)
         self._history_dir = history_dir
         self._reports = reports
         self._reported = StoredTable(
@@ -48,7 +48,7 @@ class RatingReportTrigger(StreamingJob):
             .agg(*(F.expr(f"any(table_name = '{name}') AS {name}") for name in RATING_INPUTS))
             .where(" AND ".join(RATING_INPUTS))
         )
-        return self._run(ready_runs.writeStream.outputMode("update").foreachBatch(self._report), poll, _SMALL_STATE)
+        return self._run(ready_runs.writeStream.outputMode("update").foreachBatch(self._report), poll)
 
     def read(self) -> DataFrame:
         """Read the rows of all reports published so far."""
@@ -71,7 +71,7 @@ class InputTimeouts(StreamingJob):
     def __init__(
         self, spark: SparkSession, state_dir: str, *, wait: timedelta = DEFAULT_WAIT, zone: str = LOCAL_ZONE
     ):
-        super().__init__(spark, state_dir)
+        super().__init__(spark, state_dir, _STATE_PARTITIONS)
         self._wait = wait
         self._zone = zone
         self._status = StoredTable(spark, f"{state_dir}/status", _STATUS_SCHEMA, ["batch_ts", "table_name"])
@@ -81,7 +81,7 @@ class InputTimeouts(StreamingJob):
         first_notices = notices.groupBy("batch_ts").agg(
             *(F.expr(f"min(IF(table_name = '{name}', posted_at_utc, NULL)) AS {name}") for name in RATING_INPUTS)
         )
-        return self._run(first_notices.writeStream.outputMode("update").foreachBatch(self._update), poll, _SMALL_STATE)
+        return self._run(first_notices.writeStream.outputMode("update").foreachBatch(self._update), poll)
 
     def read(self) -> DataFrame:
         """Read the status of both inputs of every run seen so far."""

@@ -20,8 +20,10 @@ class DailyRatings(StreamingJob):
     ``dropDuplicates`` because an aggregate merges copies before the shuffle, however many there are.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        super().__init__(spark, state_dir)
+    state_grows_with_data = True
+
+    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, state_dir, state_partitions)
         self.responses = StoredTable(spark, f"{state_dir}/responses", RATINGS.schema)
         self._daily = StoredTable(spark, f"{state_dir}/daily", _DAILY_SCHEMA, ["rating_date"])
 
@@ -36,7 +38,7 @@ class DailyRatings(StreamingJob):
             .drop("first_step")
         )
         writer = new_responses.writeStream.outputMode("update").foreachBatch(self._take_in)
-        return self._run(writer, poll, self._state_on_disk())
+        return self._run(writer, poll)
 
     def read(self) -> DataFrame:
         """Read the figures of each ``rating_date``."""

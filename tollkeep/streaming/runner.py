@@ -1,6 +1,6 @@
 """Reading landing folders as streams, and starting the jobs on them."""
 
-from collections.abc import Mapping
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def landed_batches(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
     """Stream the CSV batches that a backup writes to a table's ``folder``, with ``batch_ts`` from the stamp.
@@ -49,25 +51,37 @@ def landed_parquet(spark: SparkSession, folder: str, schema: str, **options: str
 
 
 class StreamingJob:
-    """A job whose checkpoint and tables live together under ``state_dir``."""
+    """A job whose checkpoint and tables live together under ``state_dir``.
+
+    ``state_partitions`` is the number of state stores, by default one per shuffle partition. Every step pays
+    for each of them, and the checkpoint keeps the number of the first start.
+    """
+
+    state_grows_with_data = False
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int | None = None):
         self.spark = spark
         self.state_dir = state_dir
+        self._state_partitions = state_partitions
 
-    def _run(self, writer: DataStreamWriter, poll: bool, settings: Mapping[str, str] | None = None) -> StreamingQuery:
-        """Start from the checkpoint. A query copies the session as it starts, so ``settings`` stay its own.
+    def _run(self, writer: DataStreamWriter, poll: bool) -> StreamingQuery:
+        """Start from the checkpoint.
 
         With ``poll`` the job keeps looking for new files every 30 seconds, and the running query is returned.
         Otherwise it drains what has landed, and this returns when it is done.
         """
         trigger = {"processingTime": POLL_INTERVAL} if poll else {"availableNow": True}
-        with session_settings(self.spark, settings or {}):
+        # A query copies the session as it starts, so the settings stay its own.
+        with _starting, session_settings(self.spark, self._state_settings()):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{self.state_dir}/checkpoint")
         if not poll:
             query.awaitTermination()
         return query
 
-    def _state_on_disk(self) -> dict[str, str]:
-        """Choose RocksDB for state that grows with the data, unless the session has made its own choice."""
-        return {name: value for name, value in ROCKSDB_STATE.items() if self.spark.conf.get(name, None) is None}
+    def _state_settings(self) -> dict[str, str | int]:
+        """Keep state that grows with the data in RocksDB, unless the session has made its own choice."""
+        on_disk = ROCKSDB_STATE if self.state_grows_with_data else {}
+        settings = {name: value for name, value in on_disk.items() if self.spark.conf.get(name, None) is None}
+        if self._state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self._state_partitions
+        return settings
