@@ -1,6 +1,7 @@
 """The sketched queries against exact counts, within their stated error."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from tollkeep.plans.analytics.queries import approx_bill_quantiles
 from tollkeep.plans.audits.queries import approx_changed_keys, approx_hot_customers
 from tollkeep.plans.audits.sketches import dominant_customers
 from tollkeep.plans.sql import tier_bills
+from tollkeep.runtime import session_settings
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables", "empty_tables"])
@@ -71,4 +73,6 @@ def test_dominant_customers_among_more_than_the_sketch_can_track(spark):
     customer = "CASE WHEN id < 100000 THEN -1 WHEN id < 100600 THEN -2 WHEN id < 100899 THEN -3 ELSE id END"
     history = spark.range(300_000).selectExpr(f"{customer} AS customer_id").repartition(8)
     counts = {-1: 100_000, -2: 600, -3: 299, **dict.fromkeys(range(100_899, 300_000), 1)}
-    assert_finds_dominant_customers(dominant_customers(history).collect(), counts)
+    with_empty_partitions = session_settings(spark, {"spark.sql.adaptive.enabled": False})
+    with with_empty_partitions, patch("tollkeep.plans.audits.sketches._SKETCHES_PER_MERGE", 3):
+        assert_finds_dominant_customers(dominant_customers(history).collect(), counts)

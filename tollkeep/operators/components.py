@@ -6,6 +6,9 @@ shrinks by a constant factor per pass in expectation, even along chains, so the
 number and their total work is linear in the edges.
 """
 
+from itertools import pairwise
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,39 +17,49 @@ from tollkeep.operators.skew import HotKeys, find_hot_keys, min_hot_rows
 from tollkeep.runtime import materialize
 
 
+class _Pass(NamedTuple):
+    merges: DataFrame
+    graph: DataFrame
+    edge_count: int
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of an undirected graph, given as two columns of one type.
 
     Returns ``vertex`` and ``component`` for every vertex linked to another. The label is one of the
     component's vertices, and is the same on every run.
     """
-    graph, edge_count = _store_simplified(edges.toDF("vertex", "neighbour"))
-    passes = []
-    while edge_count:
-        may_be_hot = edge_count >= min_hot_rows(edges.sparkSession)
-        hubs = find_hot_keys(_both_ways(graph), ["vertex"]) if may_be_hot else HotKeys(["vertex"])
-        merges = _choose_merges(graph, hubs, seed=len(passes))
-        passes.append((merges, may_be_hot))
-        graph, edge_count = _store_simplified(_contract(graph, merges, hubs))
-
+    floor = min_hot_rows(edges.sparkSession)
+    graph = edges.toDF("vertex", "neighbour")
     labels = graph.selectExpr("vertex", "vertex AS component").limit(0)
-    for merges, may_be_hot in reversed(passes):
-        hot = find_hot_keys(merges, ["target"]) if may_be_hot else HotKeys(["target"])
-        followed = lookup(merges, labels.withColumnRenamed("vertex", "target"), hot, ["vertex"], "left")
+    passes = [_store_pass(labels.toDF("vertex", "target"), graph)]
+    while (last := passes[-1]).edge_count:
+        hubs = find_hot_keys(_both_ways(last.graph), ["vertex"]) if last.edge_count >= floor else HotKeys(["vertex"])
+        merges = _choose_merges(last.graph, hubs, seed=len(passes))
+        passes.append(_store_pass(merges, _contract(last.graph, merges, hubs)))
+
+    for before, done in reversed(list(pairwise(passes))):
+        hot = find_hot_keys(done.merges, ["target"]) if before.edge_count >= floor else HotKeys(["target"])
+        followed = lookup(done.merges, labels.withColumnRenamed("vertex", "target"), hot, ["vertex"], "left")
         labels = followed.selectExpr("vertex", "coalesce(component, target) AS component")
     return labels
 
 
-def _store_simplified(graph: DataFrame) -> tuple[DataFrame, int]:
-    """Write the graph down without loops and parallel edges, and count what is left."""
-    written = Observation()
-    simplified = (
+def _store_pass(merges: DataFrame, graph: DataFrame) -> _Pass:
+    """Write down a pass's merges and what is left of the graph, without loops and parallel edges."""
+    remaining = (
         graph.where("vertex <> neighbour")
-        .selectExpr("least(vertex, neighbour) AS vertex", "greatest(vertex, neighbour) AS neighbour")
+        .selectExpr("least(vertex, neighbour) AS vertex", "greatest(vertex, neighbour) AS other", "true AS is_edge")
         .distinct()
-        .observe(written, F.expr("count(*) AS edges"))
     )
-    return materialize(simplified), written.get["edges"]
+    counted = Observation()
+    both = remaining.union(merges.selectExpr("vertex", "target", "false"))
+    stored = materialize(both.observe(counted, F.expr("count_if(is_edge) AS edges")))
+    return _Pass(
+        merges=stored.where("NOT is_edge").selectExpr("vertex", "other AS target"),
+        graph=stored.where("is_edge").selectExpr("vertex", "other AS neighbour"),
+        edge_count=counted.get["edges"],
+    )
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:

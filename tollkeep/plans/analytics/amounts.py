@@ -21,7 +21,7 @@ from tollkeep.sources.interfaces import Histories
 from tollkeep.tables import BILLING, CUSTOMERS, PLANS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 
 
 def bill_facts(histories: Histories) -> DataFrame:
@@ -92,7 +92,7 @@ def monthly_totals(histories: Histories) -> DataFrame:
 
 
 def tier_quantiles(histories: Histories) -> DataFrame:
-    """Estimate the median and tail of each tier's amounts, to within 0.01% of their rank."""
+    """Estimate the median and tail of each tier's amounts, to within 0.05% of their rank."""
     bills = bills_with_customers(histories, ["customer_id", "bill_amount"], ["value_segment"])
     sketch = F.percentile_approx("bill_amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     per_segment = (

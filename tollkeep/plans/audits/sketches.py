@@ -8,6 +8,7 @@ _HLL_PRECISION = 14
 
 # With this many counters no estimate is off by more than 0.03% of the rows.
 _TRACKED_CUSTOMERS = 10_000
+_SKETCHES_PER_MERGE = 1000
 
 
 def touched_keys(billing_history: DataFrame) -> DataFrame:
@@ -39,14 +40,23 @@ def touched_keys(billing_history: DataFrame) -> DataFrame:
 def dominant_customers(history: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """List the customers estimated to hold at least ``min_share`` of the rows that have a customer.
 
-    With the default, everyone above 0.2% is listed and no one below 0.1%.
+    With the default, everyone above 0.2% is listed and no one below 0.1%. The sketches of all scan tasks would
+    be too much for one task to merge, so they are merged in groups first.
     """
-    return (
+    sketches = (
         history.where("customer_id IS NOT NULL")
-        .selectExpr(
-            f"approx_top_k(customer_id, {int(1 / min_share) + 1}, {_TRACKED_CUSTOMERS}) AS frequent",
-            "count(*) AS table_rows",
+        .selectExpr("customer_id", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS task_group")
+        .groupBy("task_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(customer_id, {_TRACKED_CUSTOMERS}) AS sketch"),
+            F.expr("count(*) AS row_count"),
         )
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_CUSTOMERS}), {int(1 / min_share) + 1})"
+    # Without a grouping key even empty partitions would be combined, and approx_top_k_combine fails on those.
+    return (
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"{frequent} AS frequent"), F.expr("sum(row_count) AS table_rows"))
         .selectExpr("inline(frequent) AS (customer_id, approx_rows)", "table_rows")
         .where(f"approx_rows >= {min_share} * table_rows")
     )

@@ -54,7 +54,8 @@ def estimate_new_ratings(histories: Histories, cut_off: datetime) -> DataFrame:
         examples = lookup(rated, raters, hot, ["rating_id"], "left").withColumns(
             {"value_count": F.expr("value_count - 1"), "value_sum": F.expr("value_sum - rating")}
         )
-        regression = LinearRegression(labelCol="rating", solver="normal", regParam=_ridge_penalty(example_count))
+        penalty = _ridge_penalty(example_count)
+        regression = LinearRegression(labelCol="rating", solver="normal", regParam=penalty, aggregationDepth=3)
         with cached(_with_features(examples, mean_rating).select("rating", "features")) as training:
             model = regression.fit(training)
         described = lookup(new_answers, raters, hot, ["rating_id"], "left")
