@@ -1,12 +1,16 @@
 """The command line, from live tables to reports and streams."""
 
+import shutil
+
 import pytest
 
-from tests.support import assert_same_rows, csv_lines, write_files
+from tests.support import assert_same_rows, csv_lines, files_under, write_files
 from tollkeep.cli import main
 from tollkeep.errors import MissingHistoryError
 from tollkeep.plans.reports.late_payments import late_payments
 from tollkeep.sources.backup_store import BackupStore
+from tollkeep.sources.locations import open_histories
+from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.billing import LiveLatePayments
 
 RAW_FILES = {
@@ -23,6 +27,13 @@ def run(command, *words, **options):
     main([command, *words, *flags])
 
 
+@pytest.fixture(scope="module")
+def rating_store(spark, awkward_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rating-run")
+    run("rating-run", source=awkward_tables, store=folder / "store", reports=folder, run_time="2024-12-31T10:00")
+    return folder / "store"
+
+
 def test_a_billing_run_feeds_status_queries_and_streams(spark, awkward_tables, tmp_path, capsys):
     store = tmp_path / "store"
     run("billing-run", source=awkward_tables, store=store, reports=tmp_path / "reports", run_time="2024-12-31T04:30Z")
@@ -32,7 +43,7 @@ def test_a_billing_run_feeds_status_queries_and_streams(spark, awkward_tables, t
     assert capsys.readouterr().out.count("|2024-12-31 10:00:00|") == 5
 
     run("query", "top_late_payers", data=store, output=tmp_path / "top")
-    worst = spark.read.parquet(str(tmp_path / "top")).orderBy("late_rank").first()
+    worst = StoredTable(spark, str(tmp_path / "top")).read().orderBy("late_rank").first()
     assert report[1].startswith(f"{worst.customer_id},")
 
     run("stream-late-payments", store=store, state=tmp_path / "state")
@@ -56,6 +67,52 @@ def test_a_new_store_takes_over_earlier_files_and_watermarks(spark, awkward_tabl
     assert BackupStore(spark, str(store)).manifest("billing")[0].old_watermark.year == 2024
 
 
+def test_compacted_and_retained_histories_give_the_same_report_and_restore(spark, awkward_tables, tmp_path):
+    smaller = tmp_path / "smaller"
+    run("compact", history=awkward_tables, table="billing", destination=smaller)
+    run("retain", history=awkward_tables, table="customer_information", destination=smaller, cut_off="2024-10-01")
+    expected = late_payments(open_histories(spark, awkward_tables))
+    assert_same_rows(late_payments(open_histories(spark, smaller)).collect(), expected.collect())
+
+    run("restore", history=smaller, table="billing", destination=tmp_path / "restored", at="2030-01-01")
+    run("rebuild", history=awkward_tables, table="billing", destination=tmp_path / "rebuilt")
+    restored, rebuilt = (StoredTable(spark, f"{tmp_path}/{name}/billing").read() for name in ("restored", "rebuilt"))
+    assert_same_rows(restored.collect(), rebuilt.select(restored.columns).collect())
+
+
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [
+        ("watermarks", ["store"]),
+        ("repair-watermarks", ["store", "history"]),
+        ("backup", ["source", "store", "only"]),
+        ("catch-up", ["source", "store", "table", "first_day", "last_day"]),
+        ("rating-reports", ["history", "reports"]),
+        ("stream-ingest", ["store", "state", "table"]),
+        ("stream-state", ["store", "state", "table"]),
+        ("stream-tier-averages", ["store", "state", "reports"]),
+        ("stream-daily-ratings", ["store", "state"]),
+        ("stream-rating-reports", ["store", "state", "reports"]),
+        ("stream-timeouts", ["store", "state"]),
+    ],
+)
+def test_commands_run_on_the_store_of_a_rating_run(awkward_tables, rating_store, tmp_path, command, options):
+    store = shutil.copytree(rating_store, tmp_path / "store")
+    values = {
+        "source": awkward_tables,
+        "store": store,
+        "history": store,
+        "state": tmp_path / "state",
+        "reports": tmp_path / "reports",
+        "table": "plans",
+        "only": "plans",
+        "first_day": "2025-01-01",
+        "last_day": "2025-01-03",
+    }
+    run(command, **{name: values[name] for name in options})
+    assert all(files_under(values[name]) for name in ("state", "reports") if name in options)
+
+
 def test_failures_are_not_swallowed(spark, tmp_path):
     with pytest.raises(MissingHistoryError):
         run("billing-reports", history=tmp_path, reports=tmp_path)

@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.catalog import ready_made_queries
-from tollkeep.errors import MissingHistoryError
 from tollkeep.functions.times import LOCAL_ZONE, StampStyle, local_run_time
 from tollkeep.plans.backup.backfill import WeekdayRuns, catch_up
 from tollkeep.plans.backup.incremental import back_up_tables, backup_status
-from tollkeep.plans.backup.watermarks import last_run_dates
+from tollkeep.plans.backup.watermarks import last_run_dates, repair_watermarks
+from tollkeep.plans.history.state import rebuild_state, restore_tables
+from tollkeep.plans.history.upkeep import compact_history, retain_history
 from tollkeep.plans.rawfiles.inspection import validate
 from tollkeep.plans.reports import daily_runs
 from tollkeep.plans.reports.ratings import publish_run_ratings
 from tollkeep.sources.backup_store import MANIFEST_FOLDER, BackupStore
 from tollkeep.sources.database import DEFAULT_CONNECTIONS, Database
 from tollkeep.sources.interfaces import LiveTables
-from tollkeep.sources.locations import open_histories
+from tollkeep.sources.locations import StoredHistories, open_histories
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.stored_table import StoredTable
@@ -47,7 +48,7 @@ _OPTIONS = {
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "parallel reads per database table"},
     "--store": {"required": True, "help": "the backup job's destination folder"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "file format of new batches"},
-    "--archive": {"help": "state folder of a stream-raw job, with the history from before this store"},
+    "--archive": {"help": "the history from before this store, such as the state folder of stream-raw"},
     "--watermark-table": {"default": WATERMARK_TABLE, "help": "its name in the database (default: %(default)s)"},
     "--table": {"required": True, "choices": TABLES_BY_NAME},
     "--only": {"nargs": "+", "choices": TABLES_BY_NAME, "help": "back up just these tables"},
@@ -56,18 +57,22 @@ _OPTIONS = {
     "--lookback-hours": {"type": float, "help": "also recover late commits from this long before the watermark"},
     "--first-day": {"required": True, "type": date.fromisoformat},
     "--last-day": {"required": True, "type": date.fromisoformat},
-    "--history": {"required": True, "help": "a backup destination, or a folder of Parquet history tables"},
+    "--history": {"required": True, "help": "a backup store, or a folder of stored or Parquet histories"},
+    "--destination": {"required": True, "help": "folder that gets one stored table per business table"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "the local time to restore to"},
+    "--cut-off": {"required": True, "type": datetime.fromisoformat, "help": "fold batches before this local time"},
     "--raw": {"required": True, "help": "folder of raw CSV backups, with one root folder per site"},
     "--reports": {"required": True, "help": "folder to publish reports in"},
     "--quarantine": {"required": True, "help": "folder of the table that takes invalid records"},
     "--strict": {"action": "store_true", "help": "fail on a malformed updated_at"},
     "--state": {"required": True, "help": "folder for this job's checkpoint and tables"},
     "--poll": {"action": "store_true", "help": "keep looking for new files every 30 seconds"},
-    "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
+    "--output": {"help": "store the result as the table in this folder, replacing an earlier result"},
 }
 _SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections")
 _BACKUP_OPTIONS = (*_SOURCE_OPTIONS, "--store", "--format", "--archive")
 _CLOCK_OPTIONS = ("--run-time", "--zone")
+_REWRITE_OPTIONS = ("--history", "--table", "--destination")
 _STREAM_OPTIONS = ("--store", "--state", "--poll")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -89,9 +94,7 @@ def _source(spark: SparkSession, args: Arguments) -> LiveTables:
 
 
 def _store(spark: SparkSession, args: Arguments, style: StampStyle = StampStyle.COMPACT) -> BackupStore:
-    archive = CsvRouter(spark, args.archive) if args.archive else None
-    if archive and not archive.quarantine.version_count:
-        raise MissingHistoryError(f"No stream-raw job has written to {args.archive}")
+    archive = open_histories(spark, args.archive, discover_columns=True) if args.archive else None
     return BackupStore(spark, args.store, stamp_style=style, file_format=args.format, archive=archive)
 
 
@@ -103,6 +106,12 @@ def _lookback(args: Arguments) -> timedelta | None:
     return None if args.lookback_hours is None else timedelta(hours=args.lookback_hours)
 
 
+def _rewrite(spark: SparkSession, args: Arguments) -> tuple[Table, DataFrame, StoredTable]:
+    table = TABLES_BY_NAME[args.table]
+    history = open_histories(spark, args.history, discover_columns=True).history(table)
+    return table, history, StoredHistories(spark, args.destination).stored(table)
+
+
 def _deltas(spark: SparkSession, args: Arguments, *tables: Table) -> list[DataFrame]:
     return [landed_batches(spark, f"{args.store}/{table.name}", table) for table in tables]
 
@@ -144,6 +153,12 @@ def _import_watermarks(spark: SparkSession, args: Arguments) -> DataFrame:
     return _watermarks(spark, args)
 
 
+@_command("repair-watermarks", "--store", "--history")
+def _repair_watermarks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Set a store's watermarks to the newest batches that a history really has."""
+    return repair_watermarks(BackupStore(spark, args.store).watermarks, open_histories(spark, args.history))
+
+
 @_command("billing-run", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--reports", "--lookback-hours")
 def _billing_run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Back up all tables, then publish both billing reports."""
@@ -183,6 +198,34 @@ def _raw_validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return validate(RawBackups.from_folder(spark, args.raw), StoredTable(spark, args.quarantine), strict=args.strict)
 
 
+@_command("rebuild", *_REWRITE_OPTIONS)
+def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a table's current rows."""
+    table, history, destination = _rewrite(spark, args)
+    return rebuild_state(history, table, destination)
+
+
+@_command("restore", *_REWRITE_OPTIONS, "--at")
+def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a table as the backups knew it at a past moment."""
+    histories = open_histories(spark, args.history, discover_columns=True)
+    return restore_tables(spark, histories, args.at, args.destination, [TABLES_BY_NAME[args.table]])[0]
+
+
+@_command("compact", *_REWRITE_OPTIONS)
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a table's history with each distinct image once."""
+    _, history, destination = _rewrite(spark, args)
+    return compact_history(history, destination)
+
+
+@_command("retain", *_REWRITE_OPTIONS, "--cut-off")
+def _retain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a table's history with its old batches folded into one base."""
+    table, history, destination = _rewrite(spark, args)
+    return retain_history(history, table, args.cut_off, destination)
+
+
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
@@ -260,10 +303,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tollkeep").setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.appName("tollkeep").getOrCreate(), args)
+    spark = SparkSession.builder.appName("tollkeep").getOrCreate()
+    result = args.run(spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif args.output:
-        result.write.parquet(args.output)
+        StoredTable(spark, args.output).replace(result)
     else:
         result.show(truncate=60)

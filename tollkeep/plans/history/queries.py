@@ -54,12 +54,12 @@ def bill_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the billing history with each distinct image once."""
-    history = Warehouse(spark, data_dir, discover_columns=True).history(BILLING)
+    history = open_histories(spark, data_dir, discover_columns=True).history(BILLING)
     return upkeep.compact_history(history, StoredTable(spark, fresh_folder(spark, "compacted-history")))
 
 
 def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the billing batches from before the last quarter into one base snapshot."""
-    history = Warehouse(spark, data_dir, discover_columns=True).history(BILLING)
+    history = open_histories(spark, data_dir, discover_columns=True).history(BILLING)
     destination = StoredTable(spark, fresh_folder(spark, "retained-history"))
     return upkeep.retain_history(history, BILLING, year_end.LAST_QUARTER, destination)

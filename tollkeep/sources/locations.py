@@ -1,15 +1,45 @@
-"""Opening a folder of backups without knowing which kind it is."""
+"""Opening a folder of histories without knowing which job wrote it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tollkeep.errors import MissingHistoryError
 from tollkeep.sources.backup_store import WATERMARK_FOLDER, BackupStore
 from tollkeep.sources.files import Location
 from tollkeep.sources.interfaces import Histories
+from tollkeep.sources.stored_table import COMMIT_FOLDER, StoredTable
 from tollkeep.sources.warehouse import Warehouse
+from tollkeep.tables import TABLES_BY_NAME, Table
 
 
-def open_histories(spark: SparkSession, location: str) -> Histories:
-    """Open the destination of a backup job, or else a folder of Parquet history tables."""
-    if Location(spark, location).has(WATERMARK_FOLDER):
-        return BackupStore(spark, location)
-    return Warehouse(spark, location)
+class StoredHistories:
+    """One stored table per business table under ``path``, as routing, compaction and retention leave them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def stored(self, table: Table) -> StoredTable:
+        """Open the stored table that holds a table's history."""
+        return StoredTable(self.spark, f"{self.path}/{table.name}")
+
+    def history(self, table: Table) -> DataFrame:
+        """Read a history. A compacted image counts as of its last batch, which gives the same current rows."""
+        stored = self.stored(table)
+        if not stored.version_count:
+            raise MissingHistoryError(f"No history of {table.name} under {self.path}")
+        return stored.read().withColumnRenamed("last_batch_ts", "batch_ts").drop("first_batch_ts", "copies", "in_base")
+
+
+def open_histories(spark: SparkSession, location: str, *, discover_columns: bool = False) -> Histories:
+    """Open a backup job's destination, a folder of stored histories, or a folder of Parquet history tables.
+
+    ``discover_columns`` is passed on to :class:`Warehouse`. The other kinds always give all columns.
+    """
+    folder = Location(spark, location)
+    if not folder.exists():
+        raise MissingHistoryError(f"There is no history at {folder.path}")
+    if folder.has(WATERMARK_FOLDER):
+        return BackupStore(spark, folder.path)
+    if any(folder.has(f"{name}/{COMMIT_FOLDER}") for name in TABLES_BY_NAME):
+        return StoredHistories(spark, folder.path)
+    return Warehouse(spark, folder.path, discover_columns=discover_columns)

@@ -18,6 +18,7 @@ from tollkeep.operators.joins import join_matching_nulls
 from tollkeep.runtime import literal_frame
 from tollkeep.sources.files import CommitLog
 
+COMMIT_FOLDER = "commits"
 DELETED = "_deleted"
 MAX_PENDING_UPSERTS = 8
 
@@ -50,7 +51,7 @@ class StoredTable:
         self.path = path
         self.keys = list(keys)
         self._declared_schema = StructType.fromDDL(schema) if schema else None
-        self._log = CommitLog(spark, f"{path}/commits")
+        self._log = CommitLog(spark, f"{path}/{COMMIT_FOLDER}")
 
     @property
     def version_count(self) -> int:
