@@ -135,6 +135,15 @@ def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark, as_if_huge)
     assert max(per_task) < 90_000 / 4
 
 
+def test_a_group_with_a_third_of_the_rows_is_windowed_by_many_tasks(spark):
+    rows = spark.range(90_000).selectExpr("id", "IF(id < 30000, 0, id) AS key")
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": False}):
+        placed = ordered.scan_groups(rows, find_hot_keys(rows, ["key"]), ["id"], place=ordered.sum_before("1"))
+        per_task = placed.groupBy(F.spark_partition_id()).agg(F.count("id"), F.sum("place")).collect()
+    assert sum(places for _, _, places in per_task) == sum(range(30_000))
+    assert max(row_count for _, row_count, _ in per_task) < 90_000 / 4
+
+
 def test_components_equal_merging_sets(spark, as_if_huge):
     rng = random.Random(2)
     chain = [(vertex, vertex + 1) for vertex in range(60)]

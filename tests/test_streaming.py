@@ -70,6 +70,7 @@ def test_ingest_appends_each_backup_batch_once_whether_draining_or_polling(spark
 
 
 def test_routing_completes_a_failed_step_without_doubling(spark, tmp_path, state_dir):
+    # The files, with their one corrupted record, are made up for the test.
     raw = tmp_path / "raw"
     write_files(raw, {"a b/plans/plans_20240902_100000.csv": "tier,monthly_fee\nGold,1\nGold,1\nBad,x\n"})
     failing = CsvRouter(spark, state_dir)

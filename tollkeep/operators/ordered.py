@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollkeep.operators.joins import join_matching_nulls
-from tollkeep.operators.skew import SLICES_PER_PARTITION, HotKeys, colocate
-from tollkeep.runtime import materialize, shuffle_partitions
+from tollkeep.operators.skew import HotKeys, colocate
+from tollkeep.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -101,15 +101,11 @@ def _scan_in_slices(
 ) -> DataFrame:
     is_hot = hot.slice_count() > 1
     position = F.struct(*order)
-    slice_count = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     slice_keys = [*hot.keys, "_slice"]
 
     # Range boundaries differ between evaluations, so the slices are written down before two plans read them.
-    sliced = materialize(
-        rows.repartitionByRange(slice_count, *hot.keys, F.when(is_hot, position)).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
+    ranges = rows.repartitionByRange(hot.total_slices, *hot.keys, F.when(is_hot, position))
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slices_of_key = Window.partitionBy(*hot.keys).orderBy("_slice")
     across = {f"_across_{name}": measure for name, measure in measures.items()}
     corrections = (

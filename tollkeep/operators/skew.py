@@ -17,16 +17,23 @@ from tollkeep.runtime import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.tollkeep.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1000
-SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 4
 _PROBES_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns: for the hash of each, the number of slices to cut it into."""
+    """The hot values of some key columns. It is false if there are none.
+
+    Attributes:
+        keys: The key columns.
+        slices: For the hash of each hot value, the number of slices to cut its rows into.
+        total_slices: How many slices of that size all rows together would fill.
+    """
 
     keys: Sequence[str]
     slices: Mapping[int, int] = field(default_factory=dict)
+    total_slices: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -73,13 +80,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .limit(MAX_HOT_KEYS + 1)
         .collect()
     )
-    fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
-    slices = {
-        key_hash: math.ceil(SLICES_PER_PARTITION * count / fair_share)
-        for key_hash, count in counts.items()
-        if count > fair_share
-    }
-    return HotKeys(tuple(keys), slices)
+    total = counts.pop(None, 0)
+    fair_share = total / shuffle_partitions(spark)
+    per_slice = max(fair_share / _SLICES_PER_PARTITION, floor * fraction / 2)
+    slices = {key_hash: math.ceil(count / per_slice) for key_hash, count in counts.items() if count > fair_share}
+    return HotKeys(tuple(keys), slices, max(1, math.ceil(total / per_slice)))
 
 
 def colocate(rows: DataFrame, hot: HotKeys) -> DataFrame:
