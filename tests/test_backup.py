@@ -18,7 +18,7 @@ from tollkeep.plans.backup.watermarks import repair_watermarks
 from tollkeep.plans.current import current_bills
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.files import CommitLog
-from tollkeep.tables import BILLING, PLANS
+from tollkeep.tables import BILLING, NOTICE_SCHEMA, PLANS
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 9, day, 10) for day in (2, 3, 4))
 TICK = timedelta(microseconds=1)
@@ -100,6 +100,15 @@ def test_a_batch_written_but_not_committed_is_neither_seen_nor_doubled(store, li
     assert backed_up_ids(store) == [1, 2]
 
 
+def test_a_run_that_stopped_before_its_notice_is_announced_by_the_next(spark, store, live, tmp_path):
+    back_up_table(BILLING, live(), store, MONDAY)
+    with patch.object(store, "announce", side_effect=Stopped), pytest.raises(Stopped):
+        back_up_table(BILLING, live(), store, TUESDAY)
+    back_up_table(BILLING, live(), store, WEDNESDAY)
+    notices = spark.read.json(str(tmp_path / "manifests"), NOTICE_SCHEMA, recursiveFileLookup=True)
+    assert sorted(notice.batch_ts for notice in notices.collect()) == [MONDAY, TUESDAY, WEDNESDAY]
+
+
 def test_repeating_a_committed_run_reads_and_writes_nothing(store, live, tmp_path):
     first = back_up_table(BILLING, live(bill(1, MONDAY)), store, MONDAY)
     back_up_table(BILLING, live(bill(1, TUESDAY)), store, TUESDAY)

@@ -12,6 +12,7 @@ from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.locations import open_histories
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.billing import LiveLatePayments
+from tollkeep.tables import PLANS
 
 RAW_FILES = {
     "site/billing/billing_20240301_100000.csv": "bill_amount,billing_id,customer_id\n5,1001,7000.0\n7,1002,7000\n",
@@ -88,7 +89,8 @@ def test_compacted_and_retained_histories_give_the_same_report_and_restore(spark
         ("backup", ["source", "store", "only"]),
         ("catch-up", ["source", "store", "table", "first_day", "last_day"]),
         ("rating-reports", ["history", "reports"]),
-        ("stream-ingest", ["store", "state", "table"]),
+        ("stream-ingest", ["landing", "state", "table"]),
+        ("stream-mirror", ["store", "state"]),
         ("stream-state", ["store", "state", "table"]),
         ("stream-tier-averages", ["store", "state", "reports"]),
         ("stream-daily-ratings", ["store", "state"]),
@@ -104,6 +106,7 @@ def test_commands_run_on_the_store_of_a_rating_run(awkward_tables, rating_store,
         "history": store,
         "state": tmp_path / "state",
         "reports": tmp_path / "reports",
+        "landing": write_files(tmp_path / "landing", {"delta.csv": ",".join(PLANS.history_columns)}),
         "table": "plans",
         "only": "plans",
         "first_day": "2025-01-01",

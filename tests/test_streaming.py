@@ -12,11 +12,12 @@ from tollkeep.plans.reports.ratings import RATING_AVERAGES
 from tollkeep.runtime import literal_frame
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.csv_files import csv_writer
+from tollkeep.sources.locations import open_histories
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.billing import LiveLatePayments, LiveTierAverages
 from tollkeep.streaming.current_state import LatestState
-from tollkeep.streaming.ingest import CsvRouter, DeltaIngest
+from tollkeep.streaming.ingest import CsvRouter, DeltaIngest, StoreMirror
 from tollkeep.streaming.notices import InputTimeouts, RatingReportTrigger
 from tollkeep.streaming.ratings import DailyRatings
 from tollkeep.streaming.runner import ROCKSDB_STATE, landed_batches, landed_csv, landed_notices, landed_parquet
@@ -69,6 +70,24 @@ def test_ingest_appends_each_backup_batch_once_whether_draining_or_polling(spark
     assert_same_rows(job.read().select("billing_id", "batch_ts").collect(), expected)
 
 
+def test_the_mirror_copies_only_committed_batches_whatever_their_columns(spark, tmp_path, state_dir):
+    store = BackupStore(spark, str(tmp_path / "store"))
+
+    def mirrored():
+        StoreMirror(spark, state_dir).start(store)
+        return open_histories(spark, state_dir).history(BILLING).select("billing_id", "customer_id").collect()
+
+    first = frame(spark, BILLING.columns, bill(1, 7, updated_at=MONDAY))
+    back_up_table(BILLING, InMemoryTables(billing=first), store, MONDAY)
+    drifted = frame(spark, BILLING.columns, bill(2, 7, updated_at=TUESDAY)).withColumnRenamed("customer_id", "other")
+    with patch.object(store, "commit", side_effect=Stopped), pytest.raises(Stopped):
+        back_up_table(BILLING, InMemoryTables(billing=drifted), store, TUESDAY)
+    assert mirrored() == [(1, 7)]
+
+    back_up_table(BILLING, InMemoryTables(billing=drifted), store, TUESDAY)
+    assert_same_rows(mirrored(), [(1, 7), (2, None)])
+
+
 def test_routing_completes_a_failed_step_without_doubling(spark, tmp_path, state_dir):
     # The files, with their one corrupted record, are made up for the test.
     raw = tmp_path / "raw"
@@ -148,7 +167,7 @@ def test_a_half_announced_run_waits_and_is_then_reported_once(spark, tmp_path, s
 
     def reported():
         job = RatingReportTrigger(spark, state_dir, store.path, reports)
-        job.start(landed_notices(spark, f"{store.path}/manifests"))
+        job.start(landed_notices(store))
         return job.read().collect()
 
     back_up_table(RATINGS, live, store, MONDAY)

@@ -20,7 +20,7 @@ from tollkeep.plans.history.upkeep import compact_history, retain_history
 from tollkeep.plans.rawfiles.inspection import validate
 from tollkeep.plans.reports import daily_runs
 from tollkeep.plans.reports.ratings import publish_run_ratings
-from tollkeep.sources.backup_store import MANIFEST_FOLDER, BackupStore
+from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.database import DEFAULT_CONNECTIONS, Database
 from tollkeep.sources.interfaces import LiveTables
 from tollkeep.sources.locations import StoredHistories, open_histories
@@ -31,10 +31,10 @@ from tollkeep.sources.warehouse import Warehouse
 from tollkeep.sources.watermarks import manifest_frame
 from tollkeep.streaming.billing import LiveLatePayments, LiveTierAverages
 from tollkeep.streaming.current_state import LatestState
-from tollkeep.streaming.ingest import CsvRouter, DeltaIngest
+from tollkeep.streaming.ingest import CsvRouter, DeltaIngest, StoreMirror
 from tollkeep.streaming.notices import InputTimeouts, RatingReportTrigger
 from tollkeep.streaming.ratings import DailyRatings
-from tollkeep.streaming.runner import landed_batches, landed_notices
+from tollkeep.streaming.runner import landed_batches, landed_csv, landed_notices
 from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, PLANS, RATINGS, TABLES_BY_NAME, WATERMARK_TABLE, Table
 
 Arguments = argparse.Namespace
@@ -65,6 +65,7 @@ _OPTIONS = {
     "--reports": {"required": True, "help": "folder to publish reports in"},
     "--quarantine": {"required": True, "help": "folder of the table that takes invalid records"},
     "--strict": {"action": "store_true", "help": "fail on a malformed updated_at"},
+    "--landing": {"required": True, "help": "folder of CSV deltas with the table's columns and batch_ts"},
     "--state": {"required": True, "help": "folder for this job's checkpoint and tables"},
     "--poll": {"action": "store_true", "help": "keep looking for new files every 30 seconds"},
     "--output": {"help": "store the result as the table in this folder, replacing an earlier result"},
@@ -238,11 +239,18 @@ def _stream_raw(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return CsvRouter(spark, args.state).watch(args.raw, poll=args.poll)
 
 
-@_command("stream-ingest", *_STREAM_OPTIONS, "--table")
+@_command("stream-ingest", "--landing", "--table", "--state", "--poll")
 def _stream_ingest(spark: SparkSession, args: Arguments) -> StreamingQuery:
-    """Append a table's arriving batches to a Parquet history."""
+    """Append the CSV deltas that land in a folder to a Parquet history."""
     table = TABLES_BY_NAME[args.table]
-    return DeltaIngest(spark, args.state, table).start(*_deltas(spark, args, table), poll=args.poll)
+    deltas = landed_csv(spark, args.landing, table.history_schema)
+    return DeltaIngest(spark, args.state, table).start(deltas, poll=args.poll)
+
+
+@_command("stream-mirror", *_STREAM_OPTIONS)
+def _stream_mirror(spark: SparkSession, args: Arguments) -> StreamingQuery:
+    """Copy a store's committed batches to Parquet histories."""
+    return StoreMirror(spark, args.state).start(BackupStore(spark, args.store), poll=args.poll)
 
 
 @_command("stream-state", *_STREAM_OPTIONS, "--table")
@@ -275,14 +283,14 @@ def _stream_daily_ratings(spark: SparkSession, args: Arguments) -> StreamingQuer
 def _stream_rating_reports(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Publish each run's rating report once both of its deltas are announced."""
     job = RatingReportTrigger(spark, args.state, args.store, ReportFolder(spark, args.reports))
-    return job.start(landed_notices(spark, f"{args.store}/{MANIFEST_FOLDER}"), poll=args.poll)
+    return job.start(landed_notices(BackupStore(spark, args.store)), poll=args.poll)
 
 
 @_command("stream-timeouts", *_STREAM_OPTIONS, "--zone")
 def _stream_timeouts(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Flag rating inputs that are not announced in time."""
     job = InputTimeouts(spark, args.state, zone=args.zone)
-    return job.start(landed_notices(spark, f"{args.store}/{MANIFEST_FOLDER}"), poll=args.poll)
+    return job.start(landed_notices(BackupStore(spark, args.store)), poll=args.poll)
 
 
 def build_parser() -> argparse.ArgumentParser:

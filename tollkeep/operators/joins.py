@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
 from tollkeep.operators.skew import HotKeys, find_hot_keys
+from tollkeep.runtime import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tollkeep.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,10 +67,13 @@ def lookup_small(
 ) -> DataFrame:
     """Join facts to a dimension that is usually small, without shuffling the facts if it is.
 
-    The dimension is measured first. Beyond ``spark.tollkeep.maxBroadcastBytes`` this is :func:`lookup`.
+    The dimension is computed once and measured on the way. Beyond ``spark.tollkeep.maxBroadcastBytes`` this
+    is :func:`lookup`.
     """
     limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = dimension.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= limit:
-        return join_matching_nulls(facts, F.broadcast(dimension), on, how)
-    return lookup(facts, dimension, find_hot_keys(facts, on), spread_by, how)
+    row_bytes = f"octet_length(to_json(struct({', '.join(map(quoted, dimension.columns))})))"
+    size = Observation()
+    stored = materialize(dimension.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    if size.get["bytes"] <= limit:
+        return join_matching_nulls(facts, F.broadcast(stored), on, how)
+    return lookup(facts, stored, find_hot_keys(facts, on), spread_by, how)

@@ -57,15 +57,14 @@ def catch_up(
     )
     entries = destination.write_batches(table.name, deltas, watermark, pending)
     destination.commit(entries)
-    destination.announce(entries)
+    destination.announce(table.name)
     return entries
 
 
 def billing_control_totals(store: BackupStore) -> DataFrame:
     """List every committed billing run with the ``total_amount`` found in its files."""
-    entries = store.manifest(BILLING.name)
-    runs = manifest_frame(store.spark, entries)
-    if any(entry.row_count for entry in entries):
+    runs = manifest_frame(store.spark, store.manifest(BILLING.name))
+    if entries := store.batches(BILLING.name):
         per_run = store.read_batches(entries).groupBy(F.col("batch_ts").alias("new_watermark"))
         runs = runs.join(per_run.agg(total_amount().alias("total_amount")), "new_watermark", "left")
     else:

@@ -25,7 +25,7 @@ def scan_history(backups: RawBackups, table: Table, quarantine: StoredTable) ->
 def scan_batch(backups: RawBackups, table: Table, object_key: str) -> DataFrame:
     """Read the valid records of the one history file called ``object_key``, which must exist."""
     batch = RawBackups(backups.records.where(F.col("object_key") == object_key))
-    if batch.files([table]).isEmpty():
+    if not batch.has_history(table):
         raise MissingHistoryError(f"There is no batch {object_key} of {table.name}")
     return batch.parse([table]).valid(table, "object_key")
 

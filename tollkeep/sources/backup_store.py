@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,28 +92,37 @@ class BackupStore:
         """Make written batches, given oldest first, visible and advance their tables' watermarks."""
         self.watermarks.upsert({entry.table_name: entry.new_watermark for entry in entries}, entries)
 
-    def announce(self, entries: Sequence[ManifestEntry]) -> None:
-        """Post one table's committed runs under the last one's stamp, once, for jobs that wait for deltas."""
-        folder = Location(self.spark, f"{self.path}/{MANIFEST_FOLDER}/{entries[-1].batch_id}")
-        name = f"{entries[-1].table_name}.json"
+    def announce(self, table_name: str) -> None:
+        """Post a notice for each committed run of a table that has none, for the jobs that wait for deltas.
+
+        That includes any run which stopped between its commit and its notice.
+        """
+        folder = Location(self.spark, f"{self.path}/{MANIFEST_FOLDER}")
+        newest_first = reversed(self.manifest(table_name))
+        pending = list(takewhile(lambda entry: not folder.has(f"{entry.batch_id}/{table_name}.json"), newest_first))
         notices = (
             {
                 "batch_ts": entry.new_watermark,
-                "table_name": entry.table_name,
+                "table_name": table_name,
                 "data_path": entry.data_path or NO_NEW_DATA,
                 "row_count": entry.row_count,
                 "old_watermark": entry.old_watermark,
                 "posted_at_utc": datetime.now(UTC).replace(tzinfo=None),
             }
-            for entry in entries
+            for entry in pending
         )
-        if not folder.has(name):
-            folder.create_text(name, json_lines(notices))
+        if pending:
+            newest_run = Location(self.spark, folder.child(pending[0].batch_id))
+            newest_run.create_text(f"{table_name}.json", json_lines(notices))
 
     def manifest(self, table_name: str | None = None) -> list[ManifestEntry]:
         """List the committed runs of one table, or of all, oldest first."""
         return [entry for entry in self.watermarks.manifest() if table_name in (None, entry.table_name)]
 
+    def batches(self, table_name: str) -> list[ManifestEntry]:
+        """List those committed runs of a table that wrote rows."""
+        return [entry for entry in self.manifest(table_name) if entry.row_count]
+
     def committed_run(self, table_name: str, run_time: datetime) -> ManifestEntry | None:
         """Find what the run at ``run_time`` committed for a table, if it did."""
         return next((entry for entry in self.manifest(table_name) if entry.new_watermark == run_time), None)
@@ -139,12 +148,11 @@ class BackupStore:
 
     def history(self, table: Table) -> DataFrame:
         """Read all committed batches of a table, and those of the archive."""
-        entries = [entry for entry in self.manifest(table.name) if entry.row_count]
         parts = []
         if self.archive:
             with suppress(MissingHistoryError):
                 parts.append(null_missing_tokens(self.archive.history(table)))
-        if entries:
+        if entries := self.batches(table.name):
             parts.append(self.read_batches(entries))
         if not parts:
             raise MissingHistoryError(f"No history of {table.name} under {self.path}")

@@ -12,7 +12,7 @@ from tollkeep.tables import TABLES_BY_NAME, Table
 
 
 class StoredHistories:
-    """One stored table per business table under ``path``, as routing, compaction and retention leave them."""
+    """One stored table per business table under ``path``, as streams, compaction and retention leave them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -81,10 +81,13 @@ class RawBackups:
         first_records = self._identified(self._near(tables).where("record_no = 0"), tables)
         return first_records.select("object_key", "table_name", "batch_ts", names.alias("names")).dropna()
 
+    def has_history(self, table: Table) -> bool:
+        """Tell whether a table has a history file. The scan stops at the first."""
+        return not self._near([table]).where(file_time([table]).isNotNull()).isEmpty()
+
     def require(self, tables: Sequence[Table]) -> None:
         """Raise :class:`MissingHistoryError` unless each table has at least one history file."""
-        found = {row.table_name for row in self.files(tables).select("table_name").distinct().collect()}
-        if missing := [table.name for table in tables if table.name not in found]:
+        if missing := [table.name for table in tables if not self.has_history(table)]:
             raise MissingHistoryError(f"No history file of {', '.join(missing)}")
 
     def split(self, tables: Sequence[Table] = BUSINESS_TABLES, *from_header: str) -> DataFrame:

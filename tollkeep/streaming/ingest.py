@@ -1,17 +1,21 @@
 """Appending arriving deltas and raw backup files to history tables, exactly once."""
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tollkeep.functions.billing import total_amount
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.runtime import cached, in_parallel, short_lived_scratch
+from tollkeep.sources.backup_store import BackupStore
+from tollkeep.sources.locations import StoredHistories
 from tollkeep.sources.raw_backups import QUARANTINE_SCHEMA, RawBackups
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import StreamingJob
+from tollkeep.streaming.runner import StreamingJob, landed_notices
 from tollkeep.tables import BUSINESS_TABLES, Table
 
 FILES_PER_STEP = 10_000
@@ -48,6 +52,35 @@ def billing_batch_totals(billing_history: DataFrame) -> DataFrame:
     )
 
 
+def _append_once(outputs: Mapping[StoredTable, DataFrame], step: int) -> None:
+    """Append a step's rows to each table that has not taken that step yet."""
+    if behind := [stored for stored in outputs if stored.progress("steps") <= step]:
+        in_parallel(behind[0].spark, lambda stored: stored.append(outputs[stored], {"steps": step + 1}), behind)
+
+
+class StoreMirror(StreamingJob):
+    """Parquet copies of a backup store's histories, so that reports need not parse its CSV again and again.
+
+    It follows the store's notices rather than its files, and so never sees a batch that was not committed.
+    Only the declared columns are copied.
+    """
+
+    def start(self, store: BackupStore, *, poll: bool = False) -> StreamingQuery:
+        """Copy the batches announced so far, and with ``poll`` keep doing so."""
+        mirror = StoredHistories(self.spark, self.state_dir)
+
+        def copy_batches(notices: DataFrame, step: int) -> None:
+            announced = {notice.data_path for notice in notices.collect()}
+            outputs = {}
+            for table in BUSINESS_TABLES:
+                if entries := [entry for entry in store.batches(table.name) if entry.data_path in announced]:
+                    declared = StructType.fromDDL(table.history_schema)
+                    outputs[mirror.stored(table)] = store.read_batches(entries).to(declared)
+            _append_once(outputs, step)
+
+        return self._run(landed_notices(store).writeStream.foreachBatch(copy_batches), poll)
+
+
 class CsvRouter(StreamingJob):
     """One typed history per business table and a quarantine, fed by arriving raw backup files.
 
@@ -58,23 +91,25 @@ class CsvRouter(StreamingJob):
         super().__init__(spark, state_dir)
         self.quarantine = StoredTable(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
         self._histories = {
-            table: StoredTable(spark, f"{state_dir}/{table.name}", table.history_schema)
-            for table in BUSINESS_TABLES
+            table: StoredTable(spark, f"{state_dir}/{table.name}", table.history_schema) for table in BUSINESS_TABLES
         }
 
     def start(self, records: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Route a stream of records in which each file's records, header included, arrive together."""
-        writer = records.writeStream.foreachBatch(lambda arrived, step: self._route(RawBackups(arrived), step))
-        return self._run(writer, poll)
+
+        @short_lived_scratch()
+        def route_records(arrived: DataFrame, step: int) -> None:
+            self._route(RawBackups(arrived), step)
+
+        return self._run(records.writeStream.foreachBatch(route_records), poll)
 
     def watch(self, folder: str, *, poll: bool = False) -> StreamingQuery:
         """Route the files that appear under ``folder``. The stream carries only their names."""
 
+        @short_lived_scratch()
         def route_files(files: DataFrame, step: int) -> None:
-            paths = [unquote(file.file_path) for file in files.collect()]
-            if paths:
-                with short_lived_scratch():
-                    self._route(RawBackups.from_folder(self.spark, folder, paths), step)
+            if paths := [unquote(file.file_path) for file in files.collect()]:
+                self._route(RawBackups.from_folder(self.spark, folder, paths), step)
 
         names = (
             self.spark.readStream.format("binaryFile")
@@ -109,6 +144,5 @@ class CsvRouter(StreamingJob):
         parsed = arrived.parse()
         outputs = {stored: parsed.history(table) for table, stored in self._histories.items()}
         outputs[self.quarantine] = parsed.rejected()
-        behind = [stored for stored in outputs if stored.progress("steps") <= step]
         with cached(parsed.rows):
-            in_parallel(self.spark, lambda stored: stored.append(outputs[stored], {"steps": step + 1}), behind)
+            _append_once(outputs, step)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tollkeep.functions.times import parse_stamp
 from tollkeep.operators.deltas import null_missing_tokens
 from tollkeep.runtime import session_settings
-from tollkeep.sources.backup_store import STAMP_COLUMN
+from tollkeep.sources.backup_store import MANIFEST_FOLDER, STAMP_COLUMN, BackupStore
 from tollkeep.sources.csv_files import read_csv
 from tollkeep.tables import NOTICE_SCHEMA, Table
 
@@ -35,9 +35,10 @@ def landed_batches(spark: SparkSession, folder: str, table: Table, **options: st
     return null_missing_tokens(rows.withColumn("batch_ts", parse_stamp(F.col(STAMP_COLUMN))).drop(STAMP_COLUMN))
 
 
-def landed_notices(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Stream the notices that a backup posts under its manifest ``folder``."""
-    return spark.readStream.schema(NOTICE_SCHEMA).options(recursiveFileLookup=True, **options).json(folder)
+def landed_notices(store: BackupStore, **options: str | int) -> DataFrame:
+    """Stream the notices that a backup posts after each commit."""
+    reader = store.spark.readStream.schema(NOTICE_SCHEMA).options(recursiveFileLookup=True, **options)
+    return reader.json(f"{store.path}/{MANIFEST_FOLDER}")
 
 
 def landed_csv(spark: SparkSession, folder: str, schema: str, **options: str | int) -> DataFrame:
