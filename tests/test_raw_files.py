@@ -8,13 +8,14 @@ import pytest
 
 from tests.support import assert_same_rows, write_files
 from tollkeep.errors import MalformedRecordError, MissingHistoryError
-from tollkeep.plans.rawfiles.inspection import validate
-from tollkeep.plans.rawfiles.scans import combine_by_name, scan_batch, scan_history
+from tollkeep.plans.rawfiles.inspection import infer_types, schema_drift, validate
+from tollkeep.plans.rawfiles.scans import combine_by_name, scan_batch, scan_history, scan_newest_batches
+from tollkeep.runtime import literal_frame
 from tollkeep.runtime import session_settings
 from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.raw_records import read_records
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.tables import PLANS
+from tollkeep.tables import PLANS, RECORD_SCHEMA
 
 FIRST = "east/plans/plans_20240301_100000.csv"
 SECOND = "west 1+2/plans/plans_2024-03-08_10-00-00.csv"
@@ -31,6 +32,11 @@ def backups(spark, tmp_path_factory):
     return RawBackups.from_folder(spark, write_files(tmp_path_factory.mktemp("raw"), files))
 
 
+def backups_of(spark, files):
+    records = [(key, number, text) for key, texts in files.items() for number, text in enumerate(texts)]
+    return RawBackups(literal_frame(spark, records, RECORD_SCHEMA))
+
+
 def random_record(rng):
     def field():
         text = "".join(rng.choices(['"', ",", "\n", "\r\n", "a", "é", " "], k=rng.randint(0, 8)))
@@ -90,3 +96,30 @@ def test_unknown_columns_are_kept_even_if_they_differ_only_in_case(spark, backup
     combined = combine_by_name(backups, PLANS, StoredTable(spark, str(tmp_path)))
     assert combined.columns == [*PLANS.columns, "Note", "note_2", "object_key"]
     assert_same_rows(combined.select("Note", "note_2").collect(), [(None, None), ("upper", "lower")])
+
+
+def test_the_newest_batch_goes_by_time_then_key_even_if_it_has_no_rows(spark):
+    files = {
+        "a/plans/plans_20240301_100000.csv": ["tier", "older with the greater key"],
+        "a/plans/plans_2024-03-02_10-00-00.csv": ["tier", "newer"],
+        "b/plans/plans_2024-03-01_10-00-00.csv": ["tier", "lesser key"],
+        "b/plans/plans_20240301_100000.csv": ["tier", "greater key"],
+        "c/plans/plans_20240301_100000.csv": ["tier", "superseded"],
+        "c/plans/plans_20240302_100000.csv": ["tier"],
+    }
+    newest = scan_newest_batches(backups_of(spark, files), PLANS)
+    assert sorted(row.tier for row in newest.collect()) == ["greater key", "newer"]
+
+
+def test_inferred_types_at_their_boundaries(spark):
+    records = ["a,b,c,d,e,f", f'-{"9" * 18},{"1" * 19},1,1.5,1,NA', '"2",2,,2,2.,', "too,short"]
+    inferred = infer_types(backups_of(spark, {FIRST: records})).orderBy("column_position").collect()
+    assert [row.inferred_type for row in inferred] == ["integer", "float", "float", "float", "text", "empty"]
+
+
+def test_drift_tells_reordering_from_adding_and_repeating(spark):
+    headers = ["a,b", '"a",b', "a,Z,c,b", "a,Z,c,b,a", '"broken', "b,a"]
+    files = {f"a/plans/plans_2024030{day}_100000.csv": [header] for day, header in enumerate(headers, 1)}
+    drift = schema_drift(backups_of(spark, files)).orderBy("object_key")
+    changes = drift.select("added_columns", "removed_columns", "reordered").collect()
+    assert changes == [("Z,c", "", False), ("", "", False), ("", "Z,c", True)]
