@@ -15,14 +15,17 @@ from tollkeep.runtime import session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only costs time.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     database_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.stream.error.file={database_log}")
         .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any code that lets the session's zone touch a local time.
