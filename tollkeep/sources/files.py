@@ -47,11 +47,15 @@ class Location:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in this folder. It appears whole or not at all, and replaces nothing."""
         draft = self._make_path(self.child(f".{name}.{uuid.uuid4().hex}"))
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._make_path(self.child(name))):
