@@ -26,6 +26,15 @@ class Location:
         """Tell whether anything is there."""
         return self._file_system.exists(self._path)
 
+    def uri(self) -> str:
+        """Return the absolute path with its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def create(self) -> str:
+        """Make this folder if it is not there, and return its :meth:`uri`."""
+        self._file_system.mkdirs(self._path)
+        return self.uri()
+
     def depth(self) -> int:
         """Count the names in the absolute path."""
         return self._file_system.makeQualified(self._path).depth()
