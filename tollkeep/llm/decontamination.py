@@ -46,9 +46,9 @@ def find_leaks(
     """List the passages of ``docs`` (``doc_id``, ``text``) that resemble ``benchmark`` (``item_id``, ``text``).
 
     Returns ``document`` (its ``doc_id`` and a hash of its text), ``item_id``, ``similarity``, ``first_word`` from 0
-    and ``n_words``. Items go to the executors in blocks that take about ``block_bytes`` there, and the documents are
-    scanned once per block without a shuffle. For large benchmarks a ``radius`` of 7 or 3 is much faster, and finds
-    fewer edited copies.
+    and ``n_words``, once however often the row is repeated. Items go to the executors in blocks that take about
+    ``block_bytes`` there, and the texts are scanned once per block and never shuffled. For large benchmarks a
+    ``radius`` of 7 or 3 is much faster, and finds fewer edited copies.
     """
     if shingle_words < 1 or radius < 0 or not 0 < min_similarity <= 1:
         raise ValueError("shingle_words must be positive, radius not negative, and min_similarity in (0, 1]")
@@ -64,7 +64,7 @@ def find_leaks(
                     columns = map(pa.array, fields, _PASSAGE_TYPES.values())
                     yield pa.record_batch([batch["document"].take(list(rows)), *columns], ["document", *_PASSAGE_TYPES])
 
-        leaks = materialize(map_batches(texts, search, _LEAK_SCHEMA))
+        leaks = materialize(map_batches(texts, search, _LEAK_SCHEMA).distinct())
         items.destroy()
         return leaks
 
