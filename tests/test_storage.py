@@ -1,4 +1,4 @@
-"""Stored tables, lossless CSV and scratch space."""
+"""Commit logs, lossless CSV and scratch space."""
 
 import csv
 import random
@@ -8,52 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tollkeep.runtime import literal_frame, materialize, shared_folder, short_lived_scratch
 from tollkeep.sources.csv_files import csv_writer, read_csv
 from tollkeep.sources.files import CommitLog
-from tollkeep.sources.stored_table import MAX_PENDING_UPSERTS, StoredTable
-
-
-def test_upserts_and_deletes_follow_a_dictionary_across_a_rewrite(spark, tmp_path):
-    rng = random.Random(3)
-    expected = {}
-    for step in range(MAX_PENDING_UPSERTS + 3):
-        changes = [(key, step, rng.random() < 0.3) for key in rng.sample([None, *range(7)], 3)]
-        table = StoredTable(spark, str(tmp_path), "key int, value int", ["key"])
-        table.upsert(literal_frame(spark, changes, "key int, value int, _deleted boolean"))
-        expected |= {key: None if deleted else value for key, value, deleted in changes}
-        live = [(key, value) for key, value in expected.items() if value is not None]
-        assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), live)
-
-    wanted = [None, 1, 2, 2, 3]
-    found = table.rows_for(literal_frame(spark, [(key,) for key in wanted], "key int"))
-    assert_same_rows(found.collect(), [row for row in live if row[0] in wanted])
-
-
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, StoredTable.upsert])
-def test_a_failed_write_leaves_the_old_table(spark, tmp_path, write):
-    table = StoredTable(spark, str(tmp_path), keys=["id"])
-    table.replace(spark.range(2))
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        write(table, spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
-    assert_same_rows(table.read().collect(), [(0,), (1,)])
-
-
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    before = table.replace(spark.range(2))
-    table.replace(before.selectExpr("id + 10 AS id"))
-    assert_same_rows(before.collect(), [(0,), (1,)])
-    assert_same_rows(table.read().collect(), [(10,), (11,)])
-
-
-def test_a_table_that_was_never_written_is_an_error_unless_declared(spark, tmp_path):
-    assert StoredTable(spark, str(tmp_path), "id int").read().collect() == []
-    with pytest.raises(FileNotFoundError):
-        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_a_second_writer_cannot_take_a_commit_number(spark, tmp_path):

@@ -47,6 +47,11 @@ class Location:
         """Tell whether this folder has an entry called ``name``."""
         return self._file_system.exists(self._make_path(self.child(name)))
 
+    def names(self) -> list[str]:
+        """List the entries of this folder, which need not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, name: str) -> str:
         """Read a small file of this folder."""
         stream = self._file_system.open(self._make_path(self.child(name)))
@@ -71,17 +76,29 @@ class Location:
             raise FileExistsError(f"Another writer has created {self.child(name)}")
 
 
-class ScratchFolder(Location):
-    """A uniquely named folder under ``parent``. It is the only kind of path that this library removes."""
+class NewFolder(Location):
+    """A folder under ``parent`` with a name made up just now. It is the only kind of path that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._file_system.delete(self._path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "scratch-")
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now, instead of when the application ends."""
-        self._file_system.delete(self._path, True)
+        """Remove the folder now."""
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)
 
 

@@ -1,40 +1,60 @@
 """Parquet tables that change in one step.
 
 Every write goes to a new folder, and a commit file then names the folders that make up the table. Readers
-therefore see the table before a write or after it, never a part of it. Nothing is overwritten or deleted.
+therefore see the table before a write or after it, never a part of it. Nothing is overwritten.
+
+Those folders are the table's layers. Newer layers are merged into an older one only when they hold as many rows
+as it does, so the rewriting that a write causes is in proportion to its own size. A large layer of a table with
+keys is laid out in buckets by a hash of the key, and a lookup opens only the buckets of the keys that it wants.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.operators.joins import join_matching_nulls
 from tollkeep.runtime import literal_frame
-from tollkeep.sources.files import CommitLog
+from tollkeep.sources.files import CommitLog, Location, NewFolder
 
 COMMIT_FOLDER = "commits"
 DELETED = "_deleted"
-MAX_PENDING_UPSERTS = 8
+MIN_LAYERS_PER_MERGE = 4
+MIN_BUCKETED_ROWS = 1 << 16
+
+_DATA_FOLDER = "data"
+_BUCKET = "key_bucket"
+
+
+class _Layer(NamedTuple):
+    """A folder of rows. With more than one bucket, each bucket that has rows is a subfolder."""
+
+    folder: str
+    rows: int
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One commit: the folders that the table consists of, and what this commit wrote."""
+    """One commit: the table's layers from oldest to newest, and what this commit was given to write."""
 
     schema: dict
     keys: list[str]
-    base: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    layers: list[_Layer] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     written: str | None = None
     written_schema: dict | None = None
 
+    @property
+    def folders(self) -> set[str]:
+        return {self.written, *(layer.folder for layer in self.layers)} - {None}
+
 
 class StoredTable:
     """A table with one writer, which can be replaced, appended to, or upserted into by key.
@@ -52,6 +72,8 @@ class StoredTable:
         self.keys = list(keys)
         self._declared_schema = StructType.fromDDL(schema) if schema else None
         self._log = CommitLog(spark, f"{path}/{COMMIT_FOLDER}")
+        self._data = Location(spark, f"{path}/{_DATA_FOLDER}")
+        self._own_folders: dict[str, NewFolder] = {}
 
     @property
     def version_count(self) -> int:
@@ -68,21 +90,28 @@ class StoredTable:
         return self._rows(self._latest(self.version_count))
 
     def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """Read the rows whose keys occur in ``keyed``."""
+        """Read the rows whose keys occur in ``keyed``, from only the buckets that can hold them."""
         version = self._latest(self.version_count)
-        wanted = keyed.select(*self.keys).distinct()
-        if not version.upserts:
-            return join_matching_nulls(self._rows(version), wanted, self.keys, "semi")
-        layers = self._layers([version.base, *([folder] for folder in version.upserts)], version.schema)
-        return _without_deleted(_top_layer(join_matching_nulls(layers, wanted, self.keys, "semi"), self.keys))
+        if not version.layers:
+            return self._rows(version)
+        types = StructType.fromJson(version.schema)
+        wanted = keyed.select(*(F.col(key).cast(types[key].dataType) for key in self.keys))
+        finest = max(layer.buckets for layer in version.layers)
+        buckets = wanted.select(_bucket_of(self.keys, finest)).distinct()
+        touched = [row[0] for row in buckets.collect()] if finest > 1 else None
+        layers = self._stack(version.layers, version.schema, touched)
+        found = join_matching_nulls(layers, wanted.distinct(), self.keys, "semi")
+        return _without_deleted(_top_layer(found, self.keys, len(version.layers)))
 
     def changes(self, since: int) -> DataFrame:
         """Read the rows given to all writes but the first ``since``, with any extra columns they had."""
         count = self.version_count
         if since >= count:
             return self._scan([], self._latest(count).schema)
-        versions = map(self._version, range(since, count))
-        return union_by_name(self._scan([version.written], version.written_schema) for version in versions)
+        return union_by_name(
+            self._scan([version.written] if version.written else [], version.written_schema)
+            for version in map(self._version, range(since, count))
+        )
 
     def replace(
         self,
@@ -93,38 +122,27 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table and return it. ``check`` may veto the written rows by raising."""
         number = self.version_count
-        schema = rows.schema.jsonValue()
-        folder = self._write(rows, partition_by)
-        written = self._scan([folder], schema)
+        version = self._with_rows(_Version(rows.schema.jsonValue(), self.keys), rows, partition_by)
+        written = self._rows(version)
         if check:
             check(written)
-        self._commit(number, _Version(schema, self.keys, base=[folder]), rows, folder, {})
+        self._commit(number, version, {})
         return written
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Add ``rows`` to a table without keys, and record ``progress`` in the same step."""
+        """Add ``rows``, and record ``progress`` in the same step. No rows leave no data files."""
         number = self.version_count
-        latest = self._latest(number, rows.schema)
-        folder = self._write(rows)
-        self._commit(number, replace(latest, base=[*latest.base, folder]), rows, folder, progress or {})
+        self._commit(number, self._with_rows(self._latest(number, rows.drop(DELETED).schema), rows), progress or {})
 
     def upsert(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Insert or replace one row per key, and record ``progress`` in the same step.
 
         A row whose optional ``_deleted`` column is true removes its key. Only ``rows`` are written; readers
-        lay them over the rest. Every few upserts the table is rewritten whole, to keep reads cheap.
+        lay them over the rest.
         """
         if not self.keys:
             raise ValueError(f"The table at {self.path} was opened without keys")
-        number = self.version_count
-        latest = self._latest(number, rows.drop(DELETED).schema)
-        folder = self._write(rows)
-        version = replace(latest, upserts=[*latest.upserts, folder])
-        if number == 0 and DELETED not in rows.columns:
-            version = replace(latest, base=[folder])
-        elif len(version.upserts) > MAX_PENDING_UPSERTS:
-            version = replace(latest, base=[self._write(self._rows(version))], upserts=[])
-        self._commit(number, version, rows, folder, progress or {})
+        self.append(rows, progress)
 
     def increment(self, differences: DataFrame, progress: Mapping[str, int]) -> None:
         """Add ``differences`` to a table of counters. An absent key starts at zero.
@@ -139,8 +157,27 @@ class StoredTable:
         )
         self.upsert(stored.unionByName(differences).groupBy(*self.keys).agg(*sums), progress)
 
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this object wrote and that the newest ``keep_versions`` no longer need.
+
+        Frames and :meth:`changes` of older versions stop working. What earlier runs wrote is never removed;
+        :meth:`superseded_folders` lists it.
+        """
+        for name in self._own_folders.keys() - self._needed(keep_versions):
+            self._own_folders.pop(name).remove()
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """List the data folders, of any run, that the newest ``keep_versions`` do not need."""
+        return [self._data.child(name) for name in sorted(set(self._data.names()) - self._needed(keep_versions))]
+
+    def _needed(self, keep_versions: int) -> set[str]:
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept")
+        return {name for number in range(self.version_count)[-keep_versions:] for name in self._version(number).folders}
+
     def _version(self, number: int) -> _Version:
-        return _Version(**json.loads(self._log.read(number)))
+        fields = json.loads(self._log.read(number))
+        return _Version(**fields | {"layers": [_Layer(*layer) for layer in fields["layers"]]})
 
     def _latest(self, count: int, fallback_schema: StructType | None = None) -> _Version:
         if count:
@@ -150,45 +187,96 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return _Version(schema.jsonValue(), self.keys)
 
-    def _commit(
-        self, number: int, version: _Version, rows: DataFrame, folder: str, progress: Mapping[str, int]
-    ) -> None:
-        version = replace(
-            version,
-            progress={**version.progress, **progress},
-            written=folder,
-            written_schema=rows.schema.jsonValue(),
-        )
-        self._log.write(number, json.dumps(asdict(version)))
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
-        return folder
+    def _commit(self, number: int, version: _Version, progress: Mapping[str, int]) -> None:
+        self._log.write(number, json.dumps(asdict(replace(version, progress={**version.progress, **progress}))))
+
+    def _with_rows(self, version: _Version, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Version:
+        """Write ``rows`` as the newest layer, merge the layers that are due, and describe the result."""
+        version = replace(version, keys=version.keys or self.keys, written=None, written_schema=rows.schema.jsonValue())
+        if not (added := self._write(rows, partition_by)):
+            return version
+        layers = [*version.layers, *added]
+        first = _first_to_merge(layers)
+        buckets = _bucket_count(sum(layer.rows for layer in layers[first:])) if version.keys else 1
+        if first < len(layers) - 1 or buckets > 1:
+            layers[first:] = self._merge(replace(version, layers=layers[first:]), buckets, is_base=first == 0)
+        return replace(version, layers=layers, written=added[0].folder)
+
+    def _merge(self, part: _Version, buckets: int, is_base: bool) -> list[_Layer]:
+        """Rewrite some layers as one. Deletions are kept as long as there are older layers for them to hide."""
+        if is_base or not part.keys:
+            rows = self._rows(part)
+        else:
+            rows = _top_layer(self._stack(part.layers, part.schema), part.keys, len(part.layers))
+        if buckets == 1:
+            return self._write(rows)
+        laid_out = rows.withColumn(_BUCKET, _bucket_of(part.keys, buckets)).repartition(_BUCKET)
+        return [layer._replace(buckets=buckets) for layer in self._write(laid_out, [_BUCKET])]
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[_Layer]:
+        """Write a new folder and return it as a layer, or nothing if there were no rows."""
+        folder, written = NewFolder(self.spark, self._data.path), Observation()
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        counted.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        if not written.get["rows"]:
+            folder.remove()
+            return []
+        self._own_folders[folder.name] = folder
+        return [_Layer(folder.name, written.get["rows"])]
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         struct = StructType.fromJson(schema)
         if not folders:
             return literal_frame(self.spark, [], struct)
-        return self.spark.read.schema(struct).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = self.spark.read.schema(struct).parquet(*map(self._data.child, folders))
+        return rows if _BUCKET in struct.names else rows.drop(_BUCKET)
 
     def _rows(self, version: _Version) -> DataFrame:
-        base = self._scan(version.base, version.schema)
-        if not version.upserts:
+        folders = [layer.folder for layer in version.layers]
+        if not version.keys or not folders:
+            return self._scan(folders, version.schema)
+        base = _without_deleted(self._stack(version.layers[:1], version.schema).drop("_layer"))
+        if len(folders) == 1:
             return base
-        upserts = self._layers([[folder] for folder in version.upserts], version.schema)
-        newest = _top_layer(upserts, version.keys) if len(version.upserts) > 1 else upserts.drop("_layer")
-        return join_matching_nulls(base, upserts, version.keys, "anti").unionByName(_without_deleted(newest))
+        upserts = self._stack(version.layers[1:], version.schema)
+        newest = _without_deleted(_top_layer(upserts, version.keys, len(folders) - 1))
+        return join_matching_nulls(base, upserts, version.keys, "anti").unionByName(newest)
 
-    def _layers(self, layers: Sequence[Sequence[str]], schema: dict) -> DataFrame:
+    def _stack(self, layers: Sequence[_Layer], schema: dict, touched: Collection[int] | None = None) -> DataFrame:
+        """Read layers with their ``_layer`` number and ``_deleted`` flag: all their buckets, or those ``touched``."""
         flagged_schema = StructType.fromJson(schema).add(DELETED, "boolean").jsonValue()
         return union_by_name(
-            self._scan(folders, flagged_schema).selectExpr("*", f"{number} AS _layer")
-            for number, folders in enumerate(layers)
+            self._scan(self._parts(layer, touched), flagged_schema).selectExpr("*", f"{number} AS _layer")
+            for number, layer in enumerate(layers)
         )
 
+    def _parts(self, layer: _Layer, touched: Collection[int] | None) -> list[str]:
+        """Name the folders to read. Bucket counts are powers of two, so a fine bucket lies within one coarse one."""
+        if touched is None or len(numbers := {bucket % layer.buckets for bucket in touched}) == layer.buckets:
+            return [layer.folder]
+        present = set(Location(self.spark, self._data.child(layer.folder)).names())
+        return [f"{layer.folder}/{name}" for name in sorted(present & {f"{_BUCKET}={number}" for number in numbers})]
+
+
+def _first_to_merge(layers: Sequence[_Layer]) -> int:
+    """Find the oldest layer that enough newer ones outweigh, or else the newest."""
+    candidates = range(len(layers) - MIN_LAYERS_PER_MERGE + 1)
+    due = (first for first in candidates if sum(layer.rows for layer in layers[first + 1 :]) >= layers[first].rows)
+    return next(due, len(layers) - 1)
+
+
+def _bucket_count(rows: int) -> int:
+    """Let the number of buckets and their size grow alike: a billion rows get 1,024 buckets of a million."""
+    return 1 if rows < MIN_BUCKETED_ROWS else 1 << (math.isqrt(rows).bit_length() - 5)
+
+
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
 
-def _top_layer(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _top_layer(layers: DataFrame, keys: Sequence[str], layer_count: int) -> DataFrame:
+    if layer_count == 1:
+        return layers.drop("_layer")
     return layers.groupBy(*keys).agg(F.expr("max_by(struct(* EXCEPT (_layer)), _layer) AS _row")).select("_row.*")
 
 
