@@ -16,7 +16,6 @@ from tollkeep.runtime import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tollkeep.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
-MAX_HOT_KEYS = 1000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_HOT_KEY = 100
 
@@ -64,8 +63,8 @@ def min_hot_rows(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys hold more rows than one shuffle partition's fair share.
 
-    This scans the key columns once and fetches at most ``MAX_HOT_KEYS`` counts. ``rows`` may be any cheap frame
-    with about the same key distribution as the rows to be joined or ordered.
+    This scans the key columns once and fetches at most one count per partition, as no more keys can exceed that
+    share. ``rows`` may be any cheap frame with about the same key distribution as the rows to be joined or ordered.
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
@@ -77,7 +76,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(f"count >= {floor * fraction}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(shuffle_partitions(spark) + 1)
         .collect()
     )
     total = counts.pop(None, 0)

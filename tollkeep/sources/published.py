@@ -1,7 +1,7 @@
 """Reports published as stamped CSV, one folder per report and run."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from tollkeep.functions.sql_text import quoted
 from tollkeep.functions.times import StampStyle, stamp
-from tollkeep.runtime import literal_frame
+from tollkeep.runtime import literal_frame, shuffle_partitions
 from tollkeep.sources.csv_files import csv_writer, read_csv, save_by_stamp
 from tollkeep.sources.files import Location
-from tollkeep.tables import ddl
+from tollkeep.tables import ddl, is_id
 
-MAX_SINGLE_FILE_ROWS = 50_000
 _STAMP_COLUMN = "run_stamp"
 
 
@@ -43,6 +42,11 @@ class ReportLayout:
         """The published column names."""
         return [self.labels.get(name, name) for name in self.columns]
 
+    def with_ids_of(self, rows: DataFrame) -> "ReportLayout":
+        """Return this layout with the id types that ``rows`` have. Ids may be numbers or text."""
+        ids = {name: kind for name, kind in rows.dtypes if name in self.columns and is_id(name)}
+        return replace(self, columns={**self.columns, **ids})
+
     def order(self) -> list[Column]:
         """Give the sort order of the published rows."""
         return [F.desc(name) if name in self.descending else F.asc(name) for name in self.order_by]
@@ -71,24 +75,21 @@ class ReportFolder:
         """Publish one run's report and return it as read back. An empty report still gets its header."""
         ordered = layout.labelled(rows.orderBy(*layout.order()))
         csv_writer(ordered).mode("overwrite").save(self.run_path(layout, run_time))
-        return self.read(layout, run_time)
+        return self.read(layout.with_ids_of(rows), run_time)
 
     def publish_runs(self, layout: ReportLayout, rows: DataFrame, run_times: Sequence[datetime]) -> None:
         """Publish the reports of many runs in one write. ``run_time`` says which run a row belongs to.
 
-        Short reports get one file each, and long ones are cut into ranges. ``rows`` is read more than once.
+        All runs together are cut into ranges, so a long report gets many files. ``rows`` is read more than once.
         """
-        row_counts = dict(rows.groupBy("run_time").count().collect())
+        with_rows = {row.run_time for row in rows.select("run_time").distinct().collect()}
         stamped = rows.withColumn(_STAMP_COLUMN, stamp(F.col("run_time"), layout.stamp_style))
         order = [F.asc(_STAMP_COLUMN), *layout.order()]
-        if max(row_counts.values(), default=0) <= MAX_SINGLE_FILE_ROWS:
-            spread = stamped.repartition(self.spark.sparkContext.defaultParallelism, _STAMP_COLUMN)
-        else:
-            spread = stamped.repartitionByRange(*order)
+        spread = stamped.repartitionByRange(shuffle_partitions(self.spark), *order)
         writer = csv_writer(layout.labelled(spread.sortWithinPartitions(*order), _STAMP_COLUMN))
         save_by_stamp(writer, f"{self.path}/{layout.name}", _STAMP_COLUMN)
 
-        for run_time in set(run_times) - row_counts.keys():
+        for run_time in set(run_times) - with_rows:
             self._publish_empty(layout, run_time)
 
     def is_published(self, layout: ReportLayout, run_time: datetime) -> bool:

@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tollkeep.errors import MissingHistoryError
 from tollkeep.operators.deltas import changed_since
 from tollkeep.sources.files import Location
-from tollkeep.tables import NOTICE_SCHEMA, RECORD_SCHEMA, WATERMARK_SCHEMA, WATERMARK_TABLE, Table
+from tollkeep.tables import DEFAULT_ID_TYPE, NOTICE_SCHEMA, RECORD_SCHEMA, WATERMARK_SCHEMA, WATERMARK_TABLE, Table
 
 
 class Warehouse:
     """Reads ``<name>.parquet``, a file or a folder, under ``path``.
 
     Histories are read with their declared schemas, which saves a pass over file footers. Pass
-    ``discover_columns=True`` if they have further columns that must be kept or compared.
+    ``discover_columns=True`` if they have further columns that must be kept or compared, and ``id_type="string"``
+    if their ids are text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, discover_columns: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, *, discover_columns: bool = False, id_type: str = DEFAULT_ID_TYPE
+    ):
         self.spark = spark
         self._folder = Location(spark, path)
         self._discover_columns = discover_columns
+        self._id_type = id_type
         self._opened: dict[str, DataFrame] = {}
 
     def source(self, table_name: str) -> DataFrame:
@@ -36,7 +40,7 @@ class Warehouse:
         name = f"{table.name}_history"
         if not self._folder.has(f"{name}.parquet"):
             raise MissingHistoryError(f"No history of {table.name} under {self._folder.path}")
-        return self._read(name, None if self._discover_columns else table.history_schema)
+        return self._read(name, None if self._discover_columns else table.with_ids(self._id_type).history_schema)
 
     def watermarks(self) -> DataFrame:
         """Read the time of each table's last backup."""

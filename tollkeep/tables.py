@@ -2,10 +2,13 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
+AUDIT_COLUMNS = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
+DEFAULT_ID_TYPE = "bigint"
+
 
 def checked_table_name(name: str) -> str:
     """Return ``name`` if it is safe inside SQL and paths: an identifier, optionally with its schema."""
@@ -19,7 +22,12 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
-@dataclass(frozen=True, eq=False)
+def is_id(column: str) -> bool:
+    """Tell whether a column holds ids. They are only compared, so they may be numbers or text."""
+    return column.endswith("_id")
+
+
+@dataclass(frozen=True)
 class Table:
     """A business table: the column that identifies a record, and the known columns in table order.
 
@@ -27,8 +35,17 @@ class Table:
     """
 
     name: str
-    key: str
-    columns: Mapping[str, str]
+    key: str | None
+    columns: Mapping[str, str] = field(compare=False)
+
+    @property
+    def id_columns(self) -> list[str]:
+        """The columns that hold ids."""
+        return [name for name in self.columns if is_id(name)]
+
+    def with_ids(self, id_type: str) -> "Table":
+        """Return the same table with ids of another SQL type, such as ``string``."""
+        return replace(self, columns={**self.columns, **dict.fromkeys(self.id_columns, id_type)})
 
     @property
     def schema(self) -> str:
@@ -48,8 +65,7 @@ class Table:
 
 def _audited(name: str, **columns: str) -> Table:
     """Declare a table that is keyed by its first column and ends with the two audit timestamps."""
-    audit_columns = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
-    return Table(name, next(iter(columns)), {**columns, **audit_columns})
+    return Table(name, next(iter(columns)), {**columns, **AUDIT_COLUMNS})
 
 
 BILLING = _audited(
@@ -86,3 +102,8 @@ RECORD_SCHEMA = "object_key string, record_no bigint, record_text string"
 
 # What manifests and notices say of a run that found no changed rows.
 NO_NEW_DATA = "no new data"
+
+
+def table_named(name: str) -> Table:
+    """Return a business table, or describe any other by all that a backup needs: its name and audit timestamps."""
+    return TABLES_BY_NAME.get(name) or Table(checked_table_name(name), None, AUDIT_COLUMNS)
