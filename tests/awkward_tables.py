@@ -142,9 +142,22 @@ def write_tables(folder: Path, seed: int = 0, *, empty: bool = False) -> str:
     }
     write("delta_notices", notice_columns, [_random_notice(rng) for _ in range(110)])
     write("backup_files", {"object_key": "string", "record_no": "bigint", "record_text": "string"}, _records(rng))
+    objects = [["site/", ""], *map(list, random_objects(rng).items())]
+    write("backup_objects", {"object_key": "string", "content": "string"}, objects)
     return str(folder)
 
 
+def random_objects(rng: random.Random) -> dict[str, str]:
+    """Make files of little else than quotes, commas and line ends, under awkward names."""
+    pieces = ['"', '"', ',"', '",', ",", "a", "a", "\n", "\n", "\n", "\r\n", "\r", "\u2028", '"\n']
+    starts_and_ends = [(start, end) for start in ("", "\ufeff") for end in ("", "a\r", "a\r\n", "\n\r")]
+    files = {
+        f"a b/[{number}]+%20/x.csv": start + "".join(rng.choices(pieces, k=3 * number**3)) + end
+        for number, (start, end) in enumerate(starts_and_ends)
+    }
+    return files | {"only a mark.csv": "\ufeff", "x.CSV": "ignored", "x.csv.tmp": "ignored"}
+
+
 def _random_row(rng: random.Random, table: Table) -> list:
     return [None if rng.random() < 0.08 else rng.choice(_POOLS[name]) for name in table.columns]
 

@@ -2,8 +2,9 @@
 
 import io
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -17,6 +18,8 @@ from tollkeep.runtime import literal_frame
 from tollkeep.tables import Table
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_LINE_END = re.compile(r"\r?\n|\Z")
+_WELL_FORMED = re.compile(r'(("([^"]|"")*"|[^",\r\n]*),)*("([^"]|"")*"|[^",\r\n]*)')
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -107,6 +110,20 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def records_of(files: Mapping[str, str]) -> Iterator[tuple[str, int, str, bool]]:
+    """Cut the ``.csv`` files into numbered records, by trying ever longer runs of lines."""
+    for key, content in files.items():
+        rest, number = content.removeprefix("\ufeff") if key.endswith(".csv") else "", 0
+        while rest:
+            runs = (end for end in _LINE_END.finditer(rest) if _WELL_FORMED.fullmatch(rest, 0, end.start()))
+            shortest = next(runs, None)
+            end = shortest or _LINE_END.search(rest)
+            if end.start():
+                yield key, number, rest[: end.start()], bool(shortest)
+                number += 1
+            rest = rest[end.end() :]
+
+
 def plan_of(rows: DataFrame) -> str:
     """Return a frame's formatted physical plan."""
     with redirect_stdout(io.StringIO()) as plan:

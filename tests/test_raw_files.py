@@ -5,13 +5,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, write_files
+from tests.awkward_tables import random_objects
+from tests.support import assert_same_rows, records_of, write_files
 from tollkeep.errors import MalformedRecordError, MissingHistoryError
 from tollkeep.plans.rawfiles.inspection import infer_types, schema_drift, validate
 from tollkeep.plans.rawfiles.scans import combine_by_name, scan_batch, scan_history, scan_newest_batches
-from tollkeep.runtime import literal_frame
-from tollkeep.runtime import session_settings
+from tollkeep.runtime import literal_frame, session_settings
 from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.raw_records import read_records
 from tollkeep.sources.stored_table import StoredTable
@@ -40,21 +41,47 @@ def backups_of(spark, files):
 def random_record(rng):
     def field():
         text = "".join(rng.choices(['"', ",", "\n", "\r\n", "a", "é", " "], k=rng.randint(0, 8)))
-        return rng.choice(['"' + text.replace('"', '""') + '"', "plain", "", 'stray " quote', '"closed"early"'])
+        return rng.choice(['"' + text.replace('"', '""') + '"', "plain", ""])
 
-    return ",".join(field() for _ in range(rng.randint(1, 4)))
+    damaged = rng.choice(['stray " quote', '"closed"early"'])
+    return damaged if rng.random() < 0.2 else ",".join(field() for _ in range(rng.randint(2, 4)))
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_files_are_cut_into_the_records_they_were_made_of(request, spark, tmp_path, large):
+def test_files_are_cut_into_the_records_they_were_made_of_or_the_shortest_possible(request, spark, tmp_path, large):
     rng = random.Random(5)
     records = {f"site/{size}.csv": [random_record(rng) for _ in range(size)] for size in (1, 20, 400)}
-    folder = write_files(tmp_path, {key: "\n".join(texts) + "\n" for key, texts in records.items()})
+    expected = [(key, number, text) for key in records for number, text in enumerate(records[key])]
+    files = {key: "\n".join(texts) + "\n" for key, texts in records.items()} | random_objects(rng)
+    folder = write_files(tmp_path / "raw [1]", files)
     if large:
         request.getfixturevalue("as_if_huge")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000} if large else {}):
         found = read_records(spark, folder).collect()
-    assert_same_rows(found, [(key, number, text) for key in records for number, text in enumerate(records[key])])
+    assert_same_rows([row[:3] for row in found if row.object_key in records], expected)
+    assert_same_rows(found, records_of(files))
+
+
+def test_a_truncated_line_spoils_one_record_however_far_the_next_quote_is(spark, tmp_path):
+    lines = ["tier,monthly_fee", '"cut off', *(f"plan {number},1" for number in range(5000)), '"Gold, plus",2']
+    other_table = "east/billing/billing_20240301_100000.csv"
+    folder = write_files(tmp_path / "raw", {FIRST: "\n".join(lines), other_table: "billing_id\n1\n"})
+    backups, quarantine = RawBackups.from_folder(spark, folder, tables=[PLANS]), StoredTable(spark, f"{tmp_path}/bad")
+    assert scan_history(backups, PLANS, quarantine).count() == 5001
+    assert [row.record_text for row in quarantine.read().collect()] == ['"cut off']
+    assert backups.records.count() == len(lines)
+
+
+def test_a_folder_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        read_records(spark, str(tmp_path / "absent"))
+
+
+def test_a_header_of_thousands_of_columns_is_combined(spark, tmp_path):
+    names = [f"c{number:04}" for number in range(2001)]
+    backups = backups_of(spark, {FIRST: [",".join(["tier", *names]), ",".join(["Gold", *names])]})
+    combined = combine_by_name(backups, PLANS, StoredTable(spark, str(tmp_path)))
+    assert combined.collect() == [("Gold", None, None, None, *names, FIRST)]
 
 
 def test_a_quote_that_never_closes_spoils_only_its_own_line(spark, tmp_path):

@@ -34,7 +34,7 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 # How a value of each type must be written. Spark's casts alone would also accept padding, signs,
 # exponents, zones and partial dates.
@@ -79,8 +79,13 @@ def unescape(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def is_well_formed(record: Column) -> Column:
+    """Tell whether every field is either free of quotes and line breaks, or wholly in quotes."""
+    return record.rlike(_WELL_FORMED)
+
+
 def ends_in_quotes(line: Column) -> Column:
-    """Tell whether text that starts at a field's beginning stops inside a quoted field."""
+    """Tell whether text is the beginning of a well-formed record, and stops inside a quoted field."""
     return line.rlike(_ENDS_IN_QUOTES)
 
 

@@ -67,6 +67,17 @@ def last_before(value: str) -> Measure:
     )
 
 
+def first_after(value: str) -> Measure:
+    """The nearest non-null ``value`` among the group's later rows."""
+    skipping_nulls = (F.lit(1), F.lit(None), F.lit(True))
+    return Measure(
+        value,
+        over=lambda column, window: F.call_function("lead", column, *skipping_nulls).over(window),
+        summary=lambda column, position: F.min_by(column, F.when(column.isNotNull(), position)),
+        combine=F.coalesce,
+    )
+
+
 def next_value(value: str) -> Measure:
     """``value``, which must never be null, in the group's next row."""
     return Measure(

@@ -11,13 +11,11 @@ from tollkeep.sources.raw_backups import PARSED_COLUMNS, RawBackups, file_root
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.tables import Table
 
-MAX_COLUMNS = 2000
-
 
 def scan_history(backups: RawBackups, table: Table, quarantine: StoredTable) -> DataFrame:
     """Read a table's valid records with their ``object_key`` and ``batch_ts``, and quarantine the others."""
     backups.require([table])
-    parsed = backups.parse([table])
+    parsed = backups.parse([table]).materialized()
     quarantine.replace(parsed.rejected())
     return parsed.valid(table, "object_key", "batch_ts")
 
@@ -51,9 +49,7 @@ def combine_by_name(
     has them.
     """
     header_names = backups.headers([table]).select(F.explode("names").alias("name")).distinct()
-    found = sorted(row.name for row in header_names.take(MAX_COLUMNS + 1))
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers of {table.name} name over {MAX_COLUMNS} columns; are some files headless?")
+    found = sorted(row.name for row in header_names.collect())
     unknown = [name for name in dict.fromkeys([*expected, *found]) if name not in table.columns]
     text_columns = _distinct_column_names(unknown, taken=[*table.columns, *PARSED_COLUMNS])
     return destination.replace(backups.parse([table], text_columns).valid(table, *text_columns, "object_key"))

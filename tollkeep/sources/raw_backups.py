@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.errors import MissingHistoryError
-from tollkeep.functions.csv_text import MISSING_TOKEN_LIST, null_if_missing, parse_field, split_record, unescape
+from tollkeep.functions.csv_text import (
+    MISSING_TOKEN_LIST,
+    MISSING_TOKENS,
+    null_if_missing,
+    parse_field,
+    split_record,
+    unescape,
+)
 from tollkeep.functions.sql_text import quoted, text_literal
 from tollkeep.functions.times import STAMP_PATTERN, parse_stamp
 from tollkeep.operators.joins import lookup_small
@@ -66,9 +73,19 @@ class RawBackups:
         self.records = records
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> "RawBackups":
-        """Read the files under ``folder``, which holds one root folder per site, or just ``files``."""
-        return cls(materialize(read_records(spark, folder, files)))
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        files: Sequence[str] | None = None,
+        tables: Sequence[Table] = BUSINESS_TABLES,
+    ) -> "RawBackups":
+        """Read the files under ``folder``, which holds one root folder per site, or just ``files``.
+
+        Files that are not named like batches of ``tables`` are not opened.
+        """
+        names = "{" + ",".join(table.name for table in tables) + "}_[0-9]*.csv"
+        return cls(materialize(read_records(spark, folder, files, names).drop("well_formed")))
 
     def files(self, tables: Sequence[Table] = BUSINESS_TABLES) -> DataFrame:
         """List the history files of ``tables`` with ``table_name``, ``batch_ts`` and ``record_count``."""
@@ -106,9 +123,10 @@ class RawBackups:
         )
 
     def column_text(self, name: str, tables: Sequence[Table] = BUSINESS_TABLES) -> DataFrame:
-        """Give one column's untyped ``text`` for each well-shaped record, null if its file lacks the column."""
-        records = self.split(tables, f"{_position(name, tables)} AS position").where("fields IS NOT NULL")
-        return records.select("object_key", "record_no", unescape(F.get("fields", "position")).alias("text"))
+        """Give one column's untyped ``text`` for each data record. It is null if absent, or if ``bad_shape``."""
+        records = self.split(tables, f"{_position(name, tables)} AS position")
+        text = unescape(F.get("fields", "position")).alias("text")
+        return records.select("object_key", "record_no", text, F.isnull("fields").alias("bad_shape"))
 
     def parse(
         self, tables: Sequence[Table] = BUSINESS_TABLES, text_columns: Mapping[str, str] | None = None
@@ -119,15 +137,16 @@ class RawBackups:
         """
         types = {name: sql_type for table in tables for name, sql_type in table.columns.items()}
         positions = {name: _position(name, [t for t in tables if name in t.columns]) for name in types}
-        for name, header_name in (text_columns or {}).items():
-            types[name], positions[name] = "string", _position(header_name, tables)
-
+        from_header = [f"array({', '.join(positions.values())}) AS positions"]
         raw = {name: f"_raw_{index}" for index, name in enumerate(types)}
-        bound = self.split(tables, f"array({', '.join(positions.values())}) AS positions").selectExpr(
-            *_RECORD_IDENTITY,
-            "fields IS NULL AS _misshapen",
-            *(f"get(fields, positions[{index}]) AS {raw[name]}" for index, name in enumerate(types)),
-        )
+        picked = [f"get(fields, positions[{index}]) AS {raw[name]}" for index, name in enumerate(types)]
+        if text_columns:
+            # There may be thousands, so they stay one array until the end, which keeps the plan small.
+            wanted = f"array({', '.join(map(text_literal, text_columns.values()))})"
+            from_header.append(f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS text_positions")
+            picked.append("transform(text_positions, position -> get(fields, position)) AS _texts")
+
+        bound = self.split(tables, *from_header).selectExpr(*_RECORD_IDENTITY, "fields IS NULL AS _misshapen", *picked)
         typed = bound.withColumns(
             {
                 name: unescape(null_if_missing(raw[name])) if kind == "string" else parse_field(raw[name], kind)
@@ -145,6 +164,10 @@ class RawBackups:
                  WHEN {" OR ".join(malformed.values())} THEN '{Fault.BAD_VALUE}'
             END""")
         judged = typed.withColumn("fault", _computed_once(fault)).drop("_misshapen", *raw.values())
+        if text_columns:
+            cleaned = F.transform("_texts", lambda text: F.when(~text.isin(*MISSING_TOKENS), unescape(text)))
+            unpacked = (f"_texts[{index}] AS {quoted(name)}" for index, name in enumerate(text_columns))
+            judged = judged.withColumn("_texts", _computed_once(cleaned)).selectExpr("* EXCEPT (_texts)", *unpacked)
         return ParsedBackups(judged.withColumn("record_text", F.expr("IF(fault IS NULL, NULL, record_text)")))
 
     def _near(self, tables: Sequence[Table]) -> DataFrame:
@@ -170,6 +193,10 @@ class ParsedBackups:
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
+    def materialized(self) -> "ParsedBackups":
+        """Parse now, once, for a job that reads the records several times."""
+        return ParsedBackups(materialize(self.rows))
+
     def valid(self, table: Table, *more: str) -> DataFrame:
         """Select a table's valid records: its own columns, then ``more``."""
         rows = self.rows.where(f"fault IS NULL AND table_name = {text_literal(table.name)}")
