@@ -1,6 +1,7 @@
 """Backups across boundaries, failures, restarts and changing schemas."""
 
 import json
+import shutil
 from datetime import UTC, date, datetime, timedelta
 from unittest.mock import patch
 
@@ -16,9 +17,10 @@ from tollkeep.plans.backup.backfill import WeekdayRuns, catch_up
 from tollkeep.plans.backup.incremental import back_up_table, back_up_tables
 from tollkeep.plans.backup.watermarks import repair_watermarks
 from tollkeep.plans.current import current_bills
+from tollkeep.plans.history.state import restore_tables
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.files import CommitLog
-from tollkeep.tables import BILLING, NOTICE_SCHEMA, PLANS
+from tollkeep.tables import BILLING, NOTICE_SCHEMA, PLANS, RATINGS
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 9, day, 10) for day in (2, 3, 4))
 TICK = timedelta(microseconds=1)
@@ -190,3 +192,57 @@ def test_repairing_watermarks_is_all_or_nothing_and_repeatable(spark, store):
     )
     repeated = repair_watermarks(store.watermarks, histories, [BILLING, PLANS])
     assert {row.action for row in repeated.collect()} == {"kept"}
+
+
+@pytest.mark.parametrize("lost_run", [TUESDAY, WEDNESDAY])
+def test_repair_rewinds_to_a_lost_batch_until_a_run_has_extracted_it_again(spark, store, live, tmp_path, lost_run):
+    bills = [bill(number, run) for number, run in enumerate([MONDAY, TUESDAY, WEDNESDAY])]
+    for number, known in enumerate(bills):
+        back_up_table(BILLING, live(*bills[: number + 1]), store, known["updated_at"])
+    lost = store.committed_run("billing", lost_run)
+    shutil.rmtree(tmp_path / lost.data_path)
+
+    def repaired():
+        reopened = BackupStore(spark, store.path)
+        return repair_watermarks(reopened.watermarks, reopened, [BILLING]).first()
+
+    assert repaired() == ("billing", lost.old_watermark, WEDNESDAY, "updated")
+    assert repaired().action == "kept" and len(backed_up_ids(store)) == 2
+    back_up_table(BILLING, live(*bills), store, WEDNESDAY + TICK)
+    assert set(backed_up_ids(store)) == {0, 1, 2} and repaired().action == "kept"
+
+
+def test_a_lookback_writes_the_sources_own_text(spark, store, tmp_path):
+    answers = [{"feedback": text, "updated_at": "2024-09-01"} for text in ("None", "None", "N/A", "fine")]
+    source = InMemoryTables(customer_rating=frame(spark, RATINGS.columns, *answers))
+    entry = back_up_table(RATINGS, source, store, MONDAY, lookback=timedelta(days=9))
+    assert sorted(line.split(",")[3] for line in csv_lines(tmp_path / entry.data_path)[1:]) == ["N/A", "None", "fine"]
+    assert back_up_table(RATINGS, source, store, TUESDAY, lookback=timedelta(days=9)).row_count == 0
+
+
+def test_a_run_time_before_the_watermark_is_refused(store, live, tmp_path):
+    back_up_table(BILLING, live(bill(1, TUESDAY)), store, TUESDAY)
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="before the watermark"):
+        back_up_table(BILLING, live(bill(2, WEDNESDAY)), store, MONDAY)
+    assert files_under(tmp_path) == before
+
+
+def test_neither_a_restore_nor_a_filter_opens_later_batches(spark, store, live, tmp_path):
+    for number, run in enumerate([MONDAY, MONDAY + TICK, TUESDAY]):
+        entry = back_up_table(BILLING, live(bill(number, run)), store, run)
+    # The damage is made up for the test. It fails any read of the last batch.
+    (tmp_path / entry.data_path / "part-damaged.csv").write_text("wrong,header\n1,2\n")
+    earlier = store.history(BILLING).where(f"batch_ts < TIMESTAMP_NTZ '{TUESDAY}'")
+    assert dict(earlier.select("billing_id", "batch_ts").collect()) == {0: MONDAY, 1: MONDAY + TICK}
+
+    shutil.rmtree(tmp_path / entry.data_path)
+    restored = (restore_tables(spark, store, moment, f"{tmp_path}/restored", [BILLING]) for moment in (EPOCH, MONDAY))
+    assert [bills.count() for (bills,) in restored] == [0, 1]
+
+
+def test_a_reopened_store_reads_no_commit_that_a_snapshot_covers(spark, store, live, tmp_path):
+    with patch("tollkeep.sources.watermarks.COMMITS_PER_SNAPSHOT", 2):
+        entries = [back_up_table(BILLING, live(), store, run) for run in (MONDAY, TUESDAY, WEDNESDAY)]
+        (tmp_path / "watermarks/0000000000.json").write_text("damage made up for the test")
+        assert BackupStore(spark, store.path).manifest() == entries

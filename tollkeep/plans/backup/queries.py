@@ -19,8 +19,8 @@ from tollkeep.tables import BILLING, RATINGS
 
 
 def fresh_store(tables: Warehouse, **options) -> BackupStore:
-    """Make an empty destination with its own copy of the folder's watermarks."""
-    store = BackupStore(tables.spark, fresh_folder(tables.spark, "backup"), **options)
+    """Make an empty destination with its own copy of the folder's watermarks, on which any day can be replayed."""
+    store = BackupStore(tables.spark, fresh_folder(tables.spark, "backup"), allow_rewind=True, **options)
     store.watermarks.start_from(tables.watermarks())
     return store
 

@@ -13,6 +13,7 @@ from tollkeep.operators.versions import image_fields, latest_per_key, ranked_ima
 from tollkeep.plans.current import CUSTOMER_GROUPS
 from tollkeep.runtime import in_parallel
 from tollkeep.sources.interfaces import Histories
+from tollkeep.sources.locations import narrowed
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.tables import BILLING, CUSTOMERS, Table
 
@@ -42,9 +43,9 @@ def compare_version_rules(history: DataFrame, table: Table) -> DataFrame:
 def merge_delta(state: StoredTable, delta: DataFrame) -> None:
     """Upsert the rows of ``delta`` that beat the stored ones. Merging the same rows again changes nothing.
 
-    Only the state and the delta are read, and only changed keys are written. In ``state.changes`` each new
-    row comes with the one it ``replaced``, so that totals built on the old row can be corrected.
-    ``delta`` is read twice, so it must come from files and not straight from a database that takes writes.
+    Only the delta and its keys' part of the state are read, and only changed keys are written. In ``state.changes``
+    each new row comes with the one it ``replaced``, so that totals built on the old row can be corrected.
+    ``delta`` is read more than once, so it must come from files and not straight from a database that takes writes.
     """
     stored = state.rows_for(delta)
     values = [name for name in stored.columns if name not in state.keys]
@@ -80,7 +81,8 @@ def restore_tables(
     """
 
     def restore(table: Table) -> DataFrame:
-        known = histories.history(table).where(F.col("batch_ts") <= timestamp_literal(restore_point))
+        history = narrowed(histories, lambda run_time: run_time <= restore_point).history(table)
+        known = history.where(F.col("batch_ts") <= timestamp_literal(restore_point))
         rows = latest_per_key(known, [table.key]).drop("batch_ts")
         return StoredTable(spark, f"{destination}/{table.name}").replace(rows)
 

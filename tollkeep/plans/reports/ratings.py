@@ -15,6 +15,7 @@ from tollkeep.operators.joins import join_matching_nulls
 from tollkeep.operators.versions import latest_per_key
 from tollkeep.runtime import materialize
 from tollkeep.sources.interfaces import Histories
+from tollkeep.sources.locations import narrowed
 from tollkeep.sources.published import ReportFolder, ReportLayout
 from tollkeep.tables import CUSTOMERS, RATINGS
 
@@ -42,6 +43,8 @@ def publish_run_ratings(
     histories: Histories, reports: ReportFolder, run_times: Sequence[datetime] | None = None
 ) -> DataFrame:
     """Publish one report per run and return their rows. By default that is every run with both deltas."""
+    if run_times is not None:
+        histories = narrowed(histories, frozenset(run_times).__contains__)
     ratings, customers = histories.history(RATINGS), histories.history(CUSTOMERS)
     if run_times is None:
         complete_runs = ratings.select("batch_ts").distinct().intersect(customers.select("batch_ts").distinct())

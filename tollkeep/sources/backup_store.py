@@ -1,17 +1,18 @@
 """The destination of a backup job: stamped batches per table, and the watermarks that commit them."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
+from copy import copy
 from datetime import UTC, datetime
 from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tollkeep.errors import MissingHistoryError
-from tollkeep.functions.times import StampStyle, timestamp_literal
+from tollkeep.functions.times import StampStyle, parse_stamp, timestamp_literal
 from tollkeep.operators.deltas import null_missing_tokens, union_by_name
 from tollkeep.operators.skew import find_hot_keys
 from tollkeep.runtime import cached, literal_frame
@@ -42,6 +43,7 @@ class BackupStore:
         stamp_style: How run times are spelled in folder names.
         file_format: ``csv``, or ``parquet`` for large histories. One history may mix both.
         archive: Earlier batches kept elsewhere, which :meth:`history` reads along with the store's own.
+        allow_rewind: Accept a run time before a table's watermark, as when a past day is replayed on a copy.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class BackupStore:
         stamp_style: StampStyle = StampStyle.COMPACT,
         file_format: str = "csv",
         archive: Histories | None = None,
+        allow_rewind: bool = False,
     ):
         if file_format not in ("csv", "parquet"):
             raise ValueError(f"Unsupported backup format: {file_format!r}")
@@ -60,7 +63,9 @@ class BackupStore:
         self.stamp_style = stamp_style
         self.file_format = file_format
         self.archive = archive
+        self.allow_rewind = allow_rewind
         self.watermarks = WatermarkStore(spark, f"{self.path}/{WATERMARK_FOLDER}")
+        self._is_wanted: Callable[[datetime], bool] = lambda run_time: True
 
     def write_batch(
         self, table_name: str, delta: DataFrame, old_watermark: datetime, run_time: datetime
@@ -123,6 +128,21 @@ class BackupStore:
         """List those committed runs of a table that wrote rows."""
         return [entry for entry in self.manifest(table_name) if entry.row_count]
 
+    def lost_batches(self) -> list[ManifestEntry]:
+        """List the committed batches whose folders are gone or hold no data file."""
+
+        def has_data(entry: ManifestEntry) -> bool:
+            names = Location(self.spark, f"{self.path}/{entry.data_path}").names()
+            return any(not name.startswith(("_", ".")) for name in names)
+
+        return [entry for entry in self.manifest() if entry.row_count and not has_data(entry)]
+
+    def only_runs(self, is_wanted: Callable[[datetime], bool]) -> Histories:
+        """Return histories that leave out this store's batches of unwanted run times."""
+        view = copy(self)
+        view._is_wanted = lambda run_time: self._is_wanted(run_time) and is_wanted(run_time)
+        return view
+
     def committed_run(self, table_name: str, run_time: datetime) -> ManifestEntry | None:
         """Find what the run at ``run_time`` committed for a table, if it did."""
         return next((entry for entry in self.manifest(table_name) if entry.new_watermark == run_time), None)
@@ -131,7 +151,7 @@ class BackupStore:
         """Read one run's delta with the columns it was written with. An empty delta gives no rows."""
         if not entry.row_count:
             return literal_frame(self.spark, [], entry.schema)
-        return self.read_batches([entry]).drop("batch_ts")
+        return null_missing_tokens(self._files([entry]).drop(STAMP_COLUMN))
 
     def read_batches(self, entries: Sequence[ManifestEntry]) -> DataFrame:
         """Read batches with their ``batch_ts``, aligned by column name. Missing-value tokens become null.
@@ -147,33 +167,39 @@ class BackupStore:
         return null_missing_tokens(union_by_name(map(self._scan, by_layout.values())))
 
     def history(self, table: Table) -> DataFrame:
-        """Read all committed batches of a table, and those of the archive."""
+        """Read all committed batches of a table, and those of the archive.
+
+        ``batch_ts`` follows from the folder names, so a filter on it keeps Spark from opening other batches.
+        """
         parts = []
         if self.archive:
             with suppress(MissingHistoryError):
                 parts.append(null_missing_tokens(self.archive.history(table)))
         if entries := self.batches(table.name):
-            parts.append(self.read_batches(entries))
+            wanted = [entry for entry in entries if self._is_wanted(entry.new_watermark)]
+            columns = entries[-1].schema.add("batch_ts", TimestampNTZType())
+            parts.append(self.read_batches(wanted) if wanted else literal_frame(self.spark, [], columns))
         if not parts:
             raise MissingHistoryError(f"No history of {table.name} under {self.path}")
         return union_by_name(parts)
 
     def _save(self, table_name: str, stamped: DataFrame) -> None:
+        if table_name in (WATERMARK_FOLDER, MANIFEST_FOLDER):
+            raise ValueError(f"The store has its own folder {table_name}; name that table with its schema")
         writer = csv_writer(stamped) if self.file_format == "csv" else stamped.write.format("parquet")
         save_by_stamp(writer, f"{self.path}/{checked_table_name(table_name)}", STAMP_COLUMN)
 
-    def _scan(self, alike: Sequence[ManifestEntry]) -> DataFrame:
+    def _files(self, alike: Sequence[ManifestEntry]) -> DataFrame:
         first = alike[0]
         paths = [f"{self.path}/{entry.data_path}" for entry in alike]
         reader = self.spark.read.option("basePath", f"{self.path}/{first.table_name}")
         if first.file_format == "csv":
-            rows = read_csv(reader, paths, first.schema, STAMP_COLUMN)
-        else:
-            rows = reader.schema(first.schema.add(STAMP_COLUMN, "string")).parquet(*paths)
-        if len(alike) == 1:
-            return rows.drop(STAMP_COLUMN).withColumn("batch_ts", timestamp_literal(first.new_watermark))
-        runs = self._runs({entry.batch_id: entry.new_watermark for entry in alike})
-        return rows.join(runs, STAMP_COLUMN).drop(STAMP_COLUMN)
+            return read_csv(reader, paths, first.schema, STAMP_COLUMN)
+        return reader.schema(first.schema.add(STAMP_COLUMN, "string")).parquet(*paths)
+
+    def _scan(self, alike: Sequence[ManifestEntry]) -> DataFrame:
+        run_time = timestamp_literal(alike[0].new_watermark) if len(alike) == 1 else parse_stamp(F.col(STAMP_COLUMN))
+        return self._files(alike).withColumn("batch_ts", run_time).drop(STAMP_COLUMN)
 
     def _runs(self, times_by_stamp: Mapping[str, datetime]) -> DataFrame:
         """Broadcast one short row per run, which is much cheaper than converting a stamp for every record."""

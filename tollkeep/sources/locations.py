@@ -1,5 +1,8 @@
 """Opening a folder of histories without knowing which job wrote it."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollkeep.errors import MissingHistoryError
@@ -8,7 +11,7 @@ from tollkeep.sources.files import Location
 from tollkeep.sources.interfaces import Histories
 from tollkeep.sources.stored_table import COMMIT_FOLDER, StoredTable
 from tollkeep.sources.warehouse import Warehouse
-from tollkeep.tables import TABLES_BY_NAME, Table
+from tollkeep.tables import DEFAULT_ID_TYPE, TABLES_BY_NAME, Table
 
 
 class StoredHistories:
@@ -30,10 +33,12 @@ class StoredHistories:
         return stored.read().withColumnRenamed("last_batch_ts", "batch_ts").drop("first_batch_ts", "copies", "in_base")
 
 
-def open_histories(spark: SparkSession, location: str, *, discover_columns: bool = False) -> Histories:
+def open_histories(
+    spark: SparkSession, location: str, *, discover_columns: bool = False, id_type: str = DEFAULT_ID_TYPE
+) -> Histories:
     """Open a backup job's destination, a folder of stored histories, or a folder of Parquet history tables.
 
-    ``discover_columns`` is passed on to :class:`Warehouse`. The other kinds always give all columns.
+    The options are passed on to :class:`Warehouse`. The other kinds know their own columns and types.
     """
     folder = Location(spark, location)
     if not folder.exists():
@@ -42,4 +47,15 @@ def open_histories(spark: SparkSession, location: str, *, discover_columns: bool
         return BackupStore(spark, folder.path)
     if any(folder.has(f"{name}/{COMMIT_FOLDER}") for name in TABLES_BY_NAME):
         return StoredHistories(spark, folder.path)
-    return Warehouse(spark, folder.path, discover_columns=discover_columns)
+    return Warehouse(spark, folder.path, discover_columns=discover_columns, id_type=id_type)
+
+
+def narrowed(histories: Histories, is_wanted: Callable[[datetime], bool]) -> Histories:
+    """Spare a backup store even listing the batches of unwanted runs. Callers still filter rows by ``batch_ts``."""
+    return histories.only_runs(is_wanted) if isinstance(histories, BackupStore) else histories
+
+
+def without_lost_runs(histories: Histories) -> Histories:
+    """Leave out the runs of which a backup store has lost a batch, so that the others can be read."""
+    lost = {entry.new_watermark for entry in histories.lost_batches()} if isinstance(histories, BackupStore) else ()
+    return narrowed(histories, lambda run: run not in lost)

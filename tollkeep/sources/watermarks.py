@@ -2,8 +2,9 @@
 
 import json
 import threading
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from tollkeep.functions.times import EPOCH
 from tollkeep.runtime import literal_frame
-from tollkeep.sources.files import CommitLog, json_lines
+from tollkeep.sources.files import CommitLog, Location, json_lines
 from tollkeep.tables import NO_NEW_DATA, WATERMARK_SCHEMA, ddl
 
+COMMITS_PER_SNAPSHOT = 200
+
 MANIFEST_COLUMNS = {
     "batch_id": "string",
     "table_name": "string",
@@ -27,7 +30,10 @@ MANIFEST_COLUMNS = {
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """What one run did for one table. ``data_path`` is relative to the destination, and null without rows."""
+    """What one run did for one table. ``data_path`` is relative to the destination, and null without rows.
+
+    ``lost`` withdraws an earlier entry for the same run, whose batch has disappeared.
+    """
 
     batch_id: str
     table_name: str
@@ -37,6 +43,7 @@ class ManifestEntry:
     data_path: str | None
     file_format: str
     schema_json: str
+    lost: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -67,12 +74,14 @@ class WatermarkStore:
     """The watermarks of one backup job.
 
     Each change stores a new JSON file with one row per table. The rows also carry the manifest entries that
-    moved them, so a batch becomes visible in the same step in which its watermark advances.
+    moved them, so a batch becomes visible in the same step in which its watermark advances. Now and then all
+    entries are gathered in a snapshot, so that opening the store need not read every commit.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._log = CommitLog(spark, path)
+        self._snapshots = Location(spark, f"{path}/snapshots")
         self._lock = threading.RLock()
         self._entries: list[ManifestEntry] = []
         self._commits_read = 0
@@ -120,12 +129,31 @@ class WatermarkStore:
             if self._commits_read == number:
                 self._entries += entries
                 self._commits_read += 1
+            if (number + 1) % COMMITS_PER_SNAPSHOT == 0:
+                self._write_snapshot(number + 1)
             return before
 
     def manifest(self) -> list[ManifestEntry]:
         """List the committed runs, oldest first. A run that was done again after a rewind counts once."""
+        return [entry for entry in self._all_entries() if not entry.lost]
+
+    def retire(self, lost: Sequence[ManifestEntry]) -> dict[str, datetime]:
+        """Withdraw lost batches, and in the same step move watermarks back to where the losses begin.
+
+        Returns that moment for each table with a loss, old or new, that no later run has extracted again.
+        """
+        with self._lock:
+            retired = [replace(entry, lost=True) for entry in lost]
+            entries = [entry for entry in self._all_entries() if entry not in lost] + retired
+            gaps = _open_gaps(entries)
+            if retired:
+                self.upsert({name: min(start, self.get(name)) for name, start in gaps.items()}, retired)
+            return gaps
+
+    def _all_entries(self) -> list[ManifestEntry]:
         with self._lock:
             count = len(self._log)
+            self._read_snapshot(count)
             unread = [self._log.path(number) for number in range(self._commits_read, count)]
             if unread:
                 rows = [_parse_line(line.value) for line in self.spark.read.text(unread).collect()]
@@ -135,6 +163,40 @@ class WatermarkStore:
             by_run = {(entry.new_watermark, entry.table_name): entry for entry in self._entries}
             return [by_run[run] for run in sorted(by_run)]
 
+    def _write_snapshot(self, count: int) -> None:
+        """Store all entries so far, with one line, and one copy of the text, per distinct schema."""
+        by_schema = defaultdict(list)
+        for fields in map(asdict, self._all_entries()):
+            by_schema[fields.pop("schema_json")].append(fields)
+        lines = ({"schema_json": schema, "entries": entries} for schema, entries in by_schema.items())
+        self._snapshots.create_text(f"{count:010d}.json", json_lines(lines))
+
+    def _read_snapshot(self, count: int) -> None:
+        """Skip ahead to the newest snapshot. One may be missing if its writer stopped right after a commit."""
+        for covered in range(count - count % COMMITS_PER_SNAPSHOT, self._commits_read, -COMMITS_PER_SNAPSHOT):
+            if self._snapshots.has(name := f"{covered:010d}.json"):
+                self._entries = [
+                    ManifestEntry(**fields, schema_json=line["schema_json"])
+                    for line in map(_parse_line, self._snapshots.read_text(name).splitlines())
+                    for fields in line["entries"]
+                ]
+                self._commits_read = covered
+                return
+
     def _after(self, count: int) -> dict[str, datetime | None]:
         lines = self._log.read(count - 1).splitlines() if count else []
         return {row["table_name"]: row["last_run_date"] for row in map(_parse_line, lines)}
+
+
+def _open_gaps(entries: Sequence[ManifestEntry]) -> dict[str, datetime]:
+    """Find, per table, the earliest moment within a lost batch's span that no intact run covers."""
+    intact = sorted((entry for entry in entries if not entry.lost), key=lambda entry: entry.old_watermark)
+    gaps = {}
+    for loss in (entry for entry in entries if entry.lost):
+        covered = loss.old_watermark
+        for entry in intact:
+            if entry.table_name == loss.table_name and entry.old_watermark <= covered:
+                covered = max(covered, entry.new_watermark)
+        if covered < loss.new_watermark:
+            gaps[loss.table_name] = min(covered, gaps.get(loss.table_name, covered))
+    return gaps
