@@ -12,6 +12,7 @@ from tollkeep.sources.warehouse import Warehouse
 
 QUERIES = ready_made_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SHUFFLES_OF_TOTALS = {"group_count": 6, "group_mean": 6, "monthly_billing_by_tier": 9}
 
 
 def shuffles(rows):
@@ -51,6 +52,14 @@ def test_chains_of_groupings_share_their_shuffles(spark, sample_tables, name, co
     assert shuffles(QUERIES[name](spark, sample_tables)) == count
 
 
+@pytest.mark.parametrize("name", ["group_count", "group_mean", "monthly_billing_by_tier"])
+def test_bills_are_totalled_per_customer_before_they_meet_the_customer(spark, sample_tables, name):
+    with session_settings(spark, NO_BROADCASTS):
+        totals = QUERIES[name](spark, sample_tables)
+        assert shuffles(totals) == SHUFFLES_OF_TOTALS[name]
+    assert re.search(r"Keys \[\d\]: \[customer_id#.*\nFunctions \[\d\]: \[partial_count", plan_of(totals))
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_tables):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_late_payers"](spark, sample_tables))
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_late_payers_per_segment"](spark, sample_tables))

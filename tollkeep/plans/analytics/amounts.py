@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import MONEY_TOTAL, is_on_time
-from tollkeep.operators.aggregates import mean_of_parts, mean_parts
+from tollkeep.operators.aggregates import add_up, mean_of_parts, mean_parts
 from tollkeep.operators.joins import lookup
 from tollkeep.operators.ordered import last_before, medians, overall, scan_groups
 from tollkeep.operators.skew import colocate, find_hot_keys
@@ -13,6 +13,7 @@ from tollkeep.plans.current import (
     current_bills,
     large_accounts,
     only_plan_tiers,
+    with_customers,
     with_plan,
 )
 from tollkeep.plans.history.changes import customer_versions
@@ -21,7 +22,7 @@ from tollkeep.sources.interfaces import Histories
 from tollkeep.tables import BILLING, CUSTOMERS, PLANS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 2000
+_SKETCH_SIZE = 8192
 
 
 def bill_facts(histories: Histories) -> DataFrame:
@@ -71,9 +72,10 @@ def average_bills_at_issue(histories: Histories) -> DataFrame:
 
 def monthly_totals(histories: Histories) -> DataFrame:
     """Give each tier's billed total per month of issue, beside the month before and the total so far."""
-    bills = bills_with_customers(histories, ["customer_id", "bill_amount", "created_at"], ["value_segment"])
+    bills = current_bills(histories, ["customer_id", "bill_amount", "created_at"]).where("created_at IS NOT NULL")
     month = F.expr("trunc(date(created_at), 'month') AS bill_month")
-    parts = mean_parts(bills.where("created_at IS NOT NULL"), ["value_segment", month], "bill_amount")
+    accounts = with_customers(mean_parts(bills, ["customer_id", month], "bill_amount"), histories, ["value_segment"])
+    parts = add_up(accounts, ["value_segment", "bill_month"])
     months = Window.partitionBy("plan_tier").orderBy(F.expr("year(bill_month) * 12 + month(bill_month)"))
     billed = F.sum("total_amount")
     return (
@@ -92,17 +94,22 @@ def monthly_totals(histories: Histories) -> DataFrame:
 
 
 def tier_quantiles(histories: Histories) -> DataFrame:
-    """Estimate the median and tail of each tier's amounts, to within 0.05% of their rank."""
+    """Estimate the median and tail of each tier's amounts, to within about 0.05% of their rank.
+
+    Whole cents are sketched, so every estimate is one of the amounts, however many digits it has.
+    """
     bills = bills_with_customers(histories, ["customer_id", "bill_amount"], ["value_segment"])
-    sketch = F.percentile_approx("bill_amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketch = F.expr(f"kll_sketch_agg_bigint(bigint(bill_amount * 100), {_SKETCH_SIZE}) AS cents")
     per_segment = (
         bills.dropna(subset=["bill_amount", "value_segment"])
         .groupBy("value_segment")
-        .agg(F.expr("count(*) AS bill_count"), sketch.alias("quantiles"))
+        .agg(F.expr("count(*) AS bill_count"), sketch)
     )
-    return only_plan_tiers(per_segment, histories.history(PLANS)).selectExpr(
-        "plan_tier", "bill_count", *(f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    estimates = (
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS {BILLING.columns['bill_amount']}) AS {name}"
+        for name, share in QUANTILES.items()
     )
+    return only_plan_tiers(per_segment, histories.history(PLANS)).selectExpr("plan_tier", "bill_count", *estimates)
 
 
 def amount_spikes(histories: Histories, factor: int = 3) -> DataFrame:

@@ -56,13 +56,18 @@ def bills_with_customers(
 ) -> DataFrame:
     """Add the current customer to each current bill. Bills without one drop out.
 
-    A job that only needs totals should rather aggregate per customer first and join the totals.
+    A job that only needs totals should rather aggregate per customer first and use :func:`with_customers`.
     """
     bills = current_bills(histories, bill_columns)
     customers = current_customers(histories, customer_columns)
     return lookup(bills, customers, large_accounts(histories), spread_by=["billing_id"])
 
 
+def with_customers(totals: DataFrame, histories: Histories, columns: Sequence[str] = CUSTOMER_GROUPS) -> DataFrame:
+    """Add the current customer to totals, of which no customer has many. Totals without one drop out."""
+    return join_matching_nulls(totals, current_customers(histories, columns), ["customer_id"])
+
+
 def with_plan(rows: DataFrame, histories: Histories, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the ``tier`` and ``monthly_fee`` of the current plan that ``value_segment`` names."""
     plans = current_rows(histories, PLANS, ["monthly_fee"]).selectExpr("tier AS value_segment", "*")

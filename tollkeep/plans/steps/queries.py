@@ -60,7 +60,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ``updated_at`` text of every well-shaped raw record beside the time that it is read as."""
+    """Show the ``updated_at`` text of every raw data record beside the time that it is read as."""
     backups = RawBackups(Warehouse(spark, data_dir).backup_records())
     return (
         backups.column_text("updated_at")
@@ -128,15 +128,19 @@ def join_rating_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the current bills per segment and connection type."""
-    bills = current.bills_with_customers(open_histories(spark, data_dir), ["customer_id"])
-    return aggregates.group_count(bills, current.CUSTOMER_GROUPS, "bill_count")
+    histories = open_histories(spark, data_dir)
+    bills = current.current_bills(histories, ["customer_id"])
+    accounts = current.with_customers(bills.groupBy("customer_id").agg(F.expr("count(*) AS bill_count")), histories)
+    return aggregates.add_up(accounts, current.CUSTOMER_GROUPS, ["bill_count"])
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the current bills per segment, including the segments that name no plan."""
     histories = open_histories(spark, data_dir)
-    bills = current.bills_with_customers(histories, ["customer_id", "bill_amount"], ["value_segment"])
-    return aggregates.group_mean(bills, ["value_segment"], "bill_amount", "average_bill_amount")
+    bills = current.current_bills(histories, ["customer_id", "bill_amount"])
+    totals = aggregates.mean_parts(bills, ["customer_id"], "bill_amount")
+    segments = aggregates.add_up(current.with_customers(totals, histories, ["value_segment"]), ["value_segment"])
+    return segments.select("value_segment", aggregates.mean_of_parts().alias("average_bill_amount"))
 
 
 def sort_by_late_count(spark: SparkSession, data_dir: str) -> DataFrame:

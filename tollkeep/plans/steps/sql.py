@@ -39,10 +39,10 @@ DELTA_MANIFEST = manifest(CLOSING_RUN)
 UNION_BATCHES = f"SELECT * FROM {grown_history(CUSTOMERS)}"
 
 PARSE_UPDATED_AT = f"""
-    SELECT object_key, record_no, {field("updated_at")} AS text,
+    SELECT object_key, record_no, {field("updated_at")} AS text, NOT right_shape AS bad_shape,
            {typed("updated_at", "timestamp_ntz")} AS updated_at,
            {malformed("updated_at", "timestamp_ntz")} AS malformed
-    FROM {DATA_RECORDS} WHERE right_shape"""
+    FROM (SELECT * REPLACE (CASE WHEN right_shape THEN fields END AS fields) FROM {DATA_RECORDS})"""
 
 TO_LOCAL_TIME = """
     SELECT billing_id, created_at, created_at AT TIME ZONE 'Asia/Kolkata' AT TIME ZONE 'UTC' AS created_at_utc,
