@@ -1,20 +1,22 @@
-"""What merging, restoring, compacting and retaining promise about each other."""
+"""What merging, restoring, compacting, retaining and erasing promise about each other."""
 
 from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import InMemoryTables, Stopped, assert_same_rows, frame
 from tollkeep.errors import RowCountMismatchError
 from tollkeep.operators.versions import latest_per_key
 from tollkeep.plans.current import BILL_VALUES
 from tollkeep.plans.history.changes import bill_changes
+from tollkeep.plans.history.erasure import erase_closed_accounts
 from tollkeep.plans.history.state import current_state_table, merge_and_describe, merge_delta, restore_tables
 from tollkeep.plans.history.upkeep import compact_history, retain_history
+from tollkeep.sources.locations import StoredHistories
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.sources.warehouse import Warehouse
-from tollkeep.tables import BILLING, CUSTOMERS
+from tollkeep.tables import BILLING, CUSTOMERS, RATINGS
 
 CUT_OFF = datetime(2024, 10, 1)
 
@@ -69,3 +71,32 @@ def test_retention_keeps_later_restores_and_can_run_in_place(spark, history, tmp
         known = f"batch_ts <= TIMESTAMP_NTZ '{moment}'"
         assert_same_rows(current(retained.where(known)), current(history.where(known)))
     assert_same_rows(retain_history(stored.read(), BILLING, CUT_OFF, stored).collect(), retained.collect())
+
+
+def test_erasure_takes_whole_bills_leaves_no_trace_and_can_be_resumed(spark, tmp_path):
+    def history_of(table, *images):
+        rows = ({table.key: key, "customer_id": owner, "batch_ts": f"2024-01-0{day}"} for key, owner, day in images)
+        return frame(spark, table.history_columns, *rows)
+
+    # Account 2 is closed. Bill 10 was moved to it, and bill 11 away from it.
+    histories = InMemoryTables(
+        customer_information=history_of(CUSTOMERS, (1, 1, 1), (2, 2, 1), (None, None, 1)),
+        billing=history_of(BILLING, (10, 1, 1), (10, 2, 2), (11, 2, 1), (11, 1, 2), (None, 9, 1), (None, 2, 2)),
+        customer_rating=history_of(RATINGS, (5, 2, 1)),
+    )
+    live = InMemoryTables(customer_information=frame(spark, CUSTOMERS.columns, {"customer_id": 1}))
+    copy = StoredHistories(spark, str(tmp_path))
+    stored = copy.stored
+
+    def stop_at_customers(table):
+        if table == CUSTOMERS:
+            raise Stopped
+        return stored(table)
+
+    with patch.object(copy, "stored", stop_at_customers), pytest.raises(Stopped):
+        erase_closed_accounts(histories, live, copy)
+    accounts = sorted(erase_closed_accounts(histories, live, copy).collect())
+    assert [row[2:] for row in accounts] == [(2, 1), (2, 1), (1, 2), (1, 0)]
+    in_any_file = spark.read.parquet(f"{tmp_path}/billing/data/*").select("billing_id", "customer_id")
+    assert set(in_any_file.collect()) == {(11, 1), (None, 9)}
+    assert not any(row.rows_erased for row in erase_closed_accounts(copy, live, copy).collect())

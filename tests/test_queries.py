@@ -6,9 +6,10 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, csv_lines
 from tollkeep.catalog import SUBJECTS, ready_made_queries
 from tollkeep.errors import MissingHistoryError
+from tollkeep.plans.reports.sql import RATING_RUN_STATUSES
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -16,7 +17,7 @@ SQL = {
     for subject in SUBJECTS
     if subject != "models"
     for name in ready_made_queries(subject)
-    if not name.startswith("approx_")
+    if not name.startswith("approx_") and name != "rating_run_outcomes"
 }
 
 WITH_A_PATH_FOR_HOT_KEYS = [
@@ -28,6 +29,7 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "bill_plan_facts",
     "csv_batch_scan",
     "csv_history_validation",
+    "customer_erasure",
     "customer_overview",
     "customer_version_intervals",
     "duplicate_bills",
@@ -77,3 +79,17 @@ def test_with_hot_keys_split(spark, awkward_tables, as_if_huge, name):
 def test_a_table_without_history_files_is_an_error(spark, empty_tables, name):
     with pytest.raises(MissingHistoryError, match="billing"):
         QUERIES[name](spark, empty_tables)
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_rating_outcomes_match_their_sql_and_locate_their_reports(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    outcomes = QUERIES["rating_run_outcomes"](spark, folder)
+    assert_matches_sql(outcomes.drop("report_path"), folder, RATING_RUN_STATUSES)
+    for run in outcomes.collect():
+        assert run.report_rows == (run.report_path and len(csv_lines(run.report_path)) - 1)
+
+
+def test_the_sorted_report_comes_worst_first_and_then_by_id(spark, sample_tables):
+    report = QUERIES["sort_by_late_count"](spark, sample_tables).collect()
+    assert report == sorted(report, key=lambda row: (-row.late_payment_count, row.customer_id))

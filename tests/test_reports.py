@@ -1,6 +1,7 @@
 """The three reports on rows small enough to work out by hand, and how they are published."""
 
 import logging
+import shutil
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from tests.support import InMemoryTables, Stopped, assert_same_rows, csv_lines, files_under, frame
 from tollkeep.errors import MissingHistoryError
 from tollkeep.functions.times import StampStyle, timestamp_literal
+from tollkeep.plans.backup.incremental import back_up_tables
 from tollkeep.plans.reports.bill_amounts import average_bills, publish_average_bills
 from tollkeep.plans.reports.daily_runs import run_billing_day, run_rating_day
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payments, publish_late_payments
 from tollkeep.plans.reports.maintained import BillingState
+from tollkeep.plans.reports.outcomes import RatingOutcomes, report_announced_runs
 from tollkeep.plans.reports.ratings import RATING_AVERAGES, publish_run_ratings
 from tollkeep.runtime import session_settings
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.sources.warehouse import Warehouse
-from tollkeep.tables import BILLING, CUSTOMERS, DEVICES, PLANS, RATINGS
+from tollkeep.tables import BILLING, CUSTOMERS, DEVICES, NOTICE_SCHEMA, PLANS, RATINGS
 
 RUN, NEXT_RUN, THIRD_RUN = (datetime(2024, 4, day, 10) for day in (1, 2, 3))
 
@@ -112,11 +115,44 @@ def test_the_rating_day_publishes_or_skips(spark, live, reports, tmp_path, caplo
         run_rating_day(live, store, reports, RUN)
     published = tmp_path / "reports/customer_rating_analyses/run_stamp=2024-04-01_10-00-00"
     assert csv_lines(published) == ["Connection Type,Average Rating", "Postpaid,3.5", "Prepaid,2.0"]
-    assert "Postpaid, 3.5\nPrepaid, 2.0" in caplog.text
+    assert "Postpaid, 3.5\nPrepaid, 2.0" in "\n".join(caplog.messages)
 
     skipped = run_rating_day(live, store, reports, NEXT_RUN)
     assert_same_rows(skipped.collect(), [("2024-04-02_10-00-00", None, "no analysis performed", None)])
     assert list(published.parent.iterdir()) == [published]
+    outcomes = [(RUN, "published", 2, str(published)), (NEXT_RUN, "no analysis performed", None, None)]
+    assert_same_rows(RatingOutcomes(reports).read().collect(), outcomes)
+
+
+def test_a_run_with_a_lost_batch_fails_alone_and_a_rerun_doubles_nothing(spark, reports, tmp_path):
+    store = BackupStore(spark, str(tmp_path / "store"))
+    for run in (RUN, NEXT_RUN):
+        row = {"customer_id": 1, "rating": 4, "connection_type": "Fibre", "updated_at": run}
+        changed = InMemoryTables(**{table.name: frame(spark, table.columns, row) for table in (RATINGS, CUSTOMERS)})
+        back_up_tables(changed, store, run, tables=[RATINGS, CUSTOMERS])
+    shutil.rmtree(tmp_path / "store" / store.committed_run(RATINGS.name, RUN).data_path)
+    notices = spark.read.json(f"{store.path}/manifests", NOTICE_SCHEMA, recursiveFileLookup=True)
+
+    report = reports.run_path(RATING_AVERAGES, NEXT_RUN)
+    outcomes = [(RUN, "failed: missing file", None, None), (NEXT_RUN, "published", 1, report)]
+    assert_same_rows(report_announced_runs(notices, store, reports).collect(), outcomes)
+    published = files_under(report)
+    assert_same_rows(report_announced_runs(notices.union(notices), store, reports).collect(), outcomes)
+    assert files_under(Path(report).parent) == published
+
+
+def test_ids_may_be_text(spark, live, reports, tmp_path):
+    for name, rows in live.frames.items():
+        ids = [column for column in rows.columns if column.endswith("_id")]
+        live.frames[name] = rows.withColumns({column: F.expr(f"'C-' || {column}") for column in ids})
+    store = BackupStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        both = run_billing_day(live, store, reports, RUN).select("customer_id", "average_bill_amount")
+        assert_same_rows(both.collect(), [("C-1", None), ("C-2", None), (None, 130.0), (None, 40.0)])
+
+    state = BillingState(spark, str(tmp_path / "state"), id_type="string")
+    state.apply({table: store.history(table) for table in (BILLING, CUSTOMERS)})
+    assert dict(state.refresh_late_payments().select("customer_id", "new_count").collect()) == {"C-1": 2, "C-2": 1}
 
 
 def test_a_run_gets_a_rating_report_only_if_it_has_both_deltas(spark, reports):
@@ -160,12 +196,11 @@ def test_reports_are_sorted_across_files_and_replace_only_their_own_stamp(spark,
     def file_count(run_time):
         return len(list(Path(reports.run_path(LATE_PAYMENTS, run_time)).glob("part-*.csv")))
 
-    many_files = session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
-    with many_files, patch("tollkeep.sources.published.MAX_SINGLE_FILE_ROWS", 100):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         publish(500, [RUN, NEXT_RUN, THIRD_RUN])
     publish(2, [NEXT_RUN])
     publish(0, [THIRD_RUN])
-    assert file_count(RUN) > file_count(NEXT_RUN) == 1
+    assert file_count(RUN) > file_count(NEXT_RUN) == (2 if at_once else 1)
     assert published_ids(RUN) == sorted(range(500), key=lambda number: (-(number & 15), number))
     assert (published_ids(NEXT_RUN), published_ids(THIRD_RUN)) == ([1, 0], [])
 

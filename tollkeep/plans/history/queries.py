@@ -6,9 +6,9 @@ from tollkeep.functions.times import timestamp_literal
 from tollkeep.plans import year_end
 from tollkeep.plans.backup.watermarks import watermark_of
 from tollkeep.plans.current import current_rows
-from tollkeep.plans.history import changes, state, upkeep
+from tollkeep.plans.history import changes, erasure, state, upkeep
 from tollkeep.runtime import fresh_folder
-from tollkeep.sources.locations import open_histories
+from tollkeep.sources.locations import StoredHistories, open_histories
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.sources.warehouse import Warehouse
 from tollkeep.tables import BILLING, CUSTOMERS
@@ -63,3 +63,9 @@ def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     history = open_histories(spark, data_dir, discover_columns=True).history(BILLING)
     destination = StoredTable(spark, fresh_folder(spark, "retained-history"))
     return upkeep.retain_history(history, BILLING, year_end.LAST_QUARTER, destination)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the histories without the accounts deleted from the live table, and account for every batch."""
+    tables = Warehouse(spark, data_dir, discover_columns=True)
+    return erasure.erase_closed_accounts(tables, tables, StoredHistories(spark, fresh_folder(spark, "erased-history")))

@@ -73,3 +73,19 @@ HISTORY_COMPACTION = """
 HISTORY_RETENTION = f"""
     SELECT *, true AS in_base FROM {current(BILLING, where="batch_ts < TIMESTAMP '2024-10-01'")}
     UNION ALL SELECT *, false FROM billing_history WHERE batch_ts >= TIMESTAMP '2024-10-01'"""
+
+CUSTOMER_ERASURE = f"""
+    WITH closed AS (
+        SELECT customer_id FROM customer_information_history WHERE customer_id IS NOT NULL
+        EXCEPT SELECT customer_id FROM customer_information_source),
+    closed_bills AS (SELECT billing_id FROM {BILLS_NOW} WHERE customer_id IN (FROM closed)),
+    marked AS (
+        SELECT 'billing' AS table_name, batch_ts,
+               customer_id IN (FROM closed) OR billing_id IN (FROM closed_bills) AS erased FROM billing_history
+        UNION ALL
+        SELECT 'customer_information', batch_ts, customer_id IN (FROM closed) FROM customer_information_history
+        UNION ALL
+        SELECT 'customer_rating', batch_ts, customer_id IN (FROM closed) FROM customer_rating_history)
+    SELECT table_name, batch_ts, count(*) FILTER (erased) AS rows_erased,
+           count(*) FILTER (erased IS NOT TRUE) AS rows_kept
+    FROM marked GROUP BY ALL"""

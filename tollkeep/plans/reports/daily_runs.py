@@ -13,21 +13,21 @@ from tollkeep.plans.backup.incremental import back_up_tables
 from tollkeep.plans.current import bill_totals, current_bills, current_customers
 from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS, tier_averages
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payers_among
+from tollkeep.plans.reports.outcomes import NO_ANALYSIS, PUBLISHED, RatingOutcomes
 from tollkeep.plans.reports.ratings import RATING_AVERAGES, run_rating_averages
 from tollkeep.runtime import in_parallel, literal_frame, materialize
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.interfaces import Histories, LiveTables
 from tollkeep.sources.published import ReportFolder, ReportLayout
-from tollkeep.sources.raw_backups import ParsedBackups, RawBackups
+from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.tables import BILLING, CUSTOMERS, PLANS, RATINGS, ddl
+from tollkeep.tables import BILLING, CUSTOMERS, DEFAULT_ID_TYPE, PLANS, RATINGS, ddl
 
 logger = logging.getLogger(__name__)
 
-PUBLISHED = "published"
-NO_ANALYSIS = "no analysis performed"
 PREVIEW_ROWS = 10
 BILLING_REPORTS = (LATE_PAYMENTS, BILL_AMOUNTS)
+BILLING_INPUTS = (BILLING, CUSTOMERS, PLANS)
 
 
 def preview(layout: ReportLayout, report: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def _log_preview(layout: ReportLayout, report: DataFrame) -> None:
         logger.info("%s begins:\n%s", layout.name, "\n".join(", ".join(map(str, line)) for line in lines))
 
 
-def read_billing_reports(reports: ReportFolder, run_time: datetime) -> DataFrame:
-    """Read both billing reports of a run as one frame. ``report`` says which one a row is from."""
+def read_billing_reports(reports: ReportFolder, run_time: datetime, customers: DataFrame) -> DataFrame:
+    """Read both billing reports of a run, with ids typed as in ``customers``. ``report`` tells their rows apart."""
     return union_by_name(
-        reports.read(layout, run_time)
+        reports.read(layout.with_ids_of(customers), run_time)
         .withColumnRenamed("plan_tier", "value_segment")
         .select(F.lit(layout.name).alias("report"), "*")
         for layout in BILLING_REPORTS
@@ -59,7 +59,7 @@ def publish_billing_reports(histories: Histories, reports: ReportFolder, run_tim
     contents = [(LATE_PAYMENTS, late_payers_among(accounts)), (BILL_AMOUNTS, tier_averages(accounts, plans))]
     late_payers, _ = in_parallel(reports.spark, lambda content: reports.publish(*content, run_time), contents)
     _log_preview(LATE_PAYMENTS, late_payers)
-    return read_billing_reports(reports, run_time)
+    return read_billing_reports(reports, run_time, accounts)
 
 
 def run_billing_day(
@@ -82,27 +82,35 @@ def run_billing_day(
     history_grew = any(entry not in committed_before for entry in manifest)
     if history_grew or not all(reports.is_published(layout, run_time) for layout in BILLING_REPORTS):
         return publish_billing_reports(store, reports, run_time)
-    return read_billing_reports(reports, run_time)
+    return read_billing_reports(reports, run_time, store.history(CUSTOMERS))
 
 
 def run_billing_from_csv(
-    backups: RawBackups, reports: ReportFolder, quarantine: StoredTable, run_time: datetime | None = None
+    backups: RawBackups,
+    reports: ReportFolder,
+    quarantine: StoredTable,
+    run_time: datetime | None = None,
+    id_type: str = DEFAULT_ID_TYPE,
 ) -> DataFrame:
     """Publish and return both billing reports from raw backup files, quarantining their invalid records."""
-    run_time = local_run_time(run_time)
-    tables = (BILLING, CUSTOMERS, PLANS)
-    backups.require(tables)
-    parsed = ParsedBackups(materialize(backups.parse(tables).rows))
+    backups.require(BILLING_INPUTS)
+    parsed = backups.parse([table.with_ids(id_type) for table in BILLING_INPUTS]).materialized()
     quarantine.replace(parsed.rejected())
-    return publish_billing_reports(parsed, reports, run_time)
+    return publish_billing_reports(parsed, reports, local_run_time(run_time))
 
 
 def run_billing_from_folder(
-    spark: SparkSession, backup_dir: str, report_dir: str, quarantine_dir: str, run_time: datetime | None = None
+    spark: SparkSession,
+    backup_dir: str,
+    report_dir: str,
+    quarantine_dir: str,
+    run_time: datetime | None = None,
+    id_type: str = DEFAULT_ID_TYPE,
 ) -> DataFrame:
     """Run :func:`run_billing_from_csv` over the files under ``backup_dir``, which has one folder per site."""
-    backups = RawBackups.from_folder(spark, backup_dir)
-    return run_billing_from_csv(backups, ReportFolder(spark, report_dir), StoredTable(spark, quarantine_dir), run_time)
+    backups = RawBackups.from_folder(spark, backup_dir, tables=BILLING_INPUTS)
+    reports, quarantine = ReportFolder(spark, report_dir), StoredTable(spark, quarantine_dir)
+    return run_billing_from_csv(backups, reports, quarantine, run_time, id_type)
 
 
 def run_rating_day(
@@ -112,15 +120,16 @@ def run_rating_day(
     run_time: datetime | None = None,
     *,
     zone: str = LOCAL_ZONE,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Extract the five tables, then publish the rating report from this run's rating and customer deltas.
 
     ``store`` must be this job's own, because jobs that share watermarks consume each other's changes.
     Returns the report's rows with ``batch_id`` and ``status``. If either delta is empty nothing is published,
-    and a single row says so.
+    and a single row says so. Either outcome is stored in :class:`RatingOutcomes`.
     """
     run_time = local_run_time(run_time, zone)
-    manifest = {entry.table_name: entry for entry in back_up_tables(source, store, run_time)}
+    manifest = {entry.table_name: entry for entry in back_up_tables(source, store, run_time, lookback=lookback)}
     ratings, customers = manifest[RATINGS.name], manifest[CUSTOMERS.name]
     if ratings.row_count and customers.row_count:
         averages = run_rating_averages(store.read_batches([ratings]), store.read_batches([customers]))
@@ -129,6 +138,7 @@ def run_rating_day(
     else:
         logger.info("No new ratings or no changed customers: %s", NO_ANALYSIS)
         status, report = NO_ANALYSIS, literal_frame(store.spark, [(None, None)], ddl(RATING_AVERAGES.columns))
+    RatingOutcomes(reports).record({run_time: status}, {run_time: report.count()} if status == PUBLISHED else {})
     return report.select(
         F.lit(ratings.batch_id).alias("batch_id"), "connection_type", F.lit(status).alias("status"), "average_rating"
     )

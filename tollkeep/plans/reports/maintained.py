@@ -22,7 +22,7 @@ from tollkeep.plans.reports.bill_amounts import tier_averages
 from tollkeep.plans.reports.late_payments import LATE_PAYMENTS, late_payers_among
 from tollkeep.runtime import in_parallel
 from tollkeep.sources.stored_table import DELETED, StoredTable
-from tollkeep.tables import BILLING, CUSTOMERS, PLANS, Table, ddl
+from tollkeep.tables import BILLING, CUSTOMERS, DEFAULT_ID_TYPE, PLANS, Table, ddl
 
 _TOTALS = {"row_count": "bigint", "value_count": "bigint", "value_sum": MONEY_TOTAL, "late_payment_count": "bigint"}
 
@@ -39,22 +39,31 @@ def state_columns(table: Table) -> dict[str, str]:
 class BillingState:
     """The stored tables behind incrementally maintained billing reports, all under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, id_type: str = DEFAULT_ID_TYPE):
         self.spark = spark
         self.current = {
             table: StoredTable(spark, f"{path}/{table.name}", ddl(state_columns(table)), [table.key])
-            for table in _REPORTED_VALUES
+            for table in (declared.with_ids(id_type) for declared in _REPORTED_VALUES)
         }
         self.totals = StoredTable(
-            spark, f"{path}/customer_totals", ddl({"customer_id": "bigint", **_TOTALS}), ["customer_id"]
-        )
-        self.late_payments = StoredTable(
-            spark, f"{path}/{LATE_PAYMENTS.name}", ddl(LATE_PAYMENTS.columns), ["customer_id"]
+            spark, f"{path}/customer_totals", ddl({"customer_id": id_type, **_TOTALS}), ["customer_id"]
         )
+        report_schema = ddl({**LATE_PAYMENTS.columns, "customer_id": id_type})
+        self.late_payments = StoredTable(spark, f"{path}/{LATE_PAYMENTS.name}", report_schema, ["customer_id"])
+
+    @property
+    def tables(self) -> list[StoredTable]:
+        """All stored tables of the state."""
+        return [*self.current.values(), self.totals, self.late_payments]
 
     def apply(self, deltas: Mapping[Table, DataFrame]) -> None:
         """Merge new history rows of any of the three tables, and correct the totals of the bills' customers."""
-        in_parallel(self.spark, lambda table: merge_delta(self.current[table], deltas[table]), deltas)
+
+        def merge(table: Table) -> None:
+            if not deltas[table].isEmpty():
+                merge_delta(self.current[table], deltas[table])
+
+        in_parallel(self.spark, merge, deltas)
         if self.totals.progress("bills") < self.current[BILLING].version_count:
             self._update_totals()
 

@@ -7,13 +7,15 @@ from tollkeep.functions.times import StampStyle, month_starts, timestamp_literal
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.plans import year_end
 from tollkeep.plans.backup.queries import fresh_store
+from tollkeep.plans.history.sites import consolidate_sites
 from tollkeep.plans.reports import late_payments
 from tollkeep.plans.reports.bill_amounts import publish_average_bills
 from tollkeep.plans.reports.daily_runs import run_billing_day, run_billing_from_csv, run_rating_day
 from tollkeep.plans.reports.maintained import BillingState
+from tollkeep.plans.reports.outcomes import report_announced_runs
 from tollkeep.plans.reports.ratings import publish_run_ratings
 from tollkeep.runtime import fresh_folder
-from tollkeep.sources.locations import open_histories
+from tollkeep.sources.locations import StoredHistories, open_histories
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.raw_backups import RawBackups
 from tollkeep.sources.stored_table import StoredTable
@@ -55,6 +57,20 @@ def rating_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name([run_rating_day(tables, store, reports, run_time) for run_time in run_times])
 
 
+def rating_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rating report for every announced run, and store whether it was published, skipped or failed."""
+    tables = Warehouse(spark, data_dir)
+    return report_announced_runs(tables.notices(), tables, fresh_reports(spark))
+
+
+def multi_site_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the histories with the other sites' raw backups, and publish the whole group's late payers."""
+    tables, merged = Warehouse(spark, data_dir), StoredHistories(spark, fresh_folder(spark, "all-sites"))
+    quarantine = StoredTable(spark, fresh_folder(spark, "quarantine"))
+    consolidate_sites({"main": tables}, RawBackups(tables.backup_records()), merged, quarantine)
+    return late_payment_report(spark, merged.path)
+
+
 def billing_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both billing reports straight from the raw CSV backups."""
     backups = RawBackups(Warehouse(spark, data_dir).backup_records())

@@ -50,6 +50,13 @@ def _late_report_before(day: str) -> str:
     return late_report(current(BILLING, where=known), current(CUSTOMERS, where=known))
 
 
+def _of_all_sites(table: Table) -> str:
+    other_sites = valid_records(table, "batch_ts, root")
+    rows = f"(SELECT *, 'main' AS site FROM {table.name}_history UNION ALL FROM {other_sites})"
+    ids = ", ".join(f"site || '-' || {name} AS {name}" for name in table.id_columns)
+    return current(table, f"(SELECT * REPLACE ({ids}) FROM {rows})")
+
+
 LATE_PAYMENT_REPORT = f"SELECT * FROM {late_report()}"
 
 AVG_BILL_BY_TIER = f"SELECT plan_tier, avg(bill_amount) AS average_bill_amount FROM {tier_bills()} GROUP BY ALL"
@@ -93,3 +100,25 @@ LATE_PAYMENT_REPORT_REFRESH = f"""
            coalesce(o.late_payment_count, 0) AS old_count, coalesce(n.late_payment_count, 0) AS new_count
     FROM {_late_report_before("2024-12-01")} o FULL JOIN {late_report()} n USING (customer_id)
     WHERE old_count <> new_count OR o.value_segment <> n.value_segment OR o.connection_type <> n.connection_type"""
+
+MULTI_SITE_CONSOLIDATION = f"SELECT * FROM {late_report(_of_all_sites(BILLING), _of_all_sites(CUSTOMERS))}"
+
+# The path of each report is left out, because it names a fresh folder.
+RATING_RUN_STATUSES = f"""
+    WITH inputs AS (
+        SELECT batch_ts, name,
+               (SELECT bool_and(data_path = 'no new data') FROM delta_notices n
+                WHERE n.batch_ts = runs.batch_ts AND table_name = name) AS is_empty
+        FROM (SELECT DISTINCT batch_ts FROM delta_notices) runs,
+             unnest(['customer_rating', 'customer_information']) names(name)),
+    statuses AS (
+        SELECT batch_ts,
+               CASE WHEN count(is_empty) < 2 THEN 'failed: no notice'
+                    WHEN bool_or(is_empty) THEN 'no analysis performed'
+                    WHEN batch_ts NOT IN (SELECT batch_ts FROM customer_rating_history
+                                          INTERSECT SELECT batch_ts FROM customer_information_history)
+                      THEN 'failed: missing file'
+                    ELSE 'published' END AS status
+        FROM inputs GROUP BY batch_ts)
+    SELECT batch_ts, status, CASE WHEN status = 'published' THEN count(connection_type) END AS report_rows
+    FROM statuses LEFT JOIN {run_ratings()} USING (batch_ts) GROUP BY batch_ts, status"""
