@@ -1,6 +1,8 @@
 """Streaming jobs, stopped and restarted between every delivery, against hand-worked results."""
 
+import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -57,17 +59,22 @@ def test_ingest_appends_each_backup_batch_once_whether_draining_or_polling(spark
     def back_up(run_time, *ids):
         bills = frame(spark, BILLING.columns, *(bill(number, 1, updated_at=run_time) for number in ids))
         back_up_table(BILLING, InMemoryTables(billing=bills), store, run_time)
-        return landed_batches(spark, f"{store.path}/billing", BILLING)
+        return store
 
-    DeltaIngest(spark, state_dir, BILLING).start(back_up(MONDAY, 1, 1, None))
+    with patch.object(store, "commit", side_effect=Stopped), pytest.raises(Stopped):
+        back_up(MONDAY - timedelta(hours=1), 1, 1, None)
+    DeltaIngest(spark, state_dir, BILLING).follow(back_up(MONDAY, 1, 1, None))
     job = DeltaIngest(spark, state_dir, BILLING)
+    with pytest.raises(ValueError, match="failed runs"):
+        job.start(landed_batches(spark, f"{store.path}/billing", BILLING))
     with patch("tollkeep.streaming.runner.POLL_INTERVAL", "100 milliseconds"):
-        polling = job.start(back_up(TUESDAY, 2), poll=True)
+        polling = job.follow(back_up(TUESDAY, 2), poll=True)
     polling.processAllAvailable()
     assert polling.isActive
     polling.stop()
     expected = [(1, MONDAY), (1, MONDAY), (None, MONDAY), (2, TUESDAY)]
     assert_same_rows(job.read().select("billing_id", "batch_ts").collect(), expected)
+    assert open_histories(spark, state_dir).history(BILLING).count() == len(expected)
 
 
 def test_the_mirror_copies_only_committed_batches_whatever_their_columns(spark, tmp_path, state_dir):
@@ -158,6 +165,21 @@ def test_daily_ratings_count_each_response_once_despite_a_failure(spark, land, s
     assert job.responses.read().count() == 4
 
 
+def test_a_repeated_rating_counts_once_after_the_clock_was_set_back(spark, land, state_dir):
+    answer = {"rating_id": 1, "rating": 4, "created_at": MONDAY}
+    DailyRatings(spark, state_dir).start(land(RATINGS, answer))
+    with patch.object(StoredTable, "append", side_effect=Stopped), pytest.raises(StreamingQueryException):
+        DailyRatings(spark, state_dir).start(deltas := land(RATINGS, answer))
+    # The failed step is run again at the time that the checkpoint holds, which the test sets to 1970.
+    planned = Path(state_dir, "checkpoint/offsets/1")
+    planned.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1', planned.read_text()))
+    planned.with_name(".1.crc").unlink()
+
+    job = DailyRatings(spark, state_dir)
+    job.start(deltas)
+    assert job.read().collect() == [(MONDAY.date(), 1, 1, 4.0)]
+
+
 def test_a_half_announced_run_waits_and_is_then_reported_once(spark, tmp_path, state_dir):
     store, reports = BackupStore(spark, str(tmp_path / "store")), ReportFolder(spark, str(tmp_path / "reports"))
     live = InMemoryTables(

@@ -16,21 +16,22 @@ from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS
 from tollkeep.plans.reports.maintained import BillingState, state_columns
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import StreamingJob
-from tollkeep.tables import BILLING, CUSTOMERS, PLANS, Table
+from tollkeep.streaming.runner import StreamingJob, expire_old_steps
+from tollkeep.tables import BILLING, CUSTOMERS, DEFAULT_ID_TYPE, PLANS, Table
 
 
 class _BillingJob(StreamingJob):
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, id_type: str = DEFAULT_ID_TYPE):
         super().__init__(spark, state_dir)
-        self._state = BillingState(spark, state_dir)
+        self._state = BillingState(spark, state_dir, id_type)
 
     def _maintain(self, streams: Mapping[Table, DataFrame], report: Callable[[], object], poll: bool) -> StreamingQuery:
         """Run all streams as one query, so that they share a checkpoint and the state has a single writer."""
 
-        def apply_step(arrived: DataFrame, _: int) -> None:
+        def apply_step(arrived: DataFrame, step: int) -> None:
             self._state.apply({table: arrived.where(F.col("table_name") == table.name) for table in streams})
             report()
+            expire_old_steps(self._state.tables, step)
 
         tagged = union_by_name(
             rows.select(*state_columns(table), F.lit(table.name).alias("table_name")) for table, rows in streams.items()
@@ -53,8 +54,8 @@ class LiveLatePayments(_BillingJob):
 class LiveTierAverages(_BillingJob):
     """The average bill per tier, stored and published again after every step that brings new rows."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, reports: ReportFolder):
-        super().__init__(spark, state_dir)
+    def __init__(self, spark: SparkSession, state_dir: str, reports: ReportFolder, id_type: str = DEFAULT_ID_TYPE):
+        super().__init__(spark, state_dir, id_type)
         self._reports = reports
         self._averages = StoredTable(
             spark, f"{state_dir}/{BILL_AMOUNTS.name}", "plan_tier string, bill_count bigint, average_bill_amount double"

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollkeep.operators.versions import latest_per_key
 from tollkeep.plans.history.state import current_state_table
-from tollkeep.streaming.runner import StreamingJob
+from tollkeep.streaming.runner import StreamingJob, expire_old_steps
 from tollkeep.tables import Table
 
 
@@ -25,9 +25,12 @@ class LatestState(StreamingJob):
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Upsert what has landed, and with ``poll`` keep doing so."""
         winners = latest_per_key(deltas, self._stored.keys)
-        writer = winners.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._stored.upsert(rows))
-        return self._run(writer, poll)
+        return self._run(winners.writeStream.outputMode("update").foreachBatch(self._store), poll)
 
     def read(self) -> DataFrame:
         """Read the current rows."""
         return self._stored.read()
+
+    def _store(self, winners: DataFrame, step: int) -> None:
+        self._stored.upsert(winners)
+        expire_old_steps([self._stored], step)

@@ -1,6 +1,6 @@
 """Appending arriving deltas and raw backup files to history tables, exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +15,37 @@ from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.locations import StoredHistories
 from tollkeep.sources.raw_backups import QUARANTINE_SCHEMA, RawBackups
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import StreamingJob, landed_notices
+from tollkeep.streaming.runner import StreamingJob, expire_old_steps, landed_notices, may_be_uncommitted
 from tollkeep.tables import BUSINESS_TABLES, Table
 
 FILES_PER_STEP = 10_000
 
 
 class DeltaIngest(StreamingJob):
-    """A history table under ``state_dir`` that grows by every row of a stream of deltas.
+    """A history under ``state_dir`` that grows by every row of a stream of deltas. Reports can read it.
 
-    Spark's file sink logs the files of each step, so a step that is run again adds nothing.
+    The table records the last step that it took, so a step that is run again adds nothing.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, table: Table):
         super().__init__(spark, state_dir)
         self.table = table
+        self._history = StoredTable(spark, f"{state_dir}/{table.name}", table.history_schema)
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Append what has landed, and with ``poll`` keep doing so."""
-        writer = deltas.writeStream.format("parquet").option("path", f"{self.state_dir}/history")
+        if may_be_uncommitted(deltas):
+            raise ValueError("A store's files include failed runs, whose rows would come twice. Use follow(store).")
+        writer = deltas.writeStream.foreachBatch(lambda rows, step: _append_once({self._history: rows}, step))
         return self._run(writer, poll)
 
+    def follow(self, store: BackupStore, *, poll: bool = False) -> StreamingQuery:
+        """Append the batches that a backup store has committed, and with ``poll`` keep doing so."""
+        return StoreMirror(self.spark, self.state_dir).start(store, [self.table], poll=poll)
+
     def read(self) -> DataFrame:
         """Read the history so far."""
-        return self.spark.read.schema(self.table.history_schema).parquet(f"{self.state_dir}/history")
+        return self._history.read()
 
 
 def billing_batch_totals(billing_history: DataFrame) -> DataFrame:
@@ -56,6 +63,7 @@ def _append_once(outputs: Mapping[StoredTable, DataFrame], step: int) -> None:
     """Append a step's rows to each table that has not taken that step yet."""
     if behind := [stored for stored in outputs if stored.progress("steps") <= step]:
         in_parallel(behind[0].spark, lambda stored: stored.append(outputs[stored], {"steps": step + 1}), behind)
+    expire_old_steps(outputs, step)
 
 
 class StoreMirror(StreamingJob):
@@ -65,17 +73,19 @@ class StoreMirror(StreamingJob):
     Only the declared columns are copied.
     """
 
-    def start(self, store: BackupStore, *, poll: bool = False) -> StreamingQuery:
+    def start(
+        self, store: BackupStore, tables: Sequence[Table] = BUSINESS_TABLES, *, poll: bool = False
+    ) -> StreamingQuery:
         """Copy the batches announced so far, and with ``poll`` keep doing so."""
-        mirror = StoredHistories(self.spark, self.state_dir)
+        mirror = {table: StoredHistories(self.spark, self.state_dir).stored(table) for table in tables}
 
         def copy_batches(notices: DataFrame, step: int) -> None:
             announced = {notice.data_path for notice in notices.collect()}
             outputs = {}
-            for table in BUSINESS_TABLES:
+            for table, stored in mirror.items():
                 if entries := [entry for entry in store.batches(table.name) if entry.data_path in announced]:
                     declared = StructType.fromDDL(table.history_schema)
-                    outputs[mirror.stored(table)] = store.read_batches(entries).to(declared)
+                    outputs[stored] = store.read_batches(entries).to(declared)
             _append_once(outputs, step)
 
         return self._run(landed_notices(store).writeStream.foreachBatch(copy_batches), poll)

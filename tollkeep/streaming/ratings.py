@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tollkeep.operators.aggregates import mean_parts
 from tollkeep.plans.analytics.ratings import rating_figures
 from tollkeep.sources.stored_table import StoredTable
-from tollkeep.streaming.runner import StreamingJob
-from tollkeep.tables import RATINGS
+from tollkeep.streaming.runner import StreamingJob, expire_old_steps
+from tollkeep.tables import DEFAULT_ID_TYPE, RATINGS
 
 _DAILY_SCHEMA = "rating_date date, row_count bigint, value_count bigint, value_sum bigint"
 
@@ -16,29 +16,23 @@ _DAILY_SCHEMA = "rating_date date, row_count bigint, value_count bigint, value_s
 class DailyRatings(StreamingJob):
     """A stored table of distinct responses, and counts and averages per day on top of it.
 
-    Spark's state store remembers the step in which each response first came. That is an aggregate rather than
-    ``dropDuplicates`` because an aggregate merges copies before the shuffle, however many there are.
+    Spark's state store remembers every response, so a repeat is recognised however late it comes and whatever the
+    clock says.
     """
 
     state_grows_with_data = True
 
-    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int | None = None):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, state_partitions: int | None = None, id_type: str = DEFAULT_ID_TYPE
+    ):
         super().__init__(spark, state_dir, state_partitions)
-        self.responses = StoredTable(spark, f"{state_dir}/responses", RATINGS.schema)
+        self.responses = StoredTable(spark, f"{state_dir}/responses", RATINGS.with_ids(id_type).schema)
         self._daily = StoredTable(spark, f"{state_dir}/daily", _DAILY_SCHEMA, ["rating_date"])
 
     def start(self, deltas: DataFrame, *, poll: bool = False) -> StreamingQuery:
         """Take in what has landed, and with ``poll`` keep doing so."""
-        # In a stream the current time is fixed per step, and is the same again when a step is retried.
-        new_responses = (
-            deltas.withColumn("step_time", F.current_timestamp())
-            .groupBy(*RATINGS.columns)
-            .agg(F.expr("min(step_time) AS first_step"))
-            .where("first_step = current_timestamp()")
-            .drop("first_step")
-        )
-        writer = new_responses.writeStream.outputMode("update").foreachBatch(self._take_in)
-        return self._run(writer, poll)
+        new_responses = deltas.select(*RATINGS.columns).dropDuplicates()
+        return self._run(new_responses.writeStream.foreachBatch(self._take_in), poll)
 
     def read(self) -> DataFrame:
         """Read the figures of each ``rating_date``."""
@@ -54,3 +48,4 @@ class DailyRatings(StreamingJob):
         uncounted = self.responses.changes(self._daily.progress("responses"))
         parts = mean_parts(uncounted, [F.expr("date(created_at) AS rating_date")], "rating")
         self._daily.increment(parts, {"responses": self.responses.version_count})
+        expire_old_steps([self.responses, self._daily], step)

@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and starting the jobs on them."""
 
 import threading
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,13 @@ from tollkeep.operators.deltas import null_missing_tokens
 from tollkeep.runtime import session_settings
 from tollkeep.sources.backup_store import MANIFEST_FOLDER, STAMP_COLUMN, BackupStore
 from tollkeep.sources.csv_files import read_csv
+from tollkeep.sources.stored_table import StoredTable
 from tollkeep.tables import NOTICE_SCHEMA, Table
 
 POLL_INTERVAL = "30 seconds"
+KEPT_STEPS = 120
+
+_UNCOMMITTED = "may_be_uncommitted"
 
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,11 +33,18 @@ _starting = threading.Lock()
 def landed_batches(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
     """Stream the CSV batches that a backup writes to a table's ``folder``, with ``batch_ts`` from the stamp.
 
-    A file stream cannot consult the manifest, so it also sees a batch whose run failed before its commit.
+    A file stream cannot consult the manifest, so it also sees a batch whose run failed before its commit. That suits
+    jobs on which an image has no effect the second time; a job that keeps every row must follow the notices instead.
     ``options`` go to the file source, such as ``maxFilesPerTrigger``.
     """
     rows = read_csv(spark.readStream.options(**options), folder, table.schema, STAMP_COLUMN)
-    return null_missing_tokens(rows.withColumn("batch_ts", parse_stamp(F.col(STAMP_COLUMN))).drop(STAMP_COLUMN))
+    run_time = parse_stamp(F.col(STAMP_COLUMN)).alias("batch_ts", metadata={_UNCOMMITTED: True})
+    return null_missing_tokens(rows.select(*table.columns, run_time))
+
+
+def may_be_uncommitted(deltas: DataFrame) -> bool:
+    """Tell whether a stream comes from :func:`landed_batches`."""
+    return any(_UNCOMMITTED in field.metadata for field in deltas.schema)
 
 
 def landed_notices(store: BackupStore, **options: str | int) -> DataFrame:
@@ -51,6 +63,13 @@ def landed_parquet(spark: SparkSession, folder: str, schema: str, **options: str
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def expire_old_steps(tables: Iterable[StoredTable], step: int) -> None:
+    """Every ``KEPT_STEPS`` steps, remove what this run superseded more than that many versions ago."""
+    if (step + 1) % KEPT_STEPS == 0:
+        for table in tables:
+            table.expire(KEPT_STEPS)
+
+
 class StreamingJob:
     """A job whose checkpoint and tables live together under ``state_dir``.
 
