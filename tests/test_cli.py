@@ -1,10 +1,11 @@
 """The command line, from live tables to reports and streams."""
 
+import re
 import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, csv_lines, files_under, write_files
+from tests.support import assert_same_rows, csv_lines, files_under, frame, write_files
 from tollkeep.cli import main
 from tollkeep.errors import MissingHistoryError
 from tollkeep.plans.reports.late_payments import late_payments
@@ -12,7 +13,7 @@ from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.locations import open_histories
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.billing import LiveLatePayments
-from tollkeep.tables import PLANS
+from tollkeep.tables import AUDIT_COLUMNS, PLANS
 
 RAW_FILES = {
     "site/billing/billing_20240301_100000.csv": "bill_amount,billing_id,customer_id\n5,1001,7000.0\n7,1002,7000\n",
@@ -58,6 +59,21 @@ def test_reports_from_a_raw_folder(spark, tmp_path):
     assert csv_lines(tmp_path / "out/billing_amount_analysis/run_stamp=20240302_000000")[1:] == ["Gold,6.0"]
 
 
+def test_raw_reports_accept_text_ids(spark, tmp_path):
+    files = {name: re.sub(r"7000(\.0)?", "C-7", text) for name, text in RAW_FILES.items()}
+    raw = write_files(tmp_path / "raw", files)
+    run("raw-reports", raw=raw, reports=tmp_path, quarantine=tmp_path / "bad", run_time="2024-03-02", id_type="string")
+    assert csv_lines(tmp_path / "late_payment_analyses/run_stamp=20240302_000000")[1:] == ["C-7,Gold,Fibre,2"]
+
+
+def test_any_table_with_audit_timestamps_can_be_backed_up(spark, tmp_path):
+    usage = frame(spark, {"minutes": "int", **AUDIT_COLUMNS}, {"minutes": 5, "updated_at": "2024-01-01"})
+    usage.write.parquet(str(tmp_path / "roaming_source.parquet"))
+    run("backup", source=tmp_path, store=tmp_path / "store", only="roaming", run_time="2024-03-02")
+    written = csv_lines(tmp_path / "store/roaming/backup_stamp=20240302_000000")
+    assert written == ["minutes,created_at,updated_at", "5,,2024-01-01 00:00:00.000000"]
+
+
 def test_a_new_store_takes_over_earlier_files_and_watermarks(spark, awkward_tables, tmp_path):
     raw, imported, store = write_files(tmp_path / "raw", RAW_FILES), tmp_path / "imported", tmp_path / "store"
     run("stream-raw", raw=raw, state=imported)
@@ -89,6 +105,7 @@ def test_compacted_and_retained_histories_give_the_same_report_and_restore(spark
         ("backup", ["source", "store", "only"]),
         ("catch-up", ["source", "store", "table", "first_day", "last_day"]),
         ("rating-reports", ["history", "reports"]),
+        ("erase", ["source", "history", "destination"]),
         ("stream-ingest", ["landing", "state", "table"]),
         ("stream-mirror", ["store", "state"]),
         ("stream-state", ["store", "state", "table"]),
@@ -107,13 +124,14 @@ def test_commands_run_on_the_store_of_a_rating_run(awkward_tables, rating_store,
         "state": tmp_path / "state",
         "reports": tmp_path / "reports",
         "landing": write_files(tmp_path / "landing", {"delta.csv": ",".join(PLANS.history_columns)}),
+        "destination": tmp_path / "erased",
         "table": "plans",
         "only": "plans",
         "first_day": "2025-01-01",
         "last_day": "2025-01-03",
     }
     run(command, **{name: values[name] for name in options})
-    assert all(files_under(values[name]) for name in ("state", "reports") if name in options)
+    assert all(files_under(values[name]) for name in ("state", "reports", "destination") if name in options)
 
 
 def test_failures_are_not_swallowed(spark, tmp_path):

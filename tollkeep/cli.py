@@ -13,15 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tollkeep.catalog import ready_made_queries
 from tollkeep.functions.times import LOCAL_ZONE, StampStyle, local_run_time
 from tollkeep.plans.backup.backfill import WeekdayRuns, catch_up
-from tollkeep.plans.backup.incremental import back_up_tables, backup_status
+from tollkeep.plans.backup.incremental import back_up_named_tables, back_up_tables, backup_status
 from tollkeep.plans.backup.watermarks import last_run_dates, repair_watermarks
+from tollkeep.plans.history.erasure import erase_closed_accounts
 from tollkeep.plans.history.state import rebuild_state, restore_tables
 from tollkeep.plans.history.upkeep import compact_history, retain_history
 from tollkeep.plans.rawfiles.inspection import validate
 from tollkeep.plans.reports import daily_runs
+from tollkeep.plans.reports.outcomes import RatingOutcomes
 from tollkeep.plans.reports.ratings import publish_run_ratings
 from tollkeep.sources.backup_store import BackupStore
-from tollkeep.sources.database import DEFAULT_CONNECTIONS, Database
+from tollkeep.sources.database import DEFAULT_CONNECTIONS, Database, WatermarkTable
 from tollkeep.sources.interfaces import LiveTables
 from tollkeep.sources.locations import StoredHistories, open_histories
 from tollkeep.sources.published import ReportFolder
@@ -35,7 +37,18 @@ from tollkeep.streaming.ingest import CsvRouter, DeltaIngest, StoreMirror
 from tollkeep.streaming.notices import InputTimeouts, RatingReportTrigger
 from tollkeep.streaming.ratings import DailyRatings
 from tollkeep.streaming.runner import landed_batches, landed_csv, landed_notices
-from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, PLANS, RATINGS, TABLES_BY_NAME, WATERMARK_TABLE, Table
+from tollkeep.tables import (
+    BILLING,
+    BUSINESS_TABLES,
+    CUSTOMERS,
+    DEFAULT_ID_TYPE,
+    PLANS,
+    RATINGS,
+    TABLES_BY_NAME,
+    WATERMARK_TABLE,
+    Table,
+    table_named,
+)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | StreamingQuery]
@@ -46,12 +59,14 @@ _OPTIONS = {
     "--source": {"required": True, "help": "JDBC URL of the live database, or a folder of Parquet exports"},
     "--jdbc-options": {"type": Path, "help": "JSON file with JDBC options such as user and password"},
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "parallel reads per database table"},
+    "--split": {"nargs": 2, "action": "append", "metavar": ("TABLE", "COLUMN"), "help": "share a read by this column"},
     "--store": {"required": True, "help": "the backup job's destination folder"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "file format of new batches"},
     "--archive": {"help": "the history from before this store, such as the state folder of stream-raw"},
     "--watermark-table": {"default": WATERMARK_TABLE, "help": "its name in the database (default: %(default)s)"},
     "--table": {"required": True, "choices": TABLES_BY_NAME},
-    "--only": {"nargs": "+", "choices": TABLES_BY_NAME, "help": "back up just these tables"},
+    "--only": {"nargs": "+", "help": "back up just these tables; any with created_at and updated_at will do"},
+    "--id-type": {"choices": ["bigint", "string"], "default": DEFAULT_ID_TYPE, "help": "the type of the id columns"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time, local unless it has an offset (default: now)"},
     "--zone": {"default": LOCAL_ZONE, "help": "time zone of the tables' timestamps (default: %(default)s)"},
     "--lookback-hours": {"type": float, "help": "also recover late commits from this long before the watermark"},
@@ -70,11 +85,12 @@ _OPTIONS = {
     "--poll": {"action": "store_true", "help": "keep looking for new files every 30 seconds"},
     "--output": {"help": "store the result as the table in this folder, replacing an earlier result"},
 }
-_SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections")
+_SOURCE_OPTIONS = ("--source", "--jdbc-options", "--connections", "--split")
 _BACKUP_OPTIONS = (*_SOURCE_OPTIONS, "--store", "--format", "--archive")
 _CLOCK_OPTIONS = ("--run-time", "--zone")
 _REWRITE_OPTIONS = ("--history", "--table", "--destination")
 _STREAM_OPTIONS = ("--store", "--state", "--poll")
+_ROW_STREAM_OPTIONS = (*_STREAM_OPTIONS, "--id-type")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -88,10 +104,12 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _source(spark: SparkSession, args: Arguments) -> LiveTables:
-    if not args.source.startswith("jdbc:"):
-        return Warehouse(spark, args.source)
+    return _database(spark, args) if args.source.startswith("jdbc:") else Warehouse(spark, args.source)
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(spark, args.source, options, connections=args.connections)
+    return Database(spark, args.source, options, connections=args.connections, split_columns=dict(args.split or ()))
 
 
 def _store(spark: SparkSession, args: Arguments, style: StampStyle = StampStyle.COMPACT) -> BackupStore:
@@ -114,18 +132,26 @@ def _rewrite(spark: SparkSession, args: Arguments) -> tuple[Table, DataFrame, St
 
 
 def _deltas(spark: SparkSession, args: Arguments, *tables: Table) -> list[DataFrame]:
-    return [landed_batches(spark, f"{args.store}/{table.name}", table) for table in tables]
+    return [landed_batches(spark, f"{args.store}/{table.name}", table.with_ids(args.id_type)) for table in tables]
 
 
 @_command("backup", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--only", "--lookback-hours")
 def _backup(spark: SparkSession, args: Arguments) -> DataFrame:
     """Back up the rows changed since each table's watermark."""
-    tables = [TABLES_BY_NAME[name] for name in dict.fromkeys(args.only)] if args.only else BUSINESS_TABLES
+    tables = [table_named(name) for name in dict.fromkeys(args.only or TABLES_BY_NAME)]
     source, store = _source(spark, args), _store(spark, args)
     entries = back_up_tables(source, store, _run_time(args), tables=tables, lookback=_lookback(args))
     return manifest_frame(spark, entries)
 
 
+@_command("backup-tracked", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--only", "--watermark-table")
+def _backup_tracked(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Back up a database, reading and updating the watermarks in its own watermark table."""
+    database, names = _database(spark, args), args.only or list(TABLES_BY_NAME)
+    watermarks = WatermarkTable(database, args.watermark_table)
+    return back_up_named_tables(names, database, watermarks, _store(spark, args), _run_time(args))
+
+
 @_command("catch-up", *_BACKUP_OPTIONS, "--table", "--first-day", "--last-day")
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give each missed weekday run of a table its own batch."""
@@ -167,30 +193,38 @@ def _billing_run(spark: SparkSession, args: Arguments) -> DataFrame:
     return daily_runs.run_billing_day(source, store, reports, _run_time(args), lookback=_lookback(args))
 
 
-@_command("rating-run", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--reports")
+@_command("rating-run", *_BACKUP_OPTIONS, *_CLOCK_OPTIONS, "--reports", "--lookback-hours")
 def _rating_run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Extract all tables, then publish the rating report from the new deltas."""
     store, reports = _store(spark, args, StampStyle.DASHED), ReportFolder(spark, args.reports)
-    return daily_runs.run_rating_day(_source(spark, args), store, reports, _run_time(args))
+    return daily_runs.run_rating_day(_source(spark, args), store, reports, _run_time(args), lookback=_lookback(args))
+
+
+@_command("rating-outcomes", "--reports")
+def _rating_outcomes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how each rating run ended, newest first."""
+    return RatingOutcomes(ReportFolder(spark, args.reports)).read().orderBy("batch_ts", ascending=False)
 
 
-@_command("billing-reports", "--history", "--reports", *_CLOCK_OPTIONS)
+@_command("billing-reports", "--history", "--reports", "--id-type", *_CLOCK_OPTIONS)
 def _billing_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish both billing reports from an existing history."""
-    histories, reports = open_histories(spark, args.history), ReportFolder(spark, args.reports)
+    histories, reports = open_histories(spark, args.history, id_type=args.id_type), ReportFolder(spark, args.reports)
     return daily_runs.publish_billing_reports(histories, reports, _run_time(args))
 
 
-@_command("rating-reports", "--history", "--reports")
+@_command("rating-reports", "--history", "--reports", "--id-type")
 def _rating_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the rating report of every run in an existing history."""
-    return publish_run_ratings(open_histories(spark, args.history), ReportFolder(spark, args.reports))
+    histories = open_histories(spark, args.history, id_type=args.id_type)
+    return publish_run_ratings(histories, ReportFolder(spark, args.reports))
 
 
-@_command("raw-reports", "--raw", "--reports", "--quarantine", *_CLOCK_OPTIONS)
+@_command("raw-reports", "--raw", "--reports", "--quarantine", "--id-type", *_CLOCK_OPTIONS)
 def _raw_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish both billing reports straight from raw CSV backups."""
-    return daily_runs.run_billing_from_folder(spark, args.raw, args.reports, args.quarantine, _run_time(args))
+    folders = (args.raw, args.reports, args.quarantine)
+    return daily_runs.run_billing_from_folder(spark, *folders, _run_time(args), args.id_type)
 
 
 @_command("raw-validate", "--raw", "--quarantine", "--strict", "--output")
@@ -227,6 +261,13 @@ def _retain(spark: SparkSession, args: Arguments) -> DataFrame:
     return retain_history(history, table, args.cut_off, destination)
 
 
+@_command("erase", *_SOURCE_OPTIONS, "--history", "--destination")
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the histories without the accounts that were deleted from the live tables."""
+    histories = open_histories(spark, args.history, discover_columns=True)
+    return erase_closed_accounts(histories, _source(spark, args), StoredHistories(spark, args.destination))
+
+
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
@@ -239,44 +280,46 @@ def _stream_raw(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return CsvRouter(spark, args.state).watch(args.raw, poll=args.poll)
 
 
-@_command("stream-ingest", "--landing", "--table", "--state", "--poll")
+@_command("stream-ingest", "--landing", "--table", "--state", "--poll", "--id-type")
 def _stream_ingest(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Append the CSV deltas that land in a folder to a Parquet history."""
-    table = TABLES_BY_NAME[args.table]
+    table = TABLES_BY_NAME[args.table].with_ids(args.id_type)
     deltas = landed_csv(spark, args.landing, table.history_schema)
     return DeltaIngest(spark, args.state, table).start(deltas, poll=args.poll)
 
 
-@_command("stream-mirror", *_STREAM_OPTIONS)
+@_command("stream-mirror", *_ROW_STREAM_OPTIONS)
 def _stream_mirror(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Copy a store's committed batches to Parquet histories."""
-    return StoreMirror(spark, args.state).start(BackupStore(spark, args.store), poll=args.poll)
+    tables = [table.with_ids(args.id_type) for table in BUSINESS_TABLES]
+    return StoreMirror(spark, args.state).start(BackupStore(spark, args.store), tables, poll=args.poll)
 
 
-@_command("stream-state", *_STREAM_OPTIONS, "--table")
+@_command("stream-state", *_ROW_STREAM_OPTIONS, "--table")
 def _stream_state(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep a table's current rows from its arriving batches."""
-    table = TABLES_BY_NAME[args.table]
+    table = TABLES_BY_NAME[args.table].with_ids(args.id_type)
     return LatestState(spark, args.state, table).start(*_deltas(spark, args, table), poll=args.poll)
 
 
-@_command("stream-late-payments", *_STREAM_OPTIONS)
+@_command("stream-late-payments", *_ROW_STREAM_OPTIONS)
 def _stream_late_payments(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the late-payment report current."""
-    return LiveLatePayments(spark, args.state).start(*_deltas(spark, args, BILLING, CUSTOMERS), poll=args.poll)
+    job = LiveLatePayments(spark, args.state, args.id_type)
+    return job.start(*_deltas(spark, args, BILLING, CUSTOMERS), poll=args.poll)
 
 
-@_command("stream-tier-averages", *_STREAM_OPTIONS, "--reports")
+@_command("stream-tier-averages", *_ROW_STREAM_OPTIONS, "--reports")
 def _stream_tier_averages(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the average bill per tier current."""
-    job = LiveTierAverages(spark, args.state, ReportFolder(spark, args.reports))
+    job = LiveTierAverages(spark, args.state, ReportFolder(spark, args.reports), args.id_type)
     return job.start(*_deltas(spark, args, BILLING, CUSTOMERS, PLANS), poll=args.poll)
 
 
-@_command("stream-daily-ratings", *_STREAM_OPTIONS)
+@_command("stream-daily-ratings", *_ROW_STREAM_OPTIONS)
 def _stream_daily_ratings(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep daily rating counts and averages current."""
-    return DailyRatings(spark, args.state).start(*_deltas(spark, args, RATINGS), poll=args.poll)
+    return DailyRatings(spark, args.state, id_type=args.id_type).start(*_deltas(spark, args, RATINGS), poll=args.poll)
 
 
 @_command("stream-rating-reports", *_STREAM_OPTIONS, "--reports")
