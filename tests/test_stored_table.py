@@ -44,7 +44,8 @@ def test_upserts_and_deletes_follow_a_dictionary_across_merges(spark, tmp_path,
 
 def test_one_row_deltas_read_and_write_a_small_part_of_a_large_state(spark, tmp_path):
     def images(first, end, day):
-        return spark.range(first, end).selectExpr("id", "md5(string(id)) AS note", f"TIMESTAMP_NTZ '{day}' AS updated_at")
+        columns = ["id", "md5(string(id)) AS note", f"TIMESTAMP_NTZ '{day}' AS updated_at"]
+        return spark.range(first, end).selectExpr(*columns)
 
     state = StoredTable(spark, str(tmp_path), keys=["id"])
     whole = total_bytes(input_files(state.replace(images(0, 300_000, "2024-01-01"))))
