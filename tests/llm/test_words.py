@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tollkeep.llm.frames import bounded_sample
-from tollkeep.llm.tasks import text_slices
+from tollkeep.llm.tasks import batch_slices, text_slices
 from tollkeep.llm.words import hashed_words
 
 
@@ -34,6 +34,8 @@ def test_sharp_s_folds_and_ideographs_stand_alone():
 def test_slices_keep_every_text_whole():
     texts = ["", "abc", "x" * 20, "de", "", "fgh"]
     assert [part.to_pylist() for part in text_slices(pa.array(texts), 5)] == [texts[:2], texts[2:3], texts[3:]]
+    singles = [pa.record_batch({"text": [text]}) for text in texts]
+    assert [part["text"].to_pylist() for part in batch_slices(singles, 18)] == [texts[:2], texts[2:3], texts[3:]]
 
 
 def test_a_bounded_sample_does_not_depend_on_partitioning(spark):

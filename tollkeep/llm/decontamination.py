@@ -57,7 +57,7 @@ def find_leaks(
     def scan(items: Broadcast) -> DataFrame:
         def search(batches: Batches) -> Batches:
             finder = None
-            for batch in batch_slices(batches):
+            for batch in batch_slices(batches, 1 << 20):
                 finder = finder or PassageFinder(items.value, shingle_words, min_similarity, radius)
                 if passages := list(finder.find(hashed_words(batch["text"]))):
                     rows, *fields = zip(*passages)

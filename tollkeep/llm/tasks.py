@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,14 @@ from tollkeep.sources.files import ScratchFolder
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 2 << 20
 
 _supplied_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
@@ -38,15 +41,37 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep batches of long texts small unless the session has made its own choice."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow share numpy's allocator, and hand back what is free afterwards. Workers outlive their tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as Arrow batches."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from function(batches)
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
-def array_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+def array_function(spark: SparkSession, function: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """Make a column function of one that maps Arrow arrays. The optimiser will not copy it into filters."""
-    ship_package(spark)
+    _prepare(spark)
     return F.arrow_udf(function, kind).asNondeterministic()
 
 
@@ -66,8 +91,17 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
 
 
 def batch_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:
-    """Cut batches between rows, as :func:`text_slices` cuts their ``text`` column."""
-    return (batch.slice(*bounds) for batch in batches for bounds in _slice_bounds(batch["text"], max_bytes))
+    """Cut or join batches so that each has up to ``max_bytes`` of whole texts. A longer ``text`` comes alone."""
+    waiting, size = [], 0
+    for batch in batches:
+        for part in (batch.slice(*bounds) for bounds in _slice_bounds(batch["text"], max_bytes)):
+            if waiting and size + part["text"].nbytes > max_bytes:
+                joined, waiting, size = pa.concat_batches(waiting), [], 0
+                yield joined
+            waiting.append(part)
+            size += part["text"].nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -18,8 +18,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
-_SLICE_BYTES = 8 << 20
-_MEMO_BYTES = 64 << 20
+_SLICE_BYTES = 5 << 20
+_MEMO_BYTES = 48 << 20
 _TEXTS_AT_ONCE = 1024
 
 

@@ -139,7 +139,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tup
     """Choose the words whose examples are graded furthest above the mean, and say which of them are markers."""
 
     def tally(batches: Batches) -> Batches:
-        for batch in batch_slices(batches, 4 << 20):
+        for batch in batch_slices(batches, 5 << 20):
             words, bounds = hashed_words(batch["text"])
             terms, numbers = np.unique(words, return_inverse=True)
             pairs = np.unique(numbers * len(batch) + owners_of(bounds), return_counts=True)[0]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tollkeep.llm.tasks import bounds_of
+from tollkeep.llm.tasks import SLICE_BYTES, bounds_of, text_slices
 
 _UNSPACED_SCRIPTS = range(0x3040, 0xA000)
 _LAST_LETTER_PLANE = 3
@@ -57,13 +57,18 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> Runs:
     """Return a 64-bit hash of every word of ``texts``, which hold no null."""
+    hashes, counts = zip(*map(_hash_slice, text_slices(texts)))
+    return Runs(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
+
+
+def _hash_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, bounds = folded_characters(texts)
     inside = codes != 0
     alone = (codes >= _UNSPACED_SCRIPTS.start) & (codes < _UNSPACED_SCRIPTS.stop)
     starts = np.flatnonzero(inside & (alone | np.roll(alone | ~inside, 1)))
 
     # A polynomial over the whole array gives each word's own polynomial once its first power is divided out.
-    count = max(len(codes), 1 << 21)
+    count = max(len(codes), 2 * SLICE_BYTES)
     sums = np.add.reduceat(codes * _powers(_HASH_BASE, count)[: len(codes)], starts)
     hashes = sums * _powers(pow(_HASH_BASE, -1, 1 << 64), count)[starts]
-    return Runs(mix(hashes), np.searchsorted(starts, bounds))
+    return mix(hashes), np.diff(np.searchsorted(starts, bounds))
