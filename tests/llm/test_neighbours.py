@@ -40,7 +40,7 @@ def recall_of(found, exact):
 
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, sample_tables):
-    rows = [tuple(row) for row in read_table(spark, sample_tables, "embeddings").select("vec_id", "embedding").collect()]
+    rows = read_table(spark, sample_tables, "embeddings").select("vec_id", "embedding").collect()
     result = nearest_vectors(spark, sample_tables)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     found, vectors = answers(result), dict(rows)

@@ -127,5 +127,6 @@ def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
 def test_the_query_packs_all_documents_at_the_lower_bound(spark, sample_tables):
     rows = read_table(spark, sample_tables, "documents").select("doc_id", "text").collect()
     placed = packed_pieces(spark, sample_tables).collect()
-    assert_same_rows([row[:5] for row in placed], [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(rows, 2048)])
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(rows, 2048)]
+    assert_same_rows([row[:5] for row in placed], expected)
     assert count_gapless_sequences(placed, 2048) <= math.ceil(sum(row.length for row in placed) / 2048) + 1

@@ -52,6 +52,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
         assert np.frombuffer(ids[doc_id], "<u4").tolist() == [*tokenizer.encode(text or "").ids, 0]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
+def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", write_corpus(spark, tmp_path, [], [], []), f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    packed = spark.read.parquet(f"{tmp_path}/out")
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]

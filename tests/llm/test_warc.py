@@ -94,8 +94,8 @@ def test_payloads_come_back_whole_and_small_ones_are_never_revisited(spark, tmp_
 
 @pytest.mark.parametrize("empty", [False, True])
 def test_the_query_describes_every_page_from_the_files(spark, rows, tmp_path, empty):
-    odd = [(-5, None, None), (-7, "", ""), (None, "x", "the same page"), (900, "é", "é" * 3_000_000), *[(901, "", "b")] * 2]
-    given = [] if empty else rows + odd
+    odd = [(-5, None, None), (-7, "", ""), (None, "x", "the same page"), (900, "é", "é" * 3_000_000)]
+    given = [] if empty else rows + odd + [(901, "", "b")] * 2
     with_clashes(pages(spark, given), "payload", "key", "shard").write.parquet(str(tmp_path / "pages.parquet"))
     responses, expected = {}, []
     for page_id, _, html in sorted(given, key=lambda row: (row[0] is not None, row[0]), reverse=True):

@@ -42,7 +42,7 @@ class LogBilinear:
 
     @classmethod
     def untrained(cls, masses: np.ndarray, context: int, dimension: int) -> "LogBilinear":
-        """Start from token frequencies. Classes get equal shares of their square roots, which makes scoring cheapest."""
+        """Start from token frequencies. Classes get equal shares of their square roots, which keeps scoring cheap."""
         roots = np.sqrt(masses)
         classes = (np.cumsum(roots) - roots) * np.ceil(np.sqrt(len(masses)) / 2) // roots.sum()
         bounds = np.append(np.unique(classes, return_index=True)[1], len(masses))
@@ -90,7 +90,8 @@ class LogBilinear:
         members = np.split(order, np.cumsum(np.bincount(classes)))
         for (first, end), rows in zip(pairwise(self.class_bounds), members):
             if end - first > 1:
-                result[rows] += _log_softmax_at(outputs[first:end], predictions.take(rows, axis=0), tokens[rows] - first)
+                own_predictions = predictions.take(rows, axis=0)
+                result[rows] += _log_softmax_at(outputs[first:end], own_predictions, tokens[rows] - first)
         return result
 
 

@@ -55,7 +55,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, recall:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and all rows stored with their ``leaf``. Build it once to search it many times."""
+    """A tree, and all rows stored with their ``leaf`` and a ``number``. Build it once to search it many times."""
 
     tree: Broadcast
     rows: DataFrame
@@ -85,7 +85,8 @@ class VectorIndex:
                 yield batch.append_column("leaf", pa.array(tree.value.leaves_of(_matrix(batch))))
 
         filed = map_batches(usable, file_under_leaves, "vec_id long, embedding array<double>, leaf int")
-        return cls(tree, materialize(filed.withColumn("embedding", _narrowed(rows))), commonest.length)
+        numbered = filed.withColumns({"embedding": _narrowed(rows), "number": F.monotonically_increasing_id()})
+        return cls(tree, materialize(numbered), commonest.length)
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.96) -> DataFrame:
         """Answer ``queries`` as :func:`nearest_neighbours` describes."""
@@ -174,7 +175,7 @@ class VectorIndex:
         placement = [(leaf, blocks.start, len(blocks)) for leaf, (_, blocks) in layout.items()]
         # There are fewer leaves than sampled rows.
         leaves = F.broadcast(literal_frame(spark, placement, "leaf int, first_block int, blocks int"))
-        placed = self.rows.join(leaves, "leaf").withColumn("block", F.expr("first_block + pmod(hash(vec_id), blocks)"))
+        placed = self.rows.join(leaves, "leaf").withColumn("block", F.expr("first_block + pmod(hash(number), blocks)"))
         waves = materialize(probes.groupBy("block").agg(F.ceil(F.count("*") / self._rows_per_task).alias("waves")))
         rows = placed.join(waves, "block").selectExpr(
             "block", "explode(sequence(0L, waves - 1)) AS wave", "vec_id", "embedding", "leaf"

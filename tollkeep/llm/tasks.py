@@ -36,8 +36,8 @@ def _ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         folder = ScratchFolder(spark, f"{shared_folder(spark)}/tollkeep")
-        folder.create_bytes("tollkeep-tasks.zip", content.getvalue())
-        context.addPyFile(folder.child("tollkeep-tasks.zip"))
+        folder.create_bytes(name := f"tollkeep-{folder.name}.zip", content.getvalue())
+        context.addPyFile(folder.child(name))
     _supplied_applications.add(context.applicationId)
 
 

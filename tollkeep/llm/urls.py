@@ -44,7 +44,7 @@ def domain_of(host: Column) -> Column:
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """Give the ``rule`` and ``verdict`` of the longest fitting rule, or null. Ties go to the longer host, then block."""
+    """Give the longest fitting ``rule`` and its ``verdict``, or null. Ties go to the longer host, then block."""
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"Unknown verdicts: {sorted(unknown)}")
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))

@@ -84,7 +84,7 @@ def write_warc(
     target = location.create()
 
     def write(batches: Batches) -> Iterator[list[tuple]]:
-        listed = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
+        listed = (row for batch in batches for row in batch.to_pylist())
         for shard, own in groupby(listed, itemgetter("shard")):
             yield list(write_shard(target, shard, _records(own, date), date, max_file_bytes, level))
 
