@@ -8,6 +8,8 @@ All stages but the last return the columns that they were given, whatever their
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollkeep.llm import queries
@@ -59,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that ``spark-submit`` has configured."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
