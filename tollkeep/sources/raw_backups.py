@@ -166,8 +166,9 @@ class RawBackups:
         judged = typed.withColumn("fault", _computed_once(fault)).drop("_misshapen", *raw.values())
         if text_columns:
             cleaned = F.transform("_texts", lambda text: F.when(~text.isin(*MISSING_TOKENS), unescape(text)))
-            unpacked = (f"_texts[{index}] AS {quoted(name)}" for index, name in enumerate(text_columns))
+            unpacked = (f"_texts[{index}]" for index in range(len(text_columns)))
             judged = judged.withColumn("_texts", _computed_once(cleaned)).selectExpr("* EXCEPT (_texts)", *unpacked)
+            judged = judged.toDF(*judged.columns[: -len(text_columns)], *text_columns)
         return ParsedBackups(judged.withColumn("record_text", F.expr("IF(fault IS NULL, NULL, record_text)")))
 
     def _near(self, tables: Sequence[Table]) -> DataFrame:
