@@ -60,6 +60,14 @@ def test_the_encoder_gives_the_tokenizers_own_ids_while_it_forgets_words(monkeyp
         assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
+def test_words_of_european_letters_get_the_tokenizers_own_ids():
+    rng, letters = random.Random(3), [chr(code) for code in range(0x460) if chr(code).isalpha()]
+    texts = [letter + "".join(rng.choices(letters[:240], k=3)) + end for letter in letters for end in ("", ".", ",")]
+    ids, bounds = Encoder(tokenizer_file().read_text()).encode(pa.array(texts))
+    expected = Tokenizer.from_file(str(tokenizer_file())).encode_batch(texts, add_special_tokens=False)
+    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [found.ids for found in expected]
+
+
 @settings(deadline=None)
 @given(HISTOGRAMS)
 def test_a_plan_places_every_piece_once(counts):

@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ from tollkeep.llm.words import Runs
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-_ID_LISTS = pa.list_(pa.uint32())
-_SLICE_BYTES = 5 << 20
+# Latin and Cyrillic letters that normalise to one letter, whichever others stand beside them.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]"
+_PLAIN_WORD = f"^{_PLAIN_LETTER}+[.,]?$"
+_TRIAL_TEXT = " It's  TWO\twords,\r\n12 \x0b\x0c(or É) Unmistakably größer. "
+_SLICE_BYTES = 9 << 20
 _MEMO_BYTES = 48 << 20
 _TEXTS_AT_ONCE = 1024
 
@@ -39,12 +43,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | os.PathLike, max_toke
     def cut(batches: Batches) -> Batches:
         for batch in batch_slices(batches, _SLICE_BYTES):
             ids, bounds = _encoder(definition.value).encode(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            ids, bounds = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
             first_pieces = bounds_of(-(-np.diff(bounds) // max_tokens))
             rows = owners_of(first_pieces)
             pieces = np.arange(len(rows)) - first_pieces[rows]
             edges = np.append(bounds[rows] + pieces * max_tokens, len(ids))
-            buffers = map(pa.py_buffer, [(edges * ID_TYPE.itemsize).astype(np.int32), ids.astype(ID_TYPE, copy=False)])
+            buffers = map(pa.py_buffer, [(edges * ID_TYPE.itemsize).astype(np.int32), ids])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
@@ -70,9 +74,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], _ID_LISTS)
+        narrowest = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(narrowest)))
         marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        trial = pa.array([" It's  two\twords,\r\n12 \x0b\x0c(or É) more. "])
+        trial = pa.array([_TRIAL_TEXT])
         self._by_word = marks_word_ends and np.array_equal(self._encode_words(trial)[0], self._encode_texts(trial)[0])
 
     def encode(self, texts: pa.Array) -> Runs:
@@ -94,21 +99,43 @@ class Encoder:
         entries = np.full(len(words.dictionary), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.dictionary.take(missing)
+        is_plain = np.asarray(pc.match_substring_regex(words.dictionary.take(missing), _PLAIN_WORD))
+        entries[np.concatenate([missing[is_plain], missing[~is_plain]])] = len(self._words) + np.arange(len(missing))
+        plain, others = words.dictionary.take(missing[is_plain]), words.dictionary.take(missing[~is_plain])
         self._words, self._word_ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._word_ids, self._tokenize(new_words)]),
+            pa.concat_arrays([self._words, plain, others]),
+            pa.concat_arrays([self._word_ids, self._tokenize_plain(plain), self._tokenize(others)]),
         )
         ids = self._word_ids.take(entries).take(words.indices)
         return Runs(ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64))
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How each plain letter is spelt by the time it reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelling(letter: str) -> str:
+            normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+            return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter is not None else normal
+
+        return {code: spelling(chr(code)) for code in range(ord("џ") + 1) if re.match(_PLAIN_LETTER, chr(code))}
+
+    def _tokenize_plain(self, words: pa.Array) -> pa.ListArray:
+        """Go straight to the model with words of plain letters, which may end in a stop or a comma."""
+        tokenize = self._tokenizer.model.tokenize
+        endings = {mark: [token.id for token in tokenize(mark)] for mark in ".,"}
+        ids = (
+            [token.id for token in tokenize(word.rstrip(".,").translate(self._spellings))] + endings.get(word[-1], [])
+            for word in words.to_numpy(zero_copy_only=False)
+        )
+        return pa.array(ids, self._word_ids.type)
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
+        parts = [pa.array([], self._word_ids.type)]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             strings = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._word_ids.type))
         return pa.concat_arrays(parts)
 
 
