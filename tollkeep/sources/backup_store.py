@@ -7,7 +7,7 @@ from copy import copy
 from datetime import UTC, datetime
 from itertools import pairwise, takewhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -70,10 +70,12 @@ class BackupStore:
     def write_batch(
         self, table_name: str, delta: DataFrame, old_watermark: datetime, run_time: datetime
     ) -> ManifestEntry:
-        """Write one run's delta in a single pass without a shuffle, and describe it for :meth:`commit`."""
+        """Write one run's delta straight to its folder, without a shuffle, and describe it for :meth:`commit`."""
+        folder = f"{self._folder(table_name)}/{STAMP_COLUMN}={self.stamp_style.format(run_time)}"
+        if delta.isEmpty():
+            return self._entry(table_name, delta.schema, old_watermark, run_time, 0)
         written = Observation()
-        counted = delta.observe(written, F.expr("count(*) AS row_count"))
-        self._save(table_name, counted.withColumn(STAMP_COLUMN, F.lit(self.stamp_style.format(run_time))))
+        self._writer(delta.observe(written, F.expr("count(*) AS row_count"))).save(folder, mode="overwrite")
         return self._entry(table_name, delta.schema, old_watermark, run_time, written.get["row_count"])
 
     def write_batches(
@@ -86,7 +88,7 @@ class BackupStore:
             # A small run gets one file, and a large one is spread over many tasks.
             salt = find_hot_keys(deltas, ["batch_ts"]).salt(["created_at", "updated_at"])
             spread = stamped.withColumn("_salt", salt).hint("rebalance", STAMP_COLUMN, "_salt")
-            self._save(table_name, spread.drop("batch_ts", "_salt"))
+            save_by_stamp(self._writer(spread.drop("batch_ts", "_salt")), self._folder(table_name), STAMP_COLUMN)
         schema = deltas.drop("batch_ts").schema
         return [
             self._entry(table_name, schema, previous, run_time, row_counts.get(run_time, 0))
@@ -183,11 +185,13 @@ class BackupStore:
             raise MissingHistoryError(f"No history of {table.name} under {self.path}")
         return union_by_name(parts)
 
-    def _save(self, table_name: str, stamped: DataFrame) -> None:
+    def _folder(self, table_name: str) -> str:
         if table_name in (WATERMARK_FOLDER, MANIFEST_FOLDER):
             raise ValueError(f"The store has its own folder {table_name}; name that table with its schema")
-        writer = csv_writer(stamped) if self.file_format == "csv" else stamped.write.format("parquet")
-        save_by_stamp(writer, f"{self.path}/{checked_table_name(table_name)}", STAMP_COLUMN)
+        return f"{self.path}/{checked_table_name(table_name)}"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return csv_writer(rows) if self.file_format == "csv" else rows.write.format("parquet")
 
     def _files(self, alike: Sequence[ManifestEntry]) -> DataFrame:
         first = alike[0]
