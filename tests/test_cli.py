@@ -59,11 +59,15 @@ def test_reports_from_a_raw_folder(spark, tmp_path):
     assert csv_lines(tmp_path / "out/billing_amount_analysis/run_stamp=20240302_000000")[1:] == ["Gold,6.0"]
 
 
-def test_raw_reports_accept_text_ids(spark, tmp_path):
+def test_raw_files_may_have_text_ids(spark, tmp_path):
     files = {name: re.sub(r"7000(\.0)?", "C-7", text) for name, text in RAW_FILES.items()}
     raw = write_files(tmp_path / "raw", files)
     run("raw-reports", raw=raw, reports=tmp_path, quarantine=tmp_path / "bad", run_time="2024-03-02", id_type="string")
     assert csv_lines(tmp_path / "late_payment_analyses/run_stamp=20240302_000000")[1:] == ["C-7,Gold,Fibre,2"]
+    run("raw-validate", raw=raw, quarantine=tmp_path / "invalid", id_type="string")
+    assert StoredTable(spark, str(tmp_path / "invalid")).read().isEmpty()
+    run("stream-raw", raw=raw, state=tmp_path / "imported", id_type="string")
+    assert late_payments(open_histories(spark, tmp_path / "imported")).collect() == [("C-7", "Gold", "Fibre", 2)]
 
 
 def test_any_table_with_audit_timestamps_can_be_backed_up(spark, tmp_path):

@@ -227,10 +227,11 @@ def _raw_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     return daily_runs.run_billing_from_folder(spark, *folders, _run_time(args), args.id_type)
 
 
-@_command("raw-validate", "--raw", "--quarantine", "--strict", "--output")
+@_command("raw-validate", "--raw", "--quarantine", "--strict", "--id-type", "--output")
 def _raw_validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the faults of raw CSV backups and quarantine their bad records."""
-    return validate(RawBackups.from_folder(spark, args.raw), StoredTable(spark, args.quarantine), strict=args.strict)
+    backups = RawBackups.from_folder(spark, args.raw, id_type=args.id_type)
+    return validate(backups, StoredTable(spark, args.quarantine), strict=args.strict)
 
 
 @_command("rebuild", *_REWRITE_OPTIONS)
@@ -274,10 +275,10 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return ready_made_queries()[args.name](spark, args.data)
 
 
-@_command("stream-raw", "--raw", "--state", "--poll")
+@_command("stream-raw", "--raw", "--state", "--poll", "--id-type")
 def _stream_raw(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Route arriving raw CSV files to typed histories or the quarantine."""
-    return CsvRouter(spark, args.state).watch(args.raw, poll=args.poll)
+    return CsvRouter(spark, args.state, args.id_type).watch(args.raw, poll=args.poll)
 
 
 @_command("stream-ingest", "--landing", "--table", "--state", "--poll", "--id-type")

@@ -22,7 +22,7 @@ def scan_history(backups: RawBackups, table: Table, quarantine: StoredTable) ->
 
 def scan_batch(backups: RawBackups, table: Table, object_key: str) -> DataFrame:
     """Read the valid records of the one history file called ``object_key``, which must exist."""
-    batch = RawBackups(backups.records.where(F.col("object_key") == object_key))
+    batch = RawBackups(backups.records.where(F.col("object_key") == object_key), backups.id_type)
     if not batch.has_history(table):
         raise MissingHistoryError(f"There is no batch {object_key} of {table.name}")
     return batch.parse([table]).valid(table, "object_key")
@@ -36,7 +36,7 @@ def scan_newest_batches(backups: RawBackups, table: Table) -> DataFrame:
         .agg(F.expr("max(struct(batch_ts, object_key)).object_key AS object_key"))
         .select("object_key")
     )
-    batches = RawBackups(lookup_small(backups.records, newest, ["object_key"], spread_by=["record_no"]))
+    batches = RawBackups(lookup_small(backups.records, newest, ["object_key"], ["record_no"]), backups.id_type)
     return batches.parse([table]).valid(table, "object_key")
 
 

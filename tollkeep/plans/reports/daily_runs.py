@@ -86,15 +86,11 @@ def run_billing_day(
 
 
 def run_billing_from_csv(
-    backups: RawBackups,
-    reports: ReportFolder,
-    quarantine: StoredTable,
-    run_time: datetime | None = None,
-    id_type: str = DEFAULT_ID_TYPE,
+    backups: RawBackups, reports: ReportFolder, quarantine: StoredTable, run_time: datetime | None = None
 ) -> DataFrame:
     """Publish and return both billing reports from raw backup files, quarantining their invalid records."""
     backups.require(BILLING_INPUTS)
-    parsed = backups.parse([table.with_ids(id_type) for table in BILLING_INPUTS]).materialized()
+    parsed = backups.parse(BILLING_INPUTS).materialized()
     quarantine.replace(parsed.rejected())
     return publish_billing_reports(parsed, reports, local_run_time(run_time))
 
@@ -108,9 +104,9 @@ def run_billing_from_folder(
     id_type: str = DEFAULT_ID_TYPE,
 ) -> DataFrame:
     """Run :func:`run_billing_from_csv` over the files under ``backup_dir``, which has one folder per site."""
-    backups = RawBackups.from_folder(spark, backup_dir, tables=BILLING_INPUTS)
+    backups = RawBackups.from_folder(spark, backup_dir, tables=BILLING_INPUTS, id_type=id_type)
     reports, quarantine = ReportFolder(spark, report_dir), StoredTable(spark, quarantine_dir)
-    return run_billing_from_csv(backups, reports, quarantine, run_time, id_type)
+    return run_billing_from_csv(backups, reports, quarantine, run_time)
 
 
 def run_rating_day(

@@ -26,7 +26,7 @@ from tollkeep.functions.times import STAMP_PATTERN, parse_stamp
 from tollkeep.operators.joins import lookup_small
 from tollkeep.runtime import materialize
 from tollkeep.sources.raw_records import read_records
-from tollkeep.tables import BUSINESS_TABLES, RECORD_SCHEMA, Table
+from tollkeep.tables import BUSINESS_TABLES, DEFAULT_ID_TYPE, RECORD_SCHEMA, Table
 
 _RECORD_IDENTITY = ("object_key", "record_no", "record_text", "table_name", "batch_ts")
 PARSED_COLUMNS = (*_RECORD_IDENTITY, "fault")
@@ -67,10 +67,14 @@ def _computed_once(value: Column) -> Column:
 
 
 class RawBackups:
-    """Backup files given as ``object_key``, ``record_no`` (0 is the header) and ``record_text``."""
+    """Backup files given as ``object_key``, ``record_no`` (0 is the header) and ``record_text``.
 
-    def __init__(self, records: DataFrame):
+    Their id columns are read as ``id_type``.
+    """
+
+    def __init__(self, records: DataFrame, id_type: str = DEFAULT_ID_TYPE):
         self.records = records
+        self.id_type = id_type
 
     @classmethod
     def from_folder(
@@ -79,13 +83,14 @@ class RawBackups:
         folder: str,
         files: Sequence[str] | None = None,
         tables: Sequence[Table] = BUSINESS_TABLES,
+        id_type: str = DEFAULT_ID_TYPE,
     ) -> "RawBackups":
         """Read the files under ``folder``, which holds one root folder per site, or just ``files``.
 
         Files that are not named like batches of ``tables`` are not opened.
         """
         names = "{" + ",".join(table.name for table in tables) + "}_[0-9]*.csv"
-        return cls(materialize(read_records(spark, folder, files, names).drop("well_formed")))
+        return cls(materialize(read_records(spark, folder, files, names).drop("well_formed")), id_type)
 
     def files(self, tables: Sequence[Table] = BUSINESS_TABLES) -> DataFrame:
         """List the history files of ``tables`` with ``table_name``, ``batch_ts`` and ``record_count``."""
@@ -135,7 +140,7 @@ class RawBackups:
 
         ``text_columns`` maps further columns to the header names that they are read from, as text.
         """
-        types = {name: sql_type for table in tables for name, sql_type in table.columns.items()}
+        types = {name: kind for table in tables for name, kind in table.with_ids(self.id_type).columns.items()}
         positions = {name: _position(name, [t for t in tables if name in t.columns]) for name in types}
         from_header = [f"array({', '.join(positions.values())}) AS positions"]
         raw = {name: f"_raw_{index}" for index, name in enumerate(types)}

@@ -16,7 +16,7 @@ from tollkeep.sources.locations import StoredHistories
 from tollkeep.sources.raw_backups import QUARANTINE_SCHEMA, RawBackups
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.runner import StreamingJob, expire_old_steps, landed_notices, may_be_uncommitted
-from tollkeep.tables import BUSINESS_TABLES, Table
+from tollkeep.tables import BUSINESS_TABLES, DEFAULT_ID_TYPE, Table
 
 FILES_PER_STEP = 10_000
 
@@ -97,11 +97,13 @@ class CsvRouter(StreamingJob):
     Each output records the last step that it took, so a step that failed half-way completes the rest.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, id_type: str = DEFAULT_ID_TYPE):
         super().__init__(spark, state_dir)
+        self._id_type = id_type
         self.quarantine = StoredTable(spark, f"{state_dir}/quarantine", QUARANTINE_SCHEMA)
         self._histories = {
-            table: StoredTable(spark, f"{state_dir}/{table.name}", table.history_schema) for table in BUSINESS_TABLES
+            table: StoredTable(spark, f"{state_dir}/{table.name}", table.with_ids(id_type).history_schema)
+            for table in BUSINESS_TABLES
         }
 
     def start(self, records: DataFrame, *, poll: bool = False) -> StreamingQuery:
@@ -109,7 +111,7 @@ class CsvRouter(StreamingJob):
 
         @short_lived_scratch()
         def route_records(arrived: DataFrame, step: int) -> None:
-            self._route(RawBackups(arrived), step)
+            self._route(RawBackups(arrived, self._id_type), step)
 
         return self._run(records.writeStream.foreachBatch(route_records), poll)
 
@@ -119,7 +121,7 @@ class CsvRouter(StreamingJob):
         @short_lived_scratch()
         def route_files(files: DataFrame, step: int) -> None:
             if paths := [unquote(file.file_path) for file in files.collect()]:
-                self._route(RawBackups.from_folder(self.spark, folder, paths), step)
+                self._route(RawBackups.from_folder(self.spark, folder, paths, id_type=self._id_type), step)
 
         names = (
             self.spark.readStream.format("binaryFile")
