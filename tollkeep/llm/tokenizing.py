@@ -22,8 +22,8 @@ ID_TYPE = np.dtype("<u4")
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]"
 _PLAIN_WORD = f"^{_PLAIN_LETTER}+[.,]?$"
 _TRIAL_TEXT = " It's  TWO\twords,\r\n12 \x0b\x0c(or É) Unmistakably größer. "
-_SLICE_BYTES = 9 << 20
-_MEMO_BYTES = 48 << 20
+_SLICE_BYTES = 3 << 20
+_MEMO_BYTES = 24 << 20
 _TEXTS_AT_ONCE = 1024
 
 
