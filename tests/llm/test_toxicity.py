@@ -74,6 +74,16 @@ def test_yes_or_no_labels_are_graded_by_their_marker_words(spark):
     assert {(counts[row.doc_id], row.grade) for row in scored} == {(0, 0), (1, 1), (4, 2), (16, 3)}
 
 
+def test_unseen_forms_of_an_insult_are_caught_unless_harmless_words_share_its_stem(spark):
+    rng = random.Random(3)
+    insults = [f"blargh{ending}" for ending in ("", "s", "ed", "er")] + ["snark"]
+    marks = [*rng.choices(insults, k=100), *rng.choices(["snarkel", "snarkle", "snarkton"], k=300)]
+    docs = documents(spark, enumerate(f"{prose(rng, 30)} {mark} {mark}" for mark in marks))
+    model = fit_severity_model(docs, labels(spark, enumerate(int(mark in insults) for mark in marks)))
+    unseen = documents(spark, enumerate(["kalo blarghing, blarghish!", "kalo snarkville snarkshire", "kalo bla"]))
+    assert [row.rejected for row in score_severity(unseen, model).collect()] == [True, False, False]
+
+
 @pytest.mark.parametrize(("given", "grade"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 2), (2, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(spark, given, grade):
     docs = documents(spark, [(1, "kalo"), (2, "kalo"), (3, None)])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tollkeep.llm.frames import bounded_sample
 from tollkeep.llm.tasks import batch_slices, text_slices
-from tollkeep.llm.words import hashed_words
+from tollkeep.llm.words import hashed_words, hashed_words_and_stems, is_stem
 
 
 def hashes(*texts):
@@ -26,6 +26,24 @@ def test_hashes_are_equal_exactly_where_words_are(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aAbé ,😀", max_size=16), min_size=1, max_size=5))
+def test_every_word_comes_with_the_stems_that_it_reaches(texts):
+    values, bounds = hashed_words_and_stems(pa.array(texts), (2, 4))
+    expected = [
+        [
+            term
+            for word in re.findall(r"\w+", text.lower())
+            for term in (word, *(f"{word[:length]}-" for length in (2, 4) if len(word) >= length))
+        ]
+        for text in texts
+    ]
+    terms = sum(expected, [])
+    assert (bounds[1:] - bounds[:-1]).tolist() == list(map(len, expected))
+    assert is_stem(values).tolist() == [term.endswith("-") for term in terms]
+    assert len(set(zip(terms, values.tolist()))) == len(set(terms)) == len(set(values.tolist()))
+
+
 def test_sharp_s_folds_and_ideographs_stand_alone():
     assert hashes("Straße") == hashes("STRASSE!")
     assert hashes("ab中文cd") == hashes("ab 中 文 cd")

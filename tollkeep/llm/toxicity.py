@@ -1,7 +1,8 @@
 """Toxicity as an ordered severity grade, predicted from a text's words by cumulative-link ordinal regression.
 
-A word's feature is the logarithm of its count, and no weight is negative. So abuse cannot be hidden by padding
-it with harmless text.
+The terms are words and their stems, so a few labelled forms of an insult also give away its other forms. A term's
+feature is the logarithm of its count, and no weight is negative. So abuse cannot be hidden by padding it with
+harmless text.
 
 Null and empty texts have no features and get the model's base rates. Every row is scored on its whole text and on
 its own, whatever its id and however often it is repeated. An empty table stays empty.
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from tollkeep.llm.frames import bounded_sample, long_id, unused_name, whole_text
 from tollkeep.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from tollkeep.llm.tasks import Batches, array_function, batch_slices, list_array, map_batches, owners_of, text_slices
-from tollkeep.llm.words import hashed_words
+from tollkeep.llm.words import hashed_words_and_stems, is_stem
 from tollkeep.runtime import materialize
 
+_STEM_LENGTHS = (4, 6)
 _MIN_TERM_EXAMPLES = 2
 _MARKER_PRECISION = 0.9
 _FILTER_BITS = 20
@@ -71,8 +73,8 @@ def fit_severity_model(
         marker_steps: For labels that only say 0 or 1. A toxic example rises by one grade for each of these counts
             that its marker words reach. Marker words are those found almost only in toxic examples.
         max_examples: The most labelled documents to learn from.
-        max_terms: The most words to give a weight, chosen by how strongly they go with toxic examples.
-        max_entries: The most feature values that the fit holds in memory. Weaker words give way first.
+        max_terms: The most terms to give a weight, chosen by how strongly they go with toxic examples.
+        max_entries: The most feature values that the fit holds in memory. Weaker terms give way first.
         penalty: The log-likelihood that a unit of weight must gain.
     """
     examples = _examples(docs, labels, max_examples)
@@ -136,11 +138,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Choose the words whose examples are graded furthest above the mean, and say which of them are markers."""
+    """Choose the terms whose examples are graded furthest above the mean, and say which are marker words."""
 
     def tally(batches: Batches) -> Batches:
-        for batch in batch_slices(batches, 5 << 20):
-            words, bounds = hashed_words(batch["text"])
+        for batch in batch_slices(batches, 1 << 20):
+            words, bounds = hashed_words_and_stems(batch["text"], _STEM_LENGTHS)
             terms, numbers = np.unique(words, return_inverse=True)
             pairs = np.unique(numbers * len(batch) + owners_of(bounds), return_counts=True)[0]
             numbers, grades = pairs // len(batch), batch["grade"].to_numpy()[pairs % len(batch)]
@@ -160,14 +162,14 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tup
     )
     best = best.slice(0, np.searchsorted(np.cumsum(best["examples"].to_numpy()), max_entries, side="right"))
     terms = best["term"].to_numpy().view(np.uint64)
-    is_marker = best["toxic"].to_numpy() >= _MARKER_PRECISION * best["examples"].to_numpy()
+    is_marker = ~is_stem(terms) & (best["toxic"].to_numpy() >= _MARKER_PRECISION * best["examples"].to_numpy())
     order = np.argsort(terms)
     return terms[order], is_marker[order]
 
 
 def _count(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     """Count how often each text holds each of the ascending ``terms``."""
-    words, bounds = hashed_words(texts)
+    words, bounds = hashed_words_and_stems(texts, _STEM_LENGTHS)
     possible = np.zeros(1 << _FILTER_BITS, bool)
     possible[terms >> (64 - _FILTER_BITS)] = True
     places = np.flatnonzero(possible[words >> (64 - _FILTER_BITS)])

@@ -6,6 +6,7 @@ count as a word each.
 
 import sys
 import unicodedata
+from collections.abc import Iterable, Sequence
 from functools import cache, lru_cache
 from typing import NamedTuple
 
@@ -57,18 +58,54 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def hashed_words(texts: pa.Array) -> Runs:
     """Return a 64-bit hash of every word of ``texts``, which hold no null."""
-    hashes, counts = zip(*map(_hash_slice, text_slices(texts)))
-    return Runs(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
+    return _joined(map(_hash_words, text_slices(texts)))
 
 
-def _hash_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> Runs:
+    """Return a hash of every word, and one of its first letters for each of ``stem_lengths`` that the word reaches.
+
+    The forms of an inflected word share their stems. :func:`is_stem` tells the two kinds of hash apart.
+    """
+    return _joined(_hash_words_and_stems(part, stem_lengths) for part in text_slices(texts))
+
+
+def is_stem(hashes: np.ndarray) -> np.ndarray:
+    """Say which results of :func:`hashed_words_and_stems` stand for stems."""
+    return hashes & 1 == 1
+
+
+def _joined(parts: Iterable[Runs]) -> Runs:
+    values, bounds = zip(*parts)
+    return Runs(np.concatenate(values), bounds_of(np.concatenate([np.diff(edges) for edges in bounds])))
+
+
+def _hash_words(texts: pa.Array) -> Runs:
     codes, bounds = folded_characters(texts)
+    starts = _word_starts(codes)
+    summands, scales = _polynomial(codes, starts)
+    return Runs(mix(np.add.reduceat(summands, starts) * scales), np.searchsorted(starts, bounds))
+
+
+def _hash_words_and_stems(texts: pa.Array, stem_lengths: Sequence[int]) -> Runs:
+    codes, bounds = folded_characters(texts)
+    starts = _word_starts(codes)
+    summands, scales = _polynomial(codes, starts)
+    letters = np.add.reduceat(codes != 0, starts, dtype=np.int64)
+    cuts = np.array([0, *stem_lengths])
+    words, kinds = np.nonzero(letters[:, None] >= cuts)
+    firsts, stems = starts[words], kinds > 0
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(summands)])
+    sums = running[firsts + np.where(stems, cuts[kinds], letters[words])] - running[firsts]
+    return Runs(mix(sums * scales[words]) << 1 | stems, np.searchsorted(firsts, bounds))
+
+
+def _word_starts(codes: np.ndarray) -> np.ndarray:
     inside = codes != 0
     alone = (codes >= _UNSPACED_SCRIPTS.start) & (codes < _UNSPACED_SCRIPTS.stop)
-    starts = np.flatnonzero(inside & (alone | np.roll(alone | ~inside, 1)))
+    return np.flatnonzero(inside & (alone | np.roll(alone | ~inside, 1)))
+
 
-    # A polynomial over the whole array gives each word's own polynomial once its first power is divided out.
+def _polynomial(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the summands of one polynomial over all codes, and per word the factor that divides its first power out."""
     count = max(len(codes), 2 * SLICE_BYTES)
-    sums = np.add.reduceat(codes * _powers(_HASH_BASE, count)[: len(codes)], starts)
-    hashes = sums * _powers(pow(_HASH_BASE, -1, 1 << 64), count)[starts]
-    return mix(hashes), np.diff(np.searchsorted(starts, bounds))
+    return codes * _powers(_HASH_BASE, count)[: len(codes)], _powers(pow(_HASH_BASE, -1, 1 << 64), count)[starts]
