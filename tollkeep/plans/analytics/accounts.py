@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import MONEY_TOTAL
 from tollkeep.operators.components import connected_components
+from tollkeep.operators.joins import lookup
 from tollkeep.operators.ordered import overall, scan_groups
-from tollkeep.operators.skew import colocate, find_hot_keys
+from tollkeep.operators.skew import find_hot_keys
 from tollkeep.plans.analytics.ratings import rating_figures, ratings_per_customer
 from tollkeep.plans.current import CUSTOMER_GROUPS, bill_totals, current_bills, current_customers, with_plan
 from tollkeep.runtime import materialize
@@ -42,14 +43,17 @@ def customer_summaries(histories: Histories, devices: DataFrame) -> DataFrame:
 def shared_handset_links(devices: DataFrame) -> DataFrame:
     """Link each account to the least account that has used the same handset.
 
-    That connects a handset's users without pairing all of them. Serials that are empty or all zeros are
-    placeholders and link no one.
+    That connects a handset's users without pairing all of them. Most handsets have one user, and go before the
+    join. Serials that are empty or all zeros are placeholders and link no one. A link may be repeated.
     """
     uses = devices.select("handset_serial", "customer_id").dropna().where("trim('0' FROM handset_serial) <> ''")
-    hot = find_hot_keys(uses, ["handset_serial"])
-    users = colocate(uses, hot).distinct()
-    linked = scan_groups(users, hot, ["customer_id"], first_user=overall(F.min, "customer_id"))
-    return linked.select("customer_id", "first_user")
+    shared = (
+        uses.groupBy("handset_serial")
+        .agg(F.min("customer_id").alias("first_user"), F.max("customer_id").alias("last_user"))
+        .where("first_user < last_user")
+    )
+    linked = lookup(uses, shared, find_hot_keys(uses, ["handset_serial"]), ["customer_id"])
+    return linked.where("customer_id <> first_user").select("customer_id", "first_user")
 
 
 def linked_account_groups(histories: Histories, devices: DataFrame) -> DataFrame:
