@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from tollkeep.llm import tokenizing
 from tollkeep.llm.packing import assemble_sequences, pack_pieces
 from tollkeep.llm.packing_plan import best_fit, plan_sequences
@@ -122,6 +123,17 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, as_if_huge):
     assert_same_rows(cut_again, [(doc_id, piece, ids) for doc_id, piece, _, _, ids in expected_pieces(rows, 64)])
 
 
+def test_pieces_of_one_length_are_shuffled_once_into_even_lanes_that_grow_in_number(spark, as_if_huge):
+    pieces = spark.range(20_000).selectExpr("id % 3 AS doc_id", "id AS piece", "4 AS length")
+    packed = pack_pieces(pieces, 8, lane_tokens=4000).selectExpr("*", "spark_partition_id() AS task")
+    placed = packed.collect()
+    tasks = Counter(row.task for row in placed)
+    assert count_gapless_sequences(placed, 8) == 10_000
+    assert len(tasks) == 20 and max(tasks.values()) < 1150
+    # The second shuffle is that of the lanes' counts.
+    assert len(re.findall(r" Exchange \(\d+\)", plan_of(packed).split("== Initial Plan ==")[0])) == 2
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []), tokenizer_file(), 8, 0), 8).collect() == []
 

@@ -5,11 +5,12 @@ so packing is as tight on many machines as on one. Each piece then finds its pla
 of its length.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tollkeep.llm.packing_plan import Pattern, plan_sequences
@@ -18,35 +19,34 @@ from tollkeep.runtime import literal_frame, materialize, shuffle_partitions
 _SLOT_SCHEMA = "length long, first_rank long, end_rank long, uses long, first_sequence long, first_offset long"
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, lane_tokens: int = 1 << 25) -> DataFrame:
     """Give every piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its gapless ``offset`` there.
 
     Pieces whose lengths fill a sequence exactly are combined first, and the rest is placed by best fit. Pieces of
     equal length are placed in a fixed order, and a repeated row gets a place of its own. Null ids are allowed, but
     a length that is null or not from 1 to ``capacity`` is an error. An empty table stays empty. Other columns are
     kept, except those named like the two results.
+
+    The pieces are shuffled once, into even lanes of one task each. There is a lane per shuffle partition, or one per
+    ``lane_tokens`` if that is more, so tasks do not grow with the corpus.
     """
     spark = pieces.sparkSession
-    stored = materialize(pieces.drop("sequence_id", "offset")).select(
+    valid, total = F.when(F.col("length").between(1, capacity), F.col("length")), Observation()
+    written = materialize(pieces.drop("sequence_id", "offset").observe(total, F.sum(valid).alias("tokens")))
+    lane_count = max(shuffle_partitions(spark), math.ceil((total.get["tokens"] or 0) / lane_tokens))
+    stored = written.select(
         F.struct("*").alias("row"),
         F.col("length").cast("long").alias("length"),
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(spark))).alias("lane"),
+        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lane_count)).cast("int").alias("lane"),
     )
-    valid = F.when(F.col("length").between(1, capacity), F.col("length")).alias("length")
-    lanes = materialize(stored.groupBy(valid, "lane").agg(F.count("*").alias("pieces")))
+    lanes = materialize(stored.groupBy(valid.alias("length"), "lane").agg(F.count("*").alias("pieces")))
     piece_counts = dict(lanes.groupBy("length").sum("pieces").collect())
     if None in piece_counts:
         raise ValueError(f"{piece_counts[None]} pieces have no length from 1 to {capacity}")
     slots = literal_frame(spark, list(_slots(plan_sequences(piece_counts, capacity))), _SLOT_SCHEMA)
-
-    # The pieces of one length are ranked in many lanes side by side, and each lane starts where the last one ends.
-    before = F.sum("pieces").over(Window.partitionBy("length").orderBy("lane")) - F.col("pieces")
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
-    ranked = stored.join(lanes.select("length", "lane", before.alias("before")), ["length", "lane"]).select(
-        "row", "length", (F.col("before") + F.row_number().over(in_lane) - 1).alias("rank")
-    )
     return (
-        ranked.join(F.broadcast(slots), "length")
+        _ranked(stored, lanes, lane_count)
+        .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
             "row.*",
@@ -70,6 +70,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(stored: DataFrame, lanes: DataFrame, lane_count: int) -> DataFrame:
+    """Give each piece its ``rank`` among those of its length, counting in all lanes side by side.
+
+    Each lane's count starts with a marker that stands for the pieces in earlier lanes. The markers travel in the
+    same shuffle as the pieces, so they need neither a join nor a broadcast.
+    """
+    earlier = F.sum("pieces").over(Window.partitionBy("length").orderBy("lane")) - F.col("pieces")
+    is_piece = F.col("row").isNotNull()
+    in_lane = Window.partitionBy("lane", "length").orderBy(is_piece, "row.doc_id", "row.piece")
+    return (
+        stored.withColumn("pieces", F.lit(1))
+        .unionByName(lanes.withColumn("pieces", earlier), allowMissingColumns=True)
+        .repartitionById(lane_count, "lane")
+        .withColumn("rank", F.sum("pieces").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+        .where(is_piece)
+    )
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Give each length of each pattern the next range of ranks of that length."""
     ranks, sequence = Counter(), 0
