@@ -6,26 +6,34 @@ from decimal import Decimal
 import pytest
 
 from tests.support import InMemoryTables, assert_same_rows, frame
-from tollkeep.plans.analytics import amounts, payments
-from tollkeep.plans.analytics.accounts import linked_account_groups
-from tollkeep.plans.audits import backups, live_tables
+from tollkeep.plans.analytics import amounts, payments, ratings, segments
+from tollkeep.plans.analytics.accounts import customer_summaries, linked_account_groups
+from tollkeep.plans.audits import backups, live_tables, report_gaps
 from tollkeep.runtime import literal_frame
 from tollkeep.tables import BILLING, CUSTOMERS, DEVICES, NOTICE_SCHEMA, PLANS, RATINGS
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (datetime(2024, 9, day, 10) for day in (2, 3, 4, 5))
 TICK = timedelta(microseconds=1)
+ON_TIME = {"due_date": "2024-01-01", "payment_date": "2024-01-01"}
+
+
+def customer(number, segment="Gold", connection="Fibre", **more):
+    return {"customer_id": number, "value_segment": segment, "connection_type": connection, **more}
 
 
 @pytest.fixture
 def billed(spark):
-    def histories(*bills):
-        """Number the bills, and give them to Gold customer 1 unless they say otherwise."""
-        numbered = ({"billing_id": number, "customer_id": 1, **bill} for number, bill in enumerate(bills))
-        customers = ({"customer_id": number, "value_segment": "Gold", "connection_type": "Fibre"} for number in (1, 2))
+    def numbered(table, rows):
+        filled = ({table.key: number, "customer_id": 1, **row} for number, row in enumerate(rows))
+        return frame(spark, table.history_columns, *filled)
+
+    def histories(*bills, customers=(customer(1), customer(2)), tiers=("Gold",), answers=()):
+        """Number the bills and survey answers, and give them to customer 1 unless they say otherwise."""
         return InMemoryTables(
-            billing=frame(spark, BILLING.history_columns, *numbered),
+            billing=numbered(BILLING, bills),
+            customer_rating=numbered(RATINGS, answers),
             customer_information=frame(spark, CUSTOMERS.history_columns, *customers),
-            plans=frame(spark, PLANS.history_columns, {"tier": "Gold"}),
+            plans=frame(spark, PLANS.history_columns, *({"tier": tier, "monthly_fee": 50} for tier in tiers)),
         )
 
     return histories
@@ -128,3 +136,156 @@ def test_orphans_say_whether_a_backup_could_restore_their_customer(spark, billed
             ("device_information", None, 1, None, False),
         ],
     )
+
+
+def test_late_rates_leave_out_undescribed_customers_at_every_grain(billed):
+    a_day_late = {**ON_TIME, "payment_date": "2024-01-02", "customer_id": 2}
+    customers = [customer(1), customer(2, connection="Prepaid"), customer(3, connection=None)]
+    histories = billed(ON_TIME, {}, {}, a_day_late, {"customer_id": 3}, {"customer_id": 9}, customers=customers)
+    fibre, prepaid, both = (3, 2, 1, 2 / 3), (1, 1, 1, 1.0), (4, 3, 2, 0.75)
+    assert_same_rows(
+        payments.late_rates(histories).collect(),
+        [
+            ("both", "Gold", "Fibre", *fibre),
+            ("both", "Gold", "Prepaid", *prepaid),
+            ("segment", "Gold", None, *both),
+            ("connection", None, "Fibre", *fibre),
+            ("connection", None, "Prepaid", *prepaid),
+            ("all", None, None, *both),
+        ],
+    )
+
+
+def test_a_null_segment_finds_a_null_tier_but_another_case_finds_none(billed):
+    customers = [customer(None, None), customer(1, "gold")]
+    histories = billed({"customer_id": None, "bill_amount": 7}, {}, customers=customers, tiers=["Gold", None])
+    assert amounts.bill_facts(histories).collect() == [(0, None, 7, None, False, "Fibre", None, 50)]
+
+
+def test_a_bill_issued_at_the_moment_of_a_change_has_the_new_tier(billed):
+    customers = [customer(1, "Silver", created_at=MONDAY), customer(1, created_at=MONDAY, updated_at=WEDNESDAY)]
+    issued = [(MONDAY - TICK, 99), (WEDNESDAY - TICK, 10), (WEDNESDAY, 20), (THURSDAY, None), (None, 99)]
+    bills = ({"created_at": moment, "bill_amount": amount} for moment, amount in issued)
+    found = amounts.average_bills_at_issue(billed(*bills, customers=customers, tiers=["Gold", "Silver"]))
+    assert sorted(found.collect()) == [("Gold", 2, 20.0), ("Silver", 1, 10.0)]
+
+
+def test_a_charge_is_repeated_only_under_another_id_and_with_nothing_missing(billed):
+    charges = [(1, 0), (1, 0), (2, 0), (3, 0), (None, 0), (4, "0.01")]
+    bills = ({**ON_TIME, "billing_id": key, "bill_amount": amount} for key, amount in charges)
+    undated = ({"billing_id": key, "bill_amount": 0} for key in (5, 6))
+    found = amounts.repeated_charges(billed(*bills, *undated))
+    assert sorted(found.collect()) == [(key, 1, date(2024, 1, 1), 0, 1, 3) for key in (2, 3)]
+
+
+def test_an_edited_rating_counts_per_version_and_a_resent_one_once(billed):
+    images = [(1, 5, MONDAY), (1, 5, TUESDAY), (1, 2, TUESDAY), (2, None, MONDAY), (3, 11, MONDAY)]
+    answers = [{"rating_id": key, "rating": rating, "batch_ts": run} for key, rating, run in images]
+    histories = billed(answers=[*answers, {"rating": 1, "customer_id": 9}])
+    assert ratings.overall_averages(histories).collect() == [("Fibre", 4, 3, 6.0)]
+
+
+def test_a_rating_leaves_the_moving_average_on_the_thirty_first_day(billed):
+    given = [(1, 1), (1, 2), (30, 3), (31, 5), (31, None)]
+    histories = billed(answers=[{"created_at": datetime(2024, 1, day, 23), "rating": rating} for day, rating in given])
+    assert sorted(ratings.moving_averages(histories).collect()) == [
+        ("Fibre", date(2024, 1, 1), 2, 2, 1.5),
+        ("Fibre", date(2024, 1, 30), 1, 3, 2.0),
+        ("Fibre", date(2024, 1, 31), 1, 2, 4.0),
+    ]
+
+
+def test_lateness_bands_end_at_two_and_five_late_bills(billed):
+    late_counts = (0, 1, 2, 3, 5, 6)
+    histories = billed(
+        *({"customer_id": count} for count in late_counts for _ in range(count)),
+        customers=map(customer, late_counts),
+        answers=({"customer_id": count, "rating": count} for count in (1, 2, 6)),
+    )
+    bands = [("0", 1, 0, None), ("1-2", 2, 2, 1.5), ("3-5", 2, 0, None), ("6+", 1, 1, 6.0)]
+    assert_same_rows(ratings.averages_by_lateness(histories).collect(), [("Fibre", *band) for band in bands])
+
+
+def test_a_customer_with_nothing_to_count_has_zeros_and_no_average(spark, billed):
+    histories = billed(
+        {"bill_amount": 10},
+        ON_TIME,
+        customers=[customer(1), customer(2, "Bronze"), customer(None)],
+        answers=({"rating": rating} for rating in (4, 5, None)),
+    )
+    devices = frame(spark, DEVICES.columns, *({"device_id": key, "customer_id": 1} for key in (7, 7, None)))
+    assert sorted(customer_summaries(histories, devices).collect()) == [
+        (1, "Gold", "Fibre", 50, 2, 1, 10, 2, 4.5, 1),
+        (2, "Bronze", "Fibre", None, 0, 0, 0, 0, None, 0),
+    ]
+
+
+def test_a_new_customer_differs_from_one_who_had_no_segment(spark):
+    images = [(1, "Gold", MONDAY), (1, None, TUESDAY), (2, "Gold", MONDAY), (3, "Gold", TUESDAY), (4, None, MONDAY)]
+    history = frame(spark, CUSTOMERS.history_columns, *(customer(key, tier, batch_ts=run) for key, tier, run in images))
+    assert_same_rows(
+        segments.segment_moves(history, TUESDAY).collect(),
+        [
+            (False, "Gold", None, 1, 0.5),
+            (False, "Gold", "Gold", 1, 0.5),
+            (True, None, "Gold", 1, 1.0),
+            (False, None, None, 1, 1.0),
+        ],
+    )
+
+
+def test_a_segment_that_nobody_was_seen_to_leave_keeps_its_customers(spark):
+    images = [(1, "Gold", "2024-01-15"), (1, None, "2024-02-01"), (2, "Gold", "2024-01-15"), (3, "Gold", "2024-03-01")]
+    history = frame(spark, CUSTOMERS.history_columns, *(customer(key, tier, batch_ts=run) for key, tier, run in images))
+    found = segments.project_segment_mix(history, [datetime(2024, 2, 1), datetime(2024, 3, 1)], horizon=2)
+    mixes = {"Gold": [1.0, 0.5, 0.25], "unknown": [1.0, 1.5, 1.75]}
+    assert_same_rows(found.collect(), [(month, name, mixes[name][month]) for name in mixes for month in range(3)])
+
+
+def test_a_batch_is_judged_against_earlier_batches_only(spark):
+    batches = {
+        MONDAY: [(1, 5, MONDAY), (1, 5, MONDAY), (1, 6, MONDAY - TICK)],
+        TUESDAY: [(1, 5, MONDAY), (1, 7, MONDAY - TICK), (1, 7, MONDAY), (1, 7, None), (None, 5, MONDAY)],
+    }
+    rows = (
+        {"billing_id": key, "bill_amount": amount, "updated_at": moment, "batch_ts": run}
+        for run, images in batches.items()
+        for key, amount, moment in images
+    )
+    found = backups.profile_batches(frame(spark, BILLING.history_columns, *rows), BILLING)
+    assert sorted(found.collect()) == [(MONDAY, 3, 1, 2, 0, 0, 0), (TUESDAY, 5, 0, 1, 1, 1, 2)]
+
+
+def test_each_bill_has_one_outcome_per_report(billed):
+    owed = [(9, 1), (1, None), (2, 4), (3, 8)]
+    histories = billed(
+        {**ON_TIME, "bill_amount": 2},
+        *({"customer_id": number, "bill_amount": amount} for number, amount in owed),
+        customers=[customer(1), customer(2, None), customer(3, "Bronze")],
+    )
+    shared = [("no customer", 1, 1), ("null group key", 1, 4)]
+    outcomes = {
+        "late_payment_analyses": [*shared, ("on time", 1, 2), ("counted", 2, 8)],
+        "billing_amount_analysis": [*shared, ("no plan", 1, 8), ("null amount", 1, 0), ("counted", 1, 2)],
+    }
+    expected = [(report, *outcome) for report in outcomes for outcome in outcomes[report]]
+    assert_same_rows(report_gaps.billing_report_outcomes(histories).collect(), expected)
+
+
+def test_a_rating_is_covered_only_if_its_customer_came_in_the_same_run(billed):
+    seen = [(1, MONDAY), (1, TUESDAY), (2, MONDAY), (2, WEDNESDAY), (None, WEDNESDAY)]
+    histories = billed(
+        customers=(customer(number, batch_ts=run) for number, run in seen),
+        answers=({"rating_id": 1, "customer_id": number, "batch_ts": TUESDAY} for number in (1, 1, 2, None, 4)),
+    )
+    assert report_gaps.rating_report_coverage(histories).collect() == [(TUESDAY, 4, 1, 1, 1, 1, 0.25)]
+
+
+def test_a_profile_counts_exact_tokens_and_measures_code_points(spark):
+    plans = frame(spark, PLANS.columns, *({"tier": tier} for tier in ("NA", "NA", "na", "", "é😀x", None)))
+    empty = {table.name: frame(spark, table.columns) for table in (BILLING, CUSTOMERS, DEVICES, RATINGS)}
+    profile = live_tables.profile_columns(spark, InMemoryTables(plans=plans, **empty))
+    found = {row[:2]: row[2:] for row in profile.collect()}
+    assert found["plans", "tier"] == (6, 1, 4, 3, 3)
+    assert found["plans", "monthly_fee"] == (6, 6, 0, None, None)
+    assert found["device_information", "brand"] == (0, 0, 0, 0, None)
