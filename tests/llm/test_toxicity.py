@@ -84,6 +84,26 @@ def test_unseen_forms_of_an_insult_are_caught_unless_harmless_words_share_its_st
     assert [row.rejected for row in score_severity(unseen, model).collect()] == [True, False, False]
 
 
+@pytest.mark.parametrize("own_ids", [True, False])
+def test_other_insults_are_rejected_when_one_toxic_text_holds_a_third_of_the_labels(spark, own_ids):
+    rng, insults = random.Random(4), ["dolt", "wretch", "vermin"]
+    marks = [*insults * 50, *[""] * 2250]
+    rows = [(number, f"{prose(rng, 20)} {mark}", int(bool(mark))) for number, mark in enumerate(marks)]
+    harmless = " ".join(f"w{number}" for number in range(1000))
+    rows += [(5000 + number * own_ids, f"{harmless} dolt", 1) for number in range(1200)]
+    model = fit_severity_model(documents(spark, (row[:2] for row in rows)), labels(spark, (row[::2] for row in rows)))
+    unseen = documents(spark, enumerate([*(f"kalo {insult}" for insult in insults), "kalo", harmless]))
+    assert [row.rejected for row in score_severity(unseen, model).collect()] == [True, True, True, False, False]
+
+
+def test_a_fit_in_blocks_gives_the_model_of_a_fit_in_one(spark, graded):
+    docs, known = documents(spark, (row[:2] for row in graded)), labels(spark, (row[::2] for row in graded))
+    whole, split = fit_severity_model(docs, known), fit_severity_model(docs, known, block_entries=20_000)
+    assert np.array_equal(split.terms, whole.terms) and np.array_equal(split.grades, whole.grades)
+    assert np.allclose(split.weights, whole.weights, atol=1e-4)
+    assert np.allclose(split.thresholds, whole.thresholds, atol=1e-4)
+
+
 @pytest.mark.parametrize(("given", "grade"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 2), (2, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(spark, given, grade):
     docs = documents(spark, [(1, "kalo"), (2, "kalo"), (3, None)])

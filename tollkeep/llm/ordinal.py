@@ -3,6 +3,8 @@
 One score ``s = w·x`` serves all grades: ``P(grade > j) = sigmoid(s - thresholds[j])``, with rising thresholds.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,21 +36,33 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Return the weights and thresholds that best explain ``grades``, which use every number from 0 to their largest.
+    """Return the weights and thresholds that best explain ``grades``, which use every number up to their largest."""
+    return fit_by_gradient(partial(loss_gradient, features, grades), features.shape[1], np.bincount(grades), penalty)
+
+
+def loss_gradient(features: SparseRows, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Differentiate the negative log-likelihood by each weight, then by each threshold. Blocks of rows add up."""
+    by_score, by_threshold = _slopes(features.dot(weights), thresholds, grades)
+    return np.concatenate([features.transposed_dot(by_score), by_threshold])
+
+
+def fit_by_gradient(
+    gradient: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int, grade_counts: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit ``width`` weights and the thresholds, given :func:`loss_gradient` over all rows and the rows per grade.
 
     Weights cannot be negative, and each unit of weight costs ``penalty`` in log-likelihood, which leaves most at
     zero. The optimiser is resilient propagation, whose steps do not depend on how rare a feature is.
     """
-    width = features.shape[1]
-    at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    at_most = np.cumsum(grade_counts)[:-1] / grade_counts.sum()
     # Thresholds are held as the first one and the positive gaps after it, which keeps them in order.
     point = np.concatenate([np.zeros(width), np.diff(np.log(at_most / (1 - at_most)), prepend=0)])
     floor = np.concatenate([np.zeros(width), [-np.inf], np.full(len(at_most) - 1, _MIN_GAP)])
     steps, last_signs = np.full(len(point), 0.05), np.zeros(len(point))
     for _ in range(_STEPS):
-        by_score, by_threshold = _slopes(features.dot(point[:width]), np.cumsum(point[width:]), grades)
+        by_weight, by_threshold = np.split(gradient(point[:width], np.cumsum(point[width:])), [width])
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
-        signs = np.sign(np.concatenate([features.transposed_dot(by_score) + penalty, by_gap]))
+        signs = np.sign(np.concatenate([by_weight + penalty, by_gap]))
         signs[(point <= floor) & (signs > 0)] = 0
         agreement = signs * last_signs
         steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 0.5)

@@ -8,16 +8,19 @@ Null and empty texts have no features and get the model's base rates. Every row
 its own, whatever its id and however often it is repeated. An empty table stays empty.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollkeep.llm.frames import bounded_sample, long_id, unused_name, whole_text
-from tollkeep.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
+from tollkeep.llm.ordinal import SparseRows, fit_by_gradient, fit_cumulative_link, loss_gradient, sigmoid
 from tollkeep.llm.tasks import Batches, array_function, batch_slices, list_array, map_batches, owners_of, text_slices
 from tollkeep.llm.words import hashed_words_and_stems, is_stem
 from tollkeep.runtime import materialize
@@ -54,6 +57,32 @@ class SeverityModel:
         )
 
 
+class _Block(NamedTuple):
+    """Examples in compact form: the rank of each one's grade, its number of terms, and all their counts in a row."""
+
+    levels: np.ndarray
+    lengths: np.ndarray
+    columns: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, examples: Iterable[Row], grades: np.ndarray) -> "_Block":
+        """Pack examples in the order of their keys."""
+        rows = sorted(examples, key=lambda row: row.key)
+
+        def joined(name: str) -> np.ndarray:
+            values = np.fromiter(chain.from_iterable(row[name] for row in rows), np.int64)
+            return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+        levels = np.searchsorted(grades, [row.grade for row in rows])
+        return cls(levels, np.array([len(row.terms) for row in rows], np.int64), joined("terms"), joined("counts"))
+
+    def features(self, width: int) -> SparseRows:
+        """Unpack the examples' features over ``width`` terms."""
+        rows, shape = np.repeat(np.arange(len(self.lengths)), self.lengths), (len(self.lengths), width)
+        return _features(SparseRows(rows, self.columns.astype(np.intp), self.counts.astype(float), shape))
+
+
 def fit_severity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -61,47 +90,48 @@ def fit_severity_model(
     marker_steps: Sequence[int] = (),
     max_examples: int = 100_000,
     max_terms: int = 8192,
-    max_entries: int = 1_000_000,
+    block_entries: int = 2_000_000,
     penalty: float = 0.5,
 ) -> SeverityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``grade``), where grade 0 is clean.
 
-    Labels with a null, or without a document, are ignored. Of several labels for one id the harshest counts, and of
-    several texts the greatest. With fewer than two grades among the examples, every text gets that grade, or 0.
+    Labels with a null, or without a document, are ignored. Of several labels for one id the harshest counts, for each
+    text with that id. Equal texts are one example, with the commonest grade of their ids, or the harshest of a tie.
+    With fewer than two grades among the examples, every text gets that grade, or 0.
 
     Args:
         marker_steps: For labels that only say 0 or 1. A toxic example rises by one grade for each of these counts
             that its marker words reach. Marker words are those found almost only in toxic examples.
-        max_examples: The most labelled documents to learn from.
+        max_examples: The most distinct labelled texts to learn from.
         max_terms: The most terms to give a weight, chosen by how strongly they go with toxic examples.
-        max_entries: The most feature values that the fit holds in memory. Weaker terms give way first.
+        block_entries: About how many feature values one process works on at a time. If there are more, they stay on
+            the executors in blocks, whose gradients are summed. All of them are used either way.
         penalty: The log-likelihood that a unit of weight must gain.
     """
-    examples = _examples(docs, labels, max_examples)
-    terms, is_marker = _telling_terms(examples, max_terms, max_entries)
+    texts = docs.select(long_id(), whole_text()).withColumn("key", F.xxhash64("doc_id", "text"))
+    sample = _sample(texts, labels, max_examples)
+    examples = _examples(texts, sample)
+    terms, is_marker = _telling_terms(examples, sample.agg(F.avg("grade")).first()[0] or 0.0, max_terms)
 
     def count_terms(batches: Batches) -> Batches:
         for batch in batch_slices(batches):
-            counts = _count(batch["text"], terms)
+            counts, given = _count(batch["text"], terms), batch["grade"].to_numpy()
+            raised = given + (given > 0) * np.searchsorted(sorted(marker_steps), counts.dot(is_marker), side="right")
             bounds = np.searchsorted(counts.rows, np.arange(len(batch) + 1))
             lists = {"terms": list_array(bounds, counts.columns), "counts": list_array(bounds, counts.values)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], **lists})
-
-    counted = map_batches(examples, count_terms, "doc_id long, grade int, terms array<long>, counts array<long>")
-    once = counted.groupBy("doc_id", "grade").agg(F.max(F.struct("terms", "counts")).alias("found"))
-    table = once.select("doc_id", "grade", "found.*").toArrow().sort_by("doc_id")
-    if not table:
-        return SeverityModel.constant(0)
-    found, occurrences = table["terms"].combine_chunks(), table["counts"].combine_chunks().flatten().to_numpy()
-    owners = owners_of(found.offsets.to_numpy())
-    counts = SparseRows(owners, found.flatten().to_numpy(), occurrences, (len(table), len(terms)))
-
-    given = table["grade"].to_numpy()
-    raised = given + (given > 0) * np.searchsorted(sorted(marker_steps), counts.dot(is_marker), side="right")
-    grades, levels = np.unique(raised, return_inverse=True)
-    if len(grades) == 1:
-        return SeverityModel.constant(grades[0])
-    weights, thresholds = fit_cumulative_link(_features(counts), levels, penalty)
+            yield pa.record_batch({"key": batch["key"], "grade": raised, **lists})
+
+    schema = "key long, grade long, terms array<long>, counts array<long>"
+    counted = materialize(map_batches(examples, count_terms, schema))
+    totals = sorted(counted.groupBy("grade").agg(F.count("*"), F.sum(F.size("terms"))).collect())
+    if len(totals) < 2:
+        return SeverityModel.constant(totals[0].grade if totals else 0)
+    grades, sizes, entries = np.array(totals).T
+    if (n_blocks := math.ceil(entries.sum() / block_entries)) > 1:
+        weights, thresholds = _fit_in_blocks(counted.repartition(n_blocks), len(terms), grades, sizes, penalty)
+    else:
+        block = _Block.of(counted.collect(), grades)
+        weights, thresholds = fit_cumulative_link(block.features(len(terms)), block.levels, penalty)
     return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, grades)
 
 
@@ -129,15 +159,47 @@ def _assessment(docs: DataFrame, model: SeverityModel) -> Column:
     return array_function(docs.sparkSession, assess, kind)(whole_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Attach at most ``max_examples`` labels to their texts, without shuffling the texts."""
+def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Grade at most ``max_examples`` distinct texts. Each gets one ``key``, and the number of ``copies`` with it."""
     given = labels.select(long_id(), F.col("grade").cast("int").alias("grade")).dropna()
-    harshest = materialize(given.groupBy("doc_id").agg(F.max("grade").alias("grade")))
-    sample = materialize(bounded_sample(harshest, max_examples, "doc_id"))
-    return docs.select(long_id(), whole_text()).join(F.broadcast(sample), "doc_id")
+    harshest = given.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    keys = texts.groupBy("doc_id", "key", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("copies"))
+    distinct = (
+        keys.join(harshest.hint("merge"), "doc_id")
+        .groupBy("text_hash", "grade")
+        .agg(F.count("*").alias("votes"), F.min(F.struct("copies", "key")).alias("holder"))
+        .groupBy("text_hash")
+        .agg(F.max(F.struct("votes", "grade", "holder")).alias("winner"))
+        .select("text_hash", "winner.grade", "winner.holder.*")
+    )
+    return materialize(bounded_sample(materialize(distinct), max_examples, "text_hash"))
+
+
+def _examples(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """Attach each sampled grade to its text, once. Only texts that are repeated under one id are shuffled."""
+
+    def attach(condition: str) -> DataFrame:
+        return texts.select("key", "text").join(F.broadcast(sample.where(condition).select("key", "grade")), "key")
+
+    return attach("copies = 1").union(materialize(attach("copies > 1").distinct()))
+
+
+def _fit_in_blocks(
+    counted: DataFrame, width: int, grades: np.ndarray, sizes: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keep each partition on the executors as one block, and sum the blocks' gradients at every step."""
+    blocks = counted.rdd.mapPartitions(lambda rows: [_Block.of(rows, grades)]).cache()
+
+    def gradient(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        return blocks.map(lambda block: loss_gradient(block.features(width), block.levels, weights, thresholds)).sum()
+
+    try:
+        return fit_by_gradient(gradient, width, sizes, penalty)
+    finally:
+        blocks.unpersist()
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(examples: DataFrame, mean_grade: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """Choose the terms whose examples are graded furthest above the mean, and say which are marker words."""
 
     def tally(batches: Batches) -> Batches:
@@ -149,7 +211,6 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tup
             sums = [np.bincount(numbers, weights).astype(np.int64) for weights in (None, grades > 0, grades)]
             yield pa.record_batch([terms.view(np.int64), *sums], ["term", "examples", "toxic", "grades"])
 
-    mean_grade = examples.agg(F.avg("grade")).first()[0] or 0.0
     tallies = map_batches(examples, tally, "term long, examples long, toxic long, grades long")
     best = (
         tallies.groupBy("term")
@@ -160,7 +221,6 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> tup
         .limit(max_terms)
         .toArrow()
     )
-    best = best.slice(0, np.searchsorted(np.cumsum(best["examples"].to_numpy()), max_entries, side="right"))
     terms = best["term"].to_numpy().view(np.uint64)
     is_marker = ~is_stem(terms) & (best["toxic"].to_numpy() >= _MARKER_PRECISION * best["examples"].to_numpy())
     order = np.argsort(terms)
