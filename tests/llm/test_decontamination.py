@@ -73,6 +73,20 @@ def test_fingerprints_propose_nearly_every_edited_copy_that_a_full_comparison_ac
     assert found <= expected and len(found) >= 0.99 * len(expected) > 250
 
 
+@pytest.mark.parametrize(("length", "run"), [(20, 2), (29, 1), (40, 3), (50, 5), (59, 7), (200, 35)])
+def test_every_similar_copy_with_a_run_of_words_replaced_is_found(length, run):
+    rng = np.random.default_rng(length)
+    suite = [Item(number, random_hashes(rng, length), np.ones(length - 4)) for number in range(400)]
+    texts = [np.concatenate([random_hashes(rng, 20), item.words, random_hashes(rng, 20)]) for item in suite]
+    for number, text in enumerate(texts):
+        start = 20 + number % (length - run + 1)
+        text[start : start + run] = random_hashes(rng, run)
+    expected = {item.item_id for item, text in zip(suite, texts) if best_window(text, item, 5)[0] >= 0.8}
+    runs = Runs(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    found = {passage.text for passage in PassageFinder(suite, 5, 0.8, 11).find(runs) if passage.text == passage.item_id}
+    assert expected and found == expected
+
+
 def test_odd_documents_and_items_in_several_blocks(spark):
     rng = random.Random(4)
     question, long_item = words(rng, 40), prose(rng, 700)

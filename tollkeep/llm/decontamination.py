@@ -3,7 +3,8 @@
 Every item-sized window of every document gets a SimHash. A multi-index finds all item fingerprints within a Hamming
 radius of it, and the exact cosine of weighted word shingles then decides. A shingle weighs less the more items
 share it, so a template common to a benchmark does not condemn a document. Case and punctuation play no part.
-An unedited item is always found; an edited one is found if any of its windows stays within the radius.
+An unedited item is always found, and so is a similar enough copy that leaves the first, middle or last third of an
+item of 24 words or more whole. Any other is found if one of its windows stays within the radius.
 
 Null and empty texts hold nothing, and null or wordless items match nothing. An item shorter than a shingle matches
 only word for word. Texts and items are used whole. Null and repeated ids are carried along, and each text is judged
@@ -31,7 +32,7 @@ _PASSAGE_TYPES = {"item_id": pa.int64(), "similarity": pa.float64(), "first_word
 _LEAK_SCHEMA = (
     "document struct<doc_id: long, text_hash: long>, item_id long, similarity double, first_word long, n_words long"
 )
-_INDEX_BYTES_PER_ITEM = 8192
+_INDEX_BYTES_PER_ITEM = 16_384
 
 
 def find_leaks(

@@ -10,6 +10,9 @@ import numpy as np
 from tollkeep.llm.hamming import HammingIndex, window_fingerprints
 from tollkeep.llm.words import Runs, mix
 
+# Shorter thirds match by chance, and their items are too short to stay similar after an edit in the middle.
+_MIN_THIRD_WORDS = 8
+
 
 class Item(NamedTuple):
     """A benchmark item as hashed words, with the weight of the shingle that starts at each position."""
@@ -34,7 +37,8 @@ class PassageFinder:
 
     Window sizes are the items' lengths rounded down to one of four steps per doubling, so that a few passes serve
     all items. Each item is indexed by its middle at its own size, and by its head and tail at the least size that
-    can still be similar enough. An exact copy of any of the three is always a candidate.
+    can still be similar enough. Those three overlap, so its thirds are indexed too: a run of edits no longer than
+    a third leaves one of them whole. An exact copy of any indexed window is always a candidate.
     """
 
     def __init__(self, items: Sequence[Item], shingle_words: int, min_similarity: float, radius: int):
@@ -48,6 +52,8 @@ class PassageFinder:
             places = {(whole, (length - whole) // 2)}
             if most >= shingle_words:
                 places |= {(most, 0), (most, length - most)}
+            if (third := _window_size(length // 3)) >= _MIN_THIRD_WORDS:
+                places |= {(third, 0), (third, (length - third) // 2), (third, length - third)}
             for size, offset in places:
                 anchors[size].append((number, offset))
                 prints[size].append(_fingerprints(item.words[offset : offset + size], [size])[size][0])
