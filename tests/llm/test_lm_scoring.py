@@ -82,6 +82,27 @@ def test_word_order_is_learnt_and_rare_words_share_their_token_by_count(spark, a
     assert unseen.score == pytest.approx(by_network + math.log10(0.1 / (800 + 0.1 * 501)), abs=1e-4)
 
 
+def test_words_beyond_the_network_are_told_apart_by_context_and_share_their_group_by_count(spark):
+    rng, cycle = random.Random(5), [f"wö{number}" for number in range(60)]
+    texts = [" ".join((cycle * 3)[rng.randrange(60) :]) for _ in range(600)]
+    model = train_language_model(documents(spark, enumerate(texts)).coalesce(2), network_words=4)
+    own = model.head["word"].to_pylist()[:4]
+    others = [word for word in cycle if word not in own]
+    probes = [" ".join(others), " ".join(reversed(others)), *others, "never-seen"]
+    ordered, backwards, *singles = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
+    assert ordered.score > backwards.score + 10
+
+    def group(word):
+        return zlib.crc32(word.encode()) % model.groups
+
+    counts = Counter(" ".join(texts).split())
+    for word, row in zip(probes[2:], singles):
+        tokens = np.array([RARE + len(own) + group(word) if group(word) else RARE, END])
+        by_network = model.network.log_probabilities(model.network.histories(tokens), tokens).sum() / math.log(10)
+        mass = 0.1 + sum(counts[other] + 0.1 for other in others if group(other) == group(word))
+        assert row.score == pytest.approx(by_network + math.log10((counts[word] + 0.1) / mass), abs=1e-4)
+
+
 @pytest.mark.parametrize("case", ["odd", "nothing to learn from", "empty"])
 def test_odd_tables_get_the_exact_baseline(spark, tmp_path, case):
     rng = random.Random(4)

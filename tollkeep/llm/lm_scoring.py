@@ -1,8 +1,9 @@
 """Scoring whole documents with a log-bilinear language model, next to a smoothed unigram baseline.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. The network has
-vectors for the most frequent words. All other words share one token, whose probability is divided among them by
-their smoothed counts. So both models are normalised over the same events: every training token, and one unknown.
+vectors for the most frequent words. All other words are hashed into groups, each with vectors of its own, and a
+group's probability is divided among its words by their smoothed counts. So both models are normalised over every
+training token and the unknown: one unknown token in the baseline, and one per group in the network.
 
 Counts and training cover all training documents. Each task trains a copy of the network on its own texts, and the
 copies are averaged. The counts stay in a table; only a bounded head of it is sent to the executors, and the other
@@ -14,6 +15,7 @@ than ``doc_id`` and ``text`` are ignored.
 """
 
 import math
+import zlib
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -57,6 +59,7 @@ class LanguageModel:
         texts: The number of training documents, which is the count of the end token.
         tokens: The number of training tokens.
         distinct: The number of different training tokens.
+        groups: The number of groups of other words. The first is the token ``RARE``; the rest are the last tokens.
     """
 
     network: LogBilinear
@@ -65,6 +68,7 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct: int
+    groups: int
 
     @property
     def total_mass(self) -> float:
@@ -76,6 +80,7 @@ def train_language_model(
     docs: DataFrame,
     *,
     network_words: int = 16_384,
+    word_groups: int = 4096,
     context: int = 3,
     dimension: int = 16,
     learning_rate: float = 0.15,
@@ -85,29 +90,34 @@ def train_language_model(
 
     Args:
         network_words: The most words with vectors of their own.
+        word_groups: The most groups that all other words are hashed into. Up to that, there is one group, and one
+            more for each of those words that is frequent enough to learn from.
         context: The number of preceding tokens that predict the next.
         dimension: The length of the vectors, an even number.
         head_words: The most counts to send to the executors. The baseline does not depend on it.
     """
-    if context < 1 or dimension < 2 or dimension % 2:
-        raise ValueError("context must be positive, and dimension positive and even")
+    if context < 1 or word_groups < 1 or dimension < 2 or dimension % 2:
+        raise ValueError("context and word_groups must be positive, and dimension positive and even")
     texts = docs.select(long_id(), whole_text())
     counted = map_batches(texts.select("text"), _count_tokens, "word string, n long")
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
     ends = F.sum(F.when(F.col("word") == _END_SPELLING, F.col("n")))
-    n_texts, n_tokens, n_distinct = (value or 0 for value in counts.agg(ends, F.sum("n"), F.count("*")).first())
+    is_word = F.col("word") != _END_SPELLING
+    totals = counts.agg(ends, F.sum("n"), F.count("*"), F.count_if(is_word & (F.col("n") >= _MIN_NETWORK_COUNT)))
+    n_texts, n_tokens, n_distinct, n_frequent = (value or 0 for value in totals.first())
     head = _most_frequent(counts, max(head_words, network_words))
 
-    frequent = head["n"].to_numpy()[:network_words]
-    masses = np.concatenate([[n_texts, 0], frequent[frequent >= _MIN_NETWORK_COUNT]]) + SMOOTHING
-    masses[RARE] += max(n_tokens + SMOOTHING * (n_distinct + 1) - masses.sum(), 0)
+    own = head["n"].to_numpy()[:network_words]
+    own = own[own >= _MIN_NETWORK_COUNT]
+    words, groups = head["word"].take(np.arange(len(own))), min(word_groups, 1 + n_frequent - len(own))
+    grouped = _group_masses(counts.where(is_word), words, own, groups)
+    masses = np.concatenate([[n_texts + SMOOTHING], grouped[:1], own + SMOOTHING, grouped[1:]])
     network = LogBilinear.untrained(masses, context, dimension)
-    words = head["word"].take(np.arange(len(masses) - _FIRST_WORD))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(_STAGE_EDGES[-1]))
     for low, high in pairwise(_STAGE_EDGES):
         stage = texts.where(share.between(low, high - 1)).select("text")
-        network = _train_and_average(stage, network, words, learning_rate, seed=low)
-    return LanguageModel(network, counts, head, n_texts, n_tokens, n_distinct)
+        network = _train_and_average(stage, network, words, groups, learning_rate, seed=low)
+    return LanguageModel(network, counts, head, n_texts, n_tokens, n_distinct, groups)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The scores are the log10 probabilities of the whole text under the unigram baseline and under the network.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.head))
+    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.head, model.groups))
 
     def score(batches: Batches) -> Batches:
         return (_score_batch(batch, *shared.value) for batch in batch_slices(batches, 8 << 20))
@@ -128,13 +138,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     known = salted_lookup(tail, model.counts, ["word"], ["row"]).groupBy("row").agg(gain, F.count("*").alias("found"))
 
     log_total, log_end = math.log10(model.total_mass), math.log10(model.texts + SMOOTHING)
+    log_network_total = math.log10(model.total_mass + SMOOTHING * (model.groups - 1))
     rare_logs = F.col("rare_logs") + F.col("n_tail") * math.log10(SMOOTHING) + F.expr("coalesce(gain, 0)")
     return rows.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.expr("n_tokens - n_tail + coalesce(found, 0)") - int(not model.texts)).alias("n_known"),
         (F.col("own_logs") + rare_logs + log_end - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("network") + rare_logs - F.col("n_rare") * log_total).alias("score"),
+        (F.col("network") + rare_logs - F.col("n_rare") * log_network_total).alias("score"),
     )
 
 
@@ -166,10 +177,28 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
     return pa.record_batch({name: head[name].combine_chunks() for name in ("word", "n")})
 
 
-def _tokens(ranks: np.ndarray, bounds: np.ndarray, network: LogBilinear) -> np.ndarray:
-    """Turn the words' ranks in the head, or -1, into the network's tokens, and close each text."""
-    numbers = ranks + _FIRST_WORD
-    numbers[numbers >= len(network.unigram)] = RARE
+def _group_masses(counts: DataFrame, own_words: pa.Array, own_counts: np.ndarray, groups: int) -> np.ndarray:
+    """Sum each group's smoothed counts and its unknown token, leaving out the words with vectors of their own."""
+    own_groups = _groups_of(own_words, groups)
+    tokens, distinct = -np.bincount(own_groups, own_counts, groups), -np.bincount(own_groups, minlength=groups)
+    for group, n_tokens, n_words in counts.groupBy(F.crc32("word") % groups).agg(F.sum("n"), F.count("*")).collect():
+        tokens[group] += n_tokens
+        distinct[group] += n_words
+    return tokens + SMOOTHING * (distinct + 1)
+
+
+def _groups_of(words: pa.Array, groups: int) -> np.ndarray:
+    encoded = words.cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(zlib.crc32, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    return (hashes % groups).take(encoded.indices.to_numpy())
+
+
+def _tokens(words: pa.Array, ranks: np.ndarray, bounds: np.ndarray, network: LogBilinear, groups: int) -> np.ndarray:
+    """Turn words with their ranks in the head, or -1, into the network's tokens, and close each text."""
+    numbers, last_word = ranks + _FIRST_WORD, len(network.unigram) - groups
+    others = np.flatnonzero((ranks < 0) | (numbers > last_word))
+    found = _groups_of(words.take(others), groups)
+    numbers[others] = np.where(found > 0, last_word + found, RARE)
     return np.insert(numbers, bounds[1:], END)
 
 
@@ -177,7 +206,9 @@ def _ranks(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
 
 
-def _train_and_average(texts: DataFrame, start: LogBilinear, words: pa.Array, rate: float, seed: int) -> LogBilinear:
+def _train_and_average(
+    texts: DataFrame, start: LogBilinear, words: pa.Array, groups: int, rate: float, seed: int
+) -> LogBilinear:
     """Train one copy of the network per partition, and average the copies by the tokens that each has seen."""
     shared = texts.sparkSession.sparkContext.broadcast((start, words))
 
@@ -187,7 +218,7 @@ def _train_and_average(texts: DataFrame, start: LogBilinear, words: pa.Array, ra
             network, vocabulary = shared.value
             trainer = trainer or ContrastiveTrainer(network, rate, [seed, TaskContext.get().partitionId()])
             found, bounds = _split(batch["text"])
-            trainer.learn(_tokens(_ranks(found, vocabulary), bounds, network))
+            trainer.learn(_tokens(found, _ranks(found, vocabulary), bounds, network, groups))
             seen += len(found) + len(batch)
         if trainer:
             parameters = trainer.model.parameters
@@ -203,22 +234,24 @@ def _train_and_average(texts: DataFrame, start: LogBilinear, words: pa.Array, ra
     return replace(start, parameters=pc.list_flatten(parameters).to_numpy()) if len(parameters) else start
 
 
-def _score_batch(batch: pa.RecordBatch, network: LogBilinear, head: pa.RecordBatch) -> pa.RecordBatch:
+def _score_batch(batch: pa.RecordBatch, network: LogBilinear, head: pa.RecordBatch, groups: int) -> pa.RecordBatch:
     """Sum up what can be known of each text without the counts of its ``tail``, the words outside the head.
 
-    ``network`` is the log10 probability of its tokens, where the rare token counts relative to its own frequency.
+    ``network`` is the log10 probability of its tokens, where a group's token counts relative to its own frequency.
     ``own_logs`` and ``rare_logs`` sum the log10 smoothed counts of the network's words and of the head's others.
     """
     words, bounds = _split(batch["text"])
     ranks = _ranks(words, head["word"])
-    tokens = _tokens(ranks, bounds, network)
+    tokens = _tokens(words, ranks, bounds, network, groups)
     histories = network.histories(tokens)
     parts = [slice(start, start + _TOKENS_AT_ONCE) for start in range(0, len(tokens), _TOKENS_AT_ONCE)]
     chances = np.concatenate([network.log_probabilities(histories[part], tokens[part]) for part in parts])
 
-    is_rare = (ranks < 0) | (ranks + _FIRST_WORD >= len(network.unigram))
+    numbers = tokens[tokens != END]
+    is_rare = (numbers == RARE) | (numbers > len(network.unigram) - groups)
     n_rare = sums_between(is_rare, bounds)
-    network_logs = sums_between(chances, bounds + np.arange(len(bounds))) - n_rare * math.log(network.unigram[RARE])
+    group_logs = sums_between(np.log(network.unigram).take(numbers) * is_rare, bounds)
+    network_logs = sums_between(chances, bounds + np.arange(len(bounds))) - group_logs
     logs = np.append(np.log10(head["n"].to_numpy() + SMOOTHING), 0).take(ranks)
     outside = np.flatnonzero(ranks < 0)
     return pa.record_batch(
