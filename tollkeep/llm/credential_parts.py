@@ -7,12 +7,16 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 KINDS = ("assign", "access", "hex", IDENTIFIER, SECRET, ENDPOINT)
 
 _COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ENDPOINT), ENDPOINT: (SECRET,)}
+_HEADER = r"\[[^\]\n]+\][ \t\r]*\n"
 # A scope ends at a blank line, or before the header of a configuration section.
-_SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]+\][ \t\r]*\n)")
+_SCOPE_END = re.compile(rf"\n[ \t\r]*(?=\n|{_HEADER})")
+_SECTION_START = re.compile(rf"[ \t\r]*{_HEADER}")
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _SERVICE_SCHEMES = r"amqps?|ftp|ldaps?|mongodb|mongodb\+srv|mysql|postgres|postgresql|rediss?|sftp|smtp|sqlserver|ssh"
 _SECRET_NAMES = r"(?:\b|_)pass|password|passwd|pwd|secret|token|_key"
@@ -96,8 +100,9 @@ TRIGGER = "|".join(detector.pattern for detector in STRONG + WEAK_SECRETS)
 def find_credentials(text: str, reach: int) -> list[Finding]:
     """List a text's strong parts and its linked weak ones, by start and then in the order of :data:`KINDS`.
 
-    Two parts are linked if one is a secret and the other an identifier or an endpoint, they lie in one scope, and
-    at most ``reach`` characters are between them.
+    Two parts are linked if one is a secret and the other an identifier or an endpoint, and they lie in one scope.
+    Unless that scope is a configuration section, at most ``reach`` characters may lie between them, not counting
+    those of other parts.
     """
     strong = [part for detector in STRONG for part in detector.find(text)]
     parts = _extended(strong, WEAK_SECRETS, text)
@@ -107,13 +112,16 @@ def find_credentials(text: str, reach: int) -> list[Finding]:
         return []
 
     scopes = [0, *(match.end() for match in _SCOPE_END.finditer(text)), len(text)]
+    sections = {start for start in scopes if _SECTION_START.match(text, start)}
     starts = {role: sorted(part.start for part in parts if part.role == role) for role in _COMPLEMENTS}
     ends = {role: sorted(part.end for part in parts if part.role == role) for role in _COMPLEMENTS}
 
+    parts.sort(key=lambda part: (part.start, KINDS.index(part.kind)))
     findings, credential, linked_until = [], -1, -1
-    for part in sorted(parts, key=lambda part: (part.start, KINDS.index(part.kind))):
+    for part, within_reach in zip(parts, _reaches(parts, len(text), reach)):
         scope = bisect_right(scopes, part.start)
-        low, high = max(part.start - reach, scopes[scope - 1] + 1), min(part.end + reach, scopes[scope] - 1)
+        low, high = (0, len(text)) if scopes[scope - 1] in sections else within_reach
+        low, high = max(low, scopes[scope - 1] + 1), min(high, scopes[scope] - 1)
         if any(
             _any_between(ends[role], low, part.start) or _any_between(starts[role], part.end, high)
             for role in _COMPLEMENTS[part.role]
@@ -148,5 +156,16 @@ def _extended(parts: Sequence[Part], detectors: Iterable[Detector], text: str) -
     return result
 
 
+def _reaches(parts: Sequence[Part], length: int, reach: int) -> Iterator[tuple[int, int]]:
+    """Give the first and last position within ``reach`` of each part, counting only characters outside all parts."""
+    outside = np.ones(length + 1, bool)
+    for part in parts:
+        outside[part.start + 1 : part.end + 1] = False
+    distances = np.cumsum(outside)
+    own = distances[[part.start for part in parts]]
+    firsts, ends = np.searchsorted(distances, own - reach), np.searchsorted(distances, own + reach, side="right")
+    return zip(firsts.tolist(), (ends - 1).tolist())
+
+
 def _any_between(positions: Sequence[int], low: int, high: int) -> bool:
     return bisect_left(positions, low) < bisect_right(positions, high)

@@ -28,7 +28,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """Add ``findings``, replacing a column of that name: a list of ``kind``, ``start``, ``end`` and ``credential``.
 
     Positions count code points, and the end is exclusive. Findings are ordered by start, then by kind. Parts link
-    if at most ``reach`` characters lie between them, and then share a ``credential`` number.
+    across a whole configuration section, from its header to the next header or blank line. In a paragraph they link
+    if at most ``reach`` characters lie between them, other parts aside. Linked parts share a ``credential`` number.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
