@@ -30,15 +30,20 @@ class Part(NamedTuple):
     role: str
     start: int
     end: int
+    match_start: int
 
 
 class Finding(NamedTuple):
-    """A reported part. Linked parts share a ``credential`` number; a part that stands alone has none."""
+    """A reported part. Linked parts share a ``credential`` number; a part that stands alone has none.
+
+    ``start`` is that of the value. ``match_start`` takes in what announced it, such as the name in an assignment.
+    """
 
     kind: str
     start: int
     end: int
     credential: int | None
+    match_start: int
 
 
 class Detector(NamedTuple):
@@ -53,7 +58,7 @@ class Detector(NamedTuple):
         """Yield the accepted ones of the leftmost matches that do not overlap."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             if self.accepts(match[match.re.groups]):
-                yield Part(self.kind, self.role, *match.span(match.re.groups))
+                yield Part(self.kind, self.role, *match.span(match.re.groups), match.start())
 
 
 def _looks_random(value: str) -> bool:
@@ -128,9 +133,9 @@ def find_credentials(text: str, reach: int) -> list[Finding]:
         ):
             credential += part.start > linked_until
             linked_until = max(linked_until, high)
-            findings.append(Finding(part.kind, part.start, part.end, credential))
+            findings.append(Finding(part.kind, part.start, part.end, credential, part.match_start))
         elif part.kind not in _COMPLEMENTS:
-            findings.append(Finding(part.kind, part.start, part.end, None))
+            findings.append(Finding(part.kind, part.start, part.end, None, part.match_start))
     return findings
 
 
