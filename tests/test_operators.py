@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -13,7 +13,7 @@ from tollkeep.operators import ordered
 from tollkeep.operators.aggregates import group_count, group_mean
 from tollkeep.operators.components import connected_components
 from tollkeep.operators.joins import join_matching_nulls, lookup
-from tollkeep.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, find_hot_keys
+from tollkeep.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, count_copies, find_hot_keys
 from tollkeep.operators.versions import latest_per_key
 from tollkeep.runtime import literal_frame, session_settings
 
@@ -162,3 +162,11 @@ def test_components_equal_merging_sets(spark, as_if_huge):
         members[component].add(vertex)
     assert set(map(frozenset, members.values())) == set(expected)
     assert all(label in group for label, group in members.items())
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_hot_and_rare_rows_are_each_listed_once_with_their_copies(spark, as_if_huge, partitions):
+    values = [None, 0.0] * 100 + [-0.0] + [number / 2 for number in range(50)] * 2 + [99.0]
+    rows = literal_frame(spark, [(value,) for value in values], "`an.amount` double")
+    assert len(find_hot_keys(rows, rows.columns).slices) == 2
+    assert_same_rows(count_copies(rows, partitions).collect(), Counter(values).items())

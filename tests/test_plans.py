@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import InMemoryTables, plan_of
 from tollkeep.catalog import ready_made_queries
+from tollkeep.plans.audits.live_tables import profile_columns
 from tollkeep.plans.reports.late_payments import late_payments
 from tollkeep.runtime import session_settings
 from tollkeep.sources.warehouse import Warehouse
+from tollkeep.tables import PLANS
 
 QUERIES = ready_made_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -71,3 +73,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_tables):
 def test_large_inputs_are_neither_broadcast_nor_gathered_in_one_task(spark, sample_tables, as_if_huge, name):
     plan = plan_of(QUERIES[name](spark, sample_tables))
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize(("count", "length", "tasks"), [(1_200_000, 8, 2), (2_400_000, 8, 3), (60_000, 5000, 4)])
+def test_a_profile_takes_more_tasks_for_more_or_longer_values(spark, count, length, tasks):
+    plans = spark.range(count).selectExpr(f"lpad(id, {length}, '0') AS tier")
+    profile = profile_columns(spark, InMemoryTables(plans=plans), [PLANS])
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(profile)
+    assert profile.collect() == [("plans", "tier", count, 0, count, 0, length)]

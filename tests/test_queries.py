@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_matches_sql, csv_lines
+from tests.support import assert_matches_sql, csv_lines, plan_of
 from tollkeep.catalog import SUBJECTS, ready_made_queries
 from tollkeep.errors import MissingHistoryError
 from tollkeep.plans.reports.sql import RATING_RUN_STATUSES
@@ -75,6 +75,13 @@ def test_with_hot_keys_split(spark, awkward_tables, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, SQL[name])
 
 
+def test_a_profile_spread_over_many_tasks_matches_its_sql(spark, awkward_tables, as_if_huge, monkeypatch):
+    monkeypatch.setattr("tollkeep.plans.audits.live_tables._BYTES_PER_TASK", 4096)
+    profile = QUERIES["source_column_profile"](spark, awkward_tables)
+    assert "REPARTITION_BY_NUM" in plan_of(profile)
+    assert_matches_sql(profile, awkward_tables, SQL["source_column_profile"])
+
+
 @pytest.mark.parametrize("name", NEEDING_HISTORY_FILES)
 def test_a_table_without_history_files_is_an_error(spark, empty_tables, name):
     with pytest.raises(MissingHistoryError, match="billing"):

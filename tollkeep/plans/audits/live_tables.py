@@ -1,18 +1,24 @@
 """The quality of the live tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollkeep.functions.csv_text import is_missing_token
-from tollkeep.functions.sql_text import quoted, text_literal
+from tollkeep.functions.sql_text import quoted
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.operators.joins import join_matching_nulls
-from tollkeep.runtime import in_parallel, literal_frame
+from tollkeep.operators.skew import count_copies
+from tollkeep.runtime import in_parallel, literal_frame, materialize
 from tollkeep.sources.interfaces import Histories, LiveTables
 from tollkeep.tables import BILLING, BUSINESS_TABLES, CUSTOMERS, DEVICES, RATINGS, Table
 
+_BYTES_PER_TASK = 96 << 20
+# About what a value takes in a grouping's memory, apart from its text.
+_BYTES_PER_VALUE = 96
+
 
 def unknown_customers(source: LiveTables, histories: Histories) -> DataFrame:
     """List the customer ids that live bills, ratings or devices use but the live customers lack.
@@ -38,7 +44,8 @@ def profile_columns(
     """Count the rows, nulls and distinct values of every column of the live tables, exactly.
 
     Text columns also get their greatest length and ``token_count``: the values that a CSV backup would turn
-    into null. Each table is scanned once, and equal values are merged before the shuffle.
+    into null. A larger table gets more tasks, not larger ones. A column in files is scanned up to four times; any
+    other source is read once, into the shared folder.
     """
     names = [table.name for table in tables]
     frames = dict(zip(names, in_parallel(spark, source.source, names), strict=True))
@@ -48,7 +55,7 @@ def profile_columns(
         "table_name string, column_name string, is_text boolean",
     )
     counts = (
-        union_by_name(_value_counts(name, rows) for name, rows in frames.items())
+        union_by_name(in_parallel(spark, lambda name: _value_counts(name, frames[name]), frames))
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(copies) AS row_count"),
@@ -68,18 +75,31 @@ def profile_columns(
 
 
 def _value_counts(table_name: str, rows: DataFrame) -> DataFrame:
-    """Count the ``copies`` of each value of each column. All other columns are null in a value's row."""
-    columns = [quoted(name) for name in rows.columns]
-    text_columns = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
-    which_column = " ".join(f"WHEN grouping({quoted(n)}) = 0 THEN {text_literal(n)}" for n in rows.columns)
-    return (
-        rows.groupingSets([[column] for column in columns], *columns)
-        .agg(F.expr(f"CASE {which_column} END AS _column_name"), F.expr("count(*) AS _copies"))
-        .selectExpr(
-            f"{text_literal(table_name)} AS table_name",
-            "_column_name AS column_name",
-            "_copies AS copies",
-            " AND ".join(f"{column} IS NULL" for column in columns) + " AS is_null",
-            f"coalesce({', '.join([*text_columns, 'string(NULL)'])}) AS text",
+    """Count the ``copies`` of each value of each column. Columns of one type go together, so no value is cast."""
+    if not rows.inputFiles():
+        rows = materialize(rows)
+    kinds, sizes = dict(rows.dtypes), _bytes_per_column(rows)
+
+    def of_type(kind: str) -> DataFrame:
+        names = [name for name in kinds if kinds[name] == kind]
+        values = rows.select(F.posexplode(F.array(*map(quoted, names))).alias("place", "value"))
+        partitions = math.ceil(sum(sizes[name] for name in names) / _BYTES_PER_TASK)
+        return count_copies(values, partitions).select(
+            F.lit(table_name).alias("table_name"),
+            F.get(F.lit(names), "place").alias("column_name"),
+            "copies",
+            F.isnull("value").alias("is_null"),
+            F.expr("value" if kind == "string" else "string(NULL)").alias("text"),
         )
-    )
+
+    return union_by_name(in_parallel(rows.sparkSession, of_type, dict.fromkeys(kinds.values())))
+
+
+def _bytes_per_column(rows: DataFrame) -> dict[str, int]:
+    """Estimate the memory that grouping each column takes if no two of its values are equal."""
+
+    def size(name: str, kind: str) -> str:
+        text_bytes = f"coalesce(sum(octet_length({quoted(name)})), 0)" if kind in ("string", "binary") else 0
+        return f"count(*) * {_BYTES_PER_VALUE} + {text_bytes}"
+
+    return dict(zip(rows.columns, rows.selectExpr(*(size(*column) for column in rows.dtypes)).first(), strict=True))
