@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, files_under
+from tests.support import assert_same_rows, files_under, plan_of
 from tollkeep.plans.history.state import merge_delta
 from tollkeep.runtime import literal_frame
 from tollkeep.sources import stored_table
@@ -57,6 +58,45 @@ def test_one_row_deltas_read_and_write_a_small_part_of_a_large_state(spark, tmp_
     assert sorted(row["count"] for row in state.read().groupBy("updated_at").count().collect()) == [9, 299_991]
 
 
+@pytest.mark.parametrize(
+    ("bucketed", "keys", "joins"),
+    [
+        pytest.param(False, [None, 3, 3, 50], False, id="small table"),
+        pytest.param(False, [], False, id="no rows"),
+        pytest.param(True, [None, 3, 50, *range(25)], False, id="most keys"),
+        pytest.param(True, [None, 3, 50, *range(8)], True, id="few keys"),
+        pytest.param(True, [3] * 40, True, id="one hot key"),
+    ],
+)
+def test_a_merge_joins_on_the_keys_only_where_that_spares_rows(spark, tmp_path, monkeypatch, bucketed, keys, joins):
+    def images(ids, day):
+        rows = literal_frame(spark, [(key,) for key in ids], "id long")
+        return rows.selectExpr("id", f"TIMESTAMP_NTZ '{day}' AS updated_at")
+
+    if bucketed:
+        monkeypatch.setattr(stored_table, "_bucket_count", lambda rows: 2)
+    state = StoredTable(spark, str(tmp_path), keys=["id"])
+    state.replace(images([None, *range(39)], "2024-01-01"))
+    with patch.object(state, "upsert", wraps=state.upsert) as upsert:
+        merge_delta(state, images(keys, "2024-01-02"))
+    assert ("Join" in plan_of(upsert.call_args.args[0])) == joins
+    written = state.changes(1).selectExpr("id", "replaced IS NULL")
+    assert_same_rows(written.collect(), [(key, key == 50) for key in set(keys)])
+
+
+def test_a_small_table_is_incremented_without_a_join_and_only_the_given_keys_are_written(spark, tmp_path):
+    schema = "key int, total long"
+    table = StoredTable(spark, str(tmp_path), schema, ["key"])
+    table.increment(literal_frame(spark, [(None, 1), (1, 10), (2, 20), (3, 30)], schema), {"steps": 1})
+    table.upsert(literal_frame(spark, [(3, 30, True)], f"{schema}, _deleted boolean"))
+    with patch.object(table, "upsert", wraps=table.upsert) as upsert:
+        table.increment(literal_frame(spark, [(None, 2), (1, 5), (1, -5), (3, 1), (4, None)], schema), {"steps": 2})
+    assert "Join" not in plan_of(upsert.call_args.args[0])
+    written = [(None, 3), (1, 10), (3, 1), (4, 0)]
+    assert_same_rows(table.changes(2).collect(), written)
+    assert_same_rows(table.read().collect(), [*written, (2, 20)])
+
+
 def test_empty_writes_record_progress_but_leave_no_data(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), keys=["id"])
     table.replace(spark.range(5))

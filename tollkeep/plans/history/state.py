@@ -47,7 +47,7 @@ def merge_delta(state: StoredTable, delta: DataFrame) -> None:
     each new row comes with the one it ``replaced``, so that totals built on the old row can be corrected.
     ``delta`` is read more than once, so it must come from files and not straight from a database that takes writes.
     """
-    stored = state.rows_for(delta)
+    stored = state.rows_for(delta, exact=False)
     values = [name for name in stored.columns if name not in state.keys]
     image = ranked_image(stored, state.keys)
     candidates = stored.selectExpr("*", "true AS _stored").union(delta.selectExpr(*stored.columns, "false"))

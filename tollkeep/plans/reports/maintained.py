@@ -77,7 +77,8 @@ class BillingState:
         touched = union_by_name(
             table.changes(report.progress(name)).select("customer_id") for name, table in inputs.items()
         )
-        new_rows = late_payers_among(self.totals.rows_for(touched).join(customers.rows_for(touched), "customer_id"))
+        accounts = self.totals.rows_for(touched, exact=False).join(customers.rows_for(touched), "customer_id")
+        new_rows = late_payers_among(accounts)
         version = report.version_count
         progress = {name: table.version_count for name, table in inputs.items()}
         report.upsert(_report_changes(report.rows_for(touched), new_rows), progress)

@@ -89,18 +89,23 @@ class StoredTable:
         """Read the table as it stands. Later writes do not change the returned frame."""
         return self._rows(self._latest(self.version_count))
 
-    def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """Read the rows whose keys occur in ``keyed``, from only the buckets that can hold them."""
+    def rows_for(self, keyed: DataFrame, *, exact: bool = True) -> DataFrame:
+        """Read the rows whose keys occur in ``keyed``, from only the buckets that can hold them.
+
+        A caller that drops other keys by itself can pass ``exact=False``. It then gets the whole table where picking
+        out the keys would cost more than it saves, which spares a join and another pass over ``keyed``.
+        """
         version = self._latest(self.version_count)
         if not version.layers:
             return self._rows(version)
         types = StructType.fromJson(version.schema)
         wanted = keyed.select(*(F.col(key).cast(types[key].dataType) for key in self.keys))
         finest = max(layer.buckets for layer in version.layers)
-        buckets = wanted.select(_bucket_of(self.keys, finest)).distinct()
-        touched = [row[0] for row in buckets.collect()] if finest > 1 else None
-        layers = self._stack(version.layers, version.schema, touched)
-        found = join_matching_nulls(layers, wanted.distinct(), self.keys, "semi")
+        per_bucket = wanted.groupBy(_bucket_of(self.keys, finest)).count()
+        touched = dict(per_bucket.collect()) if finest > 1 else None
+        found = self._stack(version.layers, version.schema, touched)
+        if exact or _is_worth_filtering(version.layers, touched):
+            found = join_matching_nulls(found, wanted.distinct(), self.keys, "semi")
         return _without_deleted(_top_layer(found, self.keys, len(version.layers)))
 
     def changes(self, since: int) -> DataFrame:
@@ -149,13 +154,15 @@ class StoredTable:
 
         Adding twice counts twice, so callers use ``progress`` to know what they have added already.
         """
-        stored = self.rows_for(differences)
+        stored = self.rows_for(differences, exact=False)
         sums = (
             F.expr(f"CAST(coalesce(sum({name}), 0) AS {sql_type}) AS {name}")
             for name, sql_type in stored.dtypes
             if name not in self.keys
         )
-        self.upsert(stored.unionByName(differences).groupBy(*self.keys).agg(*sums), progress)
+        terms = stored.selectExpr("*", "false AS _added").unionByName(differences.selectExpr("*", "true AS _added"))
+        totals = terms.groupBy(*self.keys).agg(*sums, F.expr("any(_added) AS _added"))
+        self.upsert(totals.where("_added").drop("_added"), progress)
 
     def expire(self, keep_versions: int = 1) -> None:
         """Remove the folders that this object wrote and that the newest ``keep_versions`` no longer need.
@@ -274,6 +281,15 @@ def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+def _is_worth_filtering(layers: Sequence[_Layer], wanted_per_bucket: Mapping[int, int] | None) -> bool:
+    """Tell whether a join on the wanted keys pays: the table is large, and over half of it or a bucket is unwanted."""
+    stored_rows = sum(layer.rows for layer in layers)
+    if wanted_per_bucket is None:
+        return stored_rows >= MIN_BUCKETED_ROWS
+    skips_buckets = len(wanted_per_bucket) < max(layer.buckets for layer in layers)
+    return skips_buckets or stored_rows > 2 * sum(wanted_per_bucket.values())
+
+
 def _top_layer(layers: DataFrame, keys: Sequence[str], layer_count: int) -> DataFrame:
     if layer_count == 1:
         return layers.drop("_layer")
