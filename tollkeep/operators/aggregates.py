@@ -18,19 +18,22 @@ def group_count(rows: DataFrame, keys: Sequence[str], name: str = "row_count") -
     return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr("count(*)").alias(name))
 
 
-def mean_parts(rows: DataFrame, keys: Sequence[str | Column], value: str, *more: Column) -> DataFrame:
+def mean_parts(
+    rows: DataFrame, keys: Sequence[str | Column], value: str, *more: Column, sign: str | None = None
+) -> DataFrame:
     """Reduce rows to ``row_count``, ``value_count`` and ``value_sum`` per key, plus ``more`` aggregates.
 
-    Null keys are kept here, since they may still match in a join. NaN counts as missing.
+    Null keys are kept here, since they may still match in a join. NaN counts as missing. ``sign`` may name a
+    column that is 1 for a row to add and -1 for a row to withdraw; the three parts are then net amounts.
     """
     if dict(rows.dtypes)[value] in ("float", "double"):
         value = f"nanvl({value}, NULL)"
-    return rows.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count({value}) AS value_count"),
-        F.expr(f"sum({value}) AS value_sum"),
-        *more,
-    )
+    if sign:
+        parts = (f"sum({sign})", f"sum(IF({value} IS NULL, 0, {sign}))", f"sum(IF({sign} < 0, -{value}, {value}))")
+    else:
+        parts = ("count(*)", f"count({value})", f"sum({value})")
+    named = (F.expr(f"{part} AS {name}") for part, name in zip(parts, MEAN_PARTS, strict=True))
+    return rows.groupBy(*keys).agg(*named, *more)
 
 
 def add_up(parts: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEAN_PARTS) -> DataFrame:

@@ -39,9 +39,13 @@ def current_customers(histories: Histories, columns: Sequence[str] = CUSTOMER_GR
     return current_rows(histories, CUSTOMERS, columns)
 
 
-def bill_totals(bills: DataFrame) -> DataFrame:
-    """Reduce bills to one row per customer: the mean parts of their amounts, and ``late_payment_count``."""
-    return mean_parts(bills, ["customer_id"], "bill_amount", F.count_if(is_late()).alias("late_payment_count"))
+def bill_totals(bills: DataFrame, sign: str | None = None) -> DataFrame:
+    """Reduce bills to one row per customer: the mean parts of their amounts, and ``late_payment_count``.
+
+    ``sign`` may name a column that is 1 for a bill to add and -1 for a bill to withdraw.
+    """
+    late = F.sum(F.when(is_late(), F.col(sign)).otherwise(0)) if sign else F.count_if(is_late())
+    return mean_parts(bills, ["customer_id"], "bill_amount", late.alias("late_payment_count"), sign=sign)
 
 
 def large_accounts(histories: Histories, table: Table = BILLING) -> HotKeys:

@@ -12,6 +12,7 @@ inputs it has taken in. So batches may be applied in any order, again, or after
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollkeep.functions.billing import MONEY_TOTAL
 from tollkeep.operators.deltas import union_by_name
@@ -96,13 +97,22 @@ class BillingState:
         """Add each changed bill to its customer's totals, and withdraw the row that it replaced."""
         bills = self.current[BILLING]
         changes = bills.changes(self.totals.progress("bills"))
-        withdrawn = bill_totals(changes.where("replaced IS NOT NULL").select("replaced.*"))
-        differences = bill_totals(changes).unionByName(
-            withdrawn.selectExpr("customer_id", *(f"-{name} AS {name}" for name in _TOTALS))
-        )
+        differences = bill_totals(_signed_bills(changes), sign="sign")
         self.totals.increment(differences, {"bills": bills.version_count})
 
 
+def _signed_bills(changes: DataFrame) -> DataFrame:
+    """Give, from one scan, each changed bill with ``sign`` 1 and any row that it replaced with ``sign`` -1."""
+    old_values = {f"old_{name}": F.col("replaced")[name] for name in BILL_VALUES}
+    signs = {"added": F.lit(1), "withdrawn": F.when(F.col("replaced").isNotNull(), -1)}
+    return (
+        changes.withColumns(old_values | signs)
+        .unpivot([*BILL_VALUES, *old_values], list(signs), "action", "sign")
+        .where("sign IS NOT NULL")
+        .selectExpr("sign", *(f"IF(sign > 0, {name}, old_{name}) AS {name}" for name in BILL_VALUES))
+    )
+
+
 def _report_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Turn two versions of some report rows into the upserts and deletes that lead from one to the other."""
     packed = f"struct({', '.join(CUSTOMER_GROUPS)}, late_payment_count)"
