@@ -4,6 +4,7 @@ import re
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import InMemoryTables, Stopped, assert_same_rows, csv_lines, files_under, frame, write_files
 from tollkeep.plans.backup.incremental import back_up_table
 from tollkeep.plans.reports.ratings import RATING_AVERAGES
-from tollkeep.runtime import literal_frame
+from tollkeep.runtime import literal_frame, shared_folder
 from tollkeep.sources.backup_store import BackupStore
 from tollkeep.sources.csv_files import csv_writer
 from tollkeep.sources.locations import open_histories
@@ -153,6 +154,36 @@ def test_tier_averages_follow_corrections_moves_and_new_plans(spark, land, state
     assert csv_lines(newest_report) == ["Plan Tier,Average Bill Amount", "Silver,40.0"]
 
 
+def test_customers_and_plans_cost_one_more_pass_over_a_step_and_leave_no_scratch(spark, land, state_dir, tmp_path):
+    scratch = urlparse(shared_folder(spark)).path
+    before = files_under(scratch)
+    for moment in (MONDAY, TUESDAY):
+        bills = [bill(number, 1, bill_amount=moment.day, updated_at=moment) for number in range(8)]
+        job = LiveTierAverages(spark, state_dir, ReportFolder(spark, str(tmp_path / "reports")))
+        query = job.start(land(BILLING, *bills), land(CUSTOMERS, customer(1, "Gold")), land(PLANS, {"tier": "Gold"}))
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * (len(bills) + 2)
+        assert job.read().collect() == [("Gold", 8, moment.day)]
+    assert files_under(scratch) == before
+
+
+def test_tier_averages_take_steps_of_one_table_or_no_rows_with_nulls_and_repeats(spark, land, state_dir, tmp_path):
+    streams = [land(table) for table in (BILLING, CUSTOMERS, PLANS)]
+
+    def averages_after(table, *rows):
+        land(table, *rows, *rows)
+        job = LiveTierAverages(spark, state_dir, ReportFolder(spark, str(tmp_path / "reports")))
+        job.start(*streams)
+        return job.read().collect()
+
+    assert averages_after(BILLING) == []
+    assert averages_after(PLANS, {"tier": ""}, {"tier": None}) == []
+    assert averages_after(CUSTOMERS, customer(None, ""), customer(1, None)) == []
+    bills = [bill(None, None, bill_amount=6), bill(1, None), bill(2, 1, bill_amount=9)]
+    assert averages_after(BILLING, *bills) == [("", 2, 6.0)]
+    for table in (BILLING, CUSTOMERS, PLANS):
+        assert StoredTable(spark, f"{state_dir}/{table.name}").version_count == 1
+
+
 def test_daily_ratings_count_each_response_once_despite_a_failure(spark, land, state_dir):
     answer = {"rating_id": 1, "rating": 4, "created_at": MONDAY}
     with patch.object(StoredTable, "increment", side_effect=Stopped), pytest.raises(StreamingQueryException):

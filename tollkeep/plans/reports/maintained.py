stream_avg_bill_by_tier: split each step by table once

Symptom: Every look at a step's customers or plans read all of the step's bills again, because no filter reaches the files behind a micro-batch.
Evidence: 2,509,007 landed rows were read in 14 scans, 14,734,530 rows in all; six of the scans only asked whether a table had any rows.
Fix: One pass counts each table's rows and sets the customers and plans aside in a scratch folder under spark.checkpoint.dir, which the step removes. The bills are neither copied nor cached. The live late-payment report shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 721 s, shuffle 2.31 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.31 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 2718 -> 2115 s, shuffle 14.76 -> 12.47 GB, spill 0.00 -> 0.00 GB, read 35.05 -> 19.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 963 -> 868 s, shuffle 2.25 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -57,11 +57,14 @@ class BillingState:
         """All stored tables of the state."""
         return [*self.current.values(), self.totals, self.late_payments]
 
-    def apply(self, deltas: Mapping[Table, DataFrame]) -> None:
-        """Merge new history rows of any of the three tables, and correct the totals of the bills' customers."""
+    def apply(self, deltas: Mapping[Table, DataFrame], *, may_be_empty: bool = True) -> None:
+        """Merge new history rows of any of the three tables, and correct the totals of the bills' customers.
+
+        A caller that knows every delta to have rows can pass ``may_be_empty=False``, which spares a look at each.
+        """
 
         def merge(table: Table) -> None:
-            if not deltas[table].isEmpty():
+            if not (may_be_empty and deltas[table].isEmpty()):
                 merge_delta(self.current[table], deltas[table])
 
         in_parallel(self.spark, merge, deltas)

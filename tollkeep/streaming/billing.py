@@ -4,9 +4,9 @@ A paid or corrected bill has to be withdrawn from the figures that it was counte
 streaming aggregate cannot do. Each step is therefore applied to a :class:`BillingState`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,27 @@ from tollkeep.functions.times import local_run_time
 from tollkeep.operators.deltas import union_by_name
 from tollkeep.plans.reports.bill_amounts import BILL_AMOUNTS
 from tollkeep.plans.reports.maintained import BillingState, state_columns
+from tollkeep.runtime import materialize, short_lived_scratch
 from tollkeep.sources.published import ReportFolder
 from tollkeep.sources.stored_table import StoredTable
 from tollkeep.streaming.runner import StreamingJob, expire_old_steps
 from tollkeep.tables import BILLING, CUSTOMERS, DEFAULT_ID_TYPE, PLANS, Table
 
 
+def _split_by_table(arrived: DataFrame, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+    """Give a step's rows by table, leaving out the tables that have none.
+
+    No filter reaches the files behind a step, so every use of it reads all its bills. One pass therefore counts each
+    table's rows and sets aside those of the smaller tables. The bills, which are the bulk, are not copied.
+    """
+    is_from = {table: F.col("table_name") == table.name for table in tables}
+    counts = Observation()
+    counted = arrived.observe(counts, *(F.count_if(is_from[table]).alias(table.name) for table in is_from))
+    others = materialize(counted.where(~is_from[BILLING]))
+    with_rows = [table for table in is_from if counts.get[table.name]]
+    return {table: (arrived if table == BILLING else others).where(is_from[table]) for table in with_rows}
+
+
 class _BillingJob(StreamingJob):
     def __init__(self, spark: SparkSession, state_dir: str, id_type: str = DEFAULT_ID_TYPE):
         super().__init__(spark, state_dir)
@@ -29,7 +44,8 @@ class _BillingJob(StreamingJob):
         """Run all streams as one query, so that they share a checkpoint and the state has a single writer."""
 
         def apply_step(arrived: DataFrame, step: int) -> None:
-            self._state.apply({table: arrived.where(F.col("table_name") == table.name) for table in streams})
+            with short_lived_scratch():
+                self._state.apply(_split_by_table(arrived, streams), may_be_empty=False)
             report()
             expire_old_steps(self._state.tables, step)
 
